@@ -1,0 +1,62 @@
+"""Approximate recommendations whose cost per user does not depend on the size of the catalogue.
+
+A few randomly chosen users serve as anchors and get long, exact lists. Every user then scores only the list of the
+anchor whose taste points most nearly their way.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tasteflow.functions.arrays import to_matrix
+from tasteflow.functions.numbers import seeded_uniform
+from tasteflow.model import DEFAULT_SEED, FactorModel
+from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.matching import Search, Targets, top_matches, with_barred
+from tasteflow.operators.recommend import LIST_LENGTH
+from tasteflow.operators.similarity import directions
+
+N_ANCHORS = 256
+SHORTLIST_FACTOR = 10
+
+
+def recommend_from_shortlists(
+    model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like :func:`recommend.recommend`, with full lists and true scores, but a few of the best movies may be missed.
+
+    Users who have seen so much that a shortlist could run dry are searched exactly.
+    """
+    spark = model.users.sparkSession
+    candidates = in_catalogue(model.movies, movies)
+    search = Search("user_id", "movie_id", model.rank, k)
+    depth = SHORTLIST_FACTOR * k
+
+    # Both collected tables are bounded by the parameters: N_ANCHORS rows, and ``depth`` rows for each of those.
+    drawn = directions(model.users, model.rank).orderBy(seeded_uniform(seed, "user_id"), "user_id").limit(N_ANCHORS)
+    anchors = drawn.toArrow().sort_by("user_id")
+    deep = Search("user_id", "movie_id", model.rank, depth)
+    lists = top_matches(spark.createDataFrame(anchors), candidates, seen.limit(0), deep).join(model.movies, "movie_id")
+    entries = lists.select("user_id", "movie_id", "features").toArrow().sort_by("user_id")
+    if not len(entries):
+        return top_matches(model.users, candidates, seen, search)
+
+    listed = search.targets(entries)
+    members = np.sort(np.searchsorted(listed.ids, np.asarray(entries["movie_id"])).reshape(len(anchors), -1))
+    shared = spark.sparkContext.broadcast((to_matrix(anchors["features"], model.rank), members, *listed))
+
+    def search_shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor_directions, shortlists, ids, vectors = shared.value
+        for batch in batches:
+            nearest = (to_matrix(batch["features"], search.rank) @ anchor_directions.T).argmax(axis=1)
+            for anchor in np.unique(nearest):
+                shortlist = Targets(ids[shortlists[anchor]], vectors[shortlists[anchor]])
+                yield from search.run(batch.take(np.flatnonzero(nearest == anchor)), shortlist)
+
+    users = with_barred(model.users, spark.createDataFrame(pa.table({"movie_id": listed.ids})), seen, search)
+    has_seen_much = F.coalesce(F.array_size("barred"), F.lit(0)) > depth // 2
+    approximate = users.where(~has_seen_much).mapInArrow(search_shortlists, search.schema)
+    return approximate.unionByName(top_matches(users.where(has_seen_much).drop("barred"), candidates, seen, search))
