@@ -32,7 +32,8 @@ RANK8 = AlsSettings(rank=8, iterations=20, regularization=0.5)
 RANK12 = AlsSettings(rank=12, iterations=10, regularization=0.1)
 PRESETS = {"rank8": RANK8, "rank12": RANK12}
 
-IMPLICIT = AlsSettings(rank=8, iterations=10, regularization=0.1, confidence=1.0)
+# The model of what people rate at all, chosen by its hits among held-out ratings.
+IMPLICIT = AlsSettings(rank=8, iterations=10, regularization=0.3, confidence=4.0)
 
 
 @dataclass(frozen=True)
