@@ -1,56 +1,32 @@
 """Refreshing a stored model on the current history, starting from its movie vectors.
 
-Spark's ALS can only start from random vectors, so the iterations here are DataFrame aggregations. The ratings are
-shuffled once, by user. After that an iteration shuffles only sums per movie, and those sums are all that it saves:
-they give the next vectors, the errors, and the point to resume from.
+An iteration saves one row per movie, with its new vector and its errors. That is all it takes to report and to resume.
 """
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.splits import TEST, TRAIN, VALIDATION
+from tasteflow.functions.splits import TEST, is_train, split_name
 from tasteflow.model import AlsSettings, TrainedModel
-from tasteflow.operators.least_squares import Ridge
-from tasteflow.operators.ratings import clustered_by_user, pair_totals, with_split
+from tasteflow.operators.alternation import Fit, fit_users, iterate_and_measure, measured_sums
+from tasteflow.operators.blocks import rating_blocks
+from tasteflow.operators.ratings import pair_totals
 from tasteflow.operators.reports import one_row_each, union_all
-from tasteflow.session import cached
+from tasteflow.session import concurrently
 from tasteflow.sources.models import is_saved_model, save_model
 from tasteflow.sources.storage import child, claim_output, write_once
 
 
-def _in_split(rows: DataFrame, name: str) -> DataFrame:
-    return rows.where(F.col("split_name") == name)
-
-
-def _iterate(pairs: DataFrame, movies: DataFrame, ridge: Ridge) -> DataFrame:
-    """Fit the users to ``movies``, and return each movie's ``moments`` per split, with their solution."""
-    users = ridge.fit(_in_split(pairs, TRAIN), "user_id", movies)
-    sums = pairs.join(users.hint("merge"), "user_id").groupBy("movie_id", "split_name")
-    return sums.agg(ridge.moments().alias("moments")).withColumn("features", ridge.solve("moments"))
-
-
-def _errors(steps: list[DataFrame], start: DataFrame, ridge: Ridge) -> DataFrame:
-    """Each iteration's errors from its saved moments. A movie without training rows still has its first vector."""
-    saved = union_all(step.withColumn("iteration", F.lit(number)) for number, step in enumerate(steps, 1))
-    fitted = _in_split(saved, TRAIN).select("iteration", "movie_id", F.col("features").alias("fitted"))
-    sums = (
-        saved.drop("features")
-        .join(fitted, ["iteration", "movie_id"], "left")
-        .join(start, "movie_id")
-        .withColumn("features", F.coalesce("fitted", "features"))
-        .groupBy("iteration", "split_name")
-        .agg(F.sum(F.col("moments")[0]).alias("n"), F.sum(ridge.squared_error("moments", "features")).alias("squares"))
+def _errors(iterations: list[DataFrame]) -> DataFrame:
+    saved = union_all(rows.withColumn("iteration", F.lit(number)) for number, rows in enumerate(iterations, 1))
+    report = saved.groupBy("iteration").agg(
+        F.sqrt(F.try_divide(F.sum("train_error"), F.sum("n_train"))).alias("train_rmse"),
+        F.sum("n_scored").cast("bigint").alias("n_scored"),
+        F.sqrt(F.try_divide(F.sum("held_out_error"), F.sum("n_scored"))).alias("validation_rmse"),
     )
-    split, rmse = F.col("split_name"), F.sqrt(F.col("squares") / F.col("n"))
-    report = sums.groupBy("iteration").agg(
-        F.max(F.when(split == TRAIN, rmse)).alias("train_rmse"),
-        F.max(F.when(split == VALIDATION, F.col("n"))).cast("bigint").alias("n_scored"),
-        F.max(F.when(split == VALIDATION, rmse)).alias("validation_rmse"),
-    )
-    return one_row_each(report, "iteration", range(1, len(steps) + 1), counts=["n_scored"])
+    return one_row_each(report, "iteration", range(1, len(iterations) + 1), counts=["n_scored"])
 
 
 def refresh_model(
@@ -61,22 +37,26 @@ def refresh_model(
     Only ratings of movies with a vector take part. An iteration fits all users and then all movies to the training
     split. ``stop_after`` pauses the job after that iteration.
     """
-    spark = ratings.sparkSession
+    spark, model_path = ratings.sparkSession, child(output, "model")
     claim_output(spark, output, asdict(settings))
-    ridge = Ridge(settings.rank, settings.regularization)
-    known = with_split(ratings.join(movie_vectors, "movie_id", "left_semi")).where(F.col("split_name") != TEST)
+    known = ratings.join(movie_vectors, "movie_id", "left_semi").where(split_name() != TEST)
+    stars = F.when(is_train(), F.col("rating"))
+    sizes = known.agg(F.count("*"), F.count(stars), F.avg(stars))
+    (n_ratings, n_train, mean), n_movies = concurrently(spark, [sizes.first, movie_vectors.count])
+    pairs = pair_totals(known.withColumn("trains", is_train()), "trains", squares=F.sum(F.col("rating") ** 2))
+
+    with rating_blocks(pairs, n_ratings, n_movies, measured_sums(settings.rank)) as blocks:
+        iterations, movies = [], [movie_vectors]
+
+        def iterate() -> DataFrame:
+            return iterate_and_measure(blocks, settings, blocks.share(movies[-1]))
 
-    with cached(clustered_by_user(pair_totals(known, "split_name"))) as pairs:
-        steps, movies = [], [movie_vectors]
         for number in range(1, min(stop_after or settings.iterations, settings.iterations) + 1):
-            path = child(output, "iterations", str(number))
-            steps.append(write_once(spark, path, partial(_iterate, pairs, movies[-1], ridge)))
-            movies.append(_in_split(steps[-1], TRAIN).select("movie_id", "features"))
+            iterations.append(write_once(spark, child(output, "iterations", str(number)), iterate))
+            movies.append(iterations[-1].select("movie_id", "features"))
 
-        if len(steps) == settings.iterations and not is_saved_model(spark, child(output, "model")):
-            train = _in_split(pairs, TRAIN)
-            n_ratings, mean = train.agg(F.zeroifnull(F.sum("n")), F.sum("total") / F.sum("n")).first()
-            users = ridge.fit(train, "user_id", movies[-2])
+        if len(iterations) == settings.iterations and not is_saved_model(spark, model_path):
+            users = fit_users(blocks, Fit(settings, "trains"), blocks.share(movies[-2]))
             all_movies = movies[-1].unionByName(movie_vectors.join(movies[-1], "movie_id", "left_anti"))
-            save_model(TrainedModel(users, all_movies, ridge.rank, settings, n_ratings, mean), child(output, "model"))
-    return _errors(steps, movie_vectors, ridge)
+            save_model(TrainedModel(users, all_movies, settings.rank, settings, n_train, mean), model_path)
+    return _errors(iterations)

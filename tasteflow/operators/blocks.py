@@ -1,0 +1,251 @@
+"""Rating pairs in blocks of whole users, for computations that pass over them many times.
+
+The pairs are shuffled once and cached. A pass brings the movie vectors to the blocks and takes only sums per movie
+away, so nothing of the size of the users moves again. A hot movie is spread over all blocks, and a hot user has shrunk
+to one pair per movie before the blocks are cut. Lost blocks are computed again from their lineage.
+"""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tasteflow.functions.arrays import to_lists, to_matrix
+from tasteflow.functions.regression import Groups
+from tasteflow.functions.vectors import is_sound
+from tasteflow.operators.least_squares import gram_matrix
+from tasteflow.operators.ratings import PAIR
+from tasteflow.session import cached, sized_task_count
+from tasteflow.sources.storage import materialize
+
+PAIRS_PER_BLOCK = 1_000_000
+MIN_PAIRS_PER_TASK = 100_000
+MAX_PAIRS_PER_TASK = 50_000_000
+# The sums per movie that one task may hold. Vectors are much shorter than their sums, so it bounds a broadcast too.
+MAX_SUMS_BYTES = 128 * 1024 * 1024
+MIN_MOVIES_PER_REDUCER = 16
+BLOCK_SCHEMA = "block_id bigint, movie_ids array<bigint>, content binary"
+
+Arrays = dict[str, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Inside a task: ``users`` and ``movies`` hold each pair's row numbers in the sorted ids, ``columns`` the rest."""
+
+    user_ids: np.ndarray
+    movie_ids: np.ndarray
+    users: np.ndarray
+    movies: np.ndarray
+    columns: Arrays
+
+    def sides(self, flag: str | None = None) -> tuple[Groups, Groups]:
+        """The pair totals by user and by movie: all of them, or those marked in the boolean column ``flag``."""
+        kept = slice(None) if flag is None else np.flatnonzero(self.columns[flag])
+        users, movies, n, total = self.users[kept], self.movies[kept], self.columns["n"], self.columns["total"]
+        return (
+            Groups(len(self.user_ids), users, movies, n[kept], total[kept]),
+            Groups(len(self.movie_ids), movies, users, n[kept], total[kept]),
+        )
+
+
+@dataclass(frozen=True)
+class MovieSums:
+    """Named sums: ``by_movie`` has a row for each of the sorted ``ids``, and ``overall`` belongs to no movie."""
+
+    ids: np.ndarray
+    by_movie: Arrays
+    overall: Arrays = field(default_factory=dict)
+
+    def __add__(self, other: "MovieSums") -> "MovieSums":
+        ids = np.union1d(self.ids, other.ids)
+        own_rows, other_rows = np.searchsorted(ids, self.ids), np.searchsorted(ids, other.ids)
+        by_movie = {name: np.zeros((len(ids), *sums.shape[1:])) for name, sums in self.by_movie.items()}
+        for name, sums in by_movie.items():
+            sums[own_rows] = self.by_movie[name]
+            sums[other_rows] += other.by_movie[name]
+        return MovieSums(ids, by_movie, {name: sums + other.overall[name] for name, sums in self.overall.items()})
+
+    def shares(self, n_shares: int) -> pa.RecordBatch:
+        """A row for each reducer, with the sums of its movies and all overall sums."""
+        # Fibonacci hashing, so that ids with a common stride are spread evenly as well.
+        reducers = (self.ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % n_shares
+        contents = [
+            pickle.dumps((self.ids[rows], {name: sums[rows] for name, sums in self.by_movie.items()}, self.overall))
+            for rows in (np.flatnonzero(reducers == reducer) for reducer in range(n_shares))
+        ]
+        return pa.record_batch({"reducer": np.arange(n_shares, dtype=np.int32), "content": contents})
+
+
+def _added_up(parts: Iterable[MovieSums], max_movies: float = math.inf) -> Iterator[MovieSums]:
+    """The total of ``parts``, passed on early whenever it covers more than ``max_movies``."""
+    total = None
+    for part in parts:
+        total = part if total is None else total + part
+        if len(total.ids) > max_movies:
+            yield total
+            total = None
+    if total is not None:
+        yield total
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.min_scalar_type(values.max())) if values.dtype.kind == "i" else values
+
+
+def _pack(pairs: pa.Table) -> pa.RecordBatch:
+    (user_ids, users), (movie_ids, movies) = (np.unique(np.asarray(pairs[key]), return_inverse=True) for key in PAIR)
+    columns = {name: _narrowed(np.asarray(pairs[name])) for name in pairs.column_names if name not in PAIR}
+    content = pickle.dumps((user_ids, movie_ids, _narrowed(users), _narrowed(movies), columns))
+    return pa.record_batch({"block_id": user_ids[:1], "movie_ids": to_lists(movie_ids[None]), "content": [content]})
+
+
+def _cut(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack pairs that arrive in the order of their users, and cut only between users."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= block_size:
+            pairs = pa.Table.from_batches(held)
+            users = np.asarray(pairs["user_id"])
+            if end := np.searchsorted(users, users[-1]):
+                yield _pack(pairs.slice(0, end))
+                held = pairs.slice(end).to_batches()
+    if held:
+        yield _pack(pa.Table.from_batches(held))
+
+
+def _contents(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return (pickle.loads(content.as_buffer()) for content in batch["content"])
+
+
+def _matrices(vectors: pa.Table) -> tuple[np.ndarray, Arrays]:
+    """The sorted ids of a table of movies, and each of its vector columns as a matrix in that order."""
+    vectors = vectors.sort_by("movie_id")
+    names = [name for name in vectors.column_names if name != "movie_id" and len(vectors)]
+    return np.asarray(vectors["movie_id"]), {name: to_matrix(vectors[name], len(vectors[name][0])) for name in names}
+
+
+BlockTask = Callable[[Iterator[tuple[Block, Arrays]]], Iterator[pa.RecordBatch]]
+
+
+class BroadcastMovies:
+    """Vectors of a catalogue that has been measured to be small. Every executor gets all of them."""
+
+    def __init__(self, vectors: DataFrame):
+        self._spark, self._table = vectors.sparkSession, vectors.toArrow()
+        self._matrices = _matrices(self._table)
+        self._shared = self._spark.sparkContext.broadcast(self._matrices)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._spark.createDataFrame(self._table).coalesce(1)
+
+    def gram(self, name: str, rank: int) -> np.ndarray:
+        vectors = np.nan_to_num(self._matrices[1][name])
+        return vectors.T @ vectors
+
+    def map_blocks(self, blocks: DataFrame, task: BlockTask, schema: str) -> DataFrame:
+        shared = self._shared
+
+        def with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Arrays]]:
+            ids, matrices = shared.value
+            for block in (Block(*content) for batch in batches for content in _contents(batch)):
+                rows = np.searchsorted(ids, block.movie_ids)
+                yield block, {name: matrix[rows] for name, matrix in matrices.items()}
+
+        return blocks.select("content").mapInArrow(lambda batches: task(with_vectors(batches)), schema)
+
+
+class JoinedMovies:
+    """Vectors of a catalogue of any size. A join gives each block those of its own movies."""
+
+    def __init__(self, vectors: DataFrame):
+        self.rows = materialize(vectors)
+
+    def gram(self, name: str, rank: int) -> np.ndarray:
+        return gram_matrix(self.rows.where(is_sound(name, rank)).select(F.col(name).alias("features")), rank)
+
+    def map_blocks(self, blocks: DataFrame, task: BlockTask, schema: str) -> DataFrame:
+        deliveries = (
+            blocks.select("block_id", F.explode("movie_ids").alias("movie_id"))
+            .join(self.rows, "movie_id")
+            .groupBy("block_id")
+            .agg(F.collect_list(F.struct(self.rows.columns)).alias("vectors"))
+        )
+
+        def with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Arrays]]:
+            for batch in batches:
+                for content, vectors in zip(_contents(batch), batch["vectors"]):
+                    yield Block(*content), _matrices(pa.Table.from_struct_array(vectors.values))[1]
+
+        supplied = blocks.join(deliveries.hint("merge"), "block_id").select("content", "vectors")
+        return supplied.mapInArrow(lambda batches: task(with_vectors(batches)), schema)
+
+
+SharedMovies = BroadcastMovies | JoinedMovies
+
+
+@dataclass(frozen=True)
+class RatingBlocks:
+    """Cached blocks over at most ``n_movies`` movies, of which one task can hold the sums of ``max_movies``."""
+
+    rows: DataFrame
+    n_tasks: int
+    n_movies: int
+    max_movies: int
+
+    def movies(self) -> DataFrame:
+        """The distinct ``movie_id`` of all pairs."""
+        return self.rows.select(F.explode("movie_ids").alias("movie_id")).distinct()
+
+    def share(self, vectors: DataFrame) -> SharedMovies:
+        """Compute a table of ``movie_id`` and vector columns for the next pass. It must cover the blocks' movies."""
+        return BroadcastMovies(vectors) if self.n_movies <= self.max_movies else JoinedMovies(vectors)
+
+    def map(self, movies: SharedMovies, step: Callable[[Block, Arrays], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``step`` makes of each block and the vectors of its movies."""
+        return movies.map_blocks(self.rows, lambda supplied: (step(*item) for item in supplied), schema)
+
+    def reduce_by_movie(
+        self,
+        movies: SharedMovies,
+        step: Callable[[Block, Arrays], MovieSums],
+        finish: Callable[[MovieSums], pa.RecordBatch],
+        schema: str,
+    ) -> DataFrame:
+        """Add up what ``step`` makes of the blocks, within each task and then across them, and ``finish`` the totals."""
+        max_movies, wanted = self.max_movies, min(self.n_tasks / 2, self.n_movies / MIN_MOVIES_PER_REDUCER)
+        n_reducers = math.ceil(max(1, wanted, self.n_movies / max_movies))
+
+        def sum_blocks(supplied: Iterator[tuple[Block, Arrays]]) -> Iterator[pa.RecordBatch]:
+            return (sums.shares(n_reducers) for sums in _added_up((step(*item) for item in supplied), max_movies))
+
+        def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(finish, _added_up(MovieSums(*content) for batch in batches for content in _contents(batch)))
+
+        shares = movies.map_blocks(self.rows, sum_blocks, "reducer int, content binary")
+        return shares.repartitionById(n_reducers, "reducer").mapInArrow(sum_shares, schema)
+
+
+@contextmanager
+def rating_blocks(pairs: DataFrame, n_pairs: int, n_movies: int, sums_per_movie: int) -> Iterator[RatingBlocks]:
+    """Keep :func:`ratings.pair_totals` cached as blocks. The three sizes are measured upper bounds."""
+    n_tasks = sized_task_count(pairs.sparkSession, n_pairs, MIN_PAIRS_PER_TASK, MAX_PAIRS_PER_TASK)
+    max_movies = math.ceil(MAX_SUMS_BYTES / (8 * sums_per_movie))
+    by_user = pairs.repartition(n_tasks, "user_id").sortWithinPartitions("user_id")
+    if n_movies <= max_movies:
+        rows = by_user.mapInArrow(partial(_cut, PAIRS_PER_BLOCK), BLOCK_SCHEMA)
+    else:
+        # Smaller blocks bound the movies of each, and laid out by id they are joined without being shuffled.
+        rows = by_user.mapInArrow(partial(_cut, min(PAIRS_PER_BLOCK, max_movies)), BLOCK_SCHEMA)
+        rows = rows.repartition(n_tasks, "block_id").sortWithinPartitions("block_id")
+    with cached(rows):
+        yield RatingBlocks(rows, n_tasks, n_movies, max_movies)

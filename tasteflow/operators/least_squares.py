@@ -1,8 +1,7 @@
-"""Ridge regression of one side's vectors on the other side's, as a Spark aggregation.
+"""A single ridge regression of one side's vectors on the other side's, as a Spark aggregation.
 
-The normal equations of a vector are plain sums over its ratings, called its moments here. Spark adds them up before
-the shuffle, so a movie with a billion ratings costs its reducer no more than any other. Only solving the small system
-that results is left to numpy.
+Spark adds up the moments that :mod:`tasteflow.functions.regression` describes before the shuffle, so a movie with a
+billion ratings costs its reducer no more than any other. Only solving the small systems is left to numpy.
 """
 
 from dataclasses import dataclass
@@ -14,19 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import to_lists, to_matrix
+from tasteflow.functions.regression import n_moments, solve
 from tasteflow.functions.vectors import components, vector_of
-from tasteflow.model import OTHER_KEY
 
 REFIT_REGULARIZATION = 0.1
 
 
 @dataclass(frozen=True)
 class Ridge:
-    """Minimises a vector's summed squared error plus ``regularization`` × its ratings × its squared length.
-
-    Moments are one array: the number of ratings, the sum of their squares, the ``rank`` sums of rating times fixed
-    vector, and the upper triangle of the fixed vectors' Gram matrix.
-    """
+    """Minimises a vector's summed squared error plus ``regularization`` × its ratings × its squared length."""
 
     rank: int
     regularization: float = REFIT_REGULARIZATION
@@ -35,61 +30,46 @@ class Ridge:
     def _triangle(self) -> list[tuple[int, int]]:
         return list(combinations_with_replacement(range(self.rank), 2))
 
-    def _unpack(self, moments: str) -> tuple[str, str, list[str], list[str]]:
-        n, squares, *sums = components(moments, 2 + self.rank + len(self._triangle))
-        return n, squares, sums[: self.rank], sums[self.rank :]
-
     def moments(self) -> Column:
-        """Aggregate over rows with the ``n``, ``total`` and ``squares`` of some ratings and the fixed ``features``."""
+        """Aggregate over rows with the ``n`` and ``total`` of some ratings and the fixed ``features``."""
         y = components("features", self.rank)
         products = [f"total * {value}" for value in y] + [f"n * {y[i]} * {y[j]}" for i, j in self._triangle]
-        return vector_of(f"sum({term})" for term in ["double(n)", "squares", *products])
+        return vector_of(f"sum({term})" for term in ["double(n)", *products])
 
-    def solve(self, moments: Column | str, shared_gram: np.ndarray | float = 0.0) -> Column:
-        """The best vector for the given moments. ``shared_gram`` is added to every system."""
+    def solve(self, moments: Column | str) -> Column:
+        """The best vector for the given moments."""
         rank, regularization = self.rank, self.regularization
 
         @F.arrow_udf("array<double>")
         def solve_normal_equations(packed: pa.Array) -> pa.Array:
-            upper = np.triu_indices(rank)
-            sums = to_matrix(packed, 2 + rank + len(upper[0]))
-            gram = np.empty((len(sums), rank, rank))
-            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = sums[:, 2 + rank :]
-            gram += shared_gram + regularization * sums[:, 0, None, None] * np.eye(rank)
-            return to_lists(np.linalg.solve(gram, sums[:, 2 : 2 + rank, None])[:, :, 0])
+            return to_lists(solve(to_matrix(packed, n_moments(rank)), rank, regularization))
 
         return solve_normal_equations(moments)
 
-    def squared_error(self, moments: str, vector: str) -> Column:
-        """The summed squared error that ``vector`` makes on the ratings behind the moments, without reading them."""
-        _, squares, right, gram = self._unpack(moments)
-        x = components(vector, self.rank)
-        linear = " + ".join(f"{a} * {b}" for a, b in zip(x, right))
-        quadratic = " + ".join(f"{1 + (i != j)} * {x[i]} * {x[j]} * {g}" for (i, j), g in zip(self._triangle, gram))
-        return F.expr(f"greatest({squares} - 2 * ({linear}) + {quadratic}, 0D)")
-
     def pulled_towards(self, moments: str, vector: str, weight: float) -> Column:
         """Moments whose solution also pays ``weight`` times its squared distance from ``vector``."""
-        n, squares, right, gram = self._unpack(moments)
-        right = [f"{value} + {weight}D * {x}" for value, x in zip(right, components(vector, self.rank))]
-        gram = [f"{value} + {weight}D" if i == j else value for (i, j), value in zip(self._triangle, gram)]
-        return vector_of([n, squares, *right, *gram])
+        n, *sums = components(moments, n_moments(self.rank))
+        right = [f"{value} + {weight}D * {x}" for value, x in zip(sums, components(vector, self.rank))]
+        gram = [f"{value} + {weight}D" if i == j else value for (i, j), value in zip(self._triangle, sums[self.rank :])]
+        return vector_of([n, *right, *gram])
 
-    def fit(self, totals: DataFrame, key: str, fixed: DataFrame, shared_gram: np.ndarray | float = 0.0) -> DataFrame:
-        """Fit ``features`` for each ``key`` from :func:`ratings.pair_totals` and the other side's ``fixed`` vectors.
+    def fit_users(self, totals: DataFrame, movie_vectors: DataFrame) -> DataFrame:
+        """Each user's ``features`` from their :func:`ratings.pair_totals` and fixed movie vectors.
 
-        Pairs without a fixed vector are left out. ``n_pairs`` and ``n_ratings`` count what each fit rests on.
+        Pairs without a vector are left out. ``n_pairs`` and ``n_ratings`` count what each fit rests on.
         """
+        # A user has one total per movie at most, and these are narrower than moments, so they are what is shuffled.
         return (
-            totals.join(fixed.select(OTHER_KEY[key], "features"), OTHER_KEY[key])
-            .groupBy(key)
+            totals.repartition("user_id")
+            .join(movie_vectors.select("movie_id", "features"), "movie_id")
+            .groupBy("user_id")
             .agg(F.count("*").alias("n_pairs"), F.sum("n").alias("n_ratings"), self.moments().alias("moments"))
-            .select(key, "n_pairs", "n_ratings", self.solve("moments", shared_gram).alias("features"))
+            .select("user_id", "n_pairs", "n_ratings", self.solve("moments").alias("features"))
         )
 
 
 def gram_matrix(vectors: DataFrame, rank: int, weight: str = "1") -> np.ndarray:
     """The weighted sum of the outer products of all ``features`` with themselves."""
-    y = components("features", rank)
-    sums = vectors.agg(vector_of(f"coalesce(sum({weight} * {a} * {b}), 0D)" for a in y for b in y)).first()[0]
-    return np.reshape(sums, (rank, rank))
+    sums = vector_of(f"sum({weight} * value * {other})" for other in components("features", rank))
+    rows = dict(vectors.select("*", F.posexplode("features").alias("row", "value")).groupBy("row").agg(sums).collect())
+    return np.array([rows.get(row, np.zeros(rank)) for row in range(rank)])

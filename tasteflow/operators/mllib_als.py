@@ -1,0 +1,62 @@
+"""MLlib's alternating least squares for 64-bit ids.
+
+MLlib takes only 32-bit ids. Those that are not negative stand for themselves, and all others get negative codes. So the
+code tables are usually tiny, and coding does not shuffle the ratings.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tasteflow.functions.numbers import INT_MAX
+from tasteflow.model import AlsSettings, FactorModel
+from tasteflow.operators.numbering import number_rows
+from tasteflow.operators.ratings import PAIR
+from tasteflow.sources.storage import ensure_checkpoint_dir
+
+
+def needs_code(key: str) -> Column:
+    """Whether the id in the column ``key`` cannot stand for itself."""
+    return (F.col(key) < 0) | (F.col(key) > INT_MAX)
+
+
+def assign_codes(ratings: DataFrame, keys: Iterable[str]) -> dict[str, DataFrame]:
+    """Per key, a table with the ``code`` of every ``original`` id that needs one."""
+    numbered = {key: number_rows(ratings.where(needs_code(key)).select(key).distinct(), [key], "n") for key in keys}
+    return {key: rows.selectExpr(f"{key} AS original", "-1 - n AS code") for key, rows in numbered.items()}
+
+
+def _translate(rows: DataFrame, key: str, codes: DataFrame | None, source: str, target: str) -> DataFrame:
+    """Replace the values of ``key`` that occur in the codes' column ``source`` by those of their column ``target``."""
+    if codes is not None:
+        lookup = codes.select(F.col(source).alias(key), F.col(target).alias("translated"))
+        rows = rows.join(lookup, key, "left").withColumn(key, F.coalesce("translated", key)).drop("translated")
+    return rows.withColumn(key, F.col(key).cast("bigint"))
+
+
+def fit_with_mllib(
+    ratings: DataFrame, settings: AlsSettings, n_blocks: int, codes: Mapping[str, DataFrame]
+) -> FactorModel:
+    """Fit a model in ``n_blocks`` blocks per side. MLlib cuts its lineage in the shared checkpoint folder."""
+    ensure_checkpoint_dir(ratings.sparkSession)
+    for key in codes:
+        ratings = _translate(ratings, key, codes[key], "original", "code")
+    fitted = ALS(
+        userCol="user_id",
+        itemCol="movie_id",
+        rank=settings.rank,
+        maxIter=settings.iterations,
+        regParam=settings.regularization,
+        seed=settings.seed,
+        implicitPrefs=settings.confidence is not None,
+        alpha=settings.confidence or 1.0,
+        numUserBlocks=n_blocks,
+        numItemBlocks=n_blocks,
+    ).fit(ratings)
+    users, movies = (
+        _translate(vectors.withColumnRenamed("id", key), key, codes.get(key), "code", "original")
+        for key, vectors in zip(PAIR, (fitted.userFactors, fitted.itemFactors))
+    )
+    return FactorModel(users, movies, settings.rank)

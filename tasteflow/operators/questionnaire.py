@@ -52,7 +52,7 @@ def review_replies(
 
 def fold_in(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:
     """Vectors for the users of ``ratings`` that fit the given movie vectors, without any retraining."""
-    return Ridge(rank).fit(pair_totals(ratings), "user_id", movie_vectors)
+    return Ridge(rank).fit_users(pair_totals(ratings), movie_vectors)
 
 
 def replay_questionnaire(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:

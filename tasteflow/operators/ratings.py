@@ -40,15 +40,13 @@ def current_ratings(ratings: DataFrame, **aggregates: Column) -> DataFrame:
     return pairs.select(*PAIR, "latest.rating", "latest.ts", *aggregates)
 
 
-def pair_totals(ratings: DataFrame, *keys: str) -> DataFrame:
-    """One row per user, movie and further ``keys``: the count ``n``, sum ``total`` and ``squares`` of its ratings.
+def pair_totals(ratings: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """One row per user, movie and further ``keys``: the count ``n`` and ``total`` of its ratings, and ``aggregates``.
 
     This is all that a least-squares fit needs, and it leaves even the busiest account with one row per movie.
     """
-    rating = F.col("rating")
-    return ratings.groupBy(*PAIR, *keys).agg(
-        F.count("*").alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
-    )
+    aggregates = {"n": F.count("*"), "total": F.sum("rating"), **aggregates}
+    return ratings.groupBy(*PAIR, *keys).agg(*[column.alias(name) for name, column in aggregates.items()])
 
 
 def clustered_by_user(pairs: DataFrame) -> DataFrame:

@@ -1,40 +1,47 @@
 """Training factor models by alternating least squares.
 
-Spark's ALS does the work wherever it can. It takes only 32-bit ids, so other ids get stand-in codes. It also holds all
-ratings of a user or movie in the memory of one task. Where one of them is too large for that, the same objective is
-minimised with aggregations that have no such limit.
+MLlib's ALS does the work as long as its blocks are balanced. It holds all ratings of a user or movie in the memory of
+one task, so a hot key slows down each of its stages and at scale breaks them. The ratings are therefore measured first.
+If they have a hot key, :mod:`alternation` minimises the same objective from sums that all tasks contribute to.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from operator import or_
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.numbers import INT_MAX, seeded_uniform
-from tasteflow.model import AlsSettings, TrainedModel
-from tasteflow.operators.least_squares import Ridge, gram_matrix
-from tasteflow.operators.numbering import TooManyIdsError, number_rows
-from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
-from tasteflow.session import cached, concurrently
+from tasteflow.functions.regression import n_moments
+from tasteflow.model import AUTO, MLLIB, SUMS, AlsSettings, FactorModel, TrainedModel
+from tasteflow.operators.alternation import Fit, alternate
+from tasteflow.operators.blocks import rating_blocks
+from tasteflow.operators.mllib_als import assign_codes, fit_with_mllib, needs_code
+from tasteflow.operators.numbering import TooManyIdsError
+from tasteflow.operators.ratings import PAIR, pair_totals
+from tasteflow.session import concurrently, sized_task_count
 from tasteflow.sources.models import save_model
-from tasteflow.sources.storage import ensure_checkpoint_dir, materialize, scratch_folder
+from tasteflow.sources.storage import scratch_folder
 
 MIN_RATINGS_PER_BLOCK = 50_000
 MAX_RATINGS_PER_BLOCK = 10_000_000
+# A user or movie is hot if it alone makes up more than this share of one of MLlib's blocks.
+HOT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A model to train: its settings, the ``rows`` to train on, and where to save it if not to scratch space."""
+    """A model to train: its settings, the ``rows`` to train on if not all, and where to save it if not to scratch."""
 
     settings: AlsSettings
-    rows: Column = field(default_factory=lambda: F.lit(True))
+    rows: Column | None = None
     save_to: str | None = None
 
+    @property
+    def condition(self) -> Column:
+        return F.lit(True) if self.rows is None else self.rows
+
 
 def train_model(ratings: DataFrame, settings: AlsSettings, save_to: str | None = None) -> TrainedModel:
     """Train on all given ratings, and return the model as saved and loaded again."""
@@ -42,107 +49,79 @@ def train_model(ratings: DataFrame, settings: AlsSettings, save_to: str | None =
 
 
 def train_models(ratings: DataFrame, runs: Sequence[TrainingRun]) -> list[TrainedModel]:
-    """Train several models side by side. They share the measuring of the ratings and the coding of their ids."""
-    spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
-    sizes = [F.struct(F.count_if(run.rows), F.avg(F.when(run.rows, F.col("rating")))) for run in runs]
-    facts = ratings.agg(
-        F.array(*sizes).alias("sizes"), *[F.bool_or(_needs_code(key)).alias(key) for key in PAIR]
-    ).first()
-    may_overfill = any(n_ratings > MAX_RATINGS_PER_BLOCK for n_ratings, _ in facts.sizes)
-    if may_overfill and _overfills_a_block(ratings):
-        codes = None
-    else:
-        codes = _assign_codes(ratings, [key for key in PAIR if facts[key]])
-
-    def train(run: TrainingRun, n_ratings: int, mean_rating: float | None) -> TrainedModel:
-        rows = ratings.where(run.rows).select(*PAIR, "rating")
-        if not n_ratings:
-            users, movies = (rows.limit(0).select(key, F.array().alias("features")) for key in PAIR)
-        elif codes is None:
-            users, movies = fit_by_aggregation(rows, run.settings)
-        else:
-            users, movies = _fit_in_blocks(rows, run.settings, n_ratings, codes)
-        model = TrainedModel(users, movies, run.settings.rank, run.settings, n_ratings, mean_rating)
-        return save_model(model, run.save_to or scratch_folder(spark))
-
-    return concurrently(spark, [partial(train, run, *size) for run, size in zip(runs, facts.sizes)])
-
-
-def _overfills_a_block(ratings: DataFrame) -> bool:
-    """Whether one movie or user alone has more ratings than a task of Spark's ALS should hold."""
-    too_many = F.col("count") > MAX_RATINGS_PER_BLOCK
-    return any(not ratings.groupBy(key).count().where(too_many).isEmpty() for key in ("movie_id", "user_id"))
-
-
-def _needs_code(key: str) -> Column:
-    return (F.col(key) < 0) | (F.col(key) > INT_MAX)
-
-
-def _assign_codes(ratings: DataFrame, keys: list[str]) -> dict[str, DataFrame] | None:
-    """Per key, a table of negative 32-bit codes for the ids that need one; None if there are too many of those.
-
-    All other ids stand for themselves. So the tables are usually tiny, and coding does not shuffle the ratings.
-    """
-    try:
-        numbered = {
-            key: number_rows(ratings.where(_needs_code(key)).select(key).distinct(), [key], "number") for key in keys
-        }
-    except TooManyIdsError:
-        return None
-    return {key: rows.selectExpr(f"{key} AS original", "-1 - number AS code") for key, rows in numbered.items()}
-
-
-def _translate(rows: DataFrame, key: str, codes: DataFrame | None, source: str, target: str) -> DataFrame:
-    """Replace the values of ``key`` that occur in the codes' column ``source`` by those of their column ``target``."""
-    if codes is not None:
-        lookup = codes.select(F.col(source).alias(key), F.col(target).alias("translated"))
-        rows = rows.join(lookup, key, "left").withColumn(key, F.coalesce("translated", key)).drop("translated")
-    return rows.withColumn(key, F.col(key).cast("bigint"))
-
-
-def _fit_in_blocks(
-    rows: DataFrame, settings: AlsSettings, n_ratings: int, codes: dict[str, DataFrame]
-) -> list[DataFrame]:
-    """User and movie vectors from Spark's ALS, with one block per core unless those would be tiny or huge."""
-    for key in codes:
-        rows = _translate(rows, key, codes[key], "original", "code")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(min(cores, n_ratings / MIN_RATINGS_PER_BLOCK), n_ratings / MAX_RATINGS_PER_BLOCK))
-    fitted = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        implicitPrefs=settings.confidence is not None,
-        alpha=settings.confidence or 1.0,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(rows)
-    return [
-        _translate(vectors.withColumnRenamed("id", key), key, codes.get(key), "code", "original")
-        for key, vectors in zip(PAIR, (fitted.userFactors, fitted.itemFactors))
-    ]
-
-
-def fit_by_aggregation(rows: DataFrame, settings: AlsSettings) -> list[DataFrame]:
-    """User and movie vectors for any ids and any skew. As in Spark's ALS, the users are solved last."""
-    totals, ridge = pair_totals(rows), Ridge(settings.rank, settings.regularization)
-    if settings.confidence is not None:
-        # Implicit feedback: each pair that occurs has the target 1 and weighs ``confidence`` more than the others.
-        totals = totals.withColumns({"n": F.lit(settings.confidence), "total": F.lit(settings.confidence + 1)})
-        ridge = Ridge(settings.rank, settings.regularization / settings.confidence)
-
-    with cached(clustered_by_user(totals)) as pairs:
-
-        def fit_side(key: str, fixed: DataFrame) -> DataFrame:
-            all_pairs = 0.0 if settings.confidence is None else gram_matrix(fixed, settings.rank)
-            return ridge.fit(pairs, key, fixed, all_pairs)
-
-        random_vector = F.array(*[seeded_uniform(settings.seed, "movie_id", F.lit(i)) for i in range(settings.rank)])
-        movies = materialize(pairs.select("movie_id").distinct().withColumn("features", random_vector))
-        for _ in range(settings.iterations):
-            movies = materialize(fit_side("movie_id", fit_side("user_id", movies).hint("merge")))
-        return [materialize(fit_side("user_id", movies)), movies]
+    """Train and save several models together. They share the measuring and the preparation of the ratings."""
+    training = _Training(ratings.where(reduce(or_, [run.condition for run in runs])), runs)
+    solvers = {number: training.solver_of(number) for number in range(len(runs))}
+    models = {}
+    for solver, train in ((None, training.leave_empty), (MLLIB, training.with_mllib), (SUMS, training.from_sums)):
+        if numbers := [number for number in solvers if solvers[number] == solver]:
+            models.update(zip(numbers, train(numbers)))
+    return [models[number] for number in solvers]
+
+
+class _Training:
+    """Measured ratings, and the ways to train some of the ``runs``, given by their numbers, on them."""
+
+    def __init__(self, ratings: DataFrame, runs: Sequence[TrainingRun]):
+        self._spark, self._ratings, self._runs = ratings.sparkSession, ratings, runs
+        sums = {"n_ratings": F.count("*"), **{f"coded_{key}": F.count_if(needs_code(key)) for key in PAIR}}
+        for number, run in enumerate(runs):
+            stars = F.when(run.condition, F.col("rating"))
+            sums |= {f"n_{number}": F.count(stars), f"total_{number}": F.sum(stars)}
+        totals = [f"coalesce(sum({name}), 0) AS {name}" for name in sums]
+        per_movie = ratings.groupBy("movie_id").agg(*[column.alias(name) for name, column in sums.items()])
+        self._facts = per_movie.selectExpr("count(*) AS n_movies", "max(n_ratings) AS most_per_movie", *totals).first()
+
+    def _n_blocks(self, n_ratings: int) -> int:
+        return sized_task_count(self._spark, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
+
+    @cached_property
+    def _codes(self) -> dict[str, DataFrame]:
+        return assign_codes(self._ratings, [key for key in PAIR if self._facts[f"coded_{key}"]])
+
+    @cached_property
+    def _suits_mllib(self) -> bool:
+        n_ratings = self._facts.n_ratings
+        hot_from = HOT_SHARE * max(MIN_RATINGS_PER_BLOCK, n_ratings / self._n_blocks(n_ratings))
+        hot_users = self._ratings.groupBy("user_id").count().where(F.col("count") > hot_from)
+        try:
+            return self._facts.most_per_movie <= hot_from and hot_users.isEmpty() and self._codes is not None
+        except TooManyIdsError:
+            return False
+
+    def solver_of(self, number: int) -> str | None:
+        """The solver for a run, or None if it has no ratings."""
+        if not self._facts[f"n_{number}"]:
+            return None
+        wanted = self._runs[number].settings.solver
+        return wanted if wanted != AUTO else MLLIB if self._suits_mllib else SUMS
+
+    def leave_empty(self, numbers: list[int]) -> list[TrainedModel]:
+        users, movies = (self._ratings.limit(0).select(key, F.array().alias("features")) for key in PAIR)
+        return [self._save(number, FactorModel(users, movies, self._runs[number].settings.rank)) for number in numbers]
+
+    def with_mllib(self, numbers: list[int]) -> list[TrainedModel]:
+        codes = self._codes
+
+        def train(number: int) -> TrainedModel:
+            run, n_blocks = self._runs[number], self._n_blocks(self._facts[f"n_{number}"])
+            rows = self._ratings.where(run.condition).select(*PAIR, "rating")
+            return self._save(number, fit_with_mllib(rows, run.settings, n_blocks, codes))
+
+        return concurrently(self._spark, [partial(train, number) for number in numbers])
+
+    def from_sums(self, numbers: list[int]) -> list[TrainedModel]:
+        runs = {f"in_run_{number}": self._runs[number] for number in numbers}
+        flags = {flag: F.coalesce(run.rows, F.lit(False)) for flag, run in runs.items() if run.rows is not None}
+        fits = [Fit(run.settings, flag if flag in flags else None) for flag, run in runs.items()]
+        pairs = pair_totals(self._ratings.withColumns(flags), *flags)
+        n_sums = sum(n_moments(fit.settings.rank) for fit in fits)
+        with rating_blocks(pairs, self._facts.n_ratings, self._facts.n_movies, n_sums) as blocks:
+            fitted = zip(numbers, alternate(blocks, fits))
+            return concurrently(self._spark, [partial(self._save, number, model) for number, model in fitted])
+
+    def _save(self, number: int, model: FactorModel) -> TrainedModel:
+        run, n_ratings = self._runs[number], self._facts[f"n_{number}"]
+        mean_rating = self._facts[f"total_{number}"] / n_ratings if n_ratings else None
+        trained = TrainedModel(model.users, model.movies, model.rank, run.settings, n_ratings, mean_rating)
+        return save_model(trained, run.save_to or scratch_folder(self._spark))

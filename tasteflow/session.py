@@ -1,5 +1,6 @@
 """Spark session set-up, and small helpers for using a session well."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,6 +32,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def sized_task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """One task per core, unless each would get fewer than ``min_rows`` or more than ``max_rows``."""
+    return math.ceil(max(1, min(spark.sparkContext.defaultParallelism, n_rows / min_rows), n_rows / max_rows))
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -16,7 +16,7 @@ from tasteflow.sources.storage import child, materialize, materialize_all
 from tasteflow.sources.upserts import UpsertTable, appended, newest_by, summed_by
 from tasteflow.streaming.runner import for_each_batch
 
-REPLY_SCHEMA = "user_id bigint, movie_id bigint, n bigint, total double, squares double"
+REPLY_SCHEMA = "user_id bigint, movie_id bigint, n bigint, total double"
 LIST_SCHEMA = "user_id bigint, entries array<struct<place: int, movie_id: bigint, score: double>>"
 SCORE_DECIMALS = 6
 
@@ -49,7 +49,7 @@ def refresh_personal_lists(
         replies.upsert(pair_totals(batch), label)
         respondents = replies.batch(label).select("user_id").distinct()
         so_far = materialize(replies.read(keys=respondents))
-        tastes = Ridge(rank).fit(so_far, "user_id", movie_vectors)
+        tastes = Ridge(rank).fit_users(so_far, movie_vectors)
         found = top_matches(tastes, in_catalogue(movie_vectors, movies), so_far, search)
         packed = found.groupBy("user_id").agg(F.collect_list(F.struct("place", "movie_id", "score")).alias("entries"))
         lists.upsert(respondents.join(packed, "user_id", "left"), label)
