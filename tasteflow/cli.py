@@ -2,6 +2,7 @@
 
 import argparse
 import csv
+import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from tasteflow.functions.splits import SPLITS
-from tasteflow.jobs.loading import load_clean_files, load_ratings, rejected_lines
+from tasteflow.jobs.loading import load_catalogue, load_clean_files, load_ratings, rejected_lines
 from tasteflow.jobs.recommender import STAGES, RecommenderConfig, RecommenderRun, run_recommender
 from tasteflow.model import DEFAULT_SEED, PRESETS
 from tasteflow.operators.catalogue import last_entries
@@ -21,7 +22,7 @@ from tasteflow.operators.recommend import LIST_LENGTH
 from tasteflow.operators.reports import small_table
 from tasteflow.plans import named_queries
 from tasteflow.session import build_session
-from tasteflow.sources.text import read_lines, read_numbered_lines, stream_lines
+from tasteflow.sources.text import read_lines, read_numbered_lines, stream_lines, stream_multipart_lines
 from tasteflow.streaming.loading import land_rating_lines
 
 SHOWN_ROWS = 50
@@ -58,7 +59,14 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     given = {name: getattr(args, name) for name in ("rank", "iterations", "regularization", "seed")}
     settings = replace(PRESETS[args.preset], **{name: value for name, value in given.items() if value is not None})
     config = RecommenderConfig(
-        args.ratings, args.catalogue, args.replies, settings, args.top, tuple(args.personal_in), args.strict
+        args.ratings,
+        args.catalogue,
+        args.replies,
+        settings,
+        list_length=args.top,
+        personal_in=tuple(args.personal_in),
+        strict=args.strict,
+        split_partitions=args.partitions,
     )
     _print_run(run_recommender(spark, config, args.output, args.stop_after))
 
@@ -81,17 +89,27 @@ def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"Loaded {n_loaded} ratings and quarantined {rejected_lines(spark, args.output).count()} lines.")
 
 
+def _load_catalogue(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load '::' catalogue files into a table in which the last line of an id wins. Malformed lines are quarantined."""
+    print(f"Loaded {load_catalogue(read_lines(spark, args.path), args.output).count()} movies.")
+
+
 def _watch_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the rating files that have landed in a folder since the last run, or with --interval as they land."""
-    tally = land_rating_lines(stream_lines(spark, args.path), args.output, args.interval)
+    stream = stream_multipart_lines if args.in_parts else stream_lines
+    tally = land_rating_lines(stream(spark, args.path), args.output, args.interval)
     tally.orderBy("file_name", "destination").show(SHOWN_ROWS, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show its first rows or write all of them."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    query = named_queries()[args.name]
+    options = {name: value for name in ("output", "interval", "seed") if (value := getattr(args, name)) is not None}
+    if refused := [f"--{name}" for name in options if name not in inspect.signature(query).parameters]:
+        raise SystemExit(f"{args.name} takes no {' or '.join(refused)}.")
+    result = query(spark, args.data, **options)
+    if args.result:
+        result.write.parquet(args.result)
     else:
         result.show(SHOWN_ROWS, SHOWN_WIDTH)
 
@@ -122,24 +140,29 @@ def build_parser() -> argparse.ArgumentParser:
     recommend.add_argument("--top", type=int, default=LIST_LENGTH, help="movies per respondent")
     recommend.add_argument("--personal-in", nargs="+", choices=SPLITS, default=SPLITS, help="splits that replies join")
     recommend.add_argument("--strict", action="store_true", help="fail on any malformed line or reply")
-    recommend.add_argument("--stop-after", choices=STAGES)
+    recommend.add_argument("--partitions", type=int, help="files per stored split (default: as the input is cut)")
+    recommend.add_argument("--stop-after", choices=STAGES, help="pause the run after this stage")
 
     count = command("count-lines", _count_lines)
     count.add_argument("path")
     count.add_argument("--contains", nargs="+", default=DEFAULT_NEEDLES, help="strings to look for (default: a b)")
 
     load, watch = command("load-ratings", _load_ratings), command("watch-ratings", _watch_ratings)
-    for sub in (load, watch):
+    for sub in (load, watch, command("load-catalogue", _load_catalogue)):
         sub.add_argument("path")
         sub.add_argument("--output", required=True, help="folder for the tables")
-    load.add_argument("--strict", action="store_true")
+    load.add_argument("--strict", action="store_true", help="load only files without any malformed line")
+    watch.add_argument("--in-parts", action="store_true", help="files land in parts, below folders file_name=NAME")
     watch.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
     listing = "\n".join(f"{name}\n    {function.__doc__}" for name, function in named_queries().items())
     query = command("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet")
+    query.add_argument("--result", help="new folder for the result as Parquet")
+    query.add_argument("--output", help="for jobs and streams: the folder of their tables, in which they resume")
+    query.add_argument("--interval", help="for streams: keep running and look for files this often")
+    query.add_argument("--seed", type=int, help="for queries that draw lots or publish a model")
     return parser
 
 

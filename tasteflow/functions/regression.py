@@ -5,96 +5,111 @@ sums of rating times fixed vector, and the upper triangle of the fixed vectors'
 tasks can be added, so no task needs all ratings of a movie.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
+REFIT_REGULARIZATION = 0.1
 # Groups whose sizes differ by less than this factor are padded to one length.
 SIZE_STEP = 1.3
 # A stack of this many pairs stays in the processor's cache.
 PAIRS_PER_STACK = 8_192
 
 
-def n_moments(rank: int) -> int:
-    """How many moments a vector has."""
-    return 1 + rank + rank * (rank + 1) // 2
+class Pairs(NamedTuple):
+    """Pairs with the ``n`` and ``total`` of their ratings.
 
-
-def _unpack(moments: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows, columns = np.triu_indices(rank)
-    cells = np.empty((rank, rank), dtype=np.intp)
-    cells[rows, columns] = cells[columns, rows] = np.arange(1 + rank, n_moments(rank))
-    return moments[:, 0], moments[:, 1 : 1 + rank], moments.take(cells, axis=1)
-
-
-def _solve(matrices: np.ndarray, penalties: np.ndarray, right: np.ndarray) -> np.ndarray:
-    diagonal = np.arange(right.shape[1])
-    matrices[:, diagonal, diagonal] += penalties[:, None]
-    return np.linalg.solve(matrices, right[:, :, None])[:, :, 0]
-
-
-def solve(moments: np.ndarray, rank: int, regularization: float, shared_gram: np.ndarray | float = 0.0) -> np.ndarray:
-    """The best vector for each row of moments, or NaN if it has no ratings. ``shared_gram`` joins every system."""
-    vectors, rated = np.full((len(moments), rank), np.nan), moments[:, 0] > 0
-    n, right, gram = _unpack(moments[rated], rank)
-    vectors[rated] = _solve(gram + shared_gram, regularization * n, right)
-    return vectors
-
-
-def explained_squares(moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """By how much each vector's squared errors fall short of the squares of the ratings behind its moments."""
-    _, right, gram = _unpack(moments, vectors.shape[1])
-    return 2 * np.vecdot(vectors, right) - np.einsum("gi,gij,gj->g", vectors, gram, vectors)
-
-
-class _Stack(NamedTuple):
-    """Groups of about one size, a row for each. Padding has no ratings."""
+    ``owners`` are row numbers among the vectors to be fitted, and ``partners`` among the other side's fixed vectors.
+    """
 
     owners: np.ndarray
     partners: np.ndarray
     n: np.ndarray
     total: np.ndarray
 
+    def swapped(self) -> "Pairs":
+        """The same pairs, owned by the other side."""
+        return Pairs(self.partners, self.owners, self.n, self.total)
 
-class Groups:
-    """Pairs with the ``n`` and ``total`` of their ratings, grouped by the side that owns the vectors to be fitted.
+    def stacks(self, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Owners with about equally many pairs, with a row each of ``fixed`` vectors, ``n`` and ``total``.
 
-    ``owners`` are row numbers in the result and ``partners`` are row numbers in the other side's fixed vectors.
-    """
-
-    def __init__(self, n_owners: int, owners: np.ndarray, partners: np.ndarray, n: np.ndarray, total: np.ndarray):
-        order, sizes = np.argsort(owners, kind="stable"), np.bincount(owners)
+        The rows are padded with pairs that have no ratings, so that one matrix product serves a whole stack.
+        """
+        sizes = np.bincount(self.owners)
+        order = np.argsort(self.owners.astype(np.min_scalar_type(len(sizes))), kind="stable")
         starts, classes = sizes.cumsum() - sizes, np.log1p(sizes) // np.log(SIZE_STEP)
-        self._n_owners, self._stacks = n_owners, []
         for size_class in np.unique(classes[sizes > 0]):
             members = np.flatnonzero(classes == size_class)
             offsets = np.arange(sizes[members].max())
             height = max(1, PAIRS_PER_STACK // len(offsets))
-            for stacked in np.split(members, range(height, len(members), height)):
-                filled = offsets < sizes[stacked, None]
-                cells, weights = order[starts[stacked, None] + offsets * filled], filled.astype(np.float64)
-                self._stacks.append(_Stack(stacked, partners[cells], n[cells] * weights, total[cells] * weights))
-
-    def moments(self, fixed: np.ndarray) -> np.ndarray:
-        """The moments of every owner."""
-        rows, columns = np.triu_indices(fixed.shape[1])
-        moments = np.zeros((self._n_owners, n_moments(fixed.shape[1])))
-        for owners, partners, n, total in self._stacks:
-            y = fixed.take(partners, axis=0)
+            for owners in np.split(members, range(height, len(members), height)):
+                filled = offsets < sizes[owners, None]
+                cells = order.take(starts[owners, None] + offsets * filled)
+                y = fixed.take(self.partners.take(cells), axis=0)
+                yield owners, y, self.n.take(cells) * filled, self.total.take(cells) * filled
+
+
+class Ridge(NamedTuple):
+    """Minimises a vector's summed squared error plus ``regularization`` × its ratings × its squared length.
+
+    A ``background`` weight is for implicit feedback, where no pair occurs twice. Every fixed vector then counts with
+    that extra weight, and one that has no rating with a rating of zero.
+    """
+
+    rank: int
+    regularization: float = REFIT_REGULARIZATION
+    background: float = 0.0
+
+    @property
+    def n_moments(self) -> int:
+        """How many moments a vector has."""
+        return 1 + self.rank + self.rank * (self.rank + 1) // 2
+
+    def background_moments(self, gram: np.ndarray) -> np.ndarray:
+        """What fixed vectors with this Gram matrix add to all moments, whether they are rated or not."""
+        return np.concatenate([np.zeros(1 + self.rank), self.background * gram[np.triu_indices(self.rank)]])
+
+    def moments(self, pairs: Pairs, n_owners: int, fixed: np.ndarray) -> np.ndarray:
+        """The share of every owner's moments that comes from the ``fixed`` vectors."""
+        rows, columns = np.triu_indices(self.rank)
+        moments = np.tile(self.background_moments(fixed.T @ fixed), (n_owners, 1))
+        for owners, y, n, total in pairs.stacks(fixed):
             gram = y.mT @ (y * n[:, :, None])
-            moments[owners] = np.column_stack([n.sum(axis=1), (total[:, None] @ y)[:, 0], gram[:, rows, columns]])
+            moments[owners] += np.column_stack([n.sum(axis=1), (total[:, None] @ y)[:, 0], gram[:, rows, columns]])
         return moments
 
-    def fit(self, fixed: np.ndarray, regularization: float, shared_gram: np.ndarray | None = None) -> np.ndarray:
-        """What :func:`solve` makes of the :meth:`moments`, for owners whose pairs are all here."""
-        vectors = np.full((self._n_owners, fixed.shape[1]), np.nan)
-        for owners, partners, n, total in self._stacks:
-            y = fixed.take(partners, axis=0)
-            weighted, penalties = y * n[:, :, None], regularization * n.sum(axis=1)
-            if shared_gram is None and y.shape[1] < y.shape[2]:
+    def solve(self, moments: np.ndarray) -> np.ndarray:
+        """The best vector for each row of moments."""
+        n, right, gram = self._unpack(moments)
+        return self._solve_systems(gram, n, right)
+
+    def fit(self, pairs: Pairs, n_owners: int, fixed: np.ndarray) -> np.ndarray:
+        """What :meth:`solve` makes of the :meth:`moments`, for owners whose pairs are all here."""
+        vectors, shared = np.zeros((n_owners, self.rank)), self.background * (fixed.T @ fixed)
+        for owners, y, n, total in pairs.stacks(fixed):
+            weighted = y * n[:, :, None]
+            if y.shape[1] < self.rank and not self.background:
                 # With fewer pairs than components, the dual system, which has one unknown per pair, is the smaller.
-                vectors[owners] = (_solve(weighted @ y.mT, penalties, total)[:, None] @ y)[:, 0]
+                vectors[owners] = (self._solve_systems(weighted @ y.mT, n.sum(axis=1), total)[:, None] @ y)[:, 0]
             else:
-                gram = y.mT @ weighted if shared_gram is None else y.mT @ weighted + shared_gram
-                vectors[owners] = _solve(gram, penalties, (total[:, None] @ y)[:, 0])
+                right = (total[:, None] @ y)[:, 0]
+                vectors[owners] = self._solve_systems(y.mT @ weighted + shared, n.sum(axis=1), right)
         return vectors
+
+    def explained(self, moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """By how much each vector's squared errors fall short of the squares of the ratings behind its moments."""
+        _, right, gram = self._unpack(moments)
+        return 2 * np.vecdot(vectors, right) - np.einsum("gi,gij,gj->g", vectors, gram, vectors)
+
+    def _unpack(self, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows, columns = np.triu_indices(self.rank)
+        cells = np.empty((self.rank, self.rank), dtype=np.intp)
+        cells[rows, columns] = cells[columns, rows] = np.arange(1 + self.rank, self.n_moments)
+        return moments[:, 0], moments[:, 1 : 1 + self.rank], moments.take(cells, axis=1)
+
+    def _solve_systems(self, matrices: np.ndarray, n: np.ndarray, right: np.ndarray) -> np.ndarray:
+        diagonal = np.arange(right.shape[1])
+        matrices[:, diagonal, diagonal] += self.regularization * n[:, None]
+        return (1 + self.background) * np.linalg.solve(matrices, right[:, :, None])[:, :, 0]

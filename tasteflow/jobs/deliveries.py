@@ -14,7 +14,7 @@ from tasteflow.operators.catalogue import catalogue_changes
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH
 from tasteflow.operators.ratings import current_ratings
 from tasteflow.operators.reports import top_per_group
-from tasteflow.sources.storage import child, write_table
+from tasteflow.sources.storage import child, replacing_writer, write_table
 from tasteflow.sources.tables import SCHEMAS
 from tasteflow.sources.upserts import UpsertTable, appended, newest_by
 
@@ -44,15 +44,15 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
     says whether a pair was inserted, updated or is unchanged since the start. The new lines are parsed in one pass
     into ``deliveries``, whose partition ``status=quarantined`` keeps the malformed ones.
     """
-    spark = history.sparkSession
+    spark, parsed_path = history.sparkSession, child(output, "deliveries")
     table = UpsertTable(spark, child(output, "current_ratings"), CURRENT_SCHEMA, _merge_outcomes)
     table.upsert(current_ratings(history).withColumn("outcome", F.lit("unchanged")), START)
 
     if pending := [day for day in _delivery_days(lines) if not table.holds(str(day))]:
         routed = route_rating_lines(lines.where(F.col("delivered_on").isin(pending)), "delivered_on")
-        writer = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(child(output, "deliveries"), partitionBy=["status", "delivered_on"])
-        accepted = spark.read.schema(routed.schema).parquet(child(output, "deliveries")).where(f"status = '{ACCEPTED}'")
+        writer = replacing_writer(routed, parsed_path).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(parsed_path, partitionBy=["status", "delivered_on"])
+        accepted = spark.read.schema(routed.schema).parquet(parsed_path).where(F.col("status") == ACCEPTED)
         for day in pending:
             delivery = current_ratings(accepted.where(F.col("delivered_on") == day))
             table.upsert(delivery.withColumn("outcome", F.lit("inserted")), str(day))

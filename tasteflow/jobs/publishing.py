@@ -10,7 +10,7 @@ from tasteflow.operators.catalogue import with_titles
 from tasteflow.operators.popularity import rating_counts
 from tasteflow.operators.recommend import recommend
 from tasteflow.operators.reports import stack_sides, union_all
-from tasteflow.operators.training import TrainingRun, train_model, train_models
+from tasteflow.operators.training import train_model, train_models
 from tasteflow.sources.storage import child, write_table
 from tasteflow.sources.text import LF, read_lines, write_lines
 
@@ -20,10 +20,10 @@ FIELD_END, TITLE_END, NO_TITLE = "\t", ": ", "null"
 
 def publish_models(ratings: DataFrame, named_settings: Mapping[str, AlsSettings], output: str) -> DataFrame:
     """Train and save each ``models/<name>``, and return all vectors as loaded again, with their ``n_ratings``."""
-    runs = [TrainingRun(settings, save_to=child(output, "models", name)) for name, settings in named_settings.items()]
+    paths = [child(output, "models", name) for name in named_settings]
     vectors = union_all(
         stack_sides(model.users, model.movies).withColumn("model", F.lit(name))
-        for name, model in zip(named_settings, train_models(ratings, runs))
+        for name, model in zip(named_settings, train_models(ratings, list(named_settings.values()), paths))
     )
     counts = stack_sides(rating_counts(ratings, "user_id"), rating_counts(ratings, "movie_id"))
     return vectors.join(counts, ["side", "entity_id"]).select("model", "side", "entity_id", "n_ratings", "features")

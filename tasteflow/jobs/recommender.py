@@ -54,7 +54,8 @@ class RecommenderConfig:
 
     ``ratings_path`` and ``catalogue_path`` are text files or folders of them, and ``replies_path`` is a table of
     replies. The seed in ``settings`` also draws the questionnaires. A ``strict`` run fails on malformed input where
-    others quarantine it. ``personal_in`` names the splits that the replies join.
+    others quarantine it. ``personal_in`` names the splits that the replies join, and ``split_partitions`` spreads each
+    stored split evenly over that many files.
     """
 
     ratings_path: str
@@ -64,6 +65,7 @@ class RecommenderConfig:
     list_length: int = LIST_LENGTH
     personal_in: tuple[str, ...] = SPLITS
     strict: bool = False
+    split_partitions: int | None = None
     line_end: str | None = None
 
 
@@ -119,7 +121,7 @@ def _split(run: RecommenderRun) -> dict:
 
     def store_splits() -> dict:
         rows = split_rows(ratings, personal, run.config.personal_in)
-        sizes = count_splits(store_split_rows(rows, run.output))
+        sizes = count_splits(store_split_rows(rows, run.output, run.config.split_partitions))
         return {f"n_{size.split_name}": size.n_rows for size in sizes.collect()}
 
     def store_questionnaires() -> None:

@@ -1,30 +1,52 @@
 """Refreshing a stored model on the current history, starting from its movie vectors.
 
-An iteration saves one row per movie, with its new vector and its errors. That is all it takes to report and to resume.
+An iteration saves one row per movie, with its new vector and its share of the errors. That is all it takes to report
+and to resume.
 """
 
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tasteflow.functions.splits import TEST, is_train, split_name
+from tasteflow.functions.regression import Ridge
+from tasteflow.functions.splits import TRAIN, VALIDATION, is_train
 from tasteflow.model import AlsSettings, TrainedModel
-from tasteflow.operators.alternation import Fit, fit_users, iterate_and_measure, measured_sums
-from tasteflow.operators.blocks import rating_blocks
-from tasteflow.operators.ratings import pair_totals
+from tasteflow.operators.alternation import prepare_alternation
+from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.ratings import with_split
 from tasteflow.operators.reports import one_row_each, union_all
 from tasteflow.session import concurrently
 from tasteflow.sources.models import is_saved_model, save_model
 from tasteflow.sources.storage import child, claim_output, write_once
 
+USED_SPLITS = (TRAIN, VALIDATION)
+
+
+def _totals(ratings: DataFrame) -> Row:
+    """Counts and sums of the training ratings, and of the validation ratings whose user occurs in training."""
+    train, validation = F.when(is_train(), F.col("rating")), F.when(~is_train(), F.col("rating"))
+    sums = {
+        "n_train": F.count(train),
+        "train_total": F.sum(train),
+        "train_squares": F.sum(train * train),
+        "n_scored": F.count(validation),
+        "scored_squares": F.sum(validation * validation),
+    }
+    users = ratings.groupBy("user_id").agg(*[column.alias(name) for name, column in sums.items()]).where("n_train > 0")
+    return users.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in sums]).first()
+
+
+def _errors(iterations: list[DataFrame], totals: Row) -> DataFrame:
+    def rmse(squares: float, explained: str, n_rows: int) -> Column:
+        return F.sqrt(F.try_divide(F.greatest(squares - F.sum(explained), F.lit(0.0)), F.lit(n_rows)))
 
-def _errors(iterations: list[DataFrame]) -> DataFrame:
     saved = union_all(rows.withColumn("iteration", F.lit(number)) for number, rows in enumerate(iterations, 1))
     report = saved.groupBy("iteration").agg(
-        F.sqrt(F.try_divide(F.sum("train_error"), F.sum("n_train"))).alias("train_rmse"),
-        F.sum("n_scored").cast("bigint").alias("n_scored"),
-        F.sqrt(F.try_divide(F.sum("held_out_error"), F.sum("n_scored"))).alias("validation_rmse"),
+        rmse(totals.train_squares, "train_explained", totals.n_train).alias("train_rmse"),
+        F.lit(totals.n_scored).cast("bigint").alias("n_scored"),
+        rmse(totals.scored_squares, "validation_explained", totals.n_scored).alias("validation_rmse"),
     )
     return one_row_each(report, "iteration", range(1, len(iterations) + 1), counts=["n_scored"])
 
@@ -35,28 +57,21 @@ def refresh_model(
     """Run or resume the refresh in ``output``, save the result as ``model``, and return each iteration's errors.
 
     Only ratings of movies with a vector take part. An iteration fits all users and then all movies to the training
-    split. ``stop_after`` pauses the job after that iteration.
+    split, and a movie without training ratings keeps its vector. ``stop_after`` pauses the job after that iteration.
     """
     spark, model_path = ratings.sparkSession, child(output, "model")
     claim_output(spark, output, asdict(settings))
-    known = ratings.join(movie_vectors, "movie_id", "left_semi").where(split_name() != TEST)
-    stars = F.when(is_train(), F.col("rating"))
-    sizes = known.agg(F.count("*"), F.count(stars), F.avg(stars))
-    (n_ratings, n_train, mean), n_movies = concurrently(spark, [sizes.first, movie_vectors.count])
-    pairs = pair_totals(known.withColumn("trains", is_train()), "trains", squares=F.sum(F.col("rating") ** 2))
-
-    with rating_blocks(pairs, n_ratings, n_movies, measured_sums(settings.rank)) as blocks:
-        iterations, movies = [], [movie_vectors]
-
-        def iterate() -> DataFrame:
-            return iterate_and_measure(blocks, settings, blocks.share(movies[-1]))
-
-        for number in range(1, min(stop_after or settings.iterations, settings.iterations) + 1):
-            iterations.append(write_once(spark, child(output, "iterations", str(number)), iterate))
-            movies.append(iterations[-1].select("movie_id", "features"))
-
-        if len(iterations) == settings.iterations and not is_saved_model(spark, model_path):
-            users = fit_users(blocks, Fit(settings, "trains"), blocks.share(movies[-2]))
-            all_movies = movies[-1].unionByName(movie_vectors.join(movies[-1], "movie_id", "left_anti"))
-            save_model(TrainedModel(users, all_movies, settings.rank, settings, n_train, mean), model_path)
-    return _errors(iterations)
+    known = with_split(in_catalogue(ratings, movie_vectors)).where(F.col("split_name").isin(*USED_SPLITS))
+    totals, n_movies = concurrently(spark, [partial(_totals, known), movie_vectors.count])
+    prepared = prepare_alternation(known, totals.n_train + totals.n_scored, n_movies, settings.rank, USED_SPLITS)
+
+    ridge, movies = Ridge(settings.rank, settings.regularization), [movie_vectors]
+    for number in range(1, min(stop_after or settings.iterations, settings.iterations) + 1):
+        iterate = partial(prepared.iterate, ridge, movies[-1].select("movie_id", "features"))
+        movies.append(write_once(spark, child(output, "iterations", str(number)), iterate))
+
+    if len(movies) > settings.iterations and not is_saved_model(spark, model_path):
+        users = prepared.fit_users(ridge, movies[-2])
+        mean_rating = totals.train_total / totals.n_train if totals.n_train else None
+        save_model(TrainedModel(users, movies[-1], settings.rank, settings, totals.n_train, mean_rating), model_path)
+    return _errors(movies[1:], totals)

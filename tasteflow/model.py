@@ -5,8 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 DEFAULT_SEED = 42
-AUTO, MLLIB, SUMS = "auto", "mllib", "sums"
-SOLVERS = (AUTO, MLLIB, SUMS)
 OTHER_KEY = {"user_id": "movie_id", "movie_id": "user_id"}
 
 
@@ -16,7 +14,6 @@ class AlsSettings:
 
     ``regularization`` is multiplied by the number of ratings behind each vector. With a ``confidence``, the model
     learns which pairs occur and not their stars, and an occurring pair weighs that much more than a missing one.
-    ``solver`` pins one of the two implementations that :mod:`tasteflow.operators.training` otherwise chooses between.
     """
 
     rank: int
@@ -24,15 +21,12 @@ class AlsSettings:
     regularization: float
     seed: int = DEFAULT_SEED
     confidence: float | None = None
-    solver: str = AUTO
 
     def __post_init__(self):
         if self.rank < 1 or self.iterations < 1 or self.regularization <= 0:
             raise ValueError(f"Rank, iterations and regularization must be positive: {self}")
         if self.confidence is not None and self.confidence <= 0:
             raise ValueError(f"A confidence must be positive: {self}")
-        if self.solver not in SOLVERS:
-            raise ValueError(f"Unknown solver {self.solver!r}; the solvers are {', '.join(SOLVERS)}.")
 
 
 # The two standard models: a small, strongly regularised one and a larger, lightly regularised one.

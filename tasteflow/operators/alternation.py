@@ -1,151 +1,180 @@
-"""Alternating least squares for what MLlib's cannot take: hot keys, and a start from given vectors.
+"""Alternating least squares for what MLlib cannot do: hot keys, and a start from given vectors.
 
-One pass over the rating blocks is one iteration. Each block fits its own users to the movie vectors and sums up the
-moments of its movies. The totals of these give the next movie vectors. Several models share each pass.
+The ratings are reduced to one total per user and movie, which disposes of hot users and repeated rows. A movie's
+vector follows from sums that all tasks contribute to, which disposes of hot movies.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cache, partial
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import to_lists
-from tasteflow.functions.numbers import seeded_uniform
-from tasteflow.functions.regression import Groups, explained_squares, n_moments, solve
-from tasteflow.functions.vectors import is_sound
-from tasteflow.model import AlsSettings, FactorModel
-from tasteflow.operators.blocks import Arrays, Block, MovieSums, RatingBlocks, SharedMovies
+from tasteflow.functions.arrays import to_lists, to_matrix, to_ragged
+from tasteflow.functions.regression import Pairs, Ridge
+from tasteflow.functions.splits import TRAIN
+from tasteflow.operators import least_squares
+from tasteflow.operators.ratings import pair_totals
+from tasteflow.session import sized_task_count
+from tasteflow.sources.storage import materialize
 
-MEASURED_SCHEMA = (
-    "movie_id bigint, features array<double>, "
-    "n_train double, train_error double, n_scored double, held_out_error double"
-)
+MIN_RATINGS_PER_TASK = 100_000
+MAX_RATINGS_PER_TASK = 20_000_000
+MIN_MOVIES_PER_REDUCER = 16
+# The moments of all movies that one task may hold. Vectors are shorter than moments, so it bounds their broadcast too.
+MAX_MOMENTS_BYTES = 128 * 1024 * 1024
 
+Batches = Iterator[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class Fit:
-    """A model to fit to the pairs that are marked in the boolean column ``flag``, or to all pairs."""
-
-    settings: AlsSettings
-    flag: str | None = None
-
-    @property
-    def course(self) -> "Fit":
-        """What decides each iteration. Fits that differ only in where they stop are computed as one."""
-        return replace(self, settings=replace(self.settings, iterations=1))
-
-    def first_vectors(self) -> Column:
-        axes = F.sequence(F.lit(1), F.lit(self.settings.rank))
-        return F.transform(axes, lambda axis: seeded_uniform(self.settings.seed, "movie_id", axis))
-
-
-def _best_vectors(settings: AlsSettings, solver: Callable[..., np.ndarray], gram: np.ndarray | None) -> np.ndarray:
-    """Call ``solver(regularization, shared_gram)`` in the way that minimises the objective of the settings.
-
-    With implicit feedback every pair has the target 0, which the ``gram`` of the whole other side accounts for. Only a
-    pair that occurs has the target 1, and weighs ``confidence`` more (Hu, Koren and Volinsky, "Collaborative Filtering
-    for Implicit Feedback Datasets", 2008).
-    """
-    confidence = settings.confidence
-    if confidence is None:
-        return solver(settings.regularization)
-    return (1 + 1 / confidence) * solver(settings.regularization / confidence, gram / confidence)
 
+@dataclass(frozen=True)
+class Alternation(ABC):
+    """Prepared ratings of the ``splits``. The methods take a table of ``movies`` with a vector for every rated one."""
 
-def _movie_grams(fits: dict[str, Fit], movies: SharedMovies) -> Arrays:
-    return {name: movies.gram(name, fit.settings.rank) for name, fit in fits.items() if fit.settings.confidence}
-
-
-def _iterate(blocks: RatingBlocks, fits: dict[str, Fit], movies: SharedMovies) -> DataFrame:
-    """The next movie vectors of every fit, each in the column of its name."""
-    movie_grams = _movie_grams(fits, movies)
-
-    def sum_moments(block: Block, vectors: Arrays) -> MovieSums:
-        sums, sides = MovieSums(block.movie_ids, {}), cache(block.sides)
-        for name, fit in fits.items():
-            by_user, by_movie = sides(fit.flag)
-            users = _best_vectors(fit.settings, partial(by_user.fit, vectors[name]), movie_grams.get(name))
-            sums.by_movie[name] = by_movie.moments(users)
-            if name in movie_grams:
-                sums.overall[name] = np.nan_to_num(users).T @ np.nan_to_num(users)
-        return sums
+    splits: Sequence[str]
 
-    def solve_movies(sums: MovieSums) -> pa.RecordBatch:
-        columns = {"movie_id": sums.ids}
-        for name, fit in fits.items():
-            solver = partial(solve, sums.by_movie[name], fit.settings.rank)
-            columns[name] = to_lists(_best_vectors(fit.settings, solver, sums.overall.get(name)))
-        return pa.record_batch(columns)
+    @abstractmethod
+    def fit_users(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        """The best ``features`` of every user with a training rating."""
 
-    schema = ", ".join(["movie_id bigint", *(f"{name} array<double>" for name in fits)])
-    return blocks.reduce_by_movie(movies, sum_moments, solve_movies, schema)
+    @abstractmethod
+    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        """The ``movies`` with the best ``features`` for the users of :meth:`fit_users`, if they have training ratings.
 
+        For each split, ``<split>_explained`` is by how much the new squared errors on these users' ratings of the
+        movie fall short of the squared ratings. So the error of an iteration takes no further pass.
+        """
 
-def fit_users(blocks: RatingBlocks, fit: Fit, movies: SharedMovies, name: str = "features") -> DataFrame:
-    """The best ``features`` of every user of the fit, given the movie vectors in the column ``name``."""
-    gram = _movie_grams({name: fit}, movies).get(name)
+    @property
+    def _iterated_schema(self) -> str:
+        return ", ".join(["movie_id bigint, features array<double>", *map("{}_explained double".format, self.splits)])
 
-    def fit_block(block: Block, vectors: Arrays) -> pa.RecordBatch:
-        by_user, _ = block.sides(fit.flag)
-        users = _best_vectors(fit.settings, partial(by_user.fit, vectors[name]), gram)
-        rated = ~np.isnan(users[:, 0])
-        return pa.record_batch({"user_id": block.user_ids[rated], "features": to_lists(users[rated])})
 
-    return blocks.map(movies, fit_block, "user_id bigint, features array<double>")
+def _solve_movies(ridge: Ridge, ids: pa.Array, old: np.ndarray, moments: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    vectors, rated = old.copy(), moments[TRAIN][:, 0] > 0
+    vectors[rated] = ridge.solve(moments[TRAIN][rated])
+    explained = {f"{split}_explained": ridge.explained(sums, vectors) for split, sums in moments.items()}
+    return pa.record_batch({"movie_id": ids, "features": to_lists(vectors), **explained})
 
 
-def alternate(blocks: RatingBlocks, fits: Sequence[Fit]) -> list[FactorModel]:
-    """Fit models from seeded random vectors. As in MLlib, the users are solved last, when their table is read."""
-    names = {course: f"model_{number}" for number, course in enumerate(dict.fromkeys(fit.course for fit in fits))}
-    movies = blocks.share(blocks.movies().withColumns({name: fit.first_vectors() for fit, name in names.items()}))
-    models = {}
-    for iteration in range(1, max(fit.settings.iterations for fit in fits) + 1):
-        running = {names[fit.course]: fit for fit in fits if fit.settings.iterations >= iteration}
-        movies = blocks.share(_iterate(blocks, running, movies))
-        for fit in fits:
-            if fit.settings.iterations == iteration:
-                name, rank = names[fit.course], fit.settings.rank
-                rated = movies.rows.where(is_sound(name, rank)).select("movie_id", F.col(name).alias("features"))
-                models[fit] = FactorModel(fit_users(blocks, fit, movies, name), rated, rank)
-    return [models[fit] for fit in fits]
+@dataclass(frozen=True)
+class JoinedAlternation(Alternation):
+    """For a catalogue of any size: each half of an iteration joins the pair ``totals`` to the other side's vectors."""
+
+    totals: DataFrame
+
+    def fit_users(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        training = self.totals.where(F.col("split_name") == TRAIN)
+        return least_squares.fit_users(ridge, training, movies).select("user_id", "features")
+
+    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        users, splits = materialize(self.fit_users(ridge, movies)), list(self.splits)
+
+        def solve(batches: Batches) -> Batches:
+            for batch in batches:
+                moments = {split: to_matrix(batch[split], ridge.n_moments) for split in splits}
+                yield _solve_movies(ridge, batch["movie_id"], to_matrix(batch["features"], ridge.rank), moments)
+
+        sums = (
+            self.totals.join(users, "user_id")
+            .groupBy("movie_id", "split_name")
+            .agg(least_squares.moments(ridge, users))
+            .groupBy("movie_id")
+            .pivot("split_name", splits)
+            .agg(F.first("moments"))
+        )
+        filled = {split: F.coalesce(split, F.array_repeat(F.lit(0.0), ridge.n_moments)) for split in splits}
+        solved = movies.join(sums, "movie_id", "left").withColumns(filled).mapInArrow(solve, self._iterated_schema)
+        return materialize(solved)
 
 
-def measured_sums(rank: int) -> int:
-    """How many sums per movie :func:`iterate_and_measure` takes."""
-    return 2 * (n_moments(rank) + 1) + rank + 1
+def _pairs(baskets: pa.StructArray, movie_ids: pa.Array) -> Pairs:
+    """The contents of one basket per user, with users and movies as row numbers."""
+    (sizes, rated), (_, n), (_, total) = map(to_ragged, baskets.flatten())
+    return Pairs(np.repeat(np.arange(len(sizes)), sizes), np.asarray(pc.index_in(rated, movie_ids)), n, total)
 
 
-def iterate_and_measure(blocks: RatingBlocks, settings: AlsSettings, movies: SharedMovies) -> DataFrame:
-    """One iteration on the pairs flagged ``trains``, with its errors on those and on the other pairs of their users.
+@dataclass(frozen=True)
+class BroadcastAlternation(Alternation):
+    """For a catalogue that has been measured to be small.
 
-    Returns per movie the new ``features``, which are the old ones if it has no training pair, and the counts and summed
-    squared errors ``n_train``, ``train_error``, ``n_scored`` and ``held_out_error``. The errors follow from the moments
-    and the pairs' ``squares``, so they take no second pass.
+    ``baskets`` has a row per user, with their pair totals in each split. A task fits its own users to the broadcast
+    movie vectors and passes on only sums per movie, so neither ratings nor user vectors are shuffled again.
     """
 
-    def sum_moments(block: Block, vectors: Arrays) -> MovieSums:
-        old, (by_user, by_movie) = vectors["features"], block.sides("trains")
-        users = by_user.fit(old, settings.regularization)
-        block.columns["scored"] = ~block.columns["trains"] & ~np.isnan(users[block.users, 0])
-
-        def with_squares(groups: Groups, flag: str) -> np.ndarray:
-            squares = np.bincount(block.movies, block.columns["squares"] * block.columns[flag])
-            return np.column_stack([groups.moments(users), squares])
-
-        sums = {"trains": with_squares(by_movie, "trains"), "scored": with_squares(block.sides("scored")[1], "scored")}
-        return MovieSums(block.movie_ids, {**sums, "old": old, "n_blocks": np.ones((len(old), 1))})
-
-    def solve_movies(sums: MovieSums) -> pa.RecordBatch:
-        train, scored, old, n_blocks = (sums.by_movie[name] for name in ("trains", "scored", "old", "n_blocks"))
-        vectors = np.where(train[:, :1] > 0, solve(train, settings.rank, settings.regularization), old / n_blocks)
-        errors = [np.maximum(0.0, moments[:, -1] - explained_squares(moments, vectors)) for moments in (train, scored)]
-        return pa.record_batch(
-            [sums.ids, to_lists(vectors), train[:, 0], errors[0], scored[:, 0], errors[1]],
-            names=["movie_id", "features", "n_train", "train_error", "n_scored", "held_out_error"],
+    baskets: DataFrame
+    n_reducers: int
+
+    def _broadcast(self, ridge: Ridge, movies: DataFrame) -> Broadcast:
+        ids, vectors = movies.select("movie_id", "features").toArrow().columns
+        return movies.sparkSession.sparkContext.broadcast((ids.combine_chunks(), to_matrix(vectors, ridge.rank)))
+
+    def fit_users(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        shared = self._broadcast(ridge, movies)
+
+        def fit(batches: Batches) -> Batches:
+            ids, vectors = shared.value
+            for batch in batches:
+                users = ridge.fit(_pairs(batch[TRAIN], ids), len(batch), vectors)
+                yield pa.record_batch({"user_id": batch["user_id"], "features": to_lists(users)})
+
+        return self.baskets.select("user_id", TRAIN).mapInArrow(fit, "user_id bigint, features array<double>")
+
+    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+        shared, splits = self._broadcast(ridge, movies), self.splits
+
+        def sum_users(batches: Batches) -> Batches:
+            ids, vectors = shared.value
+            sums = {split: np.zeros((len(ids), ridge.n_moments)) for split in splits}
+            for batch in batches:
+                pairs = {split: _pairs(batch[split], ids) for split in splits}
+                users = ridge.fit(pairs[TRAIN], len(batch), vectors)
+                for split in splits:
+                    sums[split] += ridge.moments(pairs[split].swapped(), len(ids), users)
+            yield pa.record_batch({"row": np.arange(len(ids)), **{split: to_lists(sums[split]) for split in splits}})
+
+        def sum_tasks(batches: Batches) -> Batches:
+            ids, vectors = shared.value
+            sums, own = {split: np.zeros((len(ids), ridge.n_moments)) for split in splits}, np.zeros(len(ids), bool)
+            for batch in batches:
+                rows, starts = np.unique(batch["row"], return_index=True)
+                own[rows] = True
+                for split in splits:
+                    sums[split][rows] += np.add.reduceat(to_matrix(batch[split], ridge.n_moments), starts)
+            yield _solve_movies(ridge, ids.filter(own), vectors[own], {split: sums[split][own] for split in splits})
+
+        return (
+            self.baskets.select(*splits)
+            .mapInArrow(sum_users, ", ".join(["row bigint", *map("{} array<double>".format, splits)]))
+            .repartition(self.n_reducers, "row")
+            .sortWithinPartitions("row")
+            .mapInArrow(sum_tasks, self._iterated_schema)
         )
 
-    return blocks.reduce_by_movie(movies, sum_moments, solve_movies, MEASURED_SCHEMA)
+
+def prepare_alternation(
+    ratings: DataFrame, n_ratings: int, n_movies: int, rank: int, splits: Sequence[str] = (TRAIN,)
+) -> Alternation:
+    """Prepare ratings whose ``split_name`` is one of the ``splits``. The three sizes are measured upper bounds."""
+    totals = pair_totals(ratings, "split_name")
+    if 8 * n_movies * Ridge(rank).n_moments * len(splits) > MAX_MOMENTS_BYTES:
+        return JoinedAlternation(splits, materialize(totals))
+
+    # A basket has one entry per movie at most, so the check above bounds its size.
+    entry = F.struct("movie_id", F.col("n").cast("double").alias("n"), "total")
+    n_tasks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
+    baskets = (
+        totals.repartition(n_tasks, "user_id")
+        .groupBy("user_id")
+        .agg(*[F.collect_list(F.when(F.col("split_name") == split, entry)).alias(split) for split in splits])
+        .where(F.size(TRAIN) > 0)
+        .withColumns({split: F.struct(f"{split}.movie_id", f"{split}.n", f"{split}.total") for split in splits})
+    )
+    n_reducers = math.ceil(max(1, min(n_tasks / 2, n_movies / MIN_MOVIES_PER_REDUCER)))
+    return BroadcastAlternation(splits, materialize(baskets), n_reducers)

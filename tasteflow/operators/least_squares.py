@@ -4,7 +4,6 @@ Spark adds up the moments that :mod:`tasteflow.functions.regression` describes b
 billion ratings costs its reducer no more than any other. Only solving the small systems is left to numpy.
 """
 
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -13,63 +12,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import to_lists, to_matrix
-from tasteflow.functions.regression import n_moments, solve
+from tasteflow.functions.regression import Ridge
 from tasteflow.functions.vectors import components, vector_of
 
-REFIT_REGULARIZATION = 0.1
 
+def _triangle(rank: int) -> list[tuple[int, int]]:
+    return list(combinations_with_replacement(range(rank), 2))
 
-@dataclass(frozen=True)
-class Ridge:
-    """Minimises a vector's summed squared error plus ``regularization`` × its ratings × its squared length."""
 
-    rank: int
-    regularization: float = REFIT_REGULARIZATION
+def gram_matrix(vectors: DataFrame, rank: int, weight: str = "1") -> np.ndarray:
+    """The weighted sum of the outer products of all ``features`` with themselves."""
+    sums = vector_of(f"sum({weight} * value * {other})" for other in components("features", rank))
+    rows = dict(vectors.select("*", F.posexplode("features").alias("row", "value")).groupBy("row").agg(sums).collect())
+    return np.array([rows.get(row, np.zeros(rank)) for row in range(rank)])
 
-    @property
-    def _triangle(self) -> list[tuple[int, int]]:
-        return list(combinations_with_replacement(range(self.rank), 2))
 
-    def moments(self) -> Column:
-        """Aggregate over rows with the ``n`` and ``total`` of some ratings and the fixed ``features``."""
-        y = components("features", self.rank)
-        products = [f"total * {value}" for value in y] + [f"n * {y[i]} * {y[j]}" for i, j in self._triangle]
-        return vector_of(f"sum({term})" for term in ["double(n)", *products])
+def moments(ridge: Ridge, fixed: DataFrame) -> Column:
+    """Aggregate: the ``moments`` of :func:`ratings.pair_totals` that are joined to the ``features`` of ``fixed``."""
+    y = components("features", ridge.rank)
+    products = [f"total * {value}" for value in y] + [f"n * {y[i]} * {y[j]}" for i, j in _triangle(ridge.rank)]
+    sums = [f"sum({term})" for term in ["double(n)", *products]]
+    if ridge.background:
+        shared = ridge.background_moments(gram_matrix(fixed, ridge.rank))
+        sums = [f"{own} + {value}D" for own, value in zip(sums, shared)]
+    return vector_of(sums).alias("moments")
 
-    def solve(self, moments: Column | str) -> Column:
-        """The best vector for the given moments."""
-        rank, regularization = self.rank, self.regularization
 
-        @F.arrow_udf("array<double>")
-        def solve_normal_equations(packed: pa.Array) -> pa.Array:
-            return to_lists(solve(to_matrix(packed, n_moments(rank)), rank, regularization))
+def pulled_towards(ridge: Ridge, sums: str, vector: str, weight: float) -> Column:
+    """The moments in ``sums``, changed so that a solution pays ``weight`` times its squared distance from ``vector``."""
+    n, *values = components(sums, ridge.n_moments)
+    right = [f"{value} + {weight}D * {x}" for value, x in zip(values, components(vector, ridge.rank))]
+    cells = zip(_triangle(ridge.rank), values[ridge.rank :])
+    return vector_of([n, *right, *(f"{value} + {weight}D" if i == j else value for (i, j), value in cells)])
 
-        return solve_normal_equations(moments)
 
-    def pulled_towards(self, moments: str, vector: str, weight: float) -> Column:
-        """Moments whose solution also pays ``weight`` times its squared distance from ``vector``."""
-        n, *sums = components(moments, n_moments(self.rank))
-        right = [f"{value} + {weight}D * {x}" for value, x in zip(sums, components(vector, self.rank))]
-        gram = [f"{value} + {weight}D" if i == j else value for (i, j), value in zip(self._triangle, sums[self.rank :])]
-        return vector_of([n, *right, *gram])
+def solve(ridge: Ridge, sums: Column | str = "moments") -> Column:
+    """The best ``features`` for the moments in ``sums``."""
 
-    def fit_users(self, totals: DataFrame, movie_vectors: DataFrame) -> DataFrame:
-        """Each user's ``features`` from their :func:`ratings.pair_totals` and fixed movie vectors.
+    @F.arrow_udf("array<double>")
+    def solve_normal_equations(packed: pa.Array) -> pa.Array:
+        return to_lists(ridge.solve(to_matrix(packed, ridge.n_moments)))
 
-        Pairs without a vector are left out. ``n_pairs`` and ``n_ratings`` count what each fit rests on.
-        """
-        # A user has one total per movie at most, and these are narrower than moments, so they are what is shuffled.
-        return (
-            totals.repartition("user_id")
-            .join(movie_vectors.select("movie_id", "features"), "movie_id")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("n_pairs"), F.sum("n").alias("n_ratings"), self.moments().alias("moments"))
-            .select("user_id", "n_pairs", "n_ratings", self.solve("moments").alias("features"))
-        )
+    return solve_normal_equations(sums).alias("features")
 
 
-def gram_matrix(vectors: DataFrame, rank: int, weight: str = "1") -> np.ndarray:
-    """The weighted sum of the outer products of all ``features`` with themselves."""
-    sums = vector_of(f"sum({weight} * value * {other})" for other in components("features", rank))
-    rows = dict(vectors.select("*", F.posexplode("features").alias("row", "value")).groupBy("row").agg(sums).collect())
-    return np.array([rows.get(row, np.zeros(rank)) for row in range(rank)])
+def fit_users(ridge: Ridge, totals: DataFrame, movie_vectors: DataFrame) -> DataFrame:
+    """Each user's ``features`` from their :func:`ratings.pair_totals` and fixed movie vectors.
+
+    Pairs without a vector are left out. ``n_pairs`` and ``n_ratings`` count what each fit rests on.
+    """
+    # A user has one total per movie at most, and these are narrower than moments, so they are what is shuffled.
+    return (
+        totals.repartition("user_id")
+        .join(movie_vectors.select("movie_id", "features"), "movie_id")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_pairs"), F.sum("n").alias("n_ratings"), moments(ridge, movie_vectors))
+        .select("user_id", "n_pairs", "n_ratings", solve(ridge))
+    )

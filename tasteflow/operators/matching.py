@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import contenders, first_places, to_matrix, to_ragged
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import task_count
+from tasteflow.session import collect_if_few, task_count
 from tasteflow.sources.storage import materialize_all
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -102,9 +102,8 @@ def with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame, searc
 
 def top_matches(queries: DataFrame, targets: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
     """Run a search. Targets within ``MAX_BROADCAST_BYTES`` are broadcast; more are searched in tiles."""
-    max_targets = MAX_BROADCAST_BYTES // (8 * (search.rank + 1))
-    few = targets.select(search.target_key, "features").limit(max_targets + 1).toArrow()
-    if len(few) > max_targets:
+    few = collect_if_few(targets.select(search.target_key, "features"), MAX_BROADCAST_BYTES // (8 * (search.rank + 1)))
+    if few is None:
         return top_matches_tiled(queries, targets, barred, search)
     shared = queries.sparkSession.sparkContext.broadcast(tuple(search.targets(few)))
 

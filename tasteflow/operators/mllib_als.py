@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import INT_MAX
 from tasteflow.model import AlsSettings, FactorModel
-from tasteflow.operators.numbering import number_rows
+from tasteflow.operators.numbering import MAX_NUMBERS, number_rows
 from tasteflow.operators.ratings import PAIR
 from tasteflow.sources.storage import ensure_checkpoint_dir
 
+MAX_CODES = MAX_NUMBERS
+
 
 def needs_code(key: str) -> Column:
     """Whether the id in the column ``key`` cannot stand for itself."""
@@ -37,7 +39,7 @@ def _translate(rows: DataFrame, key: str, codes: DataFrame | None, source: str,
 
 
 def fit_with_mllib(
-    ratings: DataFrame, settings: AlsSettings, n_blocks: int, codes: Mapping[str, DataFrame]
+    ratings: DataFrame, n_blocks: int, codes: Mapping[str, DataFrame], settings: AlsSettings
 ) -> FactorModel:
     """Fit a model in ``n_blocks`` blocks per side. MLlib cuts its lineage in the shared checkpoint folder."""
     ensure_checkpoint_dir(ratings.sparkSession)

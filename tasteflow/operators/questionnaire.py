@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.errors import error, root_mean_square
 from tasteflow.functions.numbers import seeded_uniform
+from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import is_train
 from tasteflow.model import DEFAULT_SEED, FactorModel
 from tasteflow.operators.catalogue import with_titles
-from tasteflow.operators.least_squares import Ridge
+from tasteflow.operators.least_squares import fit_users
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH, rating_counts
 from tasteflow.operators.ratings import pair_totals
 from tasteflow.operators.reports import top_overall
@@ -52,7 +53,7 @@ def review_replies(
 
 def fold_in(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:
     """Vectors for the users of ``ratings`` that fit the given movie vectors, without any retraining."""
-    return Ridge(rank).fit_users(pair_totals(ratings), movie_vectors)
+    return fit_users(Ridge(rank), pair_totals(ratings), movie_vectors)
 
 
 def replay_questionnaire(ratings: DataFrame, movie_vectors: DataFrame, rank: int) -> DataFrame:

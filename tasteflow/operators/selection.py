@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from tasteflow.functions.splits import N_FOLDS, TEST, VALIDATION, fold, is_train
 from tasteflow.model import AlsSettings, TrainedModel
 from tasteflow.operators.evaluation import accuracy, accuracy_by_split
 from tasteflow.operators.reports import small_table, union_all
-from tasteflow.operators.training import TrainingRun, train_models
+from tasteflow.operators.training import train_model, train_models
 from tasteflow.session import concurrently
 
 SEARCH_SCHEMA = (
@@ -22,7 +23,7 @@ SEARCH_SCHEMA = (
 
 def compare_models(ratings: DataFrame, named_settings: Mapping[str, AlsSettings]) -> DataFrame:
     """Train each named ``model`` on the training split, and report its accuracy on every split."""
-    models = train_models(ratings.where(is_train()), [TrainingRun(settings) for settings in named_settings.values()])
+    models = train_models(ratings.where(is_train()), list(named_settings.values()))
     return union_all(
         accuracy_by_split(ratings, model).select(F.lit(name).alias("model"), "*")
         for name, model in zip(named_settings, models)
@@ -41,7 +42,7 @@ def grid_search(ratings: DataFrame, grid: Sequence[AlsSettings]) -> tuple[Traine
     Only the chosen model is measured on the test split, so that its test error is an honest estimate.
     """
     spark = ratings.sparkSession
-    models = train_models(ratings.where(is_train()), [TrainingRun(settings) for settings in grid])
+    models = train_models(ratings.where(is_train()), grid)
     validation = ratings.where(split_name() == VALIDATION)
     results = concurrently(spark, [accuracy(validation, model).first for model in models])
     errors = [math.inf if result.rmse is None else result.rmse for result in results]
@@ -62,7 +63,8 @@ def _run_trials(
     ratings: DataFrame, settings: AlsSettings, label: str, trials: Mapping[int, tuple[Column, Column]]
 ) -> DataFrame:
     """Train on the first condition of each trial and report the :func:`accuracy` on its second."""
-    models = train_models(ratings, [TrainingRun(settings, training) for training, _ in trials.values()])
+    trainings = [partial(train_model, ratings.where(training), settings) for training, _ in trials.values()]
+    models = concurrently(ratings.sparkSession, trainings)
     return union_all(
         accuracy(ratings.where(testing), model).select(
             F.lit(trial).alias(label), F.lit(model.n_ratings).cast("bigint").alias("n_train"), "*"

@@ -1,127 +1,110 @@
 """Training factor models by alternating least squares.
 
-MLlib's ALS does the work as long as its blocks are balanced. It holds all ratings of a user or movie in the memory of
-one task, so a hot key slows down each of its stages and at scale breaks them. The ratings are therefore measured first.
-If they have a hot key, :mod:`alternation` minimises the same objective from sums that all tasks contribute to.
+MLlib's ALS does the work wherever it can. It holds all ratings of a user or movie in the memory of one task, so a hot
+key slows down each of its stages and at scale breaks them, and it takes only 32-bit ids. The ratings are therefore
+measured first. Beyond either limit, :mod:`alternation` minimises the same objective.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
-from operator import or_
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.regression import n_moments
-from tasteflow.model import AUTO, MLLIB, SUMS, AlsSettings, FactorModel, TrainedModel
-from tasteflow.operators.alternation import Fit, alternate
-from tasteflow.operators.blocks import rating_blocks
-from tasteflow.operators.mllib_als import assign_codes, fit_with_mllib, needs_code
-from tasteflow.operators.numbering import TooManyIdsError
-from tasteflow.operators.ratings import PAIR, pair_totals
+from tasteflow.functions.numbers import seeded_uniform
+from tasteflow.functions.regression import Ridge
+from tasteflow.functions.splits import TRAIN
+from tasteflow.model import AlsSettings, FactorModel, TrainedModel
+from tasteflow.operators.alternation import Alternation, prepare_alternation
+from tasteflow.operators.mllib_als import MAX_CODES, assign_codes, fit_with_mllib, needs_code
+from tasteflow.operators.ratings import PAIR
 from tasteflow.session import concurrently, sized_task_count
 from tasteflow.sources.models import save_model
-from tasteflow.sources.storage import scratch_folder
+from tasteflow.sources.storage import materialize, scratch_folder, scratch_scope
 
-MIN_RATINGS_PER_BLOCK = 50_000
+MIN_RATINGS_PER_BLOCK = 100_000
 MAX_RATINGS_PER_BLOCK = 10_000_000
-# A user or movie is hot if it alone makes up more than this share of one of MLlib's blocks.
-HOT_SHARE = 0.25
 
+Solver = Callable[[AlsSettings], FactorModel]
 
-@dataclass(frozen=True)
-class TrainingRun:
-    """A model to train: its settings, the ``rows`` to train on if not all, and where to save it if not to scratch."""
 
-    settings: AlsSettings
-    rows: Column | None = None
-    save_to: str | None = None
+class _Side(NamedTuple):
+    """What one aggregation by user, or one by movie, tells about the ratings."""
 
-    @property
-    def condition(self) -> Column:
-        return F.lit(True) if self.rows is None else self.rows
+    n_ratings: int
+    mean_rating: float | None
+    n_ids: int
+    n_coded: int
+    largest_group: int | None
+
+
+def _measure(ratings: DataFrame, key: str) -> _Side:
+    groups, n = ratings.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total")), F.sum("n")
+    facts = groups.agg(F.zeroifnull(n), F.sum("total") / n, F.count("*"), F.count_if(needs_code(key)), F.max("n"))
+    return _Side(*facts.first())
+
+
+def _empty_model(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
+    users, movies = (ratings.limit(0).select(key, F.array().alias("features")) for key in PAIR)
+    return FactorModel(users, movies, settings.rank)
+
+
+def _objective(settings: AlsSettings) -> Ridge:
+    """With implicit feedback a pair that occurs has the target 1, and weighs ``confidence`` more than the others.
+
+    See Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (2008).
+    """
+    if settings.confidence is None:
+        return Ridge(settings.rank, settings.regularization)
+    return Ridge(settings.rank, settings.regularization / settings.confidence, background=1 / settings.confidence)
+
+
+def _alternate(prepared: Alternation, movie_ids: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Alternate from seeded random movie vectors. As in MLlib, the users are solved last."""
+    draws = [seeded_uniform(settings.seed, "movie_id", F.lit(axis)) for axis in range(settings.rank)]
+    ridge, movies = _objective(settings), movie_ids.withColumn("features", F.array(draws))
+    for _ in range(settings.iterations):
+        movies = prepared.iterate(ridge, movies).select("movie_id", "features")
+    movies = materialize(movies)
+    return FactorModel(prepared.fit_users(ridge, movies), movies, settings.rank)
+
+
+def _solver(ratings: DataFrame, users: _Side, movies: _Side, max_rank: int) -> Solver:
+    """Prepare the ratings for the implementation that suits them. A key is hot if it outweighs a whole block."""
+    n_ratings = movies.n_ratings
+    if not n_ratings:
+        return partial(_empty_model, ratings)
+    n_blocks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
+    hot_from = max(MIN_RATINGS_PER_BLOCK, n_ratings / n_blocks)
+    if all(side.largest_group <= hot_from and side.n_coded <= MAX_CODES for side in (users, movies)):
+        codes = assign_codes(ratings, [key for key, side in zip(PAIR, (users, movies)) if side.n_coded])
+        return partial(fit_with_mllib, ratings, n_blocks, codes)
+    prepared = prepare_alternation(ratings.withColumn("split_name", F.lit(TRAIN)), n_ratings, movies.n_ids, max_rank)
+    return partial(_alternate, prepared, materialize(ratings.select("movie_id").distinct()))
+
+
+def train_models(
+    ratings: DataFrame, all_settings: Sequence[AlsSettings], save_to: Sequence[str] | None = None
+) -> list[TrainedModel]:
+    """Train models side by side on all given ratings, and return them as saved, to scratch by default, and loaded.
+
+    For implicit feedback, pass each pair once, with a rating of 1.
+    """
+    spark, ratings = ratings.sparkSession, ratings.select(*PAIR, "rating")
+    paths = save_to or [scratch_folder(spark) for _ in all_settings]
+    users, movies = concurrently(spark, [partial(_measure, ratings, key) for key in PAIR])
+
+    def train(fit: Solver, settings: AlsSettings, path: str) -> TrainedModel:
+        fitted = fit(settings)
+        model = TrainedModel(fitted.users, fitted.movies, fitted.rank, settings, movies.n_ratings, movies.mean_rating)
+        return save_model(model, path)
+
+    with scratch_scope(spark):
+        solver = _solver(ratings, users, movies, max(settings.rank for settings in all_settings))
+        return concurrently(spark, [partial(train, solver, *run) for run in zip(all_settings, paths, strict=True)])
 
 
 def train_model(ratings: DataFrame, settings: AlsSettings, save_to: str | None = None) -> TrainedModel:
-    """Train on all given ratings, and return the model as saved and loaded again."""
-    return train_models(ratings, [TrainingRun(settings, save_to=save_to)])[0]
-
-
-def train_models(ratings: DataFrame, runs: Sequence[TrainingRun]) -> list[TrainedModel]:
-    """Train and save several models together. They share the measuring and the preparation of the ratings."""
-    training = _Training(ratings.where(reduce(or_, [run.condition for run in runs])), runs)
-    solvers = {number: training.solver_of(number) for number in range(len(runs))}
-    models = {}
-    for solver, train in ((None, training.leave_empty), (MLLIB, training.with_mllib), (SUMS, training.from_sums)):
-        if numbers := [number for number in solvers if solvers[number] == solver]:
-            models.update(zip(numbers, train(numbers)))
-    return [models[number] for number in solvers]
-
-
-class _Training:
-    """Measured ratings, and the ways to train some of the ``runs``, given by their numbers, on them."""
-
-    def __init__(self, ratings: DataFrame, runs: Sequence[TrainingRun]):
-        self._spark, self._ratings, self._runs = ratings.sparkSession, ratings, runs
-        sums = {"n_ratings": F.count("*"), **{f"coded_{key}": F.count_if(needs_code(key)) for key in PAIR}}
-        for number, run in enumerate(runs):
-            stars = F.when(run.condition, F.col("rating"))
-            sums |= {f"n_{number}": F.count(stars), f"total_{number}": F.sum(stars)}
-        totals = [f"coalesce(sum({name}), 0) AS {name}" for name in sums]
-        per_movie = ratings.groupBy("movie_id").agg(*[column.alias(name) for name, column in sums.items()])
-        self._facts = per_movie.selectExpr("count(*) AS n_movies", "max(n_ratings) AS most_per_movie", *totals).first()
-
-    def _n_blocks(self, n_ratings: int) -> int:
-        return sized_task_count(self._spark, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
-
-    @cached_property
-    def _codes(self) -> dict[str, DataFrame]:
-        return assign_codes(self._ratings, [key for key in PAIR if self._facts[f"coded_{key}"]])
-
-    @cached_property
-    def _suits_mllib(self) -> bool:
-        n_ratings = self._facts.n_ratings
-        hot_from = HOT_SHARE * max(MIN_RATINGS_PER_BLOCK, n_ratings / self._n_blocks(n_ratings))
-        hot_users = self._ratings.groupBy("user_id").count().where(F.col("count") > hot_from)
-        try:
-            return self._facts.most_per_movie <= hot_from and hot_users.isEmpty() and self._codes is not None
-        except TooManyIdsError:
-            return False
-
-    def solver_of(self, number: int) -> str | None:
-        """The solver for a run, or None if it has no ratings."""
-        if not self._facts[f"n_{number}"]:
-            return None
-        wanted = self._runs[number].settings.solver
-        return wanted if wanted != AUTO else MLLIB if self._suits_mllib else SUMS
-
-    def leave_empty(self, numbers: list[int]) -> list[TrainedModel]:
-        users, movies = (self._ratings.limit(0).select(key, F.array().alias("features")) for key in PAIR)
-        return [self._save(number, FactorModel(users, movies, self._runs[number].settings.rank)) for number in numbers]
-
-    def with_mllib(self, numbers: list[int]) -> list[TrainedModel]:
-        codes = self._codes
-
-        def train(number: int) -> TrainedModel:
-            run, n_blocks = self._runs[number], self._n_blocks(self._facts[f"n_{number}"])
-            rows = self._ratings.where(run.condition).select(*PAIR, "rating")
-            return self._save(number, fit_with_mllib(rows, run.settings, n_blocks, codes))
-
-        return concurrently(self._spark, [partial(train, number) for number in numbers])
-
-    def from_sums(self, numbers: list[int]) -> list[TrainedModel]:
-        runs = {f"in_run_{number}": self._runs[number] for number in numbers}
-        flags = {flag: F.coalesce(run.rows, F.lit(False)) for flag, run in runs.items() if run.rows is not None}
-        fits = [Fit(run.settings, flag if flag in flags else None) for flag, run in runs.items()]
-        pairs = pair_totals(self._ratings.withColumns(flags), *flags)
-        n_sums = sum(n_moments(fit.settings.rank) for fit in fits)
-        with rating_blocks(pairs, self._facts.n_ratings, self._facts.n_movies, n_sums) as blocks:
-            fitted = zip(numbers, alternate(blocks, fits))
-            return concurrently(self._spark, [partial(self._save, number, model) for number, model in fitted])
-
-    def _save(self, number: int, model: FactorModel) -> TrainedModel:
-        run, n_ratings = self._runs[number], self._facts[f"n_{number}"]
-        mean_rating = self._facts[f"total_{number}"] / n_ratings if n_ratings else None
-        trained = TrainedModel(model.users, model.movies, model.rank, run.settings, n_ratings, mean_rating)
-        return save_model(trained, run.save_to or scratch_folder(self._spark))
+    """Like :func:`train_models`, for one model."""
+    return train_models(ratings, [settings], [save_to] if save_to else None)[0]

@@ -1,7 +1,7 @@
 """Named queries: functions of ``(spark, data_dir)`` that wire the tables of a data folder to an operator or job.
 
-Whatever a named query writes goes to scratch space. Where SQL can state its result, a DuckDB statement follows the
-function, and the tests compare the two.
+A query that stores tables takes an ``output`` folder, in which it can be run again or resumed. Without one it uses
+scratch space. Where SQL can state a result, a DuckDB statement follows the function, and the tests compare the two.
 """
 
 import inspect

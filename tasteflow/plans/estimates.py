@@ -19,10 +19,10 @@ def approx_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_most_rated(read_ratings(spark, data_dir))
 
 
-def approx_movie_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_movie_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each movie's distinct raters per year and to date, from stored summaries alone."""
     summaries = sketches.sketch_raters(read_ratings(spark, data_dir))
-    return sketches.estimate_reach(write_table(summaries, child(scratch_folder(spark), "rater_sketches")))
+    return sketches.estimate_reach(write_table(summaries, child(output or scratch_folder(spark), "rater_sketches")))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

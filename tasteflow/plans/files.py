@@ -1,84 +1,16 @@
-"""Queries that start from raw lines: the end-to-end recommender, the line counter and the loaders.
-
-A data folder keeps raw files as tables of their lines. Jobs that read text files are given those lines, unchanged, as
-files in the shared scratch folder.
-"""
+"""Queries that check and merge the delivered files, which a data folder keeps as tables of their numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.jobs import deliveries, loading
-from tasteflow.jobs.recommender import RecommenderConfig, run_recommender
-from tasteflow.model import RANK8, RANK12, AlsSettings
-from tasteflow.operators.lines import count_lines
 from tasteflow.plans.inputs import CATALOGUE_LINES_CTE, RATING_LINES_CTE, USABLE_CTE, read_movies, read_ratings
-from tasteflow.session import concurrently
-from tasteflow.sources.storage import child, scratch_folder
-from tasteflow.sources.tables import read_table, table_path
-from tasteflow.sources.text import LF, read_lines, write_lines
-
-
-def _as_files(lines: DataFrame) -> str:
-    return write_lines(lines, child(scratch_folder(lines.sparkSession), "files"))
-
-
-def _rating_files(spark: SparkSession, data_dir: str) -> str:
-    return _as_files(read_table(spark, data_dir, "rating_lines"))
-
-
-def _catalogue_files(spark: SparkSession, data_dir: str) -> str:
-    return _as_files(read_table(spark, data_dir, "movie_lines").orderBy("line_id"))
-
-
-def _recommender_config(spark: SparkSession, data_dir: str, settings: AlsSettings) -> RecommenderConfig:
-    paths = concurrently(spark, [lambda: _rating_files(spark, data_dir), lambda: _catalogue_files(spark, data_dir)])
-    return RecommenderConfig(*paths, table_path(data_dir, "personal_scores"), settings, line_end=LF)
-
-
-def recommend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the rank-8 model: 50 movies for each respondent, from raw files and their own replies."""
-    config = _recommender_config(spark, data_dir, RANK8)
-    return run_recommender(spark, config, scratch_folder(spark)).table("recommendations")
-
-
-def recommend_from_files_rank12(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the larger, lightly regularised rank-12 model."""
-    config = _recommender_config(spark, data_dir, RANK12)
-    return run_recommender(spark, config, scratch_folder(spark)).table("recommendations")
-
-
-def resume_recommender_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of a main job that is stopped once its splits are stored, and then restarted."""
-    config, output = _recommender_config(spark, data_dir, RANK8), scratch_folder(spark)
-    run_recommender(spark, config, output, stop_after="splits")
-    return run_recommender(spark, config, output).table("report")
-
+from tasteflow.sources.storage import scratch_folder
+from tasteflow.sources.tables import read_table
 
-def count_matching_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines the log files have, how many contain 'a', and how many contain 'b'."""
-    return count_lines(read_lines(spark, _as_files(read_table(spark, data_dir, "log_lines")), LF))
 
-
-MATCHING_LINES_SQL = """
-SELECT count(*) AS n_lines,
-    count(*) FILTER (contains(line_text, 'a')) AS n_with_a, count(*) FILTER (contains(line_text, 'b')) AS n_with_b
-FROM log_lines
-"""
-
-
-def load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed lines of the rating files as a typed table, with each row's split bucket."""
-    return loading.load_ratings(read_lines(spark, _rating_files(spark, data_dir), LF), scratch_folder(spark))
-
-
-TYPED_RATINGS_SQL = f"""
-WITH {RATING_LINES_CTE}
-SELECT user_id, movie_id, rating, ts, (ts % 10)::INTEGER AS bucket FROM good_lines
-"""
-
-
-def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rating_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every malformed rating line, with its file, its raw text and its first fault."""
-    return loading.quarantine_ratings(read_table(spark, data_dir, "rating_lines"), scratch_folder(spark))
+    return loading.quarantine_ratings(read_table(spark, data_dir, "rating_lines"), output or scratch_folder(spark))
 
 
 MALFORMED_LINES_SQL = f"""
@@ -87,9 +19,9 @@ SELECT line_id, file_name, line_text, reason FROM checked_lines WHERE reason IS
 """
 
 
-def load_rating_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rating_files_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load only the rating files without any malformed line, and report on every file."""
-    return loading.load_clean_files(read_table(spark, data_dir, "rating_lines"), scratch_folder(spark))
+    return loading.load_clean_files(read_table(spark, data_dir, "rating_lines"), output or scratch_folder(spark))
 
 
 FILE_REPORT_SQL = f"""
@@ -101,22 +33,10 @@ GROUP BY file_name
 """
 
 
-def load_catalogue_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue file as a table of titles, in which the last line of an id wins."""
-    lines = read_lines(spark, _catalogue_files(spark, data_dir), LF)
-    return loading.load_catalogue(lines, scratch_folder(spark)).drop("genres")
-
-
-CATALOGUE_TITLES_SQL = f"""
-WITH {CATALOGUE_LINES_CTE}
-SELECT movie_id, title, n_lines FROM last_entries
-"""
-
-
-def merge_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_catalogue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored catalogue with the newer catalogue file upserted, and what that did to each movie."""
     movies, lines = read_movies(spark, data_dir), read_table(spark, data_dir, "movie_lines")
-    return deliveries.merge_catalogue_lines(movies, lines, scratch_folder(spark), order="line_id")
+    return deliveries.merge_catalogue_lines(movies, lines, output or scratch_folder(spark), order="line_id")
 
 
 MERGED_CATALOGUE_SQL = f"""
@@ -131,10 +51,10 @@ SELECT movie_id, title, genres, 'kept' FROM movies ANTI JOIN last_entries USING
 """
 
 
-def merge_rating_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rating_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each user's current rating of each movie, after the delivered files are upserted into the history."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return deliveries.merge_ratings(read_ratings(spark, data_dir), lines, scratch_folder(spark))
+    return deliveries.merge_ratings(read_ratings(spark, data_dir), lines, output or scratch_folder(spark))
 
 
 MERGED_RATINGS_SQL = f"""
@@ -152,10 +72,10 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rati
 """
 
 
-def most_rated_after_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_rated_after_each_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 50 most rated movies as they stand after each delivery of rating files."""
     lines = read_table(spark, data_dir, "rating_lines")
-    return deliveries.count_deliveries(read_ratings(spark, data_dir), lines, scratch_folder(spark))
+    return deliveries.count_deliveries(read_ratings(spark, data_dir), lines, output or scratch_folder(spark))
 
 
 MOST_RATED_PER_DELIVERY_SQL = f"""

@@ -90,9 +90,9 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_rows(read_ratings(spark, data_dir), read_personal_ratings(spark, data_dir))
 
 
-def write_split_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_split_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training, validation and test sets, each with all personal ratings, as stored and read back."""
-    return store_split_rows(_split_rows(spark, data_dir), scratch_folder(spark))
+    return store_split_rows(_split_rows(spark, data_dir), output or scratch_folder(spark))
 
 
 SPLIT_ROWS_SQL = f"""
@@ -149,10 +149,10 @@ FROM flagged GROUP BY ALL
 """
 
 
-def extend_user_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_user_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dense 32-bit numbers for all users, with the stored model's users first so that their numbers stay put."""
     users = (read_table(spark, data_dir, name) for name in ("user_factors", "ratings", "personal_scores"))
-    return write_table(index_users(*users), child(scratch_folder(spark), "user_index"))
+    return write_table(index_users(*users), child(output or scratch_folder(spark), "user_index"))
 
 
 USER_INDEX_SQL = """

@@ -1,15 +1,17 @@
 """Queries that train models on the rating history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteflow.functions.regression import REFIT_REGULARIZATION
 from tasteflow.functions.splits import is_train
 from tasteflow.jobs.publishing import publish_lists, publish_models
 from tasteflow.jobs.refresh import refresh_model
-from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings
+from tasteflow.model import DEFAULT_SEED, IMPLICIT, PRESETS, RANK12, AlsSettings
 from tasteflow.operators import selection
 from tasteflow.operators.biases import fit_biases, predict_cold
-from tasteflow.operators.least_squares import REFIT_REGULARIZATION
 from tasteflow.operators.ratings import PAIR, with_split
 from tasteflow.operators.recommend import recommend
 from tasteflow.operators.reports import stack_sides
@@ -24,9 +26,12 @@ BACKTEST_YEARS = (2021, 2022, 2023)
 REFRESH_ITERATIONS = 10
 
 
-def train_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_factor_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The user and movie vectors of both standard models, trained on the training split, saved and loaded again."""
-    return publish_models(read_ratings(spark, data_dir).where(is_train()), PRESETS, scratch_folder(spark))
+    seeded = {name: replace(settings, seed=seed) for name, settings in PRESETS.items()}
+    return publish_models(read_ratings(spark, data_dir).where(is_train()), seeded, output or scratch_folder(spark))
 
 
 def evaluate_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +46,21 @@ def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("split_name", *PAIR, "ts", "rating", F.col("score").alias("prediction"))
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The production run: train on the whole history, and publish 50 unseen catalogue movies for every user."""
-    return publish_lists(read_ratings(spark, data_dir), read_movies(spark, data_dir), RANK12, scratch_folder(spark))
+    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
+    return publish_lists(ratings, movies, replace(RANK12, seed=seed), output or scratch_folder(spark))
 
 
-def select_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_factor_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Try all combinations of the standard settings, save the best on validation, and report its test error."""
-    grid = selection.settings_grid(list(PRESETS.values()))
+    grid = selection.settings_grid([replace(settings, seed=seed) for settings in PRESETS.values()])
     chosen, report = selection.grid_search(read_ratings(spark, data_dir), grid)
-    save_model(chosen, child(scratch_folder(spark), "chosen_model"))
+    save_model(chosen, child(output or scratch_folder(spark), "chosen_model"))
     return report.withColumn("reg", F.col("reg").cast("decimal(2,1)"))
 
 
@@ -77,11 +87,11 @@ def predict_cold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_cold(read_ratings(spark, data_dir), read_movies(spark, data_dir), modelled)
 
 
-def warm_start_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def warm_start_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored model on the current history, and report the error after each iteration."""
     stored = read_stored_model(spark, data_dir)
     settings = AlsSettings(stored.rank, REFRESH_ITERATIONS, REFIT_REGULARIZATION)
-    return refresh_model(read_ratings(spark, data_dir), stored.movies, settings, scratch_folder(spark))
+    return refresh_model(read_ratings(spark, data_dir), stored.movies, settings, output or scratch_folder(spark))
 
 
 def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

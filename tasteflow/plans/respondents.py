@@ -20,9 +20,9 @@ def draw_questionnaires(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     return questionnaire.draw_questions(pool.drop("place"), read_table(spark, data_dir, "personal_scores"), seed)
 
 
-def take_personal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def take_personal_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the integer replies as personal ratings, quarantine the rest, and say what became of each reply."""
-    stored = load_replies(read_table(spark, data_dir, "personal_scores"), scratch_folder(spark))
+    stored = load_replies(read_table(spark, data_dir, "personal_scores"), output or scratch_folder(spark))
     return questionnaire.review_replies(stored, read_movies(spark, data_dir), read_table(spark, data_dir, "ratings"))
 
 

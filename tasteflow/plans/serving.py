@@ -51,9 +51,9 @@ SELECT user_id, place, movie_id, title, score FROM lists JOIN movies USING (movi
 """
 
 
-def export_recommendation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_recommendation_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each requesting user's 50 best movies, written as 'title: score' text lines and read back."""
-    movies, output = read_movies(spark, data_dir), scratch_folder(spark)
+    movies, output = read_movies(spark, data_dir), output or scratch_folder(spark)
     model = for_users(read_stored_model(spark, data_dir), read_table(spark, data_dir, "score_requests"))
     export_lines(with_titles(recommend(model, movies, read_ratings(spark, data_dir)), movies), output)
     return exported_lines(spark, output)

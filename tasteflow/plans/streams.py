@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
-from tasteflow.plans.inputs import MODEL_CTE, RATING_LINES_CTE, SCORED_CTE, USABLE_CTE, read_movies, read_stored_model
-from tasteflow.sources.storage import child, scratch_folder
+from tasteflow.plans.inputs import MODEL_CTE, SCORED_CTE, USABLE_CTE, read_movies, read_stored_model
+from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import read_table, stream_table
-from tasteflow.sources.text import LF, stream_multipart_lines, write_multipart_lines
 from tasteflow.streaming import counts, learning, loading, requests
 
 
@@ -15,26 +14,11 @@ def _stream_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_ratings(stream_table(spark, data_dir, "ratings"))
 
 
-def stream_load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load rating files as they land in a folder, into the splits and a quarantine, and tally where each went."""
-    output = scratch_folder(spark)
-    landing = write_multipart_lines(read_table(spark, data_dir, "rating_lines"), child(output, "landing"))
-    return loading.land_rating_lines(stream_multipart_lines(spark, landing, LF), output)
-
-
-LINE_DESTINATIONS_SQL = f"""
-WITH {RATING_LINES_CTE}
-SELECT file_name, CASE
-        WHEN reason IS NOT NULL THEN 'quarantine' WHEN ts % 10 < 6 THEN 'train' WHEN ts % 10 < 8 THEN 'validation'
-        ELSE 'test' END AS destination,
-    count(*) AS n_lines, sum(rating) FILTER (reason IS NULL) AS rating_sum
-FROM checked_lines GROUP BY ALL
-"""
-
-
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each user's current rating of each movie, from a stream with late and repeated rows."""
-    return loading.track_current_ratings(_stream_ratings(spark, data_dir), scratch_folder(spark))
+    return loading.track_current_ratings(_stream_ratings(spark, data_dir), output or scratch_folder(spark), interval)
 
 
 CURRENT_RATINGS_SQL = f"""
@@ -44,9 +28,12 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rati
 """
 
 
-def stream_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Per file, the lines that contain 'a' and those that contain 'b', counted as log lines arrive."""
-    return counts.track_line_counts(stream_table(spark, data_dir, "log_lines"), scratch_folder(spark))
+    lines = stream_table(spark, data_dir, "log_lines")
+    return counts.track_line_counts(lines, output or scratch_folder(spark), interval)
 
 
 LINES_PER_FILE_SQL = """
@@ -56,9 +43,11 @@ FROM log_lines GROUP BY file_name
 """
 
 
-def stream_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_split_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Exact counts of ratings, users and movies, per split and overall, kept while ratings stream in."""
-    return counts.track_split_profile(_stream_ratings(spark, data_dir), scratch_folder(spark))
+    return counts.track_split_profile(_stream_ratings(spark, data_dir), output or scratch_folder(spark), interval)
 
 
 SPLIT_PROFILE_SQL = f"""
@@ -69,10 +58,12 @@ FROM usable GROUP BY ROLLUP (split_name) HAVING count(*) > 0
 """
 
 
-def stream_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_most_rated(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The 50 most rated movies, from a stream that may deliver a rating more than once."""
     movies = read_movies(spark, data_dir)
-    return counts.track_most_rated(_stream_ratings(spark, data_dir), movies, scratch_folder(spark))
+    return counts.track_most_rated(_stream_ratings(spark, data_dir), movies, output or scratch_folder(spark), interval)
 
 
 MOST_RATED_WITHOUT_COPIES_SQL = f"""
@@ -83,9 +74,11 @@ FROM counts LEFT JOIN movies USING (movie_id) QUALIFY place <= 50
 """
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The ten most rated movies over 28-day windows that slide by a week."""
-    return counts.track_trending(_stream_ratings(spark, data_dir), scratch_folder(spark))
+    return counts.track_trending(_stream_ratings(spark, data_dir), output or scratch_folder(spark), interval)
 
 
 TRENDING_SQL = f"""
@@ -100,10 +93,12 @@ FROM (SELECT *, count(*) AS n_ratings FROM windowed GROUP BY ALL) QUALIFY place
 """
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The stored model's coverage and error, month by month, on ratings as they arrive."""
     model = read_stored_model(spark, data_dir)
-    return counts.monitor_errors(_stream_ratings(spark, data_dir), model, scratch_folder(spark))
+    return counts.monitor_errors(_stream_ratings(spark, data_dir), model, output or scratch_folder(spark), interval)
 
 
 MONTHLY_ERRORS_SQL = f"""
@@ -114,10 +109,12 @@ FROM scored GROUP BY ALL
 """
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Answers to a stream of prediction requests, one per request even if it is delivered again."""
     asked = stream_table(spark, data_dir, "score_requests")
-    return requests.serve_requests(asked, read_stored_model(spark, data_dir), scratch_folder(spark))
+    return requests.serve_requests(asked, read_stored_model(spark, data_dir), output or scratch_folder(spark), interval)
 
 
 RESPONSES_SQL = f"""
@@ -129,10 +126,12 @@ FROM score_requests LEFT JOIN user_vectors USING (user_id) LEFT JOIN movie_vecto
 """
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Streamed prediction requests, each with the rating that its user gives within a week."""
     asked = stream_table(spark, data_dir, "score_requests")
-    return requests.track_outcomes(asked, _stream_ratings(spark, data_dir), scratch_folder(spark))
+    return requests.track_outcomes(asked, _stream_ratings(spark, data_dir), output or scratch_folder(spark), interval)
 
 
 OUTCOMES_SQL = f"""
@@ -144,14 +143,18 @@ QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY ts, rating DESC) = 1
 """
 
 
-def stream_personal_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_personal_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each respondent's 50 best movies, refreshed as their replies stream in, without retraining."""
     personal = personal_ratings(stream_table(spark, data_dir, "personal_scores"))
     model, movies = read_stored_model(spark, data_dir), read_movies(spark, data_dir)
-    return learning.refresh_personal_lists(personal, model.movies, model.rank, movies, scratch_folder(spark))
+    return learning.refresh_personal_lists(personal, model, movies, output or scratch_folder(spark), interval)
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The stored model's user and movie vectors after they have learned from the ratings as a stream."""
     model = read_stored_model(spark, data_dir)
-    return learning.train_online(_stream_ratings(spark, data_dir), model, scratch_folder(spark))
+    return learning.train_online(_stream_ratings(spark, data_dir), model, output or scratch_folder(spark), interval)

@@ -4,7 +4,9 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +39,16 @@ def sized_task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows:
     return math.ceil(max(1, min(spark.sparkContext.defaultParallelism, n_rows / min_rows), n_rows / max_rows))
 
 
+def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:
+    """All ``rows``, for a broadcast, if there are at most ``max_rows``. Otherwise None: the caller must join instead."""
+    first = rows.limit(max_rows + 1).toArrow()
+    return first if len(first) <= max_rows else None
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

@@ -1,21 +1,26 @@
 """Job outputs and scratch tables, on any file system that Hadoop supports.
 
-Jobs write tables of fixed names below the output folder that they are given, and leave the rest of it alone.
+Jobs write tables of fixed names below the output folder that they are given. A rerun replaces those tables, and
+whatever else the folder holds is left alone.
 """
 
 import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tasteflow.session import concurrently
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -42,7 +47,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint folder. It is removed when the application ends."""
+    """Make a new folder in the shared checkpoint folder. It lasts until its scope, or else the application, ends."""
+    if scoped := _scoped_folder.get():
+        return child(scoped, uuid.uuid4().hex)
     folder = child(ensure_checkpoint_dir(spark), f"tasteflow-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
@@ -50,6 +57,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a new folder of their own, and remove that folder when the block ends."""
+    folder = scratch_folder(spark)
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of the table at ``path`` was committed."""
     file_system, marker = _locate(spark, child(path, SUCCESS_MARKER))
@@ -62,11 +83,26 @@ def complete_tables(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getParent().toString() for status in file_system.globStatus(markers) or ()]
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a new table at ``path``, or for a new version of one that was written this way before.
+
+    A hidden file beside the table tells it from other people's data, which is never written over.
+    """
+    folder, _, name = path.rpartition("/")
+    file_system, location = _locate(rows.sparkSession, path)
+    _, mark = _locate(rows.sparkSession, child(folder or ".", f".{name}.tasteflow"))
+    if not file_system.exists(mark):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run. Choose another folder.")
+        file_system.create(mark).close()
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return it as read back."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = replacing_writer(rows, path).option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -81,7 +117,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     one without first shuffling the other side. A large one gets a shuffle of its own, which adaptive execution needs
     in order to split the join's hot keys.
     """
-    return write_table(rows, child(scratch_folder(rows.sparkSession), "table"))
+    path = child(scratch_folder(rows.sparkSession), "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -6,7 +6,7 @@ Lines end at LF, CR or CRLF unless ``line_end`` names the one terminator to use.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tasteflow.sources.storage import materialize
+from tasteflow.sources.storage import materialize, replacing_writer
 from tasteflow.sources.tables import batch_bytes
 
 LF = "\n"
@@ -55,13 +55,6 @@ def stream_multipart_lines(spark: SparkSession, folder: str, line_end: str | Non
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> str:
-    """Write ``line_text`` as UTF-8 files with LF line ends, in the order of the rows, and return the folder."""
-    lines.select("line_text").write.mode("overwrite").text(folder, lineSep=LF)
-    return folder
-
-
-def write_multipart_lines(lines: DataFrame, folder: str) -> str:
-    """Write lines in the layout that :func:`stream_multipart_lines` reads, and return the folder."""
-    lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder, lineSep=LF)
-    return folder
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write ``line_text`` as UTF-8 files with LF line ends, in the order of the rows, in place of an earlier version."""
+    replacing_writer(lines.select("line_text"), folder).text(folder, lineSep=LF)

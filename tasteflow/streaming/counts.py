@@ -51,7 +51,7 @@ def _keep_report(
 
 
 def track_line_counts(
-    lines: DataFrame, output: str, needles: Sequence[str] = DEFAULT_NEEDLES, interval: str | None = None
+    lines: DataFrame, output: str, interval: str | None = None, needles: Sequence[str] = DEFAULT_NEEDLES
 ) -> DataFrame:
     """Count per file all lines and those that contain each needle."""
     return _keep_report(count_lines(lines, needles, by=["file_name"]), output, interval, newest_by("file_name"))
@@ -89,10 +89,10 @@ def track_most_rated(ratings: DataFrame, movies: DataFrame, output: str, interva
 def track_trending(
     ratings: DataFrame,
     output: str,
+    interval: str | None = None,
     k: int = 10,
     window: str = "28 days",
     slide: str = "7 days",
-    interval: str | None = None,
 ) -> DataFrame:
     """List the ``k`` most rated movies of each sliding window. Late rows correct their windows; odd clocks are skipped.
 

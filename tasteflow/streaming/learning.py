@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteflow.functions.regression import Ridge
 from tasteflow.functions.vectors import components, vector_of
 from tasteflow.model import OTHER_KEY, FactorModel
+from tasteflow.operators import least_squares
 from tasteflow.operators.catalogue import in_catalogue, with_titles
 from tasteflow.operators.evaluation import accuracy
-from tasteflow.operators.least_squares import Ridge
 from tasteflow.operators.matching import Search, top_matches
 from tasteflow.operators.ratings import PAIR, pair_totals
 from tasteflow.operators.recommend import LIST_LENGTH
@@ -28,12 +29,7 @@ INERTIA = 1.0
 
 
 def refresh_personal_lists(
-    personal: DataFrame,
-    movie_vectors: DataFrame,
-    rank: int,
-    movies: DataFrame,
-    output: str,
-    interval: str | None = None,
+    personal: DataFrame, model: FactorModel, movies: DataFrame, output: str, interval: str | None = None
 ) -> DataFrame:
     """Keep each respondent's best movies in ``lists``, from a stream of personal ratings and fixed movie vectors.
 
@@ -43,14 +39,14 @@ def refresh_personal_lists(
     spark = personal.sparkSession
     replies = UpsertTable(spark, child(output, "replies"), REPLY_SCHEMA, summed_by(*PAIR))
     lists = UpsertTable(spark, child(output, "lists"), LIST_SCHEMA, newest_by("user_id"))
-    search = Search("user_id", "movie_id", rank, LIST_LENGTH, SCORE_DECIMALS)
+    search = Search("user_id", "movie_id", model.rank, LIST_LENGTH, SCORE_DECIMALS)
 
     def refresh(batch: DataFrame, label: str) -> None:
         replies.upsert(pair_totals(batch), label)
         respondents = replies.batch(label).select("user_id").distinct()
         so_far = materialize(replies.read(keys=respondents))
-        tastes = Ridge(rank).fit_users(so_far, movie_vectors)
-        found = top_matches(tastes, in_catalogue(movie_vectors, movies), so_far, search)
+        tastes = least_squares.fit_users(Ridge(model.rank), so_far, model.movies)
+        found = top_matches(tastes, in_catalogue(model.movies, movies), so_far, search)
         packed = found.groupBy("user_id").agg(F.collect_list(F.struct("place", "movie_id", "score")).alias("entries"))
         lists.upsert(respondents.join(packed, "user_id", "left"), label)
 
@@ -83,14 +79,15 @@ class _LearningSide:
         gained = (
             totals.join(other.select(other_key, "features"), other_key)
             .groupBy(self._key)
-            .agg(F.sum("n").alias("n_gained"), self._ridge.moments().alias("gained"))
+            .agg(F.sum("n").alias("n_gained"), least_squares.moments(self._ridge, other).alias("gained"))
         )
         blended = F.zip_with("evidence", "gained", lambda old, new: RETAINED_SHARE * old + new)
+        held_back = least_squares.pulled_towards(self._ridge, "evidence", "features", INERTIA)
         learned = (
             gained.join(own, self._key)
             .withColumn("n_ratings", F.zeroifnull("n_ratings") + F.col("n_gained"))
             .withColumn("evidence", F.coalesce(blended, "gained"))
-            .withColumn("features", self._ridge.solve(self._ridge.pulled_towards("evidence", "features", INERTIA)))
+            .withColumn("features", least_squares.solve(self._ridge, held_back))
         )
         self.table.upsert(learned, label)
         return self.table.batch(label)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tasteflow.sources.storage import child
+from tasteflow.sources.storage import child, scratch_scope
 from tasteflow.sources.upserts import UpsertTable
 
 # State that never expires belongs on disk and not in the executors' heap. A session's own settings take precedence.
@@ -39,10 +39,15 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, inter
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], output: str, interval: str | None, mode: str = "update"
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], output: str, interval: str | None
 ) -> None:
     """Run a stream into ``handle(rows, label)``. A batch that is replayed after a failure has the same label."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(rows, f"batch-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
     run_stream(stream.sparkSession, writer, output, interval)
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tasteflow.operators import alternation
 from tasteflow.session import build_session
 from tasteflow.sources.tables import SCHEMAS
 from tests.awkward import awkward_tables
@@ -12,8 +13,13 @@ from tests.support import write_rows
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tasteflow-tests", "local[*]", settings | {"spark.sql.ui.retainedExecutions": "10"})
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tasteflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -39,6 +45,15 @@ def spark_settings(spark):
     return changed
 
 
+@pytest.fixture(params=["small catalogue", "large catalogue"])
+def any_catalogue(request, monkeypatch):
+    """Let the alternation take the catalogue for small enough to broadcast, and then for too large."""
+    monkeypatch.setattr(alternation, "MAX_RATINGS_PER_TASK", 200)
+    if request.param == "large catalogue":
+        monkeypatch.setattr(alternation, "MAX_MOMENTS_BYTES", 0)
+        monkeypatch.delattr(alternation, "BroadcastAlternation")
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """A realistic data folder, large enough for models to learn from."""

@@ -52,10 +52,18 @@ def test_loading_commands(run, tmp_path, output):
     (folder / "bad.dat").write_text("1::2::3::4\n1::2::3::5\n1::2\n")
     assert run("load-ratings", folder, "--output", output) == "Loaded 3 ratings and quarantined 1 lines.\n"
     assert "bad.dat|3|1|3|failed|0|" in run("load-ratings", folder, "--output", output, "--strict").replace(" ", "")
+    assert run("load-catalogue", folder, "--output", output) == "Loaded 1 movies.\n"
     assert "|bad.dat|train|2|6.0|" in run("watch-ratings", folder, "--output", output).replace(" ", "")
 
 
 def test_a_named_query_is_shown_or_written(spark, run, awkward_data, output):
     assert "n_skipped" in run("query", "ratings_profile", "--data", awkward_data)
-    run("query", "most_rated_movies", "--data", awkward_data, "--output", output)
+    run("query", "most_rated_movies", "--data", awkward_data, "--result", output)
     assert spark.read.parquet(output).count() == 50
+
+
+def test_a_named_job_keeps_its_tables_in_the_output_folder(spark, run, awkward_data, output):
+    run("query", "stream_line_counts", "--data", awkward_data, "--output", output)
+    assert spark.read.parquet(f"{output}/report").count() == 2
+    with pytest.raises(SystemExit, match="takes no --output or --seed"):
+        run("query", "ratings_profile", "--data", awkward_data, "--output", output, "--seed", 0)

@@ -6,11 +6,8 @@ from tasteflow.plans import files, history, links, models, named_queries, qualit
 from tests.support import assert_same_rows, run_sql
 
 SQL_OF = {
-    files.count_matching_lines: files.MATCHING_LINES_SQL,
-    files.load_rating_files: files.TYPED_RATINGS_SQL,
     files.quarantine_rating_lines: files.MALFORMED_LINES_SQL,
     files.load_rating_files_strict: files.FILE_REPORT_SQL,
-    files.load_catalogue_file: files.CATALOGUE_TITLES_SQL,
     files.merge_catalogue: files.MERGED_CATALOGUE_SQL,
     files.merge_rating_deliveries: files.MERGED_RATINGS_SQL,
     files.most_rated_after_each_delivery: files.MOST_RATED_PER_DELIVERY_SQL,
@@ -42,7 +39,6 @@ SQL_OF = {
     quality.ranking_quality: quality.LIST_QUALITY_SQL,
     models.fit_bias_baseline: models.BIASES_SQL,
     links.co_rated_movies: links.CO_RATED_SQL,
-    streams.stream_load_rating_files: streams.LINE_DESTINATIONS_SQL,
     streams.stream_current_ratings: streams.CURRENT_RATINGS_SQL,
     streams.stream_line_counts: streams.LINES_PER_FILE_SQL,
     streams.stream_split_profile: streams.SPLIT_PROFILE_SQL,
@@ -53,7 +49,6 @@ SQL_OF = {
     streams.stream_request_outcomes: streams.OUTCOMES_SQL,
 }
 ROWS_WITHOUT_DATA = {
-    files.resume_recommender_run: 1,
     models.evaluate_factor_models: 6,
     models.select_factor_model: 8,
     models.cross_validate_factor_model: 5,

@@ -9,8 +9,9 @@ import pytest
 from tasteflow.jobs import recommender
 from tasteflow.jobs.loading import rejected_lines
 from tasteflow.jobs.recommender import MalformedInputError, RecommenderConfig, run_recommender
-from tasteflow.model import AlsSettings
+from tasteflow.model import PRESETS, RANK8, AlsSettings
 from tasteflow.plans import files
+from tasteflow.plans.inputs import CATALOGUE_LINES_CTE, RATING_LINES_CTE
 from tasteflow.sources.models import load_model
 from tests.support import (
     assert_ordered_lists,
@@ -26,21 +27,27 @@ from tests.support import (
 )
 
 
+def config_for(data_dir, folder, settings):
+    """Write a data folder's raw lines as the two text files that a run reads."""
+    for name in ("rating_lines", "movie_lines"):
+        lines = run_sql(data_dir, f"SELECT line_text FROM {name} ORDER BY line_id").line_text
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    paths = str(folder / "rating_lines"), str(folder / "movie_lines"), f"{data_dir}/personal_scores.parquet"
+    return RecommenderConfig(*paths, settings, line_end="\n")
+
+
 @pytest.fixture
 def config(awkward_data, tmp_path):
-    for name in ("rating_lines", "movie_lines"):
-        lines = run_sql(awkward_data, f"SELECT line_text FROM {name} ORDER BY line_id").line_text
-        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    paths = str(tmp_path / "rating_lines"), str(tmp_path / "movie_lines"), f"{awkward_data}/personal_scores.parquet"
-    return RecommenderConfig(*paths, AlsSettings(rank=4, iterations=3, regularization=0.1), line_end="\n")
+    return config_for(awkward_data, tmp_path, AlsSettings(rank=4, iterations=3, regularization=0.1))
 
 
 class Expected:
     """What a run must find in a data folder, whatever its vectors turn out to be."""
 
     def __init__(self, data_dir):
-        self.ratings, self.personal = run_sql(data_dir, files.TYPED_RATINGS_SQL), personal_rows(data_dir)
-        self.catalogue = run_sql(data_dir, files.CATALOGUE_TITLES_SQL)
+        self.ratings = run_sql(data_dir, f"WITH {RATING_LINES_CTE} SELECT *, ts % 10 AS bucket FROM good_lines")
+        self.catalogue = run_sql(data_dir, f"WITH {CATALOGUE_LINES_CTE} SELECT movie_id, title FROM last_entries")
+        self.personal = personal_rows(data_dir)
         self.train, validation, test = (
             pd.concat([self.ratings[self.ratings.bucket.between(*buckets)], self.personal])
             for buckets in ((-9, 5), (6, 7), (8, 9))
@@ -126,16 +133,22 @@ def test_a_strict_run_fails_on_malformed_input(spark, config, output):
     assert not Path(output, "splits").exists()
 
 
-@pytest.mark.parametrize("query", [files.recommend_from_files, files.recommend_from_files_rank12])
-def test_respondents_are_recommended_well_liked_unseen_movies(spark, sample_data, query):
-    expected, lists = Expected(sample_data), frame(query(spark, sample_data))
+def test_a_run_on_empty_files_reports_zeros_and_no_error(spark, empty_data, tmp_path, output):
+    run = run_recommender(spark, config_for(empty_data, tmp_path, RANK8), output)
+    assert run.table("report").collect() == [(0, 0, 0, 0, 0, 0, 0, None, 0)]
+
+
+def assert_well_liked_and_unseen(lists, expected):
     assert_ordered_lists(lists, "user_id", "score", "movie_id")
     assert len(lists) == len(lists.merge(expected.catalogue)) == expected.counts["n_recommendations"]
     assert set(lists.movie_id) <= expected.candidates and not pairs_of(lists) & pairs_of(expected.personal)
     assert lists.movie_id.map(expected.train.groupby("movie_id").rating.mean()).mean() > expected.train.rating.mean()
 
 
-def test_the_report_of_a_resumed_run(spark, sample_data):
-    expected, report = Expected(sample_data), files.resume_recommender_run(spark, sample_data).first().asDict()
-    assert report.pop("rmse") < rmse(expected.scored.rating - expected.train.rating.mean())
+@pytest.mark.parametrize(("preset", "share_of_baseline"), [("rank8", 1.0), ("rank12", 0.8)])
+def test_both_presets_beat_the_mean(spark, sample_data, tmp_path, output, preset, share_of_baseline):
+    run = run_recommender(spark, config_for(sample_data, tmp_path, PRESETS[preset]), output)
+    expected, report = Expected(sample_data), run.table("report").first().asDict()
+    assert_well_liked_and_unseen(frame(run.table("recommendations")), expected)
+    assert report.pop("rmse") < share_of_baseline * rmse(expected.scored.rating - expected.train.rating.mean())
     assert report == expected.counts

@@ -1,6 +1,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -45,6 +46,22 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        inside = [path for table in storage.materialize_all(outside, outside) for path in table.inputFiles()]
+    assert inside and not any(Path(urlparse(path).path).exists() for path in inside)
+    assert outside.count() == 3
+
+
+def test_other_peoples_data_is_never_written_over(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    (tmp_path / "ratings" / "2024.dat").write_text("1::2::3::4\n")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        storage.write_table(spark.range(1), str(tmp_path / "ratings"))
+    assert (tmp_path / "ratings" / "2024.dat").exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -143,7 +143,7 @@ def test_personal_lists_equal_brute_force(spark, sample_data):
 def test_further_replies_replace_a_list_even_by_an_empty_one(awkward_data, feed, output):
     def refresh(feed, output):
         personal = personal_ratings(feed.stream("personal_scores"))
-        return learning.refresh_personal_lists(personal, feed.model.movies, feed.model.rank, feed.movies, output)
+        return learning.refresh_personal_lists(personal, feed.model, feed.movies, output)
 
     assert_same_rows(feed.run(refresh, output), expected_personal_lists(awkward_data))
 

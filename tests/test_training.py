@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.jobs.publishing import publish_lists
 from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings
-from tasteflow.operators import numbering, training
+from tasteflow.operators import training
 from tasteflow.operators.biases import predict_cold
 from tasteflow.plans import models
 from tasteflow.plans.inputs import read_movies, read_ratings
@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     pairs_of,
     predictions,
+    ridge_vectors,
     rmse,
     run_sql,
     usable_rows,
@@ -61,8 +62,15 @@ def test_published_vectors_solve_the_normal_equations(spark, filled_data):
         assert rmse(train.rating - predictions(train, sides["user"], sides["movie"])) < train.rating.std()
 
 
-def test_the_seed_decides_the_vectors(spark, awkward_data):
-    ratings = read_ratings(spark, awkward_data)
+@pytest.fixture
+def hot_keys(monkeypatch):
+    """Make blocks so small that the busiest user and movie of the awkward data overfill them."""
+    monkeypatch.setattr(training, "MIN_RATINGS_PER_BLOCK", 20)
+    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", 20)
+    monkeypatch.delattr(training, "fit_with_mllib")
+
+
+def assert_the_seed_decides(ratings):
     first, again, other = (
         np.stack(frame(training.train_model(rows, replace(QUICK, seed=seed)).users.orderBy("user_id")).features)
         for rows, seed in ((ratings, 1), (ratings.repartition(7), 1), (ratings, 2))
@@ -71,30 +79,53 @@ def test_the_seed_decides_the_vectors(spark, awkward_data):
     assert np.abs(first - other).max() > 0.1
 
 
-@pytest.mark.parametrize(
-    ("module", "limit", "value"),
-    [(training, "MAX_RATINGS_PER_BLOCK", 400), (numbering, "MAX_NUMBERS", 2)],
-    ids=["one key overfills a block", "ids outnumber the codes"],
-)
-def test_training_goes_on_beyond_the_limits_of_block_als(spark, awkward_data, monkeypatch, module, limit, value):
-    monkeypatch.setattr(module, limit, value)
-    monkeypatch.setattr(training, "ALS", None)
+def test_the_seed_decides_the_vectors(spark, awkward_data):
+    assert_the_seed_decides(read_ratings(spark, awkward_data))
+
+
+def test_the_seed_decides_the_vectors_with_hot_keys(spark, awkward_data, hot_keys):
+    assert_the_seed_decides(read_ratings(spark, awkward_data))
+
+
+def test_training_with_hot_keys_is_plain_alternation(spark, spark_settings, awkward_data, hot_keys, any_catalogue):
+    with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        before, after = training.train_models(read_ratings(spark, awkward_data), [replace(QUICK, iterations=2), QUICK])
+    rows, movies = usable_rows(awkward_data), vectors_by_id(after.movies)
+    assert_users_are_optimal(rows, vectors_by_id(after.users), movies, QUICK.regularization)
+    expected = ridge_vectors(rows, "movie_id", "user_id", vectors_by_id(before.users))
+    np.testing.assert_allclose([movies[movie] for movie in expected], list(expected.values()), atol=1e-4)
+
+
+def test_training_goes_on_when_the_ids_outnumber_the_codes(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(training, "MAX_CODES", 2)
+    monkeypatch.delattr(training, "fit_with_mllib")
     model = training.train_model(read_ratings(spark, awkward_data), QUICK)
     users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
     assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
 
 
-def test_both_solvers_minimise_the_same_implicit_objective(spark, awkward_data):
+def assert_implicit_objective_is_minimised(ratings):
     settings = replace(IMPLICIT, rank=3, iterations=2)
-    rated = read_ratings(spark, awkward_data).select("user_id", "movie_id", F.lit(1.0).alias("rating")).distinct()
-    in_blocks, pairs = training.train_model(rated, settings), pairs_of(frame(rated))
-    for sides in ((in_blocks.users, in_blocks.movies), training.fit_by_aggregation(rated, settings)):
-        users, movies = map(vectors_by_id, sides)
-        x, y = np.array(list(users.values())), np.array(list(movies.values()))
-        occurs = np.array([[(user, movie) in pairs for movie in movies] for user in users])
+    rated = ratings.select("user_id", "movie_id", F.lit(1.0).alias("rating")).distinct()
+    before, after = training.train_models(rated, [replace(settings, iterations=1), settings])
+    occurs = frame(rated).pivot(index="user_id", columns="movie_id").notna().to_numpy()
+
+    def assert_optimal(solved, fixed, occurs):
+        x, y = (np.stack(frame(side.orderBy(side.columns[0])).features) for side in (solved, fixed))
         pulls = ((1 + settings.confidence * occurs) * (occurs - x @ y.T)) @ y
         np.testing.assert_allclose(pulls, settings.regularization * occurs.sum(axis=1, keepdims=True) * x, atol=1e-3)
 
+    assert_optimal(after.movies, before.users, occurs.T)
+    assert_optimal(after.users, after.movies, occurs)
+
+
+def test_implicit_feedback(spark, awkward_data):
+    assert_implicit_objective_is_minimised(read_ratings(spark, awkward_data))
+
+
+def test_implicit_feedback_with_hot_keys(spark, awkward_data, hot_keys, any_catalogue):
+    assert_implicit_objective_is_minimised(read_ratings(spark, awkward_data))
+
 
 def test_a_model_is_loaded_with_its_settings_unless_it_is_half_saved(spark, awkward_data, output):
     training.train_model(read_ratings(spark, awkward_data), QUICK, save_to=output)
