@@ -48,7 +48,7 @@ def _print_run(run: RecommenderRun) -> None:
         run.table("questionnaires").orderBy("user_id", "movie_id").show(truncate=SHOWN_WIDTH)
         print("Split sizes: train {n_train}, validation {n_validation}, test {n_test}".format(**figures))
     if figures := run.figures("recommendations"):
-        print("Validation RMSE: {rmse} over {n_scored} of {n_rows} rows".format(**figures))
+        print("Validation RMSE: {rmse} over {n_scored} of {n_rows} rows. Test RMSE: {test_rmse}".format(**figures))
         print("The first of {n_recommendations} recommendations:".format(**figures))
         for row in run.table("recommendations").orderBy("user_id", "place").take(run.config.list_length):
             print(f"{row.user_id}\t{row.place}\t{row.title}: {row.score}")

@@ -24,6 +24,15 @@ def to_ragged(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return lengths, np.asarray(pc.list_flatten(lists))
 
 
+def earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, a lower bound on the number of equal rows above it."""
+    order, steps = np.argsort(matrix[:, 0], kind="stable"), np.arange(len(matrix))
+    differs = np.diff(matrix[order], axis=0, prepend=np.nan).any(axis=1)
+    counts = np.empty_like(order)
+    counts[order] = steps - np.maximum.accumulate(steps * differs)
+    return counts
+
+
 def contenders(scores: np.ndarray, k: int, slack: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of a few cells per row, among them its ``k`` greatest and all within ``slack`` of those.
 

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasteflow.functions.splits import SPLITS, TRAIN, VALIDATION
+from tasteflow.functions.splits import SPLITS, TEST, TRAIN, VALIDATION
 from tasteflow.jobs.loading import load_catalogue, load_ratings, load_replies, loaded_ratings, rejected_lines
 from tasteflow.model import RANK8, AlsSettings
 from tasteflow.operators.catalogue import with_titles
@@ -141,7 +141,7 @@ def _train(run: RecommenderRun) -> dict:
 
 
 def _recommend(run: RecommenderRun) -> dict:
-    """Measure the model on the validation split, and store each respondent's best movies among those not replied to."""
+    """Measure the model on the held-out splits, and store each respondent's best movies among those not replied to."""
     model = load_model(run.spark, child(run.output, "model"))
     personal, catalogue = run.table("personal_ratings"), run.table("catalogue")
 
@@ -149,8 +149,9 @@ def _recommend(run: RecommenderRun) -> dict:
         lists = recommend(for_users(model, personal), catalogue, personal, run.config.list_length)
         return write_table(with_titles(lists, catalogue), child(run.output, "recommendations")).count()
 
-    measured, n_recommendations = concurrently(run.spark, [accuracy(run.split(VALIDATION), model).first, store_lists])
-    return measured.asDict() | {"n_recommendations": n_recommendations}
+    measures = [accuracy(run.split(name), model).first for name in (VALIDATION, TEST)]
+    n_recommendations, validation, test = concurrently(run.spark, [store_lists, *measures])
+    return validation.asDict() | {"test_rmse": test.rmse, "n_recommendations": n_recommendations}
 
 
 def _report(run: RecommenderRun) -> dict:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import contenders, first_places, to_ragged
 from tasteflow.operators.numbering import number_rows
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import task_count
+from tasteflow.session import broadcast_if_small, task_count
 from tasteflow.sources.storage import materialize
 
 MAX_BLOCK_WIDTH = 4_096
@@ -92,6 +92,7 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "size"))).alias("members"))
         .selectExpr("block", "members.movie_id AS ids", "members.size AS sizes")
     )
+    movies, blocks = (broadcast_if_small(rows, 32 * n_movies) for rows in (movies, blocks))
 
     def best_in_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _best_in_stripe(width, k, batches)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.errors import error, root_mean_square
 from tasteflow.functions.splits import HELD_OUT, SPLITS, TEST, VALIDATION, is_train, split_name
+from tasteflow.functions.vectors import components, vector_of
 from tasteflow.model import FactorModel, TrainedModel
 from tasteflow.operators.catalogue import in_catalogue
 from tasteflow.operators.popularity import rating_counts
-from tasteflow.operators.ratings import LIKED_FROM, PAIR, with_split
+from tasteflow.operators.ratings import HIGHEST_STARS, LIKED_FROM, LOWEST_STARS, PAIR, with_split
 from tasteflow.operators.recommend import for_users, recommend
-from tasteflow.operators.reports import one_row_each
-from tasteflow.operators.scoring import score_pairs
+from tasteflow.operators.reports import one_row_each, stack_sides
+from tasteflow.operators.scoring import score_pairs, with_vectors
 from tasteflow.sources.storage import materialize, materialize_all
 
 
@@ -116,6 +117,43 @@ def errors_by_activity(ratings: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
+def calibration(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """What users really gave, by the ``stars`` that a score would be shown as: the nearest half star on the scale."""
+    on_scale = F.least(F.greatest("score", F.lit(LOWEST_STARS)), F.lit(HIGHEST_STARS))
+    return (
+        score_pairs(ratings, model)
+        .groupBy((F.floor(2 * on_scale + 0.5) / 2).alias("stars"))
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.avg("score").alias("mean_score"),
+            F.avg("rating").alias("mean_rating"),
+            F.avg((F.col("rating") >= LIKED_FROM).cast("int")).alias("liked_share"),
+        )
+    )
+
+
+def convergence(ratings: DataFrame, model: TrainedModel, tolerance: float = 0.001) -> DataFrame:
+    """Per ``side``, how far the vectors are from the best ones for their training ``ratings`` and the other side.
+
+    At the best vector, the mean of error times other vector equals the regularization times the vector itself. A
+    vector's gap is the largest difference between the two in any component.
+    """
+    scored, penalty = with_vectors(ratings, model), model.settings.regularization
+
+    def gaps(key: str, own: str, other: str) -> DataFrame:
+        axes = zip(components(own, model.rank), components(other, model.rank))
+        differences = vector_of(f"abs(avg((rating - score) * {y} - {penalty}D * {x}))" for x, y in axes)
+        return scored.groupBy(key).agg(F.array_max(differences).alias("gap"))
+
+    sides = stack_sides(gaps("user_id", "user_vector", "movie_vector"), gaps("movie_id", "movie_vector", "user_vector"))
+    return sides.groupBy("side").agg(
+        F.count("*").alias("n_vectors"),
+        F.count_if(F.col("gap") > tolerance).alias("n_unsettled"),
+        F.avg("gap").alias("mean_gap"),
+        F.max("gap").alias("max_gap"),
+    )
+
+
 def list_quality(ratings: DataFrame, model: FactorModel, movies: DataFrame, ks: Sequence[int] = (10, 50)) -> DataFrame:
     """Mean precision, recall and NDCG of the model's lists at each length in ``ks``.
 

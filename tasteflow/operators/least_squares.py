@@ -39,13 +39,19 @@ def moments(ridge: Ridge, fixed: DataFrame) -> Column:
 
 
 def pulled_towards(ridge: Ridge, sums: str, vector: str, weight: float) -> Column:
-    """The moments in ``sums``, changed so that a solution pays ``weight`` times its squared distance from ``vector``."""
+    """The moments in ``sums``, changed so that a solution pays ``weight`` × its squared distance from ``vector``."""
     n, *values = components(sums, ridge.n_moments)
     right = [f"{value} + {weight}D * {x}" for value, x in zip(values, components(vector, ridge.rank))]
     cells = zip(_triangle(ridge.rank), values[ridge.rank :])
     return vector_of([n, *right, *(f"{value} + {weight}D" if i == j else value for (i, j), value in cells)])
 
 
+def of_one_pair(ridge: Ridge, sums: str) -> Column:
+    """The moments in ``sums`` as they would be if all ratings were zero, other than those of the row's own pair."""
+    n, *values = components(sums, ridge.n_moments)
+    return vector_of([n, *(f"total * {y}" for y in components("features", ridge.rank)), *values[ridge.rank :]])
+
+
 def solve(ridge: Ridge, sums: Column | str = "moments") -> Column:
     """The best ``features`` for the moments in ``sums``."""
 

@@ -14,19 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import contenders, first_places, to_matrix, to_ragged
+from tasteflow.functions.arrays import contenders, earlier_copies, first_places, to_matrix, to_ragged
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import collect_if_few, task_count
+from tasteflow.session import MAX_BROADCAST_BYTES, collect_if_few, task_count
 from tasteflow.sources.storage import materialize_all
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 TILE_QUERIES = 8_192
 TILE_TARGETS = 32_768
 SCORES_AT_ONCE = 2**19
 # Bounds the error of a matrix product, relative to the lengths of its vectors, with a wide margin.
 PRODUCT_TOLERANCE = 1e-12
 
+ArrowRows = pa.Table | pa.RecordBatch
+
 
 class Targets(NamedTuple):
     """Target vectors inside a task, in the order of their ids."""
@@ -58,20 +59,24 @@ class Search:
         ids, rows = np.unique(np.asarray(table[self.target_key]), return_index=True)
         return Targets(ids, to_matrix(table["features"], self.rank)[rows])
 
-    def run(self, queries: pa.Table | pa.RecordBatch, targets: Targets) -> Iterator[pa.RecordBatch]:
+    def run(self, queries: ArrowRows, targets: Targets) -> Iterator[pa.RecordBatch]:
         """Search ``targets`` for a block of queries, each of which lists its ``barred`` target ids."""
         if not len(targets.ids):
             return
-        longest = np.linalg.norm(targets.vectors, axis=1).max()
+        longest, copies = np.linalg.norm(targets.vectors, axis=1).max(), earlier_copies(targets.vectors)
         step = math.ceil(SCORES_AT_ONCE / len(targets.ids))
         for start in range(0, len(queries), step):
-            yield self._best(queries.slice(start, step), targets, longest)
+            yield self._best(queries.slice(start, step), targets, longest, copies)
 
-    def _best(self, queries: pa.Table | pa.RecordBatch, targets: Targets, longest: float) -> pa.RecordBatch:
+    def _best(self, queries: ArrowRows, targets: Targets, longest: float, copies: np.ndarray) -> pa.RecordBatch:
         vectors = to_matrix(queries["features"], self.rank)
+        n_barred, barred = to_ragged(queries["barred"])
         estimates = vectors @ targets.vectors.T
 
-        n_barred, barred = to_ragged(queries["barred"])
+        # Crowds of ties are decided by id at once: those of a zero query, and those among copies of one target.
+        estimates[~vectors.any(axis=1)] = -np.arange(len(targets.ids))
+        estimates[:, np.flatnonzero(copies >= self.k + n_barred.max())] = -np.inf
+
         at = np.searchsorted(targets.ids, barred).clip(max=len(targets.ids) - 1)
         present = targets.ids[at] == barred
         estimates[np.repeat(np.arange(len(vectors)), n_barred)[present], at[present]] = -np.inf

@@ -4,7 +4,8 @@ MLlib takes only 32-bit ids. Those that are not negative stand for themselves, a
 code tables are usually tiny, and coding does not shuffle the ratings.
 """
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Mapping
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import INT_MAX
 from tasteflow.model import AlsSettings, FactorModel
-from tasteflow.operators.numbering import MAX_NUMBERS, number_rows
+from tasteflow.operators.numbering import ROW_BITS
 from tasteflow.operators.ratings import PAIR
-from tasteflow.sources.storage import ensure_checkpoint_dir
+from tasteflow.sources.storage import ensure_checkpoint_dir, materialize
 
-MAX_CODES = MAX_NUMBERS
+# Half of the negative numbers, which leaves room for tasks that get more ids than others.
+MAX_CODES = 2**30
+CODES_PER_TASK = 5_000_000
 
 
 def needs_code(key: str) -> Column:
@@ -24,10 +27,15 @@ def needs_code(key: str) -> Column:
     return (F.col(key) < 0) | (F.col(key) > INT_MAX)
 
 
-def assign_codes(ratings: DataFrame, keys: Iterable[str]) -> dict[str, DataFrame]:
-    """Per key, a table with the ``code`` of every ``original`` id that needs one."""
-    numbered = {key: number_rows(ratings.where(needs_code(key)).select(key).distinct(), [key], "n") for key in keys}
-    return {key: rows.selectExpr(f"{key} AS original", "-1 - n AS code") for key, rows in numbered.items()}
+def assign_codes(ratings: DataFrame, key: str, n_coded: int) -> DataFrame:
+    """A table with the ``code`` of each of the ``n_coded`` ``original`` ids that need one.
+
+    Every task counts its own ids, and the tasks' counts are interleaved.
+    """
+    n_tasks = math.ceil(n_coded / CODES_PER_TASK)
+    ids = ratings.where(needs_code(key)).select(F.col(key).alias("original")).distinct()
+    code = -1 - F.monotonically_increasing_id() % (1 << ROW_BITS) * n_tasks - F.spark_partition_id()
+    return materialize(ids.repartition(n_tasks, "original").sortWithinPartitions("original").withColumn("code", code))
 
 
 def _translate(rows: DataFrame, key: str, codes: DataFrame | None, source: str, target: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
 from tasteflow.operators.ratings import PAIR, SECONDS_PER_DAY
+from tasteflow.sources.storage import materialize
 
 OUTCOME_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -24,13 +25,13 @@ def match_outcomes(requests: DataFrame, ratings: DataFrame, within: int = OUTCOM
     """
     moment = [*PAIR, "ts"]
     period = floor_div("ts", within)
-    distinct = requests.select("request_id", *moment).distinct()
-    asked = requests.select(moment).distinct().withColumn("period", period)
+    distinct = materialize(requests.select("request_id", *moment).distinct())
+    asked = distinct.select(moment).distinct().withColumn("period", period)
     rated = (
-        ratings.join(requests.select(PAIR).distinct(), PAIR, "left_semi")
-        .groupBy(moment)
-        .agg(F.max("rating").alias("rating"))
-        .select(*moment, F.struct("rating", "ts").alias("vote"), F.explode(F.array(period, period - 1)).alias("period"))
+        ratings.withColumn("period", F.explode(F.array(period, period - 1)))
+        .join(materialize(asked.select(*PAIR, "period").distinct()), [*PAIR, "period"], "left_semi")
+        .groupBy(*moment, "period")
+        .agg(F.struct(F.max("rating").alias("rating"), "ts").alias("vote"))
     )
     backwards = (
         Window.partitionBy(*PAIR, "period")

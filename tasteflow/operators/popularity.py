@@ -21,6 +21,25 @@ def most_rated(counts: DataFrame, movies: DataFrame, k: int = POPULAR_LIST_LENGT
     return with_titles(top_overall(counts, "n_ratings", "movie_id", k), movies)
 
 
+def single_movie_users(ratings: DataFrame) -> DataFrame:
+    """The users who never rate more than one movie, as accounts made for vote stuffing do, marked ``single``."""
+    return ratings.groupBy("user_id").agg((F.min("movie_id") == F.max("movie_id")).alias("single")).where("single")
+
+
+def most_widely_rated(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_LIST_LENGTH) -> DataFrame:
+    """Like :func:`most_rated`, by ``n_regular_users``: each user counts once, and :func:`single_movie_users` do not."""
+    counts = (
+        ratings.join(materialize(single_movie_users(ratings)), "user_id", "left")
+        .groupBy("movie_id")
+        .agg(
+            F.count_distinct(F.when(F.isnull("single"), F.col("user_id"))).alias("n_regular_users"),
+            F.count("*").alias("n_ratings"),
+            F.count("single").alias("n_single_movie_ratings"),
+        )
+    )
+    return with_titles(top_overall(counts, "n_regular_users", "movie_id", k), movies)
+
+
 def best_by_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, damping: float = 10.0) -> DataFrame:
     """Each genre's ``k`` best movies by the mean of their users' current ratings.
 

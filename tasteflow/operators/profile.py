@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import INT_MAX, INT_MIN, is_finite
-from tasteflow.operators.ratings import PAIR, has_odd_clock, is_usable
-
-LOWEST_STARS, HIGHEST_STARS = 0.5, 5.0
+from tasteflow.operators.ratings import HIGHEST_STARS, LOWEST_STARS, PAIR, has_odd_clock, is_usable
 
 
 def profile(history: DataFrame) -> DataFrame:

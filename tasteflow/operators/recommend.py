@@ -2,15 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.model import FactorModel
-from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.catalogue import genre_names, in_catalogue
 from tasteflow.operators.matching import Search, top_matches, top_matches_tiled
 from tasteflow.operators.popularity import rating_counts
-from tasteflow.session import task_count
+from tasteflow.session import broadcast_if_small, task_count
 from tasteflow.sources.storage import materialize
 
 LIST_LENGTH = 50
@@ -22,7 +22,8 @@ def unseen_movies(seen: DataFrame, movies: DataFrame) -> DataFrame:
 
     The catalogue travels as arrays of bounded size, and rows are made only after the last shuffle.
     """
-    n_blocks = max(1, math.ceil(movies.count() / MOVIES_PER_BLOCK))
+    n_movies = movies.count()
+    n_blocks = max(1, math.ceil(n_movies / MOVIES_PER_BLOCK))
     block = hash_block("movie_id", n_blocks).alias("block")
     blocks = movies.groupBy(block).agg(F.collect_set("movie_id").alias("listed"))
     seen_in_block = in_catalogue(seen, movies).groupBy("user_id", block).agg(F.collect_set("movie_id").alias("seen"))
@@ -33,7 +34,7 @@ def unseen_movies(seen: DataFrame, movies: DataFrame) -> DataFrame:
         .withColumn("block", each_block(n_blocks))
         .repartition(task_count(seen.sparkSession), "user_id", "block")
         .join(seen_in_block, ["user_id", "block"], "left")
-        .join(materialize(blocks), "block")
+        .join(broadcast_if_small(materialize(blocks), 8 * n_movies), "block")
         .select("user_id", F.explode(unseen).alias("movie_id"))
     )
 
@@ -69,6 +70,23 @@ def recommend_or_popular(
     return popular.unionByName(personal, allowMissingColumns=True)
 
 
+def spread_genres(lists: DataFrame, movies: DataFrame, per_genre: int = 2) -> DataFrame:
+    """Reorder lists so that every genre in them has had ``per_genre`` turns before any gets more.
+
+    A movie counts under its first ``genre``. ``model_place`` is the place that it had before.
+    """
+    genres = movies.select("movie_id", F.get(genre_names(), 0).alias("genre"))
+    turn = F.ceil(F.row_number().over(Window.partitionBy("user_id", "genre").orderBy("model_place")) / per_genre)
+    return (
+        lists.withColumnRenamed("place", "model_place")
+        .join(genres, "movie_id", "left")
+        .repartition("user_id")
+        .withColumn("turn", turn)
+        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("turn", "model_place")))
+        .select("user_id", "place", "movie_id", "genre", "score", "model_place")
+    )
+
+
 def audiences(model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each of the ``movies`` that the model knows, exactly the ``k`` best-scoring users who have not seen it."""
     search = Search("movie_id", "user_id", model.rank, k)

@@ -13,7 +13,7 @@ def sound_model(users: DataFrame, movies: DataFrame, rank: int) -> FactorModel:
     return FactorModel(users.where(sound), movies.where(sound), rank)
 
 
-def _with_vectors(pairs: DataFrame, model: FactorModel, how: str) -> DataFrame:
+def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
     """Add ``user_vector``, ``movie_vector`` and their ``score``, and any further columns of the model's tables.
 
     The joins carry no hints. Spark broadcasts a side that is small, and otherwise splits the hot keys of the shuffle.
@@ -27,7 +27,7 @@ def _with_vectors(pairs: DataFrame, model: FactorModel, how: str) -> DataFrame:
 
 def score_pairs(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:
     """Add the unclipped ``score``. A pair that the model does not know is dropped, or kept with a null score."""
-    return _with_vectors(pairs, model, "left" if keep_unknown else "inner").drop("user_vector", "movie_vector")
+    return with_vectors(pairs, model, "left" if keep_unknown else "inner").drop("user_vector", "movie_vector")
 
 
 def answer_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
@@ -37,4 +37,4 @@ def answer_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
         .when(F.isnull("movie_vector"), "unknown_movie")
         .otherwise("scored")
     )
-    return _with_vectors(requests, model, "left").select(*requests.columns, status.alias("status"), "score")
+    return with_vectors(requests, model, "left").select(*requests.columns, status.alias("status"), "score")

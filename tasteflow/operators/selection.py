@@ -1,4 +1,4 @@
-"""Experiments that train and judge many models: grid search, cross-validation and backtesting."""
+"""Experiments that train and judge many models: grid search, cross-validation, backtesting and duels."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,10 +8,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.functions.errors import error
 from tasteflow.functions.splits import N_FOLDS, TEST, VALIDATION, fold, is_train, split_name
-from tasteflow.model import AlsSettings, TrainedModel
+from tasteflow.model import AlsSettings, FactorModel, TrainedModel
 from tasteflow.operators.evaluation import accuracy, accuracy_by_split
 from tasteflow.operators.reports import small_table, union_all
+from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.training import train_model, train_models
 from tasteflow.session import concurrently
 
@@ -87,3 +89,27 @@ def backtest(ratings: DataFrame, settings: AlsSettings, years: Sequence[int]) ->
 
     trials = {year: (loaded_before(year), loaded_before(year + 1) & ~loaded_before(year)) for year in years}
     return _run_trials(ratings, settings, "test_year", trials)
+
+
+def challenge(ratings: DataFrame, champion: FactorModel, challenger: FactorModel, margin: float = 2.0) -> DataFrame:
+    """One row that compares two models on the ``ratings`` that both can score, and says whether to ``promote``.
+
+    ``mean_gain`` is by how much the challenger lowers a user's mean squared error. Every user weighs the same in it,
+    so that no busy account can decide the matter. To be promoted, it must exceed ``margin`` standard errors.
+    """
+    before = score_pairs(ratings, champion).withColumn("old", error() ** 2).drop("score")
+    users = (
+        score_pairs(before, challenger)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n"), F.sum("old").alias("old"), F.sum(error() ** 2).alias("new"))
+    )
+    gain = (F.col("old") - F.col("new")) / F.col("n")
+    report = users.agg(
+        F.count("*").alias("n_users"),
+        F.zeroifnull(F.sum("n")).alias("n_scored"),
+        F.sqrt(F.sum("old") / F.sum("n")).alias("champion_rmse"),
+        F.sqrt(F.sum("new") / F.sum("n")).alias("challenger_rmse"),
+        F.avg(gain).alias("mean_gain"),
+        (F.stddev_samp(gain) / F.sqrt(F.count("*"))).alias("standard_error"),
+    )
+    return report.withColumn("promote", F.coalesce(F.col("mean_gain") > margin * F.col("standard_error"), F.lit(False)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
 from tasteflow.operators.medians import exact_medians
+from tasteflow.operators.popularity import single_movie_users
 from tasteflow.operators.ratings import SECONDS_PER_DAY, pair_totals
 from tasteflow.sources.storage import materialize_all
 
@@ -90,17 +91,17 @@ def find_bursts(ratings: DataFrame, min_ratings: int = 10, factor: int = 5, days
     daily = dated.groupBy(day).agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
     recent = Window.partitionBy("movie_id", "period").orderBy("epoch_day").rangeBetween(-days_back, -1)
     n_ratings = F.col("n_ratings")
-    bursts, single_movie_users = materialize_all(
+    bursts, suspects = materialize_all(
         _in_own_and_next_period(daily, "epoch_day", days_back)
         .withColumn("n_before", F.coalesce(F.sum(n_ratings).over(recent), F.lit(0)))
         .where(F.col("own") & (n_ratings >= min_ratings) & (days_back * n_ratings >= factor * F.col("n_before"))),
-        ratings.groupBy("user_id").agg((F.min("movie_id") == F.max("movie_id")).alias("single")).where("single"),
+        single_movie_users(ratings),
     )
     voters = (
         dated.join(bursts, day, "left_semi")
         .select(*day, "user_id")
         .distinct()
-        .join(single_movie_users, "user_id", "left")
+        .join(suspects, "user_id", "left")
         .groupBy(day)
         .agg(F.count("*").alias("n_users"), F.count("single").alias("n_single_movie_users"))
     )

@@ -23,8 +23,9 @@ from tasteflow.session import concurrently, sized_task_count
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import materialize, scratch_folder, scratch_scope
 
-MIN_RATINGS_PER_BLOCK = 100_000
+MIN_RATINGS_PER_BLOCK = 50_000
 MAX_RATINGS_PER_BLOCK = 10_000_000
+MIN_HOT_RATINGS = 100_000
 
 Solver = Callable[[AlsSettings], FactorModel]
 
@@ -76,9 +77,10 @@ def _solver(ratings: DataFrame, users: _Side, movies: _Side, max_rank: int) -> S
     if not n_ratings:
         return partial(_empty_model, ratings)
     n_blocks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
-    hot_from = max(MIN_RATINGS_PER_BLOCK, n_ratings / n_blocks)
-    if all(side.largest_group <= hot_from and side.n_coded <= MAX_CODES for side in (users, movies)):
-        codes = assign_codes(ratings, [key for key, side in zip(PAIR, (users, movies)) if side.n_coded])
+    hot_from = max(MIN_HOT_RATINGS, n_ratings / n_blocks)
+    sides = {"user_id": users, "movie_id": movies}
+    if all(side.largest_group <= hot_from and side.n_coded <= MAX_CODES for side in sides.values()):
+        codes = {key: assign_codes(ratings, key, side.n_coded) for key, side in sides.items() if side.n_coded}
         return partial(fit_with_mllib, ratings, n_blocks, codes)
     prepared = prepare_alternation(ratings.withColumn("split_name", F.lit(TRAIN)), n_ratings, movies.n_ids, max_rank)
     return partial(_alternate, prepared, materialize(ratings.select("movie_id").distinct()))

@@ -61,6 +61,25 @@ QUALIFY place <= 50
 """
 
 
+def most_widely_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 movies that the most regular users have rated: a pool that one-movie accounts cannot stuff."""
+    return popularity.most_widely_rated(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+
+
+MOST_WIDELY_RATED_SQL = f"""
+WITH {USABLE_CTE},
+counts AS (
+    SELECT movie_id, count(DISTINCT user_id) FILTER (n_movies > 1) AS n_regular_users, count(*) AS n_ratings,
+        count(*) FILTER (n_movies = 1) AS n_single_movie_ratings
+    FROM usable JOIN (SELECT user_id, count(DISTINCT movie_id) AS n_movies FROM usable GROUP BY ALL) USING (user_id)
+    GROUP BY movie_id
+)
+SELECT (row_number() OVER (ORDER BY n_regular_users DESC, movie_id))::INTEGER AS place, movie_id, title,
+    n_regular_users, n_ratings, n_single_movie_ratings
+FROM counts LEFT JOIN movies USING (movie_id) QUALIFY place <= 50
+"""
+
+
 def best_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's ten best-rated movies, for users about whom nothing is known."""
     return popularity.best_by_genre(read_ratings(spark, data_dir), read_movies(spark, data_dir))

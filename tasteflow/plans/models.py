@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow.functions.regression import REFIT_REGULARIZATION
-from tasteflow.functions.splits import is_train
+from tasteflow.functions.splits import VALIDATION, is_train, split_name
 from tasteflow.jobs.publishing import publish_lists, publish_models
 from tasteflow.jobs.refresh import refresh_model
 from tasteflow.model import DEFAULT_SEED, IMPLICIT, PRESETS, RANK12, AlsSettings
 from tasteflow.operators import selection
 from tasteflow.operators.biases import fit_biases, predict_cold
+from tasteflow.operators.evaluation import convergence
 from tasteflow.operators.ratings import PAIR, with_split
 from tasteflow.operators.recommend import recommend
-from tasteflow.operators.reports import stack_sides
+from tasteflow.operators.reports import stack_sides, union_all
 from tasteflow.operators.scoring import score_pairs
-from tasteflow.operators.training import train_model
+from tasteflow.operators.training import train_model, train_models
 from tasteflow.plans.inputs import USABLE_CTE, read_movies, read_ratings, read_stored_model
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import child, materialize, scratch_folder
@@ -39,6 +40,21 @@ def evaluate_factor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.compare_models(read_ratings(spark, data_dir), PRESETS)
 
 
+def check_model_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vectors of both standard models still are from a standstill, to see if more iterations would pay."""
+    train = read_ratings(spark, data_dir).where(is_train())
+    trained = zip(PRESETS, train_models(train, list(PRESETS.values())))
+    return union_all(convergence(train, model).select(F.lit(name).alias("model"), "*") for name, model in trained)
+
+
+def challenge_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a newly trained rank-12 model beats the stored one on validation clearly enough to take its place."""
+    ratings = read_ratings(spark, data_dir)
+    challenger = train_model(ratings.where(is_train()), RANK12)
+    validation = ratings.where(split_name() == VALIDATION)
+    return selection.challenge(validation, read_stored_model(spark, data_dir), challenger)
+
+
 def predict_held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank-12 model's prediction beside every validation and test rating that it can score."""
     ratings = read_ratings(spark, data_dir)

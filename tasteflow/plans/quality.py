@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasteflow.functions.splits import is_train
 from tasteflow.operators import evaluation
 from tasteflow.operators.ratings import with_split
 from tasteflow.plans.inputs import MODEL_CTE, SCORED_CTE, USABLE_CTE, read_movies, read_ratings, read_stored_model
@@ -79,6 +80,23 @@ FROM counted WHERE split_name = 'validation' AND error IS NOT NULL GROUP BY ALL
 """
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each number of stars that the stored model predicts, what users really gave in the held-out splits."""
+    return evaluation.calibration(read_ratings(spark, data_dir).where(~is_train()), read_stored_model(spark, data_dir))
+
+
+CALIBRATION_SQL = f"""
+WITH {USABLE_CTE}, {MODEL_CTE},
+held_out AS (
+    SELECT rating, list_dot_product(x, y) AS score
+    FROM usable JOIN user_vectors USING (user_id) JOIN movie_vectors USING (movie_id) WHERE split_name <> 'train'
+)
+SELECT greatest(0.5, least(5, round(2 * score) / 2)) AS stars, count(*) AS n_scored, avg(score) AS mean_score,
+    avg(rating) AS mean_rating, count(*) FILTER (rating >= 4) / count(*) AS liked_share
+FROM held_out GROUP BY 1
+"""
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of the stored model's top-10 and top-50 lists on the test split."""
     model = read_stored_model(spark, data_dir)

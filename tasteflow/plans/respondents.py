@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tasteflow.jobs.loading import load_replies
 from tasteflow.model import DEFAULT_SEED
 from tasteflow.operators import questionnaire
+from tasteflow.operators.catalogue import with_titles
+from tasteflow.operators.explanations import explained_lists
 from tasteflow.operators.interview import learn_interview
 from tasteflow.operators.popularity import most_rated, rating_counts
 from tasteflow.operators.recommend import unseen_movies
@@ -58,6 +60,13 @@ def fold_in_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each respondent's ten best movies without retraining, each with the reply that it owes most to."""
+    model, movies = read_stored_model(spark, data_dir), read_movies(spark, data_dir)
+    lists = with_titles(explained_lists(read_personal_ratings(spark, data_dir), model, movies), movies)
+    return with_titles(lists, movies, key="because_id", title="because_title")
+
+
 def questionnaire_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prediction error of existing users depends on the number of popular movies that they have scored."""
     model = read_stored_model(spark, data_dir)

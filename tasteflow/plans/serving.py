@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.jobs.publishing import export_lines, exported_lines
 from tasteflow.operators.catalogue import with_titles
-from tasteflow.operators.recommend import audiences, exposure, for_users, recommend, recommend_or_popular
+from tasteflow.operators.recommend import audiences, exposure, for_users, recommend, recommend_or_popular, spread_genres
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.segments import segment_users
 from tasteflow.operators.similarity import nearest_neighbours
@@ -89,6 +89,29 @@ UNION ALL SELECT user_id, place, movie_id, title, 'popular', NULL FROM popular J
 """
 
 
+def genre_balanced_top50(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's 50 best unseen movies, reordered so that no single genre fills the top of the list."""
+    movies = read_movies(spark, data_dir)
+    return spread_genres(recommend(read_stored_model(spark, data_dir), movies, read_ratings(spark, data_dir)), movies)
+
+
+BALANCED_LISTS_SQL = f"""
+WITH {LISTS_CTE},
+genres AS (
+    SELECT movie_id, [trim(name, ' ') FOR name IN string_split(lower(genres), '|') IF trim(name, ' ') <> ''][1] AS genre
+    FROM movies
+),
+turns AS (
+    SELECT user_id, movie_id, genre, score, place AS model_place,
+        (row_number() OVER (PARTITION BY user_id, genre ORDER BY place) - 1) // 2 AS turn
+    FROM lists JOIN genres USING (movie_id)
+)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY turn, model_place))::INTEGER AS place,
+    movie_id, genre, score, model_place
+FROM turns
+"""
+
+
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each catalogue movie is recommended beside how often it is rated, to show coverage and bias."""
     movies, ratings = read_movies(spark, data_dir), read_ratings(spark, data_dir)

@@ -1,6 +1,7 @@
 """Spark session set-up, and small helpers for using a session well."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,9 +17,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine a file is cheap to open, so even small inputs are worth splitting over the cores.
+LOCAL_FILE_OPEN_COST = "256k"
 MAX_CONCURRENT_ACTIONS = 4
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def build_session(
@@ -26,7 +31,20 @@ def build_session(
 ) -> SparkSession:
     """A session with the library's defaults. Without a ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        local_settings = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": LOCAL_FILE_OPEN_COST,
+        }
+        for setting, value in local_settings.items():
+            spark.conf.set(setting, spark.conf.get(setting, str(value)))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single JVM."""
+    return bool(re.fullmatch(r"local(\[.*])?", spark.sparkContext.master))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,8 +57,13 @@ def sized_task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows:
     return math.ceil(max(1, min(spark.sparkContext.defaultParallelism, n_rows / min_rows), n_rows / max_rows))
 
 
+def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Ask for a broadcast join if ``rows`` have been measured to be small. Otherwise the join shuffles them."""
+    return rows.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All ``rows``, for a broadcast, if there are at most ``max_rows``. Otherwise None: the caller must join instead."""
+    """All ``rows``, for a broadcast, if there are at most ``max_rows``. Otherwise None: the caller must join."""
     first = rows.limit(max_rows + 1).toArrow()
     return first if len(first) <= max_rows else None
 

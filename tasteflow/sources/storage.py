@@ -5,7 +5,6 @@ whatever else the folder holds is left alone.
 """
 
 import json
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -15,7 +14,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tasteflow.session import concurrently
+from tasteflow.session import concurrently, is_local
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -38,7 +37,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="tasteflow-")
     if not context.getCheckpointDir():

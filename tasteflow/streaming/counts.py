@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.errors import error
-from tasteflow.functions.splits import ALL_SPLITS, split_name
+from tasteflow.functions.splits import ALL_SPLITS, SPLITS
 from tasteflow.model import FactorModel
 from tasteflow.operators.lines import DEFAULT_NEEDLES, count_lines
 from tasteflow.operators.popularity import most_rated, rating_counts
-from tasteflow.operators.ratings import PAIR, has_odd_clock
+from tasteflow.operators.ratings import PAIR, has_odd_clock, with_split
 from tasteflow.operators.reports import top_per_group
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.sources.storage import child, is_complete, write_table
 from tasteflow.sources.upserts import Merge, UpsertTable, newest_by, summed_by
-from tasteflow.streaming.runner import first_arrivals, for_each_batch, upsert_from_state, with_batch_time
+from tasteflow.streaming.runner import arrives_first, first_arrivals, for_each_batch, upsert_from_state, with_batch_time
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -61,11 +61,14 @@ def track_split_profile(ratings: DataFrame, output: str, interval: str | None =
     """Count exactly the ratings, users and movies of each split and of all of them."""
     # Every rating counts under its user, under its movie, and under the batch that brings it.
     counters = F.expr("map('user', user_id, 'movie', movie_id, 'batch', batch_time)")
-    counted = (
-        with_batch_time(ratings)
-        .withColumn("split_name", F.explode(F.array(split_name(), F.lit(ALL_SPLITS))))
-        .select("split_name", F.explode(counters).alias("kind", "id"))
-    )
+    counted = with_batch_time(with_split(ratings)).select("*", F.explode(counters).alias("kind", "id"))
+    members = {name: F.col("split_name") == name for name in SPLITS} | {ALL_SPLITS: F.lit(True)}
+    tallies = [
+        F.struct(F.lit(name).alias("split_name"), F.count_if(rows).alias("n_rows"), arrives_first(rows).alias("is_new"))
+        for name, rows in members.items()
+    ]
+    seen = counted.groupBy("kind", "id").agg(F.array(tallies).alias("tallies"))
+    arrivals = seen.select("kind", F.inline("tallies")).where("is_new")
 
     def summarise(new: DataFrame) -> DataFrame:
         kind = F.col("kind")
@@ -75,7 +78,7 @@ def track_split_profile(ratings: DataFrame, output: str, interval: str | None =
             F.count_if(kind == "movie").alias("n_movies"),
         )
 
-    return _keep_report(first_arrivals(counted, *counted.columns), output, interval, summed_by("split_name"), summarise)
+    return _keep_report(arrivals, output, interval, summed_by("split_name"), summarise)
 
 
 def track_most_rated(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:

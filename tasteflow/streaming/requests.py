@@ -8,12 +8,14 @@ from tasteflow.model import FactorModel
 from tasteflow.operators.outcomes import OUTCOME_SECONDS, earliest_outcomes, match_outcomes, timed_requests
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.scoring import answer_requests
+from tasteflow.session import concurrently
 from tasteflow.sources.storage import child
 from tasteflow.sources.upserts import UpsertTable, appended
 from tasteflow.streaming.runner import first_arrivals, for_each_batch, upsert_from_state
 
 RESPONSE_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, status string, score double"
-EVENT_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, request_id bigint, rating double"
+REQUEST_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, request_id bigint"
+RATING_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, rating double"
 OUTCOME_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, rating double, delay_seconds bigint"
 
 
@@ -28,32 +30,40 @@ def serve_requests(requests: DataFrame, model: FactorModel, output: str, interva
     return responses.read()
 
 
-def _events_near(log: UpsertTable, arrived: DataFrame) -> DataFrame:
-    """The logged events of the same pairs within a week of a batch. Parquet's statistics skip the rest of the log."""
+def _logged_near(log: UpsertTable, arrived: DataFrame) -> DataFrame:
+    """The logged rows within a week of those that have arrived. Parquet's statistics skip the rest of the log."""
     first, last = arrived.agg(F.min("ts"), F.max("ts")).first()
     if first is None:
-        return arrived
+        return log.read().limit(0)
     stretch = F.col("ts").between(max(first - OUTCOME_SECONDS, LONG_MIN), min(last + OUTCOME_SECONDS, LONG_MAX))
-    return log.read(keys=arrived.select(PAIR).distinct()).where(stretch)
+    return log.read().where(stretch)
 
 
 def track_outcomes(requests: DataFrame, ratings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep in ``outcomes`` the earliest rating that follows each request within a week. Either may arrive first.
 
     A stream-to-stream join would keep both sides in its state for ever, and pair every request for a movie with every
-    vote for it. Here both sides are logged in the table ``events``. Each batch is matched with that stretch of the log
-    which lies within a week of it, and a match that is earlier than the stored one replaces it.
+    vote for it. Here each side is logged in a table, in files sorted by time. What a batch brings of one side is
+    matched with the log of the other, and a match that is earlier than the stored one replaces it.
     """
     spark = requests.sparkSession
-    log = UpsertTable(spark, child(output, "events"), EVENT_SCHEMA, appended)
+    asked = UpsertTable(spark, child(output, "request_log"), REQUEST_LOG_SCHEMA, appended)
+    rated = UpsertTable(spark, child(output, "rating_log"), RATING_LOG_SCHEMA, appended)
     outcomes = UpsertTable(spark, child(output, "outcomes"), OUTCOME_SCHEMA, earliest_outcomes)
 
     def match(batch: DataFrame, label: str) -> None:
-        log.upsert(batch, label)
-        arrived = log.batch(label)
-        nearby = _events_near(log, arrived) if log.version > 1 else arrived
-        asked, rated = nearby.where(F.isnotnull("request_id")), nearby.where(F.isnull("request_id"))
-        outcomes.upsert(match_outcomes(asked, rated), label)
+        concurrently(
+            spark,
+            [
+                lambda: asked.upsert(batch.where(F.isnotnull("request_id")).sortWithinPartitions("ts"), label),
+                lambda: rated.upsert(batch.where(F.isnotnull("rating")).sortWithinPartitions("ts"), label),
+            ],
+        )
+        new_requests, new_ratings = asked.batch(label), rated.batch(label)
+        found = match_outcomes(new_requests, _logged_near(rated, new_requests))
+        if asked.version > 1:
+            found = earliest_outcomes(found.union(match_outcomes(_logged_near(asked, new_ratings), new_ratings)))
+        outcomes.upsert(found, label)
 
     events = timed_requests(requests).unionByName(ratings.select(*PAIR, "ts", "rating"), allowMissingColumns=True)
     for_each_batch(events, match, output, interval)

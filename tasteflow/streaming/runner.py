@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = Lock()
 
@@ -63,12 +64,16 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
 
 
+def arrives_first(rows: Column) -> Column:
+    """Aggregate :func:`with_batch_time`: whether the first of a group's ``rows`` have come with its latest batch."""
+    return F.min(F.when(rows, F.col("batch_time"))) == F.max("batch_time")
+
+
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """Each distinct combination of ``keys`` once, in the batch that first brings it, with its ``n_rows`` there.
+    """Each distinct combination of ``keys`` once, in the batch that first brings it.
 
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation merges the copies before the
     shuffle. The stream must run in the output mode 'update'.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = with_batch_time(stream).groupBy(*keys).agg(F.count("*").alias("n_rows"), is_new.alias("is_new"))
+    seen = with_batch_time(stream).groupBy(*keys).agg(arrives_first(F.lit(True)).alias("is_new"))
     return seen.where("is_new").drop("is_new")

@@ -14,6 +14,7 @@ SQL_OF = {
     history.ratings_profile: history.PROFILE_SQL,
     history.audit_ratings: history.AUDIT_SQL,
     history.most_rated_movies: history.MOST_RATED_SQL,
+    history.most_widely_rated_movies: history.MOST_WIDELY_RATED_SQL,
     history.best_movies_by_genre: history.BEST_BY_GENRE_SQL,
     history.write_split_tables: history.SPLIT_ROWS_SQL,
     history.split_sizes: history.SPLIT_SIZES_SQL,
@@ -29,6 +30,7 @@ SQL_OF = {
     serving.stored_model_top50: serving.TOP_LISTS_SQL,
     serving.export_recommendation_lines: serving.EXPORTED_LISTS_SQL,
     serving.recommend_with_fallback: serving.FALLBACK_LISTS_SQL,
+    serving.genre_balanced_top50: serving.BALANCED_LISTS_SQL,
     serving.recommendation_exposure: serving.EXPOSURE_SQL,
     serving.movie_audiences: serving.AUDIENCES_SQL,
     serving.similar_movies: serving.SIMILAR_MOVIES_SQL,
@@ -36,6 +38,7 @@ SQL_OF = {
     quality.stored_model_rmse_fanout: quality.FANOUT_RMSE_SQL,
     quality.baseline_rmse: quality.MEAN_PREDICTOR_RMSE_SQL,
     quality.error_by_segment: quality.ERRORS_BY_ACTIVITY_SQL,
+    quality.score_calibration: quality.CALIBRATION_SQL,
     quality.ranking_quality: quality.LIST_QUALITY_SQL,
     models.fit_bias_baseline: models.BIASES_SQL,
     links.co_rated_movies: links.CO_RATED_SQL,
@@ -50,6 +53,7 @@ SQL_OF = {
 }
 ROWS_WITHOUT_DATA = {
     models.evaluate_factor_models: 6,
+    models.challenge_stored_model: 1,
     models.select_factor_model: 8,
     models.cross_validate_factor_model: 5,
     models.backtest_yearly_retraining: 3,

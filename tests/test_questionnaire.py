@@ -11,7 +11,10 @@ from tasteflow.operators.reports import small_table
 from tasteflow.plans import history, respondents
 from tests.support import (
     assert_same_rows,
+    brute_force_lists,
+    catalogue_vectors,
     frame,
+    pairs_of,
     personal_rows,
     predictions,
     ridge_vectors,
@@ -53,6 +56,23 @@ def test_folded_in_vectors_equal_plain_least_squares(spark, filled_data):
     assert_same_rows(respondents.fold_in_respondents(spark, filled_data), pd.DataFrame(expected, columns=columns))
 
 
+def test_a_recommendation_is_explained_by_the_reply_that_adds_most_to_it(spark, awkward_data):
+    replies, movies = personal_rows(awkward_data), stored_vectors(awkward_data, "movie")
+    tastes = ridge_vectors(replies, "user_id", "movie_id", movies)
+    explained = frame(respondents.explain_recommendations(spark, awkward_data))
+    expected = brute_force_lists(tastes, catalogue_vectors(awkward_data), pairs_of(replies), k=10)
+    assert_same_rows(explained[expected.columns], expected)
+
+    for row in explained.itertuples():
+        own = replies[replies.user_id == row.user_id]
+        contributions = {}
+        for rated in set(own.movie_id) & set(movies):
+            without = own.assign(rating=own.rating.mask(own.movie_id == rated, 0.0))
+            taste = ridge_vectors(without, "user_id", "movie_id", movies)[row.user_id]
+            contributions[rated] = row.score - taste @ movies[row.movie_id]
+        assert [contributions[row.because_id], max(contributions.values())] == pytest.approx([row.contribution] * 2)
+
+
 def test_replay_equals_a_plain_replay(spark, filled_data):
     rows, movies = usable_rows(filled_data), stored_vectors(filled_data, "movie")
     rows = rows[rows.movie_id.isin(movies)]

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteflow.jobs.publishing import publish_lists
-from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings
-from tasteflow.operators import training
+from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings, FactorModel
+from tasteflow.operators import mllib_als, training
 from tasteflow.operators.biases import predict_cold
+from tasteflow.operators.evaluation import convergence
+from tasteflow.operators.reports import small_table
+from tasteflow.operators.selection import challenge
 from tasteflow.plans import models
 from tasteflow.plans.inputs import read_movies, read_ratings
 from tasteflow.sources.models import DESCRIPTION_FILE, load_model
-from tasteflow.sources.tables import read_table
+from tasteflow.sources.tables import SCHEMAS, read_table
 from tests.support import (
     assert_ordered_lists,
     assert_same_rows,
@@ -65,7 +68,7 @@ def test_published_vectors_solve_the_normal_equations(spark, filled_data):
 @pytest.fixture
 def hot_keys(monkeypatch):
     """Make blocks so small that the busiest user and movie of the awkward data overfill them."""
-    monkeypatch.setattr(training, "MIN_RATINGS_PER_BLOCK", 20)
+    monkeypatch.setattr(training, "MIN_HOT_RATINGS", 20)
     monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", 20)
     monkeypatch.delattr(training, "fit_with_mllib")
 
@@ -96,6 +99,13 @@ def test_training_with_hot_keys_is_plain_alternation(spark, spark_settings, awkw
     np.testing.assert_allclose([movies[movie] for movie in expected], list(expected.values()), atol=1e-4)
 
 
+def test_wide_ids_keep_apart_when_several_tasks_code_them(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(mllib_als, "CODES_PER_TASK", 2)
+    model = training.train_model(read_ratings(spark, awkward_data), QUICK)
+    users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
+    assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
+
+
 def test_training_goes_on_when_the_ids_outnumber_the_codes(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(training, "MAX_CODES", 2)
     monkeypatch.delattr(training, "fit_with_mllib")
@@ -152,6 +162,40 @@ def test_both_models_beat_the_mean_on_every_split(spark, sample_data):
     assert set(report.loc[report.groupby("model").rmse.idxmin()].split_name) == {"train"}
 
 
+def test_convergence_gaps_equal_the_gradient(spark, awkward_data):
+    ratings, rows = read_ratings(spark, awkward_data), usable_rows(awkward_data)
+    model = training.train_model(ratings, QUICK)
+    users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
+    residuals = rows.rating.to_numpy() - predictions(rows, users, movies)
+    pulls = pd.DataFrame(residuals[:, None] * np.stack(rows.user_id.map(users))).groupby(rows.movie_id.values).mean()
+    gaps = (pulls - QUICK.regularization * np.stack(pulls.index.map(movies))).abs().max(axis=1)
+    expected = [("movie", len(movies), (gaps > 0.001).sum(), gaps.mean(), gaps.max()), ("user", len(users), 0, 0, 0)]
+    report = convergence(ratings, model)
+    assert_same_rows(report, pd.DataFrame(expected, columns=report.columns), tolerance=1e-5)
+
+
+def test_the_users_of_both_models_are_settled(spark, sample_data):
+    report = frame(models.check_model_convergence(spark, sample_data))
+    assert len(report) == 4 and list(report[report.side == "user"].n_unsettled) == [0, 0]
+
+
+def test_a_challenger_is_judged_by_its_mean_gain_per_user(spark):
+    def model(*scores):
+        users = small_table(spark, [(user, [score]) for user, score in enumerate(scores)], SCHEMAS["user_factors"])
+        return FactorModel(users, small_table(spark, [(1, [1.0])], SCHEMAS["movie_factors"]), rank=1)
+
+    # Only one busy user gains. Nobody knows movie 2, and only the challenger knows user 3.
+    rows = [(0, 1, 5.0)] * 97 + [(1, 1, 3.0), (1, 1, 3.0), (2, 1, 3.0), (2, 2, 1.0), (3, 1, 1.0)]
+    ratings = small_table(spark, rows, "user_id bigint, movie_id bigint, rating double")
+    *figures, promote = challenge(ratings, model(3.0, 3.0, 3.0), model(5.0, 4.0, 2.0, 1.0)).first()
+    assert figures == pytest.approx([3, 100, 3.88**0.5, 0.03**0.5, 2 / 3, 5 / 3]) and not promote
+
+
+def test_a_retrained_model_beats_the_stored_one(spark, sample_data):
+    verdict = models.challenge_stored_model(spark, sample_data).first()
+    assert verdict.promote and verdict.challenger_rmse < verdict.champion_rmse
+
+
 def test_held_out_predictions_cover_the_scorable_rows_and_beat_the_mean(spark, sample_data):
     rows = usable_rows(sample_data)
     train = rows.query("split_name == 'train'")
