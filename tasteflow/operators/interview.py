@@ -28,7 +28,7 @@ from tasteflow.operators.training import train_model
 from tasteflow.sources.storage import materialize
 
 LIKED, DISLIKED, UNSEEN = "L", "D", "U"
-# The tree and the sums that it is grown from are collected. Their size triples with every question.
+# The tree is grown from collected sums and then broadcast. Its size triples with every question.
 MAX_QUESTIONS = 6
 # A node's taste leans towards its parent's with the weight of this many ratings.
 PARENT_WEIGHT = 200.0
@@ -94,7 +94,8 @@ def _grow(users: DataFrame, metric: np.ndarray, n_questions: int) -> tuple[dict[
             tree.update({path + answer: node for answer, node in splits[best].items()})
         asked = small_table(users.sparkSession, [(p, tree[p].question) for p in options], "path string, ask_id bigint")
         reply = F.when(F.isnotnull("ask_id"), F.coalesce(F.try_element_at("answers", "ask_id"), F.lit(UNSEEN)))
-        users = users.join(asked, "path", "left").withColumn("path", F.concat_ws("", "path", reply)).drop("ask_id")
+        users = users.join(F.broadcast(asked), "path", "left")
+        users = users.withColumn("path", F.concat_ws("", "path", reply)).drop("ask_id")
     return tree, users
 
 
@@ -114,7 +115,7 @@ def _node_errors(nodes: DataFrame, users: DataFrame, held_out: DataFrame, model:
         .join(model.movies, "movie_id")
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("path"))))
         .withColumn("path", F.left("path", "depth"))
-        .join(nodes, "path")
+        .join(F.broadcast(nodes), "path")
         .withColumn("error", F.col("rating") - dot("taste", "features", model.rank))
         .groupBy("node_id")
         .agg(F.count("*").alias("n_scored"), root_mean_square(F.col("error")).alias("rmse"))
@@ -135,7 +136,7 @@ def learn_interview(
     votes = materialize(current_ratings(ratings.where(is_train())))
     model = train_model(votes, settings)
     counts = materialize(in_catalogue(rating_counts(votes), movies))
-    pool = top_overall(counts, "n_ratings", "movie_id", POPULAR_LIST_LENGTH)
+    pool = F.broadcast(top_overall(counts, "n_ratings", "movie_id", POPULAR_LIST_LENGTH))
     # Tastes differ by as much as their predictions do, over the movies that people rate.
     metric = gram_matrix(model.movies.join(counts, "movie_id"), model.rank, weight="n_ratings")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.operators.catalogue import genre_names, with_titles
-from tasteflow.operators.ratings import current_ratings
+from tasteflow.operators.ratings import current_ratings, pair_totals
 from tasteflow.operators.reports import top_overall, top_per_group
 from tasteflow.sources.storage import materialize
 
@@ -29,12 +29,13 @@ def single_movie_users(ratings: DataFrame) -> DataFrame:
 def most_widely_rated(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_LIST_LENGTH) -> DataFrame:
     """Like :func:`most_rated`, by ``n_regular_users``: each user counts once, and :func:`single_movie_users` do not."""
     counts = (
-        ratings.join(materialize(single_movie_users(ratings)), "user_id", "left")
+        pair_totals(ratings)
+        .join(materialize(single_movie_users(ratings)), "user_id", "left")
         .groupBy("movie_id")
         .agg(
-            F.count_distinct(F.when(F.isnull("single"), F.col("user_id"))).alias("n_regular_users"),
-            F.count("*").alias("n_ratings"),
-            F.count("single").alias("n_single_movie_ratings"),
+            F.count_if(F.isnull("single")).alias("n_regular_users"),
+            F.sum("n").alias("n_ratings"),
+            F.sum(F.when(F.col("single"), F.col("n")).otherwise(0)).alias("n_single_movie_ratings"),
         )
     )
     return with_titles(top_overall(counts, "n_regular_users", "movie_id", k), movies)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import INT_MAX, INT_MIN, is_finite
-from tasteflow.operators.ratings import HIGHEST_STARS, LOWEST_STARS, PAIR, has_odd_clock, is_usable
+from tasteflow.operators.ratings import HIGHEST_STARS, LOWEST_STARS, has_odd_clock, is_usable
 
 
 def profile(history: DataFrame) -> DataFrame:
@@ -30,15 +30,19 @@ def audit(history: DataFrame, movies: DataFrame) -> DataFrame:
         "off_scale": is_finite(rating) & ~rating.between(LOWEST_STARS, HIGHEST_STARS),
         "wide_id": ~user.between(INT_MIN, INT_MAX) | ~movie.between(INT_MIN, INT_MAX),
         "odd_clock": has_odd_clock(),
-        "unknown_movie": movie.isNotNull() & F.isnull("listed"),
     }
-    counts = {name: F.sum(F.when(fails, F.col("count"))) for name, fails in row_checks.items()}
-    counts["exact_copy"] = F.sum(F.col("count") - 1)
-    counts["repeated_pair"] = F.sum(F.when(~row_checks["null_id"], F.col("count"))) - F.count_distinct(*PAIR)
+    n_copies = F.col("count")
+    per_movie = {name: F.sum(F.when(fails, n_copies)) for name, fails in row_checks.items()}
+    per_movie["exact_copy"] = F.sum(n_copies - 1)
+    per_movie["repeated_pair"] = F.sum(F.when(~row_checks["null_id"], n_copies)) - F.count_distinct(user)
+    totals = {name: F.sum(name) for name in per_movie}
+    totals["unknown_movie"] = F.sum(F.when(movie.isNotNull() & F.isnull("listed"), F.col("n_ratings")))
     return (
         history.groupBy(history.columns)
         .count()
+        .groupBy(movie)
+        .agg(F.sum(n_copies).alias("n_ratings"), *[count.alias(name) for name, count in per_movie.items()])
         .join(movies.select("movie_id", F.lit(True).alias("listed")), "movie_id", "left")
-        .agg(*[F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()])
-        .unpivot([], list(counts), "check_name", "n_rows")
+        .agg(*[F.zeroifnull(count).alias(name) for name, count in totals.items()])
+        .unpivot([], list(totals), "check_name", "n_rows")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.errors import error, root_mean_square
+from tasteflow.functions.errors import pair_squared_error
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import is_train
@@ -11,7 +11,7 @@ from tasteflow.model import DEFAULT_SEED, FactorModel
 from tasteflow.operators.catalogue import with_titles
 from tasteflow.operators.least_squares import fit_users
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH, rating_counts
-from tasteflow.operators.ratings import pair_totals
+from tasteflow.operators.ratings import pair_means, pair_totals
 from tasteflow.operators.reports import top_overall
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.sources.storage import materialize
@@ -20,7 +20,9 @@ ASKED_SHARE = 0.2
 REPLY_SCALE = (1, 5)
 
 
-def draw_questions(pool: DataFrame, users: DataFrame, seed: int = DEFAULT_SEED, share: float = ASKED_SHARE) -> DataFrame:
+def draw_questions(
+    pool: DataFrame, users: DataFrame, seed: int = DEFAULT_SEED, share: float = ASKED_SHARE
+) -> DataFrame:
     """For each distinct user, keep every row of ``pool``, a short top list, with the probability ``share``.
 
     A draw depends only on the seed, the user and the movie.
@@ -62,16 +64,16 @@ def replay_questionnaire(ratings: DataFrame, movie_vectors: DataFrame, rank: int
     Users' training ratings of the most rated movies stand in for their answers. The vectors folded in from these are
     judged on their held-out ratings of all other movies.
     """
-    pool = materialize(top_overall(rating_counts(ratings), "n_ratings", "movie_id", POPULAR_LIST_LENGTH))
+    pool = F.broadcast(materialize(top_overall(rating_counts(ratings), "n_ratings", "movie_id", POPULAR_LIST_LENGTH)))
     answers = ratings.where(is_train()).join(pool, "movie_id", "left_semi")
     others = ratings.where(~is_train()).join(pool, "movie_id", "left_anti")
     model = FactorModel(materialize(fold_in(answers, movie_vectors, rank)), movie_vectors, rank)
     return (
-        score_pairs(others, model)
+        score_pairs(pair_means(others), model)
         .groupBy(F.col("n_pairs").cast("int").alias("n_answered"))
         .agg(
             F.count_distinct("user_id").alias("n_users"),
-            F.count("*").alias("n_scored"),
-            root_mean_square(error()).alias("rmse"),
+            F.sum("n").alias("n_scored"),
+            F.sqrt(F.sum(pair_squared_error()) / F.sum("n")).alias("rmse"),
         )
     )

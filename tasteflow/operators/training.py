@@ -2,7 +2,7 @@
 
 MLlib's ALS does the work wherever it can. It holds all ratings of a user or movie in the memory of one task, so a hot
 key slows down each of its stages and at scale breaks them, and it takes only 32-bit ids. The ratings are therefore
-measured first. Beyond either limit, :mod:`alternation` minimises the same objective.
+measured first. Beyond its limits, :mod:`alternation` minimises the same objective.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +25,9 @@ from tasteflow.sources.storage import materialize, scratch_folder, scratch_scope
 
 MIN_RATINGS_PER_BLOCK = 50_000
 MAX_RATINGS_PER_BLOCK = 10_000_000
+# Each of MLlib's first tasks keeps a buffer for every pair of a user block and a movie block.
+MAX_BLOCKS = 512
+# A user or movie with no more ratings than this is harmless in any block.
 MIN_HOT_RATINGS = 100_000
 
 Solver = Callable[[AlsSettings], FactorModel]
@@ -71,18 +74,27 @@ def _alternate(prepared: Alternation, movie_ids: DataFrame, settings: AlsSetting
     return FactorModel(prepared.fit_users(ridge, movies), movies, settings.rank)
 
 
-def _solver(ratings: DataFrame, users: _Side, movies: _Side, max_rank: int) -> Solver:
-    """Prepare the ratings for the implementation that suits them. A key is hot if it outweighs a whole block."""
+def _mllib_solver(ratings: DataFrame, movies: _Side) -> Solver | None:
+    """MLlib's ALS, unless there are too many ratings or ids for it, or some key outweighs a whole block."""
     n_ratings = movies.n_ratings
-    if not n_ratings:
-        return partial(_empty_model, ratings)
-    n_blocks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
-    hot_from = max(MIN_HOT_RATINGS, n_ratings / n_blocks)
-    sides = {"user_id": users, "movie_id": movies}
-    if all(side.largest_group <= hot_from and side.n_coded <= MAX_CODES for side in sides.values()):
-        codes = {key: assign_codes(ratings, key, side.n_coded) for key, side in sides.items() if side.n_coded}
-        return partial(fit_with_mllib, ratings, n_blocks, codes)
-    prepared = prepare_alternation(ratings.withColumn("split_name", F.lit(TRAIN)), n_ratings, movies.n_ids, max_rank)
+    wanted = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
+    n_blocks = min(wanted, MAX_BLOCKS)
+
+    def suits(side: _Side) -> bool:
+        return side.largest_group <= max(MIN_HOT_RATINGS, n_ratings / n_blocks) and side.n_coded <= MAX_CODES
+
+    if n_ratings > n_blocks * MAX_RATINGS_PER_BLOCK or not suits(movies):
+        return None
+    users = _measure(ratings, "user_id")
+    if not suits(users):
+        return None
+    codes = {key: assign_codes(ratings, key, side.n_coded) for key, side in zip(PAIR, (users, movies)) if side.n_coded}
+    return partial(fit_with_mllib, ratings, n_blocks, codes)
+
+
+def _alternating_solver(ratings: DataFrame, movies: _Side, max_rank: int) -> Solver:
+    training = ratings.withColumn("split_name", F.lit(TRAIN))
+    prepared = prepare_alternation(training, movies.n_ratings, movies.n_ids, max_rank)
     return partial(_alternate, prepared, materialize(ratings.select("movie_id").distinct()))
 
 
@@ -95,7 +107,7 @@ def train_models(
     """
     spark, ratings = ratings.sparkSession, ratings.select(*PAIR, "rating")
     paths = save_to or [scratch_folder(spark) for _ in all_settings]
-    users, movies = concurrently(spark, [partial(_measure, ratings, key) for key in PAIR])
+    movies, max_rank = _measure(ratings, "movie_id"), max(settings.rank for settings in all_settings)
 
     def train(fit: Solver, settings: AlsSettings, path: str) -> TrainedModel:
         fitted = fit(settings)
@@ -103,7 +115,10 @@ def train_models(
         return save_model(model, path)
 
     with scratch_scope(spark):
-        solver = _solver(ratings, users, movies, max(settings.rank for settings in all_settings))
+        if movies.n_ratings:
+            solver = _mllib_solver(ratings, movies) or _alternating_solver(ratings, movies, max_rank)
+        else:
+            solver = partial(_empty_model, ratings)
         return concurrently(spark, [partial(train, solver, *run) for run in zip(all_settings, paths, strict=True)])
 
 

@@ -43,13 +43,16 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], output: str, interval: str | None
 ) -> None:
     """Run a stream into ``handle(rows, label)``. A batch that is replayed after a failure has the same label."""
+    spark = stream.sparkSession
+    # A stateful stream runs in a session without adaptive execution, which could not split the hot keys of a join.
+    # Added to this empty table, a batch belongs to the caller's session again.
+    no_rows = spark.createDataFrame([], stream.schema).limit(0)
 
     def handle_batch(rows: DataFrame, number: int) -> None:
-        with scratch_scope(stream.sparkSession):
-            handle(rows, f"batch-{number}")
+        with scratch_scope(spark):
+            handle(no_rows.union(rows), f"batch-{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-    run_stream(stream.sparkSession, writer, output, interval)
+    run_stream(spark, stream.writeStream.outputMode("update").foreachBatch(handle_batch), output, interval)
 
 
 def upsert_from_state(table: UpsertTable, rows: DataFrame, label: str) -> None:

@@ -14,12 +14,13 @@ from tasteflow.plans.inputs import read_movies, read_ratings, read_stored_model
 from tasteflow.sources.tables import stream_table
 from tasteflow.sources.text import stream_lines
 from tasteflow.streaming import counts, learning, loading, requests
-from tasteflow.streaming.runner import STATE_SETTINGS
+from tasteflow.streaming.runner import STATE_SETTINGS, first_arrivals, for_each_batch
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
     brute_force_lists,
     catalogue_vectors,
+    executed_plan,
     frame,
     pairs_of,
     personal_rows,
@@ -117,6 +118,12 @@ def test_stops_and_replays_do_not_change_the_result(spark, awkward_data, feed, o
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_batches_of_a_stateful_stream_are_handled_with_adaptive_execution(spark, awkward_data, output):
+    plans, new = [], first_arrivals(stream_table(spark, awkward_data, "score_requests"), "request_id", "user_id")
+    for_each_batch(new, lambda batch, _: plans.append(executed_plan(batch.groupBy("user_id").count())), output, None)
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
+
+
 def test_landing_files_are_loaded_exactly_once(spark, tmp_path, output):
     def land(name, text):
         (tmp_path / "landing" / name).write_text(text)

@@ -106,8 +106,12 @@ def test_wide_ids_keep_apart_when_several_tasks_code_them(spark, awkward_data, m
     assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
 
 
-def test_training_goes_on_when_the_ids_outnumber_the_codes(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(training, "MAX_CODES", 2)
+@pytest.mark.parametrize(
+    "limits", [{"MAX_CODES": 2}, {"MAX_BLOCKS": 2, "MAX_RATINGS_PER_BLOCK": 400}], ids=["wide ids", "ratings"]
+)
+def test_training_goes_on_with_more_than_mllib_can_take(spark, awkward_data, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(training, name, value)
     monkeypatch.delattr(training, "fit_with_mllib")
     model = training.train_model(read_ratings(spark, awkward_data), QUICK)
     users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
