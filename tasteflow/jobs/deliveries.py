@@ -1,7 +1,7 @@
 """Keeping stored tables up to date as rating and catalogue files are delivered.
 
-A delivery is all rating lines with the same ``delivered_on``. Each job can be given the same lines again, or more of
-them, and takes only the deliveries that its output folder does not include yet.
+A delivery is all rating lines with the same ``delivered_on``, and must be complete when a job is first given it. Each
+job takes only the deliveries that its output folder does not include yet.
 """
 
 from datetime import date
@@ -54,7 +54,7 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
         writer.parquet(parsed_path, partitionBy=["status", "delivered_on"])
         accepted = spark.read.schema(routed.schema).parquet(parsed_path).where(F.col("status") == ACCEPTED)
         for day in pending:
-            delivery = current_ratings(accepted.where(F.col("delivered_on") == day))
+            delivery = accepted.where(F.col("delivered_on") == day)
             table.upsert(delivery.withColumn("outcome", F.lit("inserted")), str(day))
     return table.read()
 
@@ -64,7 +64,8 @@ def merge_catalogue_lines(movies: DataFrame, lines: DataFrame, output: str, orde
 
     Returns that table with each movie's ``outcome``: inserted, updated, unchanged, or kept if the file lacks it.
     """
-    table = UpsertTable(movies.sparkSession, child(output, "current_catalogue"), SCHEMAS["movies"], newest_by("movie_id"))
+    spark = movies.sparkSession
+    table = UpsertTable(spark, child(output, "current_catalogue"), SCHEMAS["movies"], newest_by("movie_id"))
     table.upsert(movies, START)
     delivered = load_catalogue(lines, output, order)
     changes = write_table(catalogue_changes(table.read(), delivered), child(output, "catalogue_changes"))

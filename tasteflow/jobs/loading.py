@@ -113,7 +113,7 @@ def _write_tables(output: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def load_catalogue(lines: DataFrame, output: str, order: str = "position") -> DataFrame:
-    """Write ``catalogue``, where an id's last line by ``order`` wins, and ``catalogue_quarantine``; return the first."""
+    """Write and return ``catalogue``, where an id's last line by ``order`` wins, and write ``catalogue_quarantine``."""
     parsed = parse_catalogue_lines(lines)
     catalogue, _ = _write_tables(
         output,

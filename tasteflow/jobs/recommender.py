@@ -109,7 +109,8 @@ def _load(run: RecommenderRun) -> dict:
         ],
     )
     if config.strict:
-        for faults in (rejected_lines(spark, run.output), *map(run.table, ["catalogue_quarantine", "reply_quarantine"])):
+        quarantines = [run.table(name) for name in ("catalogue_quarantine", "reply_quarantine")]
+        for faults in (rejected_lines(spark, run.output), *quarantines):
             if fault := faults.first():
                 raise MalformedInputError(f"Malformed input: {fault.asDict()}. See the quarantines in {run.output}.")
     return {}

@@ -60,9 +60,9 @@ def refresh_model(
     split, and a movie without training ratings keeps its vector. ``stop_after`` pauses the job after that iteration.
     """
     spark, model_path = ratings.sparkSession, child(output, "model")
-    claim_output(spark, output, asdict(settings))
     known = with_split(in_catalogue(ratings, movie_vectors)).where(F.col("split_name").isin(*USED_SPLITS))
     totals, n_movies = concurrently(spark, [partial(_totals, known), movie_vectors.count])
+    claim_output(spark, output, asdict(settings) | {"n_train": totals.n_train, "n_scored": totals.n_scored})
     prepared = prepare_alternation(known, totals.n_train + totals.n_scored, n_movies, settings.rank, USED_SPLITS)
 
     ridge, movies = Ridge(settings.rank, settings.regularization), [movie_vectors]

@@ -68,11 +68,12 @@ def predict_from_genres(ratings: DataFrame, pairs: DataFrame, movies: DataFrame)
         users = biases.users.select("user_id", F.col("bias").alias("user_bias"))
         reliability = F.col("n_ratings") / (F.col("n_ratings") + COLD_BIAS_DAMPING)
         residual = F.col("total") - biases.mean - F.col("user_bias") - F.col("bias")
+        asking = users.join(pairs, "user_id", "left_semi")
         appeal, tastes = materialize_all(
             biases.movies.join(genres, "movie_id")
             .groupBy("genre")
             .agg(_damped_mean(F.col("bias") / reliability, share * reliability, GENRE_DAMPING).alias("appeal")),
-            votes.join(users, "user_id")
+            votes.join(asking, "user_id")
             .join(biases.movies, "movie_id")
             .join(genres, "movie_id")
             .groupBy("user_id", "genre")
@@ -93,5 +94,5 @@ def predict_from_genres(ratings: DataFrame, pairs: DataFrame, movies: DataFrame)
 def predict_cold(ratings: DataFrame, movies: DataFrame, modelled: DataFrame) -> DataFrame:
     """Predict the rated pairs of the catalogue movies that are not ``modelled``, from the other movies' stars alone."""
     cold = materialize(movies.select("movie_id").join(modelled, "movie_id", "left_anti"))
-    pairs = in_catalogue(ratings, cold).select(PAIR).distinct()
+    pairs = materialize(in_catalogue(ratings, cold).select(PAIR).distinct())
     return predict_from_genres(ratings.join(cold, "movie_id", "left_anti"), pairs, movies)

@@ -159,10 +159,9 @@ def list_quality(ratings: DataFrame, model: FactorModel, movies: DataFrame, ks:
     """
     in_test = split_name() == TEST
     seen = ratings.where(~in_test)
-    liked = ratings.where(in_test & (F.col("rating") >= LIKED_FROM)).select(PAIR).distinct()
-    relevant = materialize(
-        in_catalogue(liked, in_catalogue(model.movies, movies)).join(seen.select(PAIR).distinct(), PAIR, "left_anti")
-    )
+    seen_or_liked = ratings.where(~in_test | (F.col("rating") >= LIKED_FROM))
+    liked = seen_or_liked.groupBy(PAIR).agg(F.bool_and(in_test).alias("unseen")).where("unseen").select(PAIR)
+    relevant = materialize(in_catalogue(liked, in_catalogue(model.movies, movies)))
     lists = recommend(for_users(model, relevant), movies, seen, max(ks))
 
     hit = F.col("place") <= F.col("k")

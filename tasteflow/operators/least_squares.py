@@ -67,10 +67,10 @@ def fit_users(ridge: Ridge, totals: DataFrame, movie_vectors: DataFrame) -> Data
 
     Pairs without a vector are left out. ``n_pairs`` and ``n_ratings`` count what each fit rests on.
     """
-    # A user has one total per movie at most, and these are narrower than moments, so they are what is shuffled.
+    # A user has one row per known movie at most. These are narrower than moments, so they are what is shuffled.
     return (
-        totals.repartition("user_id")
-        .join(movie_vectors.select("movie_id", "features"), "movie_id")
+        totals.join(movie_vectors.select("movie_id", "features"), "movie_id")
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_pairs"), F.sum("n").alias("n_ratings"), moments(ridge, movie_vectors))
         .select("user_id", "n_pairs", "n_ratings", solve(ridge))

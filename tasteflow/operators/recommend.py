@@ -11,7 +11,7 @@ from tasteflow.operators.catalogue import genre_names, in_catalogue
 from tasteflow.operators.matching import Search, top_matches, top_matches_tiled
 from tasteflow.operators.popularity import rating_counts
 from tasteflow.session import broadcast_if_small, task_count
-from tasteflow.sources.storage import materialize
+from tasteflow.sources.storage import materialize, materialize_all
 
 LIST_LENGTH = 50
 MOVIES_PER_BLOCK = 8_192
@@ -58,16 +58,17 @@ def recommend_or_popular(
     users: DataFrame, model: FactorModel, movies: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
     """A list for each of the ``users``: from the model if it knows them, else their most rated unseen movies."""
-    strangers = users.select("user_id").dropna().distinct().join(model.users, "user_id", "left_anti")
+    unknown = users.select("user_id").dropna().distinct().join(model.users, "user_id", "left_anti")
+    strangers, counts = materialize_all(unknown, rating_counts(ratings))
     # Popularity is a model of rank 1 in which all users have the same taste.
     popularity = FactorModel(
         strangers.withColumn("features", F.lit([1.0])),
-        materialize(rating_counts(ratings)).withColumn("features", F.array(F.col("n_ratings").cast("double"))),
+        counts.withColumn("features", F.array(F.col("n_ratings").cast("double"))),
         rank=1,
     )
     personal = recommend(for_users(model, users), movies, ratings, k).withColumn("source", F.lit("model"))
-    popular = recommend(popularity, movies, ratings, k).withColumn("source", F.lit("popular")).drop("score")
-    return popular.unionByName(personal, allowMissingColumns=True)
+    popular = recommend(popularity, movies, ratings.join(strangers, "user_id", "left_semi"), k).drop("score")
+    return popular.withColumn("source", F.lit("popular")).unionByName(personal, allowMissingColumns=True)
 
 
 def spread_genres(lists: DataFrame, movies: DataFrame, per_genre: int = 2) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Experiments that train and judge many models: grid search, cross-validation, backtesting and duels."""
+"""Experiments that compare models: grid search, cross-validation, backtesting and challenging the model in use."""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -18,6 +18,7 @@ from tasteflow.operators.catalogue import in_catalogue
 from tasteflow.operators.matching import Search, Targets, top_matches, with_barred
 from tasteflow.operators.recommend import LIST_LENGTH
 from tasteflow.operators.similarity import directions
+from tasteflow.sources.storage import materialize
 
 N_ANCHORS = 256
 SHORTLIST_FACTOR = 10
@@ -56,7 +57,9 @@ def recommend_from_shortlists(
                 shortlist = Targets(ids[shortlists[anchor]], vectors[shortlists[anchor]])
                 yield from search.run(batch.take(np.flatnonzero(nearest == anchor)), shortlist)
 
-    users = with_barred(model.users, spark.createDataFrame(pa.table({"movie_id": listed.ids})), seen, search)
+    listed_ids = spark.createDataFrame(pa.table({"movie_id": listed.ids}))
+    users = materialize(with_barred(model.users, listed_ids, seen, search))
     has_seen_much = F.coalesce(F.array_size("barred"), F.lit(0)) > depth // 2
     approximate = users.where(~has_seen_much).mapInArrow(search_shortlists, search.schema)
-    return approximate.unionByName(top_matches(users.where(has_seen_much).drop("barred"), candidates, seen, search))
+    keen = materialize(users.where(has_seen_much).drop("barred"))
+    return approximate.unionByName(top_matches(keen, candidates, seen.join(keen, "user_id", "left_semi"), search))

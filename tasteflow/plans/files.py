@@ -88,7 +88,8 @@ recounts AS (
     FROM (SELECT DISTINCT delivered_on FROM rating_lines) JOIN votes ON since <= delivered_on
     GROUP BY ALL
 )
-SELECT delivered_on, (row_number() OVER (PARTITION BY delivered_on ORDER BY n_ratings DESC, movie_id))::INTEGER AS place,
+SELECT delivered_on,
+    (row_number() OVER (PARTITION BY delivered_on ORDER BY n_ratings DESC, movie_id))::INTEGER AS place,
     movie_id, n_ratings, n_added
 FROM recounts QUALIFY place <= 50
 """

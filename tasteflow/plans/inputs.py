@@ -58,7 +58,9 @@ scored AS (
 
 REPLIES_CTE = """
 replies AS (
-    SELECT *, CASE WHEN regexp_full_match(score_text, '[+-]?[0-9]+') THEN try_cast(score_text AS INTEGER)::DOUBLE END AS rating
+    SELECT *,
+        CASE WHEN regexp_full_match(score_text, '[+-]?[0-9]+')
+            THEN try_cast(score_text AS INTEGER)::DOUBLE END AS rating
     FROM personal_scores
 ),
 personal AS (SELECT user_id, movie_id, rating FROM replies WHERE rating IS NOT NULL)"""
@@ -88,7 +90,8 @@ CATALOGUE_LINES_CTE = """
 entries AS (
     SELECT line_id, try_cast(f[1] AS INTEGER)::BIGINT AS movie_id, f[2] AS title, nullif(f[3], '') AS genres
     FROM (SELECT *, string_split(line_text, '::') AS f FROM movie_lines)
-    WHERE regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS INTEGER) IS NOT NULL AND array_to_string(f[2:], '') <> ''
+    WHERE regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS INTEGER) IS NOT NULL
+        AND array_to_string(f[2:], '') <> ''
 ),
 last_entries AS (
     SELECT movie_id, title, genres, count(*) OVER (PARTITION BY movie_id) AS n_lines FROM entries

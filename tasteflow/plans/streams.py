@@ -6,7 +6,7 @@ from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
 from tasteflow.plans.inputs import MODEL_CTE, SCORED_CTE, USABLE_CTE, read_movies, read_stored_model
 from tasteflow.sources.storage import scratch_folder
-from tasteflow.sources.tables import read_table, stream_table
+from tasteflow.sources.tables import stream_table
 from tasteflow.streaming import counts, learning, loading, requests
 
 
@@ -87,7 +87,8 @@ windowed AS (
     SELECT (ts // 604800 - unnest([0, 1, 2, 3])) * 604800 AS window_start, movie_id FROM usable
     WHERE ts > 0 AND ts < epoch(load_date) + 86400
 )
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id))::INTEGER AS place,
+SELECT window_start,
+    (row_number() OVER (PARTITION BY window_start ORDER BY n_ratings DESC, movie_id))::INTEGER AS place,
     movie_id, n_ratings
 FROM (SELECT *, count(*) AS n_ratings FROM windowed GROUP BY ALL) QUALIFY place <= 10
 """

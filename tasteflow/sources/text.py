@@ -56,5 +56,5 @@ def stream_multipart_lines(spark: SparkSession, folder: str, line_end: str | Non
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write ``line_text`` as UTF-8 files with LF line ends, in the order of the rows, in place of an earlier version."""
+    """Write ``line_text`` as UTF-8 files with LF line ends, in row order, in place of an earlier version."""
     replacing_writer(lines.select("line_text"), folder).text(folder, lineSep=LF)

@@ -80,7 +80,10 @@ class UpsertTable:
         return any(part.label == label for part in self._parts)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Commit a batch that has each key at most once. A label that the table holds already is skipped."""
+        """Commit a batch, unless the table holds its label already.
+
+        The very first batch is read back as it is, so it must have each key at most once.
+        """
         if self.holds(label):
             return
         version = self.version + 1

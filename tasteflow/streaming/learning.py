@@ -10,7 +10,7 @@ from tasteflow.operators import least_squares
 from tasteflow.operators.catalogue import in_catalogue, with_titles
 from tasteflow.operators.evaluation import accuracy
 from tasteflow.operators.matching import Search, top_matches
-from tasteflow.operators.ratings import PAIR, pair_totals
+from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
 from tasteflow.operators.recommend import LIST_LENGTH
 from tasteflow.operators.reports import stack_sides
 from tasteflow.sources.storage import child, materialize, materialize_all
@@ -64,7 +64,7 @@ class _LearningSide:
         unlearned = ["0L AS n_ratings", "CAST(features AS array<double>)", "CAST(NULL AS array<double>) AS evidence"]
         self.table.upsert(start.selectExpr(key, *unlearned), "start")
         # Newcomers begin at the mean vector, or at a fixed one if the model starts out empty.
-        means = [f"coalesce(avg({value}), {1 / (1 + i)}D)" for i, value in enumerate(components("features", ridge.rank))]
+        means = [f"coalesce(avg({x}), {1 / axis}D)" for axis, x in enumerate(components("features", ridge.rank), 1)]
         self._newcomer = self.table.batch("start").agg(vector_of(means)).first()[0]
 
     def state_of(self, totals: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def train_online(ratings: DataFrame, start: FactorModel, output: str, interval:
     progress = training_progress(ratings.sparkSession, output)
 
     def learn(batch: DataFrame, label: str) -> None:
-        totals = materialize(pair_totals(batch))
+        totals = materialize(clustered_by_user(pair_totals(batch)))
         old_users, old_movies = materialize_all(users.state_of(totals), movies.state_of(totals))
         known = (rows.where(F.isnotnull("n_ratings")).drop("n_ratings", "evidence") for rows in (old_users, old_movies))
         progress.upsert(accuracy(batch, FactorModel(*known, start.rank)).withColumn("batch", F.lit(label)), label)

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 
 EPOCH = datetime(1970, 1, 1)
 DAY, WEEK = 86_400, 604_800
@@ -78,7 +79,8 @@ def _ratings(rng):
     rows = []
     for _ in range(900):
         ts = NEW_YEAR_2020 + rng.randrange(4 * 365 * DAY)
-        rows.append((rng.choice(USERS), rng.choice([*MOVIES, UNLISTED_MOVIE]), rng.randint(1, 10) / 2, ts, _day(ts + DAY)))
+        user, movie = rng.choice(USERS), rng.choice([*MOVIES, UNLISTED_MOVIE])
+        rows.append((user, movie, rng.randint(1, 10) / 2, ts, _day(ts + DAY)))
     rows += rows[:20] + [(*row[:4], date(2024, 1, 1)) for row in rows[20:30]]
 
     loaded, start = date(2020, 3, 1), NEW_YEAR_2020
@@ -99,17 +101,22 @@ def _ratings(rng):
 
 def _vectors(rng, ids):
     vectors = [[rng.randint(-32, 96) / 64 for _ in range(8)] for _ in ids]
-    vectors[10:18] = [[0.0] * 8, [1.0] * 7, [1.0] * 9, [], [1.0] * 7 + [None], [math.nan] * 8, [math.inf] * 8, [0.0] * 8]
+    unsound = [[1.0] * 7, [1.0] * 9, [], [1.0] * 7 + [None], [math.nan] * 8, [math.inf] * 8]
+    vectors[10:18] = [[0.0] * 8, *unsound, [0.0] * 8]
     vectors[18:21] = [vectors[0], vectors[0], [2 * value for value in vectors[0]]]
     return list(zip(ids, vectors))
 
 
 def _rating_lines(rng, ratings):
     def line():
-        return f"{rng.randint(1, 30)}::{rng.randint(1, 70)}::{rng.randint(1, 10) / 2}::{NEW_YEAR_2020 + rng.randrange(10**8)}"
+        user, movie, rating = rng.randint(1, 30), rng.randint(1, 70), rng.randint(1, 10) / 2
+        return f"{user}::{movie}::{rating}::{NEW_YEAR_2020 + rng.randrange(10**8)}"
 
     narrow = [row for row in ratings[:90] if max(abs(row[0]), abs(row[1])) < 1_000]
-    sent_again = [f"{user}::{movie}::{rng.choice([rating, 3.0])}::{ts + rng.randint(-1, 1)}" for user, movie, rating, ts, _ in narrow]
+    sent_again = [
+        f"{user}::{movie}::{rng.choice([rating, 3.0])}::{ts + rng.randint(-1, 1)}"
+        for user, movie, rating, ts, _ in narrow
+    ]
     files = [
         ("clean.dat", date(2024, 2, 1), [line() for _ in range(400)]),
         ("odd name=100%+/é.dat", date(2024, 2, 1), RATING_LINES * 2),
@@ -136,14 +143,15 @@ def awkward_tables() -> dict[str, list[tuple]]:
     ratings = _ratings(rng)
     listed = [*MOVIES, UNRATED_MOVIE]
     titles = [*TITLES, *(f"Film {movie}" for movie in listed[len(TITLES) :])]
-    replies = [(user, movie, str(rng.randint(1, 5))) for user in (0, 3, 900, -900, 2**41) for movie in rng.sample(MOVIES, 9)]
+    respondents = (0, 3, 900, -900, 2**41)
+    replies = [(user, movie, str(rng.randint(1, 5))) for user in respondents for movie in rng.sample(MOVIES, 9)]
     replies += [(901, 1 + number % 5, text) for number, text in enumerate(REPLIES)]
     replies += [(902, 1, "no idea"), (903, 9_999, "4"), *((904, movie, "3") for movie in listed)]
     catalogue_lines = [f"{movie}::Film {movie}::Drama" for movie in range(1, 66)] + CATALOGUE_LINES
     return {
         "ratings": ratings,
         "rating_lines": _rating_lines(rng, ratings),
-        "movies": [(movie, title, GENRES[number % len(GENRES)]) for number, (movie, title) in enumerate(zip(listed, titles))],
+        "movies": list(zip(listed, titles, cycle(GENRES))),
         "movie_lines": list(enumerate(catalogue_lines)),
         "personal_scores": [(number, *reply, datetime(2024, 1, 1)) for number, reply in enumerate(replies)],
         "score_requests": _requests(rng, ratings),

@@ -1,3 +1,5 @@
+"""The command line. All input files, the corrupted lines included, are made up for the tests."""
+
 import csv
 import io
 import random

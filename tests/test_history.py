@@ -16,7 +16,8 @@ RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
 
 @pytest.fixture
 def many_partitions(spark_settings):
-    with spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "23"}
+    with spark_settings(settings):
         yield
 
 

@@ -77,8 +77,9 @@ def test_merging_goes_on_with_the_first_unfinished_delivery(spark, awkward_data,
 
     assert_same_rows(deliveries.merge_ratings(history, lines, output), run_sql(awkward_data, files.MERGED_RATINGS_SQL))
     assert finished < set(Path(output, "current_ratings").rglob("part-*"))
-    quarantine = spark.read.parquet(f"{output}/deliveries/status=quarantined").select("file_name", "line_text", "reason")
-    assert_same_rows(quarantine, run_sql(awkward_data, files.MALFORMED_LINES_SQL).drop(columns="line_id"))
+    quarantine = spark.read.parquet(f"{output}/deliveries/status=quarantined")
+    malformed = run_sql(awkward_data, files.MALFORMED_LINES_SQL).drop(columns="line_id")
+    assert_same_rows(quarantine.select(*malformed.columns), malformed)
 
 
 @pytest.mark.parametrize(

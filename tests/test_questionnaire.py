@@ -32,8 +32,8 @@ def test_each_respondent_draws_their_own_fifth_of_the_most_rated(spark, sample_d
     n_users = len(run_sql(sample_data, "SELECT DISTINCT user_id FROM personal_scores"))
     assert_same_rows(drawn.drop(columns="user_id").drop_duplicates(), pool)
     assert not drawn.duplicated().any() and drawn.groupby("user_id").movie_id.agg(frozenset).is_unique
-    tallies = [([len(drawn)], 50 * n_users), (drawn.movie_id.value_counts(), n_users), (drawn.user_id.value_counts(), 50)]
-    for counts, chances in tallies:
+    per_movie, per_user = drawn.movie_id.value_counts(), drawn.user_id.value_counts()
+    for counts, chances in (([len(drawn)], 50 * n_users), (per_movie, n_users), (per_user, 50)):
         assert np.abs(np.array(counts) - 0.2 * chances).max() <= 2.4 * math.sqrt(chances)
 
 

@@ -158,7 +158,8 @@ def test_further_replies_replace_a_list_even_by_an_empty_one(awkward_data, feed,
 def test_online_training_learns_from_a_replayed_batch_only_once(spark, awkward_data, tmp_path):
     def learned(name, crash):
         feed = Feed(spark, awkward_data, tmp_path / name / "landing")
-        vectors = feed.run(lambda _, to: learning.train_online(feed.ratings, feed.model, to), str(tmp_path / name), crash)
+        output = str(tmp_path / name)
+        vectors = feed.run(lambda *_: learning.train_online(feed.ratings, feed.model, output), output, crash)
         return frame(vectors.selectExpr("side", "entity_id", "n_ratings", "posexplode(features)"))
 
     assert_same_rows(learned("crashed", crash=True), learned("unbroken", crash=False), tolerance=1e-5)
@@ -188,6 +189,7 @@ def test_online_training_gives_newcomers_vectors_and_keeps_the_others(spark, awk
     vectors, rows = frame(streams.stream_online_training(spark, awkward_data)), usable_rows(awkward_data)
     for side, learned in zip(("user", "movie"), sides_of(vectors)):
         stored, n_ratings = stored_vectors(awkward_data, side), rows[f"{side}_id"].value_counts().to_dict()
-        assert vectors[vectors.side == side].set_index("entity_id").n_ratings.to_dict() == dict.fromkeys(stored, 0) | n_ratings
+        counted = vectors[vectors.side == side].set_index("entity_id").n_ratings
+        assert counted.to_dict() == dict.fromkeys(stored, 0) | n_ratings
         assert np.isfinite(list(learned.values())).all()
         assert all(np.array_equal(learned[key], stored[key]) for key in set(stored) - set(n_ratings))
