@@ -8,7 +8,7 @@ movies. The stripes are then added across tasks and cut down to each movie's bes
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,24 +24,39 @@ from tasteflow.sources.storage import materialize
 
 MAX_BLOCK_WIDTH = 4_096
 STRIPE_HEIGHT = 128
+CELLS_AT_ONCE = 2**15
+BYTES_PER_MOVIE = 32
 STRIPE_SCHEMA = "block int, other_block int, first_slot int, cells binary, counts binary"
 PARTNER_SCHEMA = "movie_id bigint, other_id bigint, n_common bigint, jaccard double"
 
 
-def _baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Row by row: two blocks, and the slots that one user has rated in each."""
+def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Cut batches wherever their two blocks change."""
     for batch in batches:
-        ragged = (to_ragged(batch[name]) for name in ("slots", "other_slots"))
-        slots = (np.split(values.astype(np.intp), lengths.cumsum()[:-1]) for lengths, values in ragged)
-        yield from zip(batch["block"].to_pylist(), batch["other_block"].to_pylist(), *slots)
+        blocks = np.column_stack([batch["block"], batch["other_block"]])
+        starts = np.flatnonzero(np.diff(blocks, axis=0, prepend=-1).any(axis=1))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield *blocks[start].tolist(), batch[start:end]
+
+
+def _add_to_tile(tile: np.ndarray, width: int, baskets: pa.RecordBatch) -> None:
+    """Add each basket's ``other_slots`` to the rows of its ``slots``, a few cells at a time and row by row."""
+    (sizes, slots), (other_sizes, other_slots) = to_ragged(baskets["slots"]), to_ragged(baskets["other_slots"])
+    order = np.argsort(slots, kind="stable")
+    users = np.repeat(np.arange(len(baskets)), sizes)[order]
+    additions = slots[order].astype(np.intp) * width, (other_sizes.cumsum() - other_sizes)[users], other_sizes[users]
+    cuts = np.flatnonzero(np.diff(other_sizes[users].cumsum() // CELLS_AT_ONCE))
+    for rows, starts, lengths in zip(*(np.split(values, cuts) for values in additions)):
+        entries = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
+        np.add.at(tile, np.repeat(rows, lengths) + other_slots.take(entries), np.int32(1))
 
 
 def _count_tiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up baskets that arrive tile by tile, and emit the non-zero cells of each stripe."""
-    for (block, other_block), baskets in groupby(_baskets(batches), key=itemgetter(0, 1)):
+    for (block, other_block), parts in groupby(_by_tile(batches), key=itemgetter(0, 1)):
         tile = np.zeros(width * width, dtype=np.int32)
-        for _, _, slots, other_slots in baskets:
-            tile[np.add.outer(slots * width, other_slots)] += 1
+        for _, _, baskets in parts:
+            _add_to_tile(tile, width, baskets)
         for first_slot in range(0, width, STRIPE_HEIGHT):
             stripe = tile[first_slot * width : (first_slot + STRIPE_HEIGHT) * width]
             cells = np.flatnonzero(stripe > 0).astype(np.int32)
@@ -76,36 +91,50 @@ def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
 
 
+def _deal_movies(ratings: DataFrame) -> tuple[DataFrame, int, int]:
+    """Every rated movie's ``block`` and ``slot``, the most rated first; their number; and the width of a block."""
+    movies = number_rows(ratings.groupBy("movie_id").agg((-F.count("*")).alias("rarity")), ["rarity", "movie_id"], "n")
+    n_movies = max(1, movies.count())
+    width = math.ceil(n_movies / math.ceil(n_movies / MAX_BLOCK_WIDTH))
+    return movies.selectExpr("movie_id", f"int(n div {width}) AS block", f"n % {width} AS slot"), n_movies, width
+
+
+def _spread_tiles(baskets: DataFrame) -> DataFrame:
+    """Give each tile as many tasks as its load may need, each with a share of the users.
+
+    Blocks are in descending order of popularity, so the n-th has at most one n-th of the ratings.
+    """
+    n_tasks = task_count(baskets.sparkSession)
+    n_shares = F.ceil(n_tasks / (F.col("block") + 1) / (F.col("other_block") + 1))
+    task = F.pmod(F.hash("block", "other_block") + F.pmod(F.xxhash64("user_id"), n_shares), F.lit(n_tasks))
+    return baskets.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("block", "other_block")
+
+
 def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Each movie's ``k`` closest others by the Jaccard index of their sets of raters, ties by lower id.
 
     Every user counts, however active. Movies that share no rater are not listed for each other.
     """
-    # Popular movies share the first block, so most users touch few tiles.
-    sizes = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("size"))
-    movies = number_rows(sizes.withColumn("rarity", -F.col("size")), ["rarity", "movie_id"], "number")
-    n_movies = max(1, movies.count())
-    width = math.ceil(n_movies / math.ceil(n_movies / MAX_BLOCK_WIDTH))
-    movies = movies.selectExpr("movie_id", "size", f"int(number div {width}) AS block", f"number % {width} AS slot")
+    movies, n_movies, width = _deal_movies(ratings)
+    baskets = materialize(
+        ratings.join(broadcast_if_small(movies, BYTES_PER_MOVIE * n_movies), "movie_id")
+        .groupBy("user_id", "block")
+        .agg(F.collect_set(F.col("slot").cast("smallint")).alias("slots"))
+    )
+    sizes = baskets.select("block", F.explode("slots").alias("slot")).groupBy("block", "slot").count()
     blocks = materialize(
-        movies.groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "size"))).alias("members"))
-        .selectExpr("block", "members.movie_id AS ids", "members.size AS sizes")
+        sizes.join(movies, ["block", "slot"])
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "count"))).alias("members"))
+        .selectExpr("block", "members.movie_id AS ids", "members.count AS sizes")
     )
-    movies, blocks = (broadcast_if_small(rows, 32 * n_movies) for rows in (movies, blocks))
+    blocks = broadcast_if_small(blocks, BYTES_PER_MOVIE * n_movies)
 
     def best_in_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _best_in_stripe(width, k, batches)
 
-    baskets = (
-        ratings.join(movies, "movie_id")
-        .groupBy("user_id", "block")
-        .agg(F.collect_set(F.col("slot").cast("smallint")).alias("slots"))
-        .repartition(task_count(ratings.sparkSession), "user_id")
-    )
     partners = (
-        baskets.join(_as_other(baskets, "block", "slots").hint("merge"), "user_id")
-        .sortWithinPartitions("block", "other_block")
+        _spread_tiles(baskets.join(_as_other(baskets, "block", "slots").hint("merge"), "user_id"))
         .mapInArrow(partial(_count_tiles, width), STRIPE_SCHEMA)
         .join(blocks, "block")
         .withColumns({name: F.slice(name, F.col("first_slot") + 1, STRIPE_HEIGHT) for name in ("ids", "sizes")})

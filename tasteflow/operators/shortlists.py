@@ -5,18 +5,21 @@ anchor whose taste points most nearly their way.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import to_matrix
+from tasteflow.functions.arrays import to_matrix, to_ragged
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.model import DEFAULT_SEED, FactorModel
 from tasteflow.operators.catalogue import in_catalogue
 from tasteflow.operators.matching import Search, Targets, top_matches, with_barred
 from tasteflow.operators.recommend import LIST_LENGTH
+from tasteflow.operators.reports import small_table
 from tasteflow.operators.similarity import directions
 from tasteflow.sources.storage import materialize
 
@@ -24,6 +27,30 @@ N_ANCHORS = 256
 SHORTLIST_FACTOR = 10
 
 
+class _Shortlists(NamedTuple):
+    """The ``anchors``' directions, all ``listed`` movies, and for each anchor the row numbers of its ``members``."""
+
+    anchors: np.ndarray
+    listed: Targets
+    members: np.ndarray
+
+
+def _draw_shortlists(model: FactorModel, deep: Search, seed: int) -> _Shortlists | None:
+    """The best movies of the anchors, if there are any. What is collected is bounded by ``N_ANCHORS`` × ``deep.k``."""
+    drawn = directions(model.users, model.rank).orderBy(seeded_uniform(seed, "user_id"), "user_id").limit(N_ANCHORS)
+    anchors = drawn.toArrow().sort_by("user_id")
+    nothing_seen = small_table(drawn.sparkSession, [], "user_id bigint, movie_id bigint")
+    lists = top_matches(drawn.sparkSession.createDataFrame(anchors), model.movies, nothing_seen, deep)
+    listed = lists.groupBy("movie_id").agg(F.collect_list("user_id").alias("anchors")).join(model.movies, "movie_id")
+    listed = listed.toArrow().sort_by("movie_id")
+    if not len(listed):
+        return None
+    n_lists, anchor_ids = to_ragged(listed["anchors"])
+    members = np.repeat(np.arange(len(listed)), n_lists)[np.argsort(anchor_ids, kind="stable")]
+    anchor_directions = to_matrix(anchors["features"], model.rank)
+    return _Shortlists(anchor_directions, deep.targets(listed), members.reshape(len(anchors), -1))
+
+
 def recommend_from_shortlists(
     model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -31,23 +58,12 @@ def recommend_from_shortlists(
 
     Users who have seen so much that a shortlist could run dry are searched exactly.
     """
-    spark = model.users.sparkSession
-    candidates = in_catalogue(model.movies, movies)
-    search = Search("user_id", "movie_id", model.rank, k)
-    depth = SHORTLIST_FACTOR * k
-
-    # Both collected tables are bounded by the parameters: N_ANCHORS rows, and ``depth`` rows for each of those.
-    drawn = directions(model.users, model.rank).orderBy(seeded_uniform(seed, "user_id"), "user_id").limit(N_ANCHORS)
-    anchors = drawn.toArrow().sort_by("user_id")
-    deep = Search("user_id", "movie_id", model.rank, depth)
-    lists = top_matches(spark.createDataFrame(anchors), candidates, seen.limit(0), deep).join(model.movies, "movie_id")
-    entries = lists.select("user_id", "movie_id", "features").toArrow().sort_by("user_id")
-    if not len(entries):
+    spark, candidates = model.users.sparkSession, in_catalogue(model.movies, movies)
+    search, depth = Search("user_id", "movie_id", model.rank, k), SHORTLIST_FACTOR * k
+    shortlists = _draw_shortlists(FactorModel(model.users, candidates, model.rank), replace(search, k=depth), seed)
+    if shortlists is None:
         return top_matches(model.users, candidates, seen, search)
-
-    listed = search.targets(entries)
-    members = np.sort(np.searchsorted(listed.ids, np.asarray(entries["movie_id"])).reshape(len(anchors), -1))
-    shared = spark.sparkContext.broadcast((to_matrix(anchors["features"], model.rank), members, *listed))
+    shared = spark.sparkContext.broadcast((shortlists.anchors, shortlists.members, *shortlists.listed))
 
     def search_shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor_directions, shortlists, ids, vectors = shared.value
@@ -57,7 +73,7 @@ def recommend_from_shortlists(
                 shortlist = Targets(ids[shortlists[anchor]], vectors[shortlists[anchor]])
                 yield from search.run(batch.take(np.flatnonzero(nearest == anchor)), shortlist)
 
-    listed_ids = spark.createDataFrame(pa.table({"movie_id": listed.ids}))
+    listed_ids = spark.createDataFrame(pa.table({"movie_id": shortlists.listed.ids}))
     users = materialize(with_barred(model.users, listed_ids, seen, search))
     has_seen_much = F.coalesce(F.array_size("barred"), F.lit(0)) > depth // 2
     approximate = users.where(~has_seen_much).mapInArrow(search_shortlists, search.schema)
