@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 REFIT_REGULARIZATION = 0.1
+# Beside absurdly large vectors, a smaller penalty would be lost in double precision and leave a system singular.
+MIN_RELATIVE_PENALTY = 1e-14
 # Groups whose sizes differ by less than this factor are padded to one length.
 SIZE_STEP = 1.3
 # A stack of this many pairs stays in the processor's cache.
@@ -111,5 +113,6 @@ class Ridge(NamedTuple):
 
     def _solve_systems(self, matrices: np.ndarray, n: np.ndarray, right: np.ndarray) -> np.ndarray:
         diagonal = np.arange(right.shape[1])
-        matrices[:, diagonal, diagonal] += self.regularization * n[:, None]
+        penalties = np.maximum(self.regularization * n, MIN_RELATIVE_PENALTY * np.einsum("gii->g", matrices))
+        matrices[:, diagonal, diagonal] += penalties[:, None]
         return (1 + self.background) * np.linalg.solve(matrices, right[:, :, None])[:, :, 0]

@@ -29,6 +29,8 @@ MAX_RATINGS_PER_BLOCK = 10_000_000
 MAX_BLOCKS = 512
 # A user or movie with no more ratings than this is harmless in any block.
 MIN_HOT_RATINGS = 100_000
+# Far larger ratings, such as a mistyped reply, make MLlib's equations singular and fail its job.
+MAX_RATING = 10_000.0
 
 Solver = Callable[[AlsSettings], FactorModel]
 
@@ -41,12 +43,22 @@ class _Side(NamedTuple):
     n_ids: int
     n_coded: int
     largest_group: int | None
+    largest_rating: float | None
 
 
 def _measure(ratings: DataFrame, key: str) -> _Side:
-    groups, n = ratings.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total")), F.sum("n")
-    facts = groups.agg(F.zeroifnull(n), F.sum("total") / n, F.count("*"), F.count_if(needs_code(key)), F.max("n"))
-    return _Side(*facts.first())
+    groups = ratings.groupBy(key).agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"), F.max(F.abs("rating")).alias("largest")
+    )
+    facts = groups.agg(
+        F.zeroifnull(F.sum("n")).alias("n_ratings"),
+        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        F.count("*").alias("n_ids"),
+        F.count_if(needs_code(key)).alias("n_coded"),
+        F.max("n").alias("largest_group"),
+        F.max("largest").alias("largest_rating"),
+    )
+    return _Side(**facts.first().asDict())
 
 
 def _empty_model(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
@@ -75,7 +87,7 @@ def _alternate(prepared: Alternation, movie_ids: DataFrame, settings: AlsSetting
 
 
 def _mllib_solver(ratings: DataFrame, movies: _Side) -> Solver | None:
-    """MLlib's ALS, unless there are too many ratings or ids for it, or some key outweighs a whole block."""
+    """MLlib's ALS, unless the ratings or ids are too many or too large for it, or some key outweighs a whole block."""
     n_ratings = movies.n_ratings
     wanted = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
     n_blocks = min(wanted, MAX_BLOCKS)
@@ -83,7 +95,7 @@ def _mllib_solver(ratings: DataFrame, movies: _Side) -> Solver | None:
     def suits(side: _Side) -> bool:
         return side.largest_group <= max(MIN_HOT_RATINGS, n_ratings / n_blocks) and side.n_coded <= MAX_CODES
 
-    if n_ratings > n_blocks * MAX_RATINGS_PER_BLOCK or not suits(movies):
+    if n_ratings > n_blocks * MAX_RATINGS_PER_BLOCK or movies.largest_rating > MAX_RATING or not suits(movies):
         return None
     users = _measure(ratings, "user_id")
     if not suits(users):

@@ -22,7 +22,7 @@ SESSION_SETTINGS = {
 }
 # On one machine a file is cheap to open, so even small inputs are worth splitting over the cores.
 LOCAL_FILE_OPEN_COST = "256k"
-MAX_CONCURRENT_ACTIONS = 4
+MAX_CONCURRENT_ACTIONS = 6
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 

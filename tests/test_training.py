@@ -118,6 +118,16 @@ def test_training_goes_on_with_more_than_mllib_can_take(spark, awkward_data, mon
     assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
 
 
+def test_a_mistyped_huge_rating_does_not_fail_the_training(spark, awkward_data):
+    ratings = read_ratings(spark, awkward_data).select("user_id", "movie_id", "rating")
+    mistyped = ratings.union(small_table(spark, [(1, 9_999, 2e9)], "user_id bigint, movie_id bigint, rating double"))
+    model = training.train_model(mistyped, QUICK)
+    users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
+    assert np.isfinite([*users.values(), *movies.values()]).all()
+    for user, best in ridge_vectors(frame(mistyped), "user_id", "movie_id", movies).items():
+        assert np.linalg.norm(users[user] - best) <= 1e-3 * np.linalg.norm(best)
+
+
 def assert_implicit_objective_is_minimised(ratings):
     settings = replace(IMPLICIT, rank=3, iterations=2)
     rated = ratings.select("user_id", "movie_id", F.lit(1.0).alias("rating")).distinct()
