@@ -15,23 +15,25 @@ from tasteflow.operators.recommend import recommend
 from tasteflow.sources.storage import materialize, materialize_all
 
 
-def explained_lists(ratings: DataFrame, model: FactorModel, movies: DataFrame, k: int = 10) -> DataFrame:
-    """Fold the users of ``ratings`` into the model, and list their ``k`` best unseen movies, each with a reason.
+def explained_lists(
+    ratings: DataFrame, movie_vectors: DataFrame, rank: int, movies: DataFrame, k: int = 10
+) -> DataFrame:
+    """Fold in the users of ``ratings``, and list their ``k`` best unseen movies, each with a reason.
 
     ``because_id`` is the rated movie with the greatest ``contribution`` to the score, ties by lower id.
     """
-    ridge = Ridge(model.rank)
-    rated = materialize(pair_totals(ratings)).join(model.movies, "movie_id")
-    sums = materialize(rated.groupBy("user_id").agg(least_squares.moments(ridge, model.movies)))
-    tastes = FactorModel(sums.select("user_id", least_squares.solve(ridge)), model.movies, model.rank)
+    ridge = Ridge(rank)
+    rated = materialize(pair_totals(ratings)).join(movie_vectors, "movie_id")
+    sums = materialize(rated.groupBy("user_id").agg(least_squares.moments(ridge, movie_vectors)))
+    tastes = FactorModel(sums.select("user_id", least_squares.solve(ridge)), movie_vectors, rank)
     part = least_squares.solve(ridge, least_squares.of_one_pair(ridge, "moments"))
     lists, parts = materialize_all(
-        recommend(tastes, movies, rated, k).join(model.movies, "movie_id"),
+        recommend(tastes, movies, rated, k).join(movie_vectors, "movie_id"),
         rated.join(sums, "user_id").select("user_id", F.col("movie_id").alias("because_id"), part.alias("part")),
     )
     return (
         lists.join(parts, "user_id")
-        .withColumn("contribution", dot("part", "features", model.rank))
+        .withColumn("contribution", dot("part", "features", rank))
         .groupBy("user_id", "place", "movie_id", "score")
         .agg(
             F.min_by("because_id", F.struct(-F.col("contribution"), "because_id")).alias("because_id"),

@@ -7,10 +7,9 @@ from tasteflow.functions.vectors import dot, is_sound
 from tasteflow.model import FactorModel
 
 
-def sound_model(users: DataFrame, movies: DataFrame, rank: int) -> FactorModel:
-    """A model of those vectors that have ``rank`` finite values. Ids with any other vector are unknown to it."""
-    sound = is_sound("features", rank)
-    return FactorModel(users.where(sound), movies.where(sound), rank)
+def sound_vectors(vectors: DataFrame, rank: int) -> DataFrame:
+    """The rows whose ``features`` are ``rank`` finite values. An id with any other vector counts as unknown."""
+    return vectors.where(is_sound("features", rank))
 
 
 def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:

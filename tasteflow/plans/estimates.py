@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tasteflow.operators import sketches
 from tasteflow.operators.shortlists import recommend_from_shortlists
 from tasteflow.operators.similarity import approximate_neighbours
-from tasteflow.plans.inputs import read_movies, read_ratings, read_stored_model
+from tasteflow.plans.inputs import STORED_RANK, read_movies, read_ratings, read_stored_model, read_user_vectors
 from tasteflow.sources.storage import child, scratch_folder, write_table
 
 
@@ -38,5 +38,4 @@ def approx_top50(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten users of nearly the closest taste for every user, without comparing all pairs."""
-    model = read_stored_model(spark, data_dir)
-    return approximate_neighbours(model.users, "user_id", model.rank)
+    return approximate_neighbours(read_user_vectors(spark, data_dir), "user_id", STORED_RANK)

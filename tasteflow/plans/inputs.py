@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tasteflow.model import FactorModel
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
-from tasteflow.operators.scoring import sound_model
+from tasteflow.operators.scoring import sound_vectors
 from tasteflow.sources.tables import read_table
 
 STORED_RANK = 8
@@ -26,10 +26,19 @@ def read_personal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_ratings(read_table(spark, data_dir, "personal_scores"))
 
 
+def read_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's sound user vectors."""
+    return sound_vectors(read_table(spark, data_dir, "user_factors"), STORED_RANK)
+
+
+def read_movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's sound movie vectors."""
+    return sound_vectors(read_table(spark, data_dir, "movie_factors"), STORED_RANK)
+
+
 def read_stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """The sound vectors of the stored model."""
-    users, movies = read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "movie_factors")
-    return sound_model(users, movies, STORED_RANK)
+    """The stored model."""
+    return FactorModel(read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir), STORED_RANK)
 
 
 USABLE_CTE = """

@@ -18,7 +18,14 @@ from tasteflow.operators.recommend import recommend
 from tasteflow.operators.reports import stack_sides, union_all
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.training import train_model, train_models
-from tasteflow.plans.inputs import USABLE_CTE, read_movies, read_ratings, read_stored_model
+from tasteflow.plans.inputs import (
+    STORED_RANK,
+    USABLE_CTE,
+    read_movie_vectors,
+    read_movies,
+    read_ratings,
+    read_stored_model,
+)
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import child, materialize, scratch_folder
 from tasteflow.sources.tables import read_table
@@ -105,9 +112,9 @@ def predict_cold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warm_start_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored model on the current history, and report the error after each iteration."""
-    stored = read_stored_model(spark, data_dir)
-    settings = AlsSettings(stored.rank, REFRESH_ITERATIONS, REFIT_REGULARIZATION)
-    return refresh_model(read_ratings(spark, data_dir), stored.movies, settings, output or scratch_folder(spark))
+    vectors = read_movie_vectors(spark, data_dir)
+    settings = AlsSettings(STORED_RANK, REFRESH_ITERATIONS, REFIT_REGULARIZATION)
+    return refresh_model(read_ratings(spark, data_dir), vectors, settings, output or scratch_folder(spark))
 
 
 def fit_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,16 @@ from tasteflow.operators.recommend import audiences, exposure, for_users, recomm
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.segments import segment_users
 from tasteflow.operators.similarity import nearest_neighbours
-from tasteflow.plans.inputs import MODEL_CTE, USABLE_CTE, read_movies, read_ratings, read_stored_model
+from tasteflow.plans.inputs import (
+    MODEL_CTE,
+    STORED_RANK,
+    USABLE_CTE,
+    read_movie_vectors,
+    read_movies,
+    read_ratings,
+    read_stored_model,
+    read_user_vectors,
+)
 from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import read_table
 
@@ -141,9 +150,9 @@ FROM unseen_scores QUALIFY place <= 50
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten nearest movies in the stored model, for 'more like this' lists."""
-    model = read_stored_model(spark, data_dir)
-    nearest = nearest_neighbours(model.movies, "movie_id", model.rank).withColumnRenamed("neighbour_id", "similar_id")
-    return with_titles(nearest, read_movies(spark, data_dir), key="similar_id", title="similar_title")
+    nearest = nearest_neighbours(read_movie_vectors(spark, data_dir), "movie_id", STORED_RANK)
+    similar = nearest.withColumnRenamed("neighbour_id", "similar_id")
+    return with_titles(similar, read_movies(spark, data_dir), key="similar_id", title="similar_title")
 
 
 SIMILAR_MOVIES_SQL = f"""
@@ -161,5 +170,4 @@ FROM nearest LEFT JOIN movies ON movies.movie_id = similar_id
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's users in ten segments of similar taste."""
-    model = read_stored_model(spark, data_dir)
-    return segment_users(model.users, model.rank)
+    return segment_users(read_user_vectors(spark, data_dir), STORED_RANK)

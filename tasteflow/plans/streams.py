@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
-from tasteflow.plans.inputs import MODEL_CTE, SCORED_CTE, USABLE_CTE, read_movies, read_stored_model
+from tasteflow.plans.inputs import (
+    MODEL_CTE,
+    SCORED_CTE,
+    STORED_RANK,
+    USABLE_CTE,
+    read_movie_vectors,
+    read_movies,
+    read_stored_model,
+)
 from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import stream_table
 from tasteflow.streaming import counts, learning, loading, requests
@@ -149,8 +157,9 @@ def stream_personal_recommendations(
 ) -> DataFrame:
     """Each respondent's 50 best movies, refreshed as their replies stream in, without retraining."""
     personal = personal_ratings(stream_table(spark, data_dir, "personal_scores"))
-    model, movies = read_stored_model(spark, data_dir), read_movies(spark, data_dir)
-    return learning.refresh_personal_lists(personal, model, movies, output or scratch_folder(spark), interval)
+    vectors, movies = read_movie_vectors(spark, data_dir), read_movies(spark, data_dir)
+    output = output or scratch_folder(spark)
+    return learning.refresh_personal_lists(personal, vectors, STORED_RANK, movies, output, interval)
 
 
 def stream_online_training(

@@ -29,7 +29,12 @@ INERTIA = 1.0
 
 
 def refresh_personal_lists(
-    personal: DataFrame, model: FactorModel, movies: DataFrame, output: str, interval: str | None = None
+    personal: DataFrame,
+    movie_vectors: DataFrame,
+    rank: int,
+    movies: DataFrame,
+    output: str,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each respondent's best movies in ``lists``, from a stream of personal ratings and fixed movie vectors.
 
@@ -39,14 +44,14 @@ def refresh_personal_lists(
     spark = personal.sparkSession
     replies = UpsertTable(spark, child(output, "replies"), REPLY_SCHEMA, summed_by(*PAIR))
     lists = UpsertTable(spark, child(output, "lists"), LIST_SCHEMA, newest_by("user_id"))
-    search = Search("user_id", "movie_id", model.rank, LIST_LENGTH, SCORE_DECIMALS)
+    search = Search("user_id", "movie_id", rank, LIST_LENGTH, SCORE_DECIMALS)
 
     def refresh(batch: DataFrame, label: str) -> None:
         replies.upsert(pair_totals(batch), label)
         respondents = replies.batch(label).select("user_id").distinct()
         so_far = materialize(replies.read(keys=respondents))
-        tastes = least_squares.fit_users(Ridge(model.rank), so_far, model.movies)
-        found = top_matches(tastes, in_catalogue(model.movies, movies), so_far, search)
+        tastes = least_squares.fit_users(Ridge(rank), so_far, movie_vectors)
+        found = top_matches(tastes, in_catalogue(movie_vectors, movies), so_far, search)
         packed = found.groupBy("user_id").agg(F.collect_list(F.struct("place", "movie_id", "score")).alias("entries"))
         lists.upsert(respondents.join(packed, "user_id", "left"), label)
 
