@@ -86,11 +86,13 @@ def load_clean_files(lines: DataFrame, output: str) -> DataFrame:
     loaded = write_table(
         clean.select("file_name", *RATING_FIELDS, bucket().alias("bucket")), child(output, "clean_ratings")
     )
+    # Grouped by the plain name, the count would rely on the join's partitions, and Spark could not split a huge file.
     failures = (
         lines.join(files, "file_name")
         .where("line_id <= first_bad_id")
-        .groupBy("file_name")
+        .groupBy(F.struct("file_name").alias("file"))
         .agg(F.count("*").alias("first_bad_line"))
+        .select("file.file_name", "first_bad_line")
     )
     report = (
         files.join(failures, "file_name", "left")

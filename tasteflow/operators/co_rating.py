@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import contenders, first_places, to_ragged
+from tasteflow.operators.broadcasts import broadcast_if_small
 from tasteflow.operators.numbering import number_rows
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import broadcast_if_small, task_count
+from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize
 
 MAX_BLOCK_WIDTH = 4_096
 STRIPE_HEIGHT = 128
 CELLS_AT_ONCE = 2**15
-BYTES_PER_MOVIE = 32
 STRIPE_SCHEMA = "block int, other_block int, first_slot int, cells binary, counts binary"
 PARTNER_SCHEMA = "movie_id bigint, other_id bigint, n_common bigint, jaccard double"
 
@@ -117,7 +117,7 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     movies, n_movies, width = _deal_movies(ratings)
     baskets = materialize(
-        ratings.join(broadcast_if_small(movies, BYTES_PER_MOVIE * n_movies), "movie_id")
+        ratings.join(broadcast_if_small(movies, 3 * n_movies), "movie_id")
         .groupBy("user_id", "block")
         .agg(F.collect_set(F.col("slot").cast("smallint")).alias("slots"))
     )
@@ -128,7 +128,7 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "count"))).alias("members"))
         .selectExpr("block", "members.movie_id AS ids", "members.count AS sizes")
     )
-    blocks = broadcast_if_small(blocks, BYTES_PER_MOVIE * n_movies)
+    blocks = broadcast_if_small(blocks, 2 * n_movies)
 
     def best_in_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _best_in_stripe(width, k, batches)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import contenders, earlier_copies, first_places, to_matrix, to_ragged
 from tasteflow.functions.numbers import each_block, hash_block
+from tasteflow.operators.broadcasts import collect_if_small
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import MAX_BROADCAST_BYTES, collect_if_few, task_count
+from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize_all
 
 TILE_QUERIES = 8_192
@@ -106,8 +107,8 @@ def with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame, searc
 
 
 def top_matches(queries: DataFrame, targets: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
-    """Run a search. Targets within ``MAX_BROADCAST_BYTES`` are broadcast; more are searched in tiles."""
-    few = collect_if_few(targets.select(search.target_key, "features"), MAX_BROADCAST_BYTES // (8 * (search.rank + 1)))
+    """Run a search. Targets that prove to be few are broadcast, and more are searched in tiles."""
+    few = collect_if_small(targets.select(search.target_key, "features"), search.rank + 1)
     if few is None:
         return top_matches_tiled(queries, targets, barred, search)
     shared = queries.sparkSession.sparkContext.broadcast(tuple(search.targets(few)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
+from tasteflow.operators.broadcasts import prefilter
 from tasteflow.operators.ratings import PAIR, SECONDS_PER_DAY
 from tasteflow.sources.storage import materialize
 
@@ -28,10 +29,10 @@ def match_outcomes(requests: DataFrame, ratings: DataFrame, within: int = OUTCOM
     distinct = materialize(requests.select("request_id", *moment).distinct())
     asked = distinct.select(moment).distinct().withColumn("period", period)
     rated = (
-        ratings.withColumn("period", F.explode(F.array(period, period - 1)))
-        .join(materialize(asked.select(*PAIR, "period").distinct()), [*PAIR, "period"], "left_semi")
-        .groupBy(*moment, "period")
+        prefilter(ratings, distinct.select(PAIR))
+        .groupBy(moment)
         .agg(F.struct(F.max("rating").alias("rating"), "ts").alias("vote"))
+        .withColumn("period", F.explode(F.array(period, period - 1)))
     )
     backwards = (
         Window.partitionBy(*PAIR, "period")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.model import FactorModel
+from tasteflow.operators.broadcasts import broadcast_if_small, prefilter
 from tasteflow.operators.catalogue import genre_names, in_catalogue
 from tasteflow.operators.matching import Search, top_matches, top_matches_tiled
 from tasteflow.operators.popularity import rating_counts
-from tasteflow.session import broadcast_if_small, task_count
+from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize, materialize_all
 
 LIST_LENGTH = 50
@@ -34,7 +35,7 @@ def unseen_movies(seen: DataFrame, movies: DataFrame) -> DataFrame:
         .withColumn("block", each_block(n_blocks))
         .repartition(task_count(seen.sparkSession), "user_id", "block")
         .join(seen_in_block, ["user_id", "block"], "left")
-        .join(broadcast_if_small(materialize(blocks), 8 * n_movies), "block")
+        .join(broadcast_if_small(materialize(blocks), n_movies), "block")
         .select("user_id", F.explode(unseen).alias("movie_id"))
     )
 
@@ -67,7 +68,7 @@ def recommend_or_popular(
         rank=1,
     )
     personal = recommend(for_users(model, users), movies, ratings, k).withColumn("source", F.lit("model"))
-    popular = recommend(popularity, movies, ratings.join(strangers, "user_id", "left_semi"), k).drop("score")
+    popular = recommend(popularity, movies, prefilter(ratings, strangers), k).drop("score")
     return popular.withColumn("source", F.lit("popular")).unionByName(personal, allowMissingColumns=True)
 
 

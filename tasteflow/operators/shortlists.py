@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import to_matrix, to_ragged
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.model import DEFAULT_SEED, FactorModel
+from tasteflow.operators.broadcasts import prefilter
 from tasteflow.operators.catalogue import in_catalogue
 from tasteflow.operators.matching import Search, Targets, top_matches, with_barred
 from tasteflow.operators.recommend import LIST_LENGTH
@@ -78,4 +79,4 @@ def recommend_from_shortlists(
     has_seen_much = F.coalesce(F.array_size("barred"), F.lit(0)) > depth // 2
     approximate = users.where(~has_seen_much).mapInArrow(search_shortlists, search.schema)
     keen = materialize(users.where(has_seen_much).drop("barred"))
-    return approximate.unionByName(top_matches(keen, candidates, seen.join(keen, "user_id", "left_semi"), search))
+    return approximate.unionByName(top_matches(keen, candidates, prefilter(seen, keen.select("user_id")), search))

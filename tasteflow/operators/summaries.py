@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
+from tasteflow.operators.broadcasts import prefilter
 from tasteflow.operators.medians import exact_medians
 from tasteflow.operators.popularity import single_movie_users
 from tasteflow.operators.ratings import SECONDS_PER_DAY, pair_totals
@@ -98,7 +99,7 @@ def find_bursts(ratings: DataFrame, min_ratings: int = 10, factor: int = 5, days
         single_movie_users(ratings),
     )
     voters = (
-        dated.join(bursts, day, "left_semi")
+        prefilter(dated, bursts.select(day))
         .select(*day, "user_id")
         .distinct()
         .join(suspects, "user_id", "left")

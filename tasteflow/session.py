@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,6 @@ SESSION_SETTINGS = {
 # On one machine a file is cheap to open, so even small inputs are worth splitting over the cores.
 LOCAL_FILE_OPEN_COST = "256k"
 MAX_CONCURRENT_ACTIONS = 6
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def build_session(
@@ -57,17 +55,6 @@ def sized_task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows:
     return math.ceil(max(1, min(spark.sparkContext.defaultParallelism, n_rows / min_rows), n_rows / max_rows))
 
 
-def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Ask for a broadcast join if ``rows`` have been measured to be small. Otherwise the join shuffles them."""
-    return rows.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else rows
-
-
-def collect_if_few(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All ``rows``, for a broadcast, if there are at most ``max_rows``. Otherwise None: the caller must join."""
-    first = rows.limit(max_rows + 1).toArrow()
-    return first if len(first) <= max_rows else None
-
-
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

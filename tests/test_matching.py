@@ -1,18 +1,18 @@
 import numpy as np
 import pytest
 
-from tasteflow.operators import matching
+from tasteflow.operators import broadcasts, matching
 from tasteflow.operators import recommend as recommending
 from tasteflow.operators.matching import Search, top_matches
 from tasteflow.operators.reports import small_table
-from tasteflow.plans import respondents, serving
+from tasteflow.plans import history, links, respondents, serving, streams
 from tests.support import assert_same_rows, brute_force_lists, executed_plan, run_sql
 
 
 @pytest.fixture
 def small_tiles(monkeypatch):
     """Make even a few targets too many to broadcast, and cut them into many tiles."""
-    monkeypatch.setattr(matching, "MAX_BROADCAST_BYTES", 200)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 200)
     monkeypatch.setattr(matching, "TILE_QUERIES", 7)
     monkeypatch.setattr(matching, "TILE_TARGETS", 20)
 
@@ -60,6 +60,22 @@ def test_queries_hold_when_the_catalogue_is_too_large_to_broadcast(spark, awkwar
     assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, sql))
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (serving.recommend_with_fallback, serving.FALLBACK_LISTS_SQL),
+        (respondents.unseen_candidates, respondents.UNSEEN_MOVIES_SQL),
+        (links.co_rated_movies, links.CO_RATED_SQL),
+        (history.rating_bursts, history.BURSTS_SQL),
+        (streams.stream_request_outcomes, streams.OUTCOMES_SQL),
+    ],
+    ids=["lists", "unseen movies", "shared raters", "bursts", "outcomes"],
+)
+def test_queries_hold_when_nothing_is_small_enough_to_broadcast(spark, awkward_data, monkeypatch, query, sql):
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, sql))
+
+
 def test_unseen_movies_across_several_blocks(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(recommending, "MOVIES_PER_BLOCK", 5)
     expected = run_sql(awkward_data, respondents.UNSEEN_MOVIES_SQL)
