@@ -9,11 +9,6 @@ def error() -> Column:
     return F.col("rating") - F.col("score")
 
 
-def pair_squared_error() -> Column:
-    """The summed squared error of all ratings behind a scored row of :func:`ratings.pair_means`."""
-    return F.col("n") * (F.col("variance") + error() * error())
-
-
 def root_mean_square(values: Column) -> Column:
     """Aggregate: the root of the mean square. With no values it is null, never a perfect-looking 0."""
     return F.sqrt(F.avg(values * values))

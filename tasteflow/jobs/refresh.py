@@ -14,7 +14,7 @@ from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import TRAIN, VALIDATION, is_train
 from tasteflow.model import AlsSettings, TrainedModel
 from tasteflow.operators.alternation import prepare_alternation
-from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import with_split
 from tasteflow.operators.reports import one_row_each, union_all
 from tasteflow.session import concurrently
@@ -60,7 +60,8 @@ def refresh_model(
     split, and a movie without training ratings keeps its vector. ``stop_after`` pauses the job after that iteration.
     """
     spark, model_path = ratings.sparkSession, child(output, "model")
-    known = with_split(in_catalogue(ratings, movie_vectors)).where(F.col("split_name").isin(*USED_SPLITS))
+    used = with_split(ratings).where(F.col("split_name").isin(*USED_SPLITS))
+    known = look_up(used, "left_semi", movie_id=movie_vectors.select("movie_id"))
     totals, n_movies = concurrently(spark, [partial(_totals, known), movie_vectors.count])
     claim_output(spark, output, asdict(settings) | {"n_train": totals.n_train, "n_scored": totals.n_scored})
     prepared = prepare_alternation(known, totals.n_train + totals.n_scored, n_movies, settings.rank, USED_SPLITS)

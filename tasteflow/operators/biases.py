@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.model import OTHER_KEY
-from tasteflow.operators.catalogue import genre_names, in_catalogue
+from tasteflow.operators.catalogue import genre_names
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
 from tasteflow.session import cached
 from tasteflow.sources.storage import materialize, materialize_all
@@ -94,5 +95,5 @@ def predict_from_genres(ratings: DataFrame, pairs: DataFrame, movies: DataFrame)
 def predict_cold(ratings: DataFrame, movies: DataFrame, modelled: DataFrame) -> DataFrame:
     """Predict the rated pairs of the catalogue movies that are not ``modelled``, from the other movies' stars alone."""
     cold = materialize(movies.select("movie_id").join(modelled, "movie_id", "left_anti"))
-    pairs = materialize(in_catalogue(ratings, cold).select(PAIR).distinct())
-    return predict_from_genres(ratings.join(cold, "movie_id", "left_anti"), pairs, movies)
+    pairs = materialize(look_up(ratings, "left_semi", movie_id=cold).select(PAIR).distinct())
+    return predict_from_genres(look_up(ratings, "left_anti", movie_id=cold), pairs, movies)

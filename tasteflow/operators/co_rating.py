@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import contenders, first_places, to_ragged
 from tasteflow.operators.broadcasts import broadcast_if_small
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.numbering import number_rows
 from tasteflow.operators.reports import top_per_group
 from tasteflow.session import task_count
@@ -117,7 +118,7 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     movies, n_movies, width = _deal_movies(ratings)
     baskets = materialize(
-        ratings.join(broadcast_if_small(movies, 3 * n_movies), "movie_id")
+        look_up(ratings, movie_id=movies)
         .groupBy("user_id", "block")
         .agg(F.collect_set(F.col("slot").cast("smallint")).alias("slots"))
     )

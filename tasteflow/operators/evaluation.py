@@ -7,13 +7,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.errors import error, pair_squared_error, root_mean_square
+from tasteflow.functions.errors import error, root_mean_square
 from tasteflow.functions.splits import HELD_OUT, SPLITS, TEST, VALIDATION, is_train, split_name
 from tasteflow.functions.vectors import components, vector_of
 from tasteflow.model import FactorModel, TrainedModel
 from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import rating_counts
-from tasteflow.operators.ratings import HIGHEST_STARS, LIKED_FROM, LOWEST_STARS, PAIR, pair_means, with_split
+from tasteflow.operators.ratings import HIGHEST_STARS, LIKED_FROM, LOWEST_STARS, PAIR, with_split
 from tasteflow.operators.recommend import for_users, recommend
 from tasteflow.operators.reports import one_row_each, stack_sides
 from tasteflow.operators.scoring import score_pairs, with_vectors
@@ -44,17 +45,19 @@ def accuracy_by_split(ratings: DataFrame, model: FactorModel) -> DataFrame:
 def fanout_rmse(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Per ``split_name``, the RMSE that results from joining ratings to their predictions by user and movie.
 
-    That join turns a pair rated m times into m² rows. Here the same figure comes from each pair's count, mean and
-    variance, so a much-repeated pair costs one row.
+    That join turns a pair rated m times into m² rows. Here the same figure comes from each pair's count and summed
+    squared error, so a much-repeated pair costs one row.
     """
-    n_compared = F.sum(F.col("n") * F.col("n"))
+    m = F.col("m")
     report = (
-        score_pairs(pair_means(ratings, "split_name"), model)
+        score_pairs(ratings, model)
+        .groupBy("split_name", *PAIR)
+        .agg(F.count("*").alias("m"), F.sum(error() * error()).alias("squares"))
         .groupBy("split_name")
         .agg(
             F.count("*").alias("n_pairs"),
-            n_compared.alias("n_compared"),
-            F.sqrt(F.sum(F.col("n") * pair_squared_error()) / n_compared).alias("rmse"),
+            F.sum(m * m).alias("n_compared"),
+            F.sqrt(F.sum(m * F.col("squares")) / F.sum(m * m)).alias("rmse"),
         )
     )
     return one_row_each(report, "split_name", SPLITS, counts=["n_pairs", "n_compared"])
@@ -74,9 +77,7 @@ def mean_predictor_accuracy(ratings: DataFrame) -> DataFrame:
         for name in predictors
     ]
     report = (
-        with_split(ratings.where(~is_train()))
-        .join(user_means, "user_id", "left")
-        .join(movie_means, "movie_id", "left")
+        look_up(with_split(ratings.where(~is_train())), "left", user_id=user_means, movie_id=movie_means)
         .withColumn("global_mean", global_mean)
         .groupBy("split_name")
         .agg(F.count("*").alias("n_rows"), *measures)
@@ -135,11 +136,11 @@ def convergence(ratings: DataFrame, model: TrainedModel, tolerance: float = 0.00
     At the best vector, the mean of error times other vector equals the regularization times the vector itself. A
     vector's gap is the largest difference between the two in any component.
     """
-    scored, penalty = with_vectors(pair_means(ratings), model), model.settings.regularization
+    scored, penalty = with_vectors(ratings, model), model.settings.regularization
 
     def gaps(key: str, own: str, other: str) -> DataFrame:
         axes = zip(components(own, model.rank), components(other, model.rank))
-        differences = vector_of(f"abs(sum(n * ((rating - score) * {y} - {penalty}D * {x})) / sum(n))" for x, y in axes)
+        differences = vector_of(f"abs(avg((rating - score) * {y} - {penalty}D * {x}))" for x, y in axes)
         return scored.groupBy(key).agg(F.array_max(differences).alias("gap"))
 
     sides = stack_sides(gaps("user_id", "user_vector", "movie_vector"), gaps("movie_id", "movie_vector", "user_vector"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, clustered_by_user
 from tasteflow.operators.reports import stack_sides
 from tasteflow.session import cached
@@ -63,7 +64,8 @@ def components(ratings: DataFrame) -> DataFrame:
     Each user is first merged into their lowest movie, so the iterations run on a graph of movies alone.
     """
     anchors = materialize(ratings.groupBy("user_id").agg(F.min("movie_id").alias("low")))
-    links = materialize(ratings.join(anchors, "user_id").groupBy(F.col("movie_id").alias("high"), "low").count())
+    anchored_ratings = look_up(ratings.select(PAIR), user_id=anchors)
+    links = materialize(anchored_ratings.groupBy(F.col("movie_id").alias("high"), "low").count())
     roots = link_to_lowest(links.where("high > low").select("high", "low"))
     movies = links.groupBy("high").agg(F.sum("count").alias("n_ratings"))
     anchored = anchors.groupBy(F.col("low").alias("high")).agg(F.count("*").alias("n_users"))

@@ -20,6 +20,7 @@ from tasteflow.functions.vectors import components, dot, vector_of
 from tasteflow.model import RANK12, AlsSettings, FactorModel
 from tasteflow.operators.catalogue import in_catalogue, with_titles
 from tasteflow.operators.least_squares import gram_matrix
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH, rating_counts
 from tasteflow.operators.ratings import LIKED_FROM, current_ratings
 from tasteflow.operators.recommend import recommend
@@ -111,8 +112,7 @@ def _suggestions(nodes: DataFrame, model: FactorModel, movies: DataFrame) -> Dat
 def _node_errors(nodes: DataFrame, users: DataFrame, held_out: DataFrame, model: FactorModel) -> DataFrame:
     """The error of each node's taste on the held-out ratings of the users who pass through it."""
     return (
-        held_out.join(materialize(users.select("user_id", "path")), "user_id")
-        .join(model.movies, "movie_id")
+        look_up(held_out, user_id=materialize(users.select("user_id", "path")), movie_id=model.movies)
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("path"))))
         .withColumn("path", F.left("path", "depth"))
         .join(F.broadcast(nodes), "path")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import contenders, earlier_copies, first_places, to_matrix, to_ragged
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.operators.broadcasts import collect_if_small
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.reports import top_per_group
 from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize_all
@@ -132,7 +133,7 @@ def top_matches_tiled(queries: DataFrame, targets: DataFrame, barred: DataFrame,
     query_blocks = math.ceil(max(queries.count() / TILE_QUERIES, spark.sparkContext.defaultParallelism / target_blocks))
 
     lists = (
-        barred.join(targets, target_key, "left_semi")
+        look_up(barred.select(query_key, target_key), "left_semi", **{target_key: targets.select(target_key)})
         .groupBy(query_key, hash_block(target_key, target_blocks).alias("target_block"))
         .agg(F.collect_set(target_key).alias("barred"))
     )

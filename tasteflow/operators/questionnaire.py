@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.errors import pair_squared_error
+from tasteflow.functions.errors import error, root_mean_square
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import is_train
 from tasteflow.model import DEFAULT_SEED, FactorModel
 from tasteflow.operators.catalogue import with_titles
 from tasteflow.operators.least_squares import fit_users
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH, rating_counts
-from tasteflow.operators.ratings import pair_means, pair_totals
+from tasteflow.operators.ratings import pair_totals
 from tasteflow.operators.reports import top_overall
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.sources.storage import materialize
@@ -41,7 +42,7 @@ def review_replies(
     history, and whose replies would therefore be merged with that user's ratings.
     """
     known_users = materialize(history.select("user_id", F.lit(True).alias("known")).distinct())
-    return with_titles(parsed.join(known_users, "user_id", "left"), movies).select(
+    return with_titles(look_up(parsed, "left", user_id=known_users), movies).select(
         "reply_id",
         "user_id",
         "movie_id",
@@ -69,11 +70,11 @@ def replay_questionnaire(ratings: DataFrame, movie_vectors: DataFrame, rank: int
     others = ratings.where(~is_train()).join(pool, "movie_id", "left_anti")
     model = FactorModel(materialize(fold_in(answers, movie_vectors, rank)), movie_vectors, rank)
     return (
-        score_pairs(pair_means(others), model)
+        score_pairs(others, model)
         .groupBy(F.col("n_pairs").cast("int").alias("n_answered"))
         .agg(
             F.count_distinct("user_id").alias("n_users"),
-            F.sum("n").alias("n_scored"),
-            F.sqrt(F.sum(pair_squared_error()) / F.sum("n")).alias("rmse"),
+            F.count("*").alias("n_scored"),
+            root_mean_square(error()).alias("rmse"),
         )
     )

@@ -50,13 +50,6 @@ def pair_totals(ratings: DataFrame, *keys: str, **aggregates: Column) -> DataFra
     return ratings.groupBy(*PAIR, *keys).agg(*[column.alias(name) for name, column in aggregates.items()])
 
 
-def pair_means(ratings: DataFrame, *keys: str) -> DataFrame:
-    """Like :func:`pair_totals`, with what errors need: the count ``n``, the mean ``rating`` and its ``variance``."""
-    return ratings.groupBy(*PAIR, *keys).agg(
-        F.count("*").alias("n"), F.avg("rating").alias("rating"), F.var_pop("rating").alias("variance")
-    )
-
-
 def clustered_by_user(pairs: DataFrame) -> DataFrame:
     """Lay out distinct pairs so that, once cached, they can be grouped and joined by user without any shuffle."""
     return pairs.repartition(task_count(pairs.sparkSession), "user_id").sortWithinPartitions("user_id")

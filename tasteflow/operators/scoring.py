@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.vectors import dot, is_sound
 from tasteflow.model import FactorModel
+from tasteflow.operators.lookups import look_up
 
 
 def sound_vectors(vectors: DataFrame, rank: int) -> DataFrame:
@@ -13,15 +14,11 @@ def sound_vectors(vectors: DataFrame, rank: int) -> DataFrame:
 
 
 def with_vectors(pairs: DataFrame, model: FactorModel, how: str = "inner") -> DataFrame:
-    """Add ``user_vector``, ``movie_vector`` and their ``score``, and any further columns of the model's tables.
-
-    The joins carry no hints. Spark broadcasts a side that is small, and otherwise splits the hot keys of the shuffle.
-    """
-    return (
-        pairs.join(model.users.withColumnRenamed("features", "user_vector"), "user_id", how)
-        .join(model.movies.withColumnRenamed("features", "movie_vector"), "movie_id", how)
-        .withColumn("score", dot("user_vector", "movie_vector", model.rank))
-    )
+    """Add ``user_vector``, ``movie_vector`` and their ``score``, and any further columns of the model's tables."""
+    users = model.users.withColumnRenamed("features", "user_vector")
+    movies = model.movies.withColumnRenamed("features", "movie_vector")
+    joined = look_up(pairs, how, user_id=users, movie_id=movies)
+    return joined.withColumn("score", dot("user_vector", "movie_vector", model.rank))
 
 
 def score_pairs(pairs: DataFrame, model: FactorModel, keep_unknown: bool = False) -> DataFrame:

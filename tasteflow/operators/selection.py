@@ -8,15 +8,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.errors import pair_squared_error
+from tasteflow.functions.errors import error
 from tasteflow.functions.splits import N_FOLDS, TEST, VALIDATION, fold, is_train, split_name
 from tasteflow.model import AlsSettings, FactorModel, TrainedModel
 from tasteflow.operators.evaluation import accuracy, accuracy_by_split
-from tasteflow.operators.ratings import pair_means
+from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.reports import small_table, union_all
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.training import train_model, train_models
 from tasteflow.session import concurrently
+from tasteflow.sources.storage import materialize
 
 SEARCH_SCHEMA = (
     "n_factors int, n_iterations int, reg double, n_scored bigint, baseline_rmse double, validation_rmse double, "
@@ -98,11 +99,11 @@ def challenge(ratings: DataFrame, champion: FactorModel, challenger: FactorModel
     ``mean_gain`` is by how much the challenger lowers a user's mean squared error. Every user weighs the same in it,
     so that no busy account can decide the matter. To be promoted, it must exceed ``margin`` standard errors.
     """
-    before = score_pairs(pair_means(ratings), champion).withColumn("old", pair_squared_error()).drop("score")
+    before = materialize(score_pairs(ratings, champion).select(*PAIR, "rating", (error() ** 2).alias("old")))
     users = (
         score_pairs(before, challenger)
         .groupBy("user_id")
-        .agg(F.sum("n").alias("n"), F.sum("old").alias("old"), F.sum(pair_squared_error()).alias("new"))
+        .agg(F.count("*").alias("n"), F.sum("old").alias("old"), F.sum(error() ** 2).alias("new"))
     )
     gain = (F.col("old") - F.col("new")) / F.col("n")
     report = users.agg(

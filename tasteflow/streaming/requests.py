@@ -9,9 +9,9 @@ from tasteflow.operators.outcomes import OUTCOME_SECONDS, earliest_outcomes, mat
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.scoring import answer_requests
 from tasteflow.session import concurrently
-from tasteflow.sources.storage import child
+from tasteflow.sources.storage import child, materialize
 from tasteflow.sources.upserts import UpsertTable, appended
-from tasteflow.streaming.runner import first_arrivals, for_each_batch, upsert_from_state
+from tasteflow.streaming.runner import first_arrivals, for_each_batch
 
 RESPONSE_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, status string, score double"
 REQUEST_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, request_id bigint"
@@ -24,7 +24,7 @@ def serve_requests(requests: DataFrame, model: FactorModel, output: str, interva
     responses = UpsertTable(requests.sparkSession, child(output, "responses"), RESPONSE_SCHEMA, appended)
 
     def respond(batch: DataFrame, label: str) -> None:
-        upsert_from_state(responses, answer_requests(batch, model), label)
+        responses.upsert(answer_requests(materialize(batch), model), label)
 
     for_each_batch(first_arrivals(requests, "request_id", *PAIR), respond, output, interval)
     return responses.read()

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteflow.model import FactorModel
-from tasteflow.operators.evaluation import accuracy
+from tasteflow.operators.ratings import PAIR
+from tasteflow.operators.scoring import score_pairs
 from tasteflow.plans import history, quality, respondents, serving
-from tasteflow.sources.storage import materialize_all
-from tests.support import executed_plan
+from tests.support import assert_same_rows, executed_plan, frame
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 BUILT_IN_ONLY = [
@@ -45,6 +45,11 @@ def test_searches_make_no_row_per_pair(plan_of, query):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop", plan_of(query))
 
 
+def test_salted_joins_read_only_the_columns_that_are_used(plan_of):
+    plan = plan_of(quality.stored_model_rmse)
+    assert "salt" in plan and "PushedFilters: [IsNotNull(" in plan and "load_date" not in plan
+
+
 def test_the_profile_takes_one_scan(plan_of):
     assert plan_of(history.ratings_profile).count("FileScan") == 1
 
@@ -55,19 +60,25 @@ def test_the_top_list_is_counted_before_the_shuffle_and_never_fully_sorted(plan_
     assert "PushedFilters: [IsNotNull(" in plan and "load_date" not in plan and "genres" not in plan
 
 
-def test_the_joins_of_an_evaluation_split_a_hot_user_and_a_hot_movie(spark, spark_settings):
-    def skewed(salt):
-        return F.when(F.col("id") % 3 == salt, 0).otherwise(F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(500)))
-
-    ratings, users, movies = materialize_all(
-        spark.range(0, 60_000, 1, 8).withColumns({"user_id": skewed(0), "movie_id": skewed(1), "rating": F.rand(1)}),
-        *(spark.range(500).toDF(key).withColumn("features", F.lit([1.0])) for key in ("user_id", "movie_id")),
-    )
-    small_cluster = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "40",
-    }
-    with spark_settings(NO_AUTOMATIC_BROADCAST | small_cluster):
-        assert executed_plan(accuracy(ratings, FactorModel(users, movies, rank=1))).count("skew=true") == 2
+def test_a_model_of_unknown_size_is_not_taken_for_small(spark):
+    users, movies = (spark.createDataFrame([(1, [2.0])], [key, "features"]) for key in PAIR)
+    model = FactorModel(users.join(users.select("user_id"), "user_id"), movies, rank=1)
+    scored = score_pairs(spark.createDataFrame([(1, 1), (1, 1), (2, 1)], PAIR), model)
+    assert "salt" in executed_plan(scored) and [row.score for row in scored.collect()] == [4.0, 4.0]
+
+
+@pytest.mark.parametrize("hot_id", [7, None], ids=["copies of one pair", "null ids"])
+def test_scoring_spreads_a_hot_key_and_keeps_every_row(spark, spark_settings, hot_id):
+    def skewed(modulus):
+        return F.when(F.col("id") % 3 == 0, F.lit(hot_id)).otherwise(F.col("id") % modulus)
+
+    pairs = spark.range(30_000, numPartitions=60).select(skewed(1_009).alias("user_id"), skewed(997).alias("movie_id"))
+    users, movies = (spark.range(900).select(F.col("id").alias(key), F.array("id").alias("features")) for key in PAIR)
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    with spark_settings(NO_AUTOMATIC_BROADCAST | many_tasks):
+        scored = score_pairs(pairs, FactorModel(users, movies, rank=1), keep_unknown=True)
+        scored = frame(scored.withColumn("task", F.spark_partition_id()))
+
+    assert scored.task.value_counts(normalize=True).max() < 0.12
+    expected = frame(pairs.selectExpr("*", "if(greatest(user_id, movie_id) < 900, user_id * movie_id, NULL) AS score"))
+    assert_same_rows(scored[expected.columns], expected)

@@ -66,6 +66,23 @@ def test_query_equals_its_sql(spark, any_data, query):
     assert_same_rows(query(spark, any_data), run_sql(any_data, SQL_OF[query]))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.stored_model_rmse,
+        quality.stored_model_rmse_fanout,
+        quality.baseline_rmse,
+        respondents.take_personal_scores,
+        serving.movie_audiences,
+        streams.stream_score_requests,
+        streams.stream_error_monitor,
+    ],
+)
+def test_query_equals_its_sql_when_its_joins_are_salted(spark, spark_settings, awkward_data, query):
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, SQL_OF[query]))
+
+
 @pytest.mark.parametrize("query", [query for query in named_queries().values() if query not in SQL_OF])
 def test_other_queries_accept_empty_tables(spark, empty_data, query):
     assert len(query(spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(query, 0)
