@@ -31,14 +31,14 @@ def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+    return materialize(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
 
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that has an edge to a lower node has no other edge."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")
     tangled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count() == 0
 
 
 def link_to_lowest(edges: DataFrame) -> DataFrame:
@@ -48,12 +48,9 @@ def link_to_lowest(edges: DataFrame) -> DataFrame:
     (2014). They never add edges, and the number of passes grows with the logarithm of a chain's length.
     """
     while not _forms_stars(edges):
-        lowered = (
-            edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-            .select("high", F.coalesce("lowest", "low").alias("low"))
-            .distinct()
-        )
-        rewired = lowered.join(_lowest_neighbours(lowered, "high"), "high")
+        raised = look_up(edges, "left", low=_lowest_neighbours(edges, "low"))
+        lowered = materialize(raised.select("high", F.coalesce("lowest", "low").alias("low")))
+        rewired = look_up(lowered, high=_lowest_neighbours(lowered, "high"))
         edges = materialize(rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
     return edges
 
