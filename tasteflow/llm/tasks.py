@@ -1,0 +1,21 @@
+"""Handing models of a bounded size to Python tasks."""
+
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+
+class _WithItsCode:
+    """Unpickles as the wrapped object. A plain broadcast names classes, which executors then have to import."""
+
+    def __init__(self, value: object):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package. A Python worker keeps its copy from one task to the next."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
