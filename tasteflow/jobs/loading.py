@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.splits import bucket
 from tasteflow.operators.catalogue import last_entries
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.parsing import (
     RATING_FIELDS,
     malformed,
@@ -82,17 +83,15 @@ def load_clean_files(lines: DataFrame, output: str) -> DataFrame:
             F.min(F.when(F.isnotnull("reason"), F.col("line_id"))).alias("first_bad_id"),
         )
     )
-    clean = parse_rating_lines(lines.join(files.where("n_bad = 0"), "file_name", "left_semi"))
+    clean = parse_rating_lines(look_up(lines, "left_semi", file_name=files.where("n_bad = 0")))
     loaded = write_table(
         clean.select("file_name", *RATING_FIELDS, bucket().alias("bucket")), child(output, "clean_ratings")
     )
-    # Grouped by the plain name, the count would rely on the join's partitions, and Spark could not split a huge file.
     failures = (
-        lines.join(files, "file_name")
+        look_up(lines, file_name=files)
         .where("line_id <= first_bad_id")
-        .groupBy(F.struct("file_name").alias("file"))
+        .groupBy("file_name")
         .agg(F.count("*").alias("first_bad_line"))
-        .select("file.file_name", "first_bad_line")
     )
     report = (
         files.join(failures, "file_name", "left")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.model import OTHER_KEY
 from tasteflow.operators.catalogue import genre_names
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
@@ -32,15 +31,15 @@ def _alternate(pairs: DataFrame, iterations: int, damping: float) -> Biases:
     n, total = F.col("n"), F.col("total")
     mean = pairs.agg(F.coalesce(F.sum(total) / F.sum(n), F.lit(NEUTRAL_RATING))).first()[0]
 
-    def fit_side(key: str, other: DataFrame | None) -> DataFrame:
-        rows = pairs.withColumn("bias", F.lit(0.0)) if other is None else pairs.join(other, OTHER_KEY[key])
+    def fit_side(key: str, rows: DataFrame) -> DataFrame:
         bias = F.sum(total - n * (mean + F.col("bias"))) / (F.sum(n) + damping)
         return rows.groupBy(key).agg(F.sum(n).alias("n_ratings"), bias.alias("bias"))
 
-    movies = materialize(fit_side("movie_id", None))
+    movies = materialize(fit_side("movie_id", pairs.withColumn("bias", F.lit(0.0))))
     for _ in range(iterations - 1):
-        movies = materialize(fit_side("movie_id", fit_side("user_id", movies).hint("merge")))
-    return Biases(mean, materialize(fit_side("user_id", movies)), movies)
+        users = fit_side("user_id", look_up(pairs, movie_id=movies))
+        movies = materialize(fit_side("movie_id", pairs.join(users.hint("merge"), "user_id")))
+    return Biases(mean, materialize(fit_side("user_id", look_up(pairs, movie_id=movies))), movies)
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> Biases:
@@ -60,9 +59,9 @@ def predict_from_genres(ratings: DataFrame, pairs: DataFrame, movies: DataFrame)
     this user likes them. A part without evidence counts as zero. Repeated votes weigh as one.
     """
     share = F.col("share")
-    genres = movies.select("movie_id", genre_names().alias("names")).select(
-        "movie_id", F.explode("names").alias("genre"), (1 / F.size("names")).alias("share")
-    )
+    named = movies.select("movie_id", genre_names().alias("names"))
+    each_genre = F.explode("names").alias("genre"), (1 / F.size("names")).alias("share")
+    genres = named.select("movie_id", *each_genre)
     votes = ratings.groupBy(PAIR).agg(F.lit(1).alias("n"), F.avg("rating").alias("total"))
     with cached(clustered_by_user(votes)) as votes:
         biases = _alternate(votes, iterations=2, damping=COLD_BIAS_DAMPING)
@@ -74,9 +73,9 @@ def predict_from_genres(ratings: DataFrame, pairs: DataFrame, movies: DataFrame)
             biases.movies.join(genres, "movie_id")
             .groupBy("genre")
             .agg(_damped_mean(F.col("bias") / reliability, share * reliability, GENRE_DAMPING).alias("appeal")),
-            votes.join(asking, "user_id")
-            .join(biases.movies, "movie_id")
-            .join(genres, "movie_id")
+            look_up(votes, movie_id=materialize(biases.movies.join(named, "movie_id")))
+            .join(asking, "user_id")
+            .select("*", *each_genre)
             .groupBy("user_id", "genre")
             .agg(_damped_mean(residual, share, GENRE_TASTE_DAMPING).alias("taste")),
         )

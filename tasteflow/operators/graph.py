@@ -24,7 +24,7 @@ def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
         movies = materialize(well_linked(links, "movie_id"))
         n_before, n_movies = None, movies.count()
         while n_movies != n_before:
-            users = well_linked(links.join(movies, "movie_id", "left_semi"), "user_id")
+            users = well_linked(look_up(links, "left_semi", movie_id=movies), "user_id")
             movies = materialize(well_linked(links.join(users.hint("merge"), "user_id", "left_semi"), "movie_id"))
             n_before, n_movies = n_movies, movies.count()
         return stack_sides(materialize(users), movies)

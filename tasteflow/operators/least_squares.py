@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import to_lists, to_matrix
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.vectors import components, vector_of
+from tasteflow.operators.lookups import look_up
 
 
 def _triangle(rank: int) -> list[tuple[int, int]]:
@@ -69,7 +70,7 @@ def fit_users(ridge: Ridge, totals: DataFrame, movie_vectors: DataFrame) -> Data
     """
     # A user has one row per known movie at most. These are narrower than moments, so they are what is shuffled.
     return (
-        totals.join(movie_vectors.select("movie_id", "features"), "movie_id")
+        look_up(totals, movie_id=movie_vectors.select("movie_id", "features"))
         .repartition("user_id")
         .groupBy("user_id")
         .agg(F.count("*").alias("n_pairs"), F.sum("n").alias("n_ratings"), moments(ridge, movie_vectors))

@@ -7,6 +7,7 @@ Here the hot keys are counted instead, and salted.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.functions.names import unused_name
 from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize
 
@@ -31,15 +32,16 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(counts.select(F.col("item").alias(key), n_salts.alias("n_salts")).where("n_salts > 1"))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, origin: str, table: DataFrame, key: str, hot: DataFrame, how: str) -> DataFrame:
     """Spread the rows of each ``hot`` key by their ``origin``, and repeat its row of the table for every salt."""
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    own_salt = F.when(F.isnull(key), F.col("origin")).otherwise(F.col("origin") % n_salts)
+    salt, count = unused_name(rows, "salt"), unused_name(rows, "n_salts")
+    n_salts = F.coalesce(count, F.lit(1))
+    own_salt = F.when(F.isnull(key), F.col(origin)).otherwise(F.col(origin) % n_salts)
     left, right = (
-        side.join(F.broadcast(hot), key, "left").withColumn("salt", salt).drop("n_salts")
-        for side, salt in ((rows, own_salt), (table, F.explode(F.sequence(F.lit(0), n_salts - 1))))
+        side.join(F.broadcast(hot.toDF(key, count)), key, "left").withColumn(salt, salts).drop(count)
+        for side, salts in ((rows, own_salt), (table, F.explode(F.sequence(F.lit(0), n_salts - 1))))
     )
-    return left.join(right, [key, "salt"], how).drop("salt")
+    return left.join(right, [key, salt], how).drop(salt)
 
 
 def look_up(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
@@ -50,10 +52,11 @@ def look_up(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFra
     """
     plain = {key: rows.isStreaming or _spark_will_broadcast(table) for key, table in tables.items()}
     # Copies differ only in the partition that they come from. Unlike a random salt, that is the same in a retry.
-    joined = rows if all(plain.values()) else rows.withColumn("origin", F.spark_partition_id())
+    origin = unused_name(rows, "origin")
+    joined = rows if all(plain.values()) else rows.withColumn(origin, F.spark_partition_id())
     for key, table in tables.items():
         if plain[key]:
             joined = joined.join(table, key, how)
         else:
-            joined = _salted_join(joined, table, key, _hot_keys(rows, key), how)
-    return joined.drop("origin")
+            joined = _salted_join(joined, origin, table, key, _hot_keys(rows, key), how)
+    return joined.drop(origin)

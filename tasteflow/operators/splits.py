@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.splits import HELD_OUT, SPLITS, TRAIN, bucket, is_train
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, with_split
 from tasteflow.operators.reports import one_row_each
-from tasteflow.sources.storage import materialize_all
+from tasteflow.sources.storage import materialize, materialize_all
 
 
 def split_rows(ratings: DataFrame, personal: DataFrame, personal_in: Sequence[str] = SPLITS) -> DataFrame:
@@ -58,7 +59,7 @@ def held_out_kinds(ratings: DataFrame) -> DataFrame:
         train.select("movie_id", F.lit(True).alias("movie_trained")).distinct(),
     )
     rows_per_split = [F.count_if(F.col("split_name") == name).alias(name) for name in SPLITS]
-    held_out_pairs = (
+    held_out_pairs = materialize(
         with_split(ratings)
         .groupBy(PAIR)
         .agg(*rows_per_split)
@@ -74,8 +75,7 @@ def held_out_kinds(ratings: DataFrame) -> DataFrame:
         .otherwise("clean")
     )
     return (
-        held_out_pairs.join(movies, "movie_id", "left")
-        .join(users, "user_id", "left")
+        look_up(held_out_pairs, "left", movie_id=movies, user_id=users)
         .groupBy("split_name", kind.alias("kind"))
         .agg(
             F.sum("n_rows").alias("n_rows"),

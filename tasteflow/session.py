@@ -1,13 +1,14 @@
 """Spark session set-up, and small helpers for using a session well."""
 
 import math
+import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
@@ -62,6 +63,21 @@ def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in running]
 
 
+class _WithItsCode:
+    """Unpickles as the wrapped object. A plain broadcast names classes, which executors then have to import."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package, of a bounded size. A Python worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within a block. Their lineage stays, so lost partitions are computed again."""
