@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteflow.llm.rows import long_id, size_checked, unused_name
+from tasteflow.functions.names import unused_name
+from tasteflow.llm.rows import long_id, size_checked
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.numbering import number_rows
 from tasteflow.operators.reports import union_all

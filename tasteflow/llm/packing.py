@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasteflow.functions.names import unused_name
 from tasteflow.llm.batches import Batches, as_binary, offsets_of, places_within, text_chunks
 from tasteflow.llm.bin_plans import Seating, plan_bins
-from tasteflow.llm.rows import long_id, size_checked, unused_name, whole_text
-from tasteflow.llm.tasks import share
+from tasteflow.llm.rows import long_id, size_checked, whole_text
 from tasteflow.llm.tokenizing import CHUNK_BYTES, TokenEncoder
-from tasteflow.session import task_count
+from tasteflow.session import share, task_count
 from tasteflow.sources.storage import materialize
 
 

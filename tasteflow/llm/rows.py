@@ -16,14 +16,6 @@ def long_id(key: str) -> Column:
     return F.col(key).cast("bigint").alias(key)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with no column of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """The rows that have an id, and of those that share one, a row with the greatest ``content``.
 

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tasteflow.llm.automata import Automaton
 from tasteflow.llm.batches import MEGABYTE, Batches, text_slices
 from tasteflow.llm.rows import whole_text
-from tasteflow.llm.tasks import share
+from tasteflow.session import share
 
 
 class Rule(NamedTuple):

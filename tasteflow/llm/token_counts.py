@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tasteflow.llm.batches import MEGABYTE, offsets_of, text_slices
 from tasteflow.llm.rows import whole_text
-from tasteflow.llm.tasks import share
 from tasteflow.llm.unigram import WORD_MARK, PieceCounter, UnigramVocabulary
+from tasteflow.session import share
 
 CHUNK_BYTES = 4 * MEGABYTE
 MAX_REMEMBERED_WORDS = 600_000

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tasteflow.llm.batches import MEGABYTE, as_binary, as_bytes, offsets_of
+from tasteflow.llm.batches import MEGABYTE, as_binary, as_bytes
 
 CHUNK_BYTES = 4 * MEGABYTE
 MAX_REMEMBERED_BYTES = 32 * MEGABYTE

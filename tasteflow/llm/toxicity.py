@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import to_lists
+from tasteflow.functions.names import unused_name
 from tasteflow.llm.batches import MEGABYTE, Batches, offsets_of, scramble, text_chunks, text_slices
 from tasteflow.llm.kneser_ney import COUNTS_SCHEMA, ClassModels, count_ngrams, plain_words
-from tasteflow.llm.rows import long_id, size_checked, unused_name, whole_text
-from tasteflow.llm.tasks import share
+from tasteflow.llm.rows import long_id, size_checked, whole_text
 from tasteflow.llm.words import shingles
+from tasteflow.session import share
 from tasteflow.sources.storage import materialize
 
 COUNTING_BYTES = 4 * MEGABYTE
