@@ -6,10 +6,12 @@ read, so that only their frames are shuffled. Tasks reach the folder through ``p
 """
 
 import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,9 @@ from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.llm.batches import MEGABYTE, Batches, as_binary, offsets_of, text_chunks
 from tasteflow.llm.rows import long_id, whole_text
 from tasteflow.llm.seekable import SeekableReader, SeekableWriter, checksum
-from tasteflow.llm.tasks import share
 from tasteflow.llm.tokenizing import CHUNK_BYTES, TokenEncoder
-from tasteflow.session import task_count
-from tasteflow.sources.storage import child
+from tasteflow.session import share, task_count
+from tasteflow.sources.storage import child, is_complete, write_table
 
 COMPRESSION_LEVEL = 3
 # Writers and readers hold a shard's seek table, so by default there are enough shards to keep to this.
@@ -42,7 +43,9 @@ def _absolute(folder: str) -> str:
 
 
 def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(child(folder, f"tokens-{shard:06d}.zst"))
+    """Unlike Hadoop, pyarrow wants the path of a URI to be escaped."""
+    path = child(folder, f"tokens-{shard:06d}.zst")
+    return FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
 
 
 def _shard_bounds(docs: DataFrame, n_shards: int | None) -> np.ndarray:
@@ -78,6 +81,7 @@ def _compress(docs: DataFrame, encoder: TokenEncoder, id_bytes: int, bounds: np.
 def _write_shard(folder: str, shard: int, documents: Iterator[tuple], id_bytes: int) -> pa.RecordBatch:
     """A shard gets its name only when it is whole, so a lost or repeated task leaves no half-written one."""
     file_system, path = _shard_file(folder, shard)
+    file_system.create_dir(posixpath.dirname(path))
     unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=MEGABYTE) as stream:
         writer = SeekableWriter(stream, id_bytes)
@@ -104,6 +108,8 @@ def write_token_files(
     that share an id are all written, one after the other. A folder that already has a manifest is refused.
     """
     folder, encoder = _absolute(folder), TokenEncoder(tokenizer_path, end_id)
+    if is_complete(docs.sparkSession, child(folder, "manifest")):
+        raise FileExistsError(f"{folder} already holds token files. Choose another folder.")
     id_bytes = 2 if encoder.largest_id < 1 << 16 else 4
     docs = docs.select(long_id("doc_id"), whole_text()).where(F.isnotnull("doc_id"))
     bounds = _shard_bounds(docs, n_shards)
@@ -120,8 +126,7 @@ def write_token_files(
         .mapInArrow(write, SHARDS_SCHEMA)
     )
     tokens_before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", tokens_before).write.parquet(child(folder, "manifest"))
-    return read_manifest(docs.sparkSession, folder)
+    return write_table(shards.withColumn("start", tokens_before), child(folder, "manifest"))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
