@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tasteflow.functions.names import unused_name
 from tasteflow.llm.mixing import plan_mix
 from tasteflow.llm.near_duplicates import drop_near_duplicates
 from tasteflow.llm.queries import SOURCE_WEIGHTS, packing_layout, read_corpus_table, training_labels
@@ -32,9 +33,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Blank out credentials. All documents stay, with ``n_chars`` counted anew."""
-    redacted = redact_secrets(docs, infer_secret_grammar(docs))
-    return redacted.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
+    """Blank out credentials. All documents stay, and those that change get their new ``n_chars``."""
+    original = unused_name(docs, "original")
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")), infer_secret_grammar(docs))
+    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
