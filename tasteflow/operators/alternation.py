@@ -1,7 +1,8 @@
-"""Alternating least squares for what MLlib cannot do: hot keys, and a start from given vectors.
+"""Alternating least squares as Spark aggregations.
 
 The ratings are reduced to one total per user and movie, which disposes of hot users and repeated rows. A movie's
-vector follows from sums that all tasks contribute to, which disposes of hot movies.
+vector follows from sums that all tasks contribute to, which disposes of hot movies. MLlib's ALS, by contrast, holds all
+ratings of a movie in one task, takes only 32-bit ids and cannot start from given vectors.
 """
 
 import math
@@ -12,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +20,10 @@ from tasteflow.functions.arrays import to_lists, to_matrix, to_ragged
 from tasteflow.functions.regression import Pairs, Ridge
 from tasteflow.functions.splits import TRAIN
 from tasteflow.operators import least_squares
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import pair_totals
 from tasteflow.session import sized_task_count
-from tasteflow.sources.storage import materialize
+from tasteflow.sources.storage import child, materialize, scratch_folder, scratch_scope, write_table
 
 MIN_RATINGS_PER_TASK = 100_000
 MAX_RATINGS_PER_TASK = 20_000_000
@@ -44,8 +45,8 @@ class Alternation(ABC):
         """The best ``features`` of every user with a training rating."""
 
     @abstractmethod
-    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
-        """The ``movies`` with the best ``features`` for the users of :meth:`fit_users`, if they have training ratings.
+    def iterate(self, ridge: Ridge, movies: DataFrame, times: int = 1) -> DataFrame:
+        """Fit the users, and then to them the ``movies`` that have training ratings, one or more ``times``.
 
         For each split, ``<split>_explained`` is by how much the new squared errors on these users' ratings of the
         movie fall short of the squared ratings. So the error of an iteration takes no further pass.
@@ -56,11 +57,11 @@ class Alternation(ABC):
         return ", ".join(["movie_id bigint, features array<double>", *map("{}_explained double".format, self.splits)])
 
 
-def _solve_movies(ridge: Ridge, ids: pa.Array, old: np.ndarray, moments: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+def _solve_movies(ridge: Ridge, old: np.ndarray, moments: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
     vectors, rated = old.copy(), moments[TRAIN][:, 0] > 0
     vectors[rated] = ridge.solve(moments[TRAIN][rated])
     explained = {f"{split}_explained": ridge.explained(sums, vectors) for split, sums in moments.items()}
-    return pa.record_batch({"movie_id": ids, "features": to_lists(vectors), **explained})
+    return {"features": to_lists(vectors), **explained}
 
 
 @dataclass(frozen=True)
@@ -73,16 +74,24 @@ class JoinedAlternation(Alternation):
         training = self.totals.where(F.col("split_name") == TRAIN)
         return least_squares.fit_users(ridge, training, movies).select("user_id", "features")
 
-    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
+    def iterate(self, ridge: Ridge, movies: DataFrame, times: int = 1) -> DataFrame:
+        for _ in range(times):
+            path = child(scratch_folder(movies.sparkSession), "movies")
+            with scratch_scope(movies.sparkSession):
+                movies = write_table(self._refit_movies(ridge, movies.select("movie_id", "features")), path)
+        return movies
+
+    def _refit_movies(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
         users, splits = materialize(self.fit_users(ridge, movies)), list(self.splits)
 
         def solve(batches: Batches) -> Batches:
             for batch in batches:
                 moments = {split: to_matrix(batch[split], ridge.n_moments) for split in splits}
-                yield _solve_movies(ridge, batch["movie_id"], to_matrix(batch["features"], ridge.rank), moments)
+                solved = _solve_movies(ridge, to_matrix(batch["features"], ridge.rank), moments)
+                yield pa.record_batch({"movie_id": batch["movie_id"], **solved})
 
         sums = (
-            self.totals.join(users, "user_id")
+            look_up(self.totals, user_id=users)
             .groupBy("movie_id", "split_name")
             .agg(least_squares.moments(ridge, users))
             .groupBy("movie_id")
@@ -90,8 +99,7 @@ class JoinedAlternation(Alternation):
             .agg(F.first("moments"))
         )
         filled = {split: F.coalesce(split, F.array_repeat(F.lit(0.0), ridge.n_moments)) for split in splits}
-        solved = movies.join(sums, "movie_id", "left").withColumns(filled).mapInArrow(solve, self._iterated_schema)
-        return materialize(solved)
+        return movies.join(sums, "movie_id", "left").withColumns(filled).mapInArrow(solve, self._iterated_schema)
 
 
 def _pairs(baskets: pa.StructArray, movie_ids: pa.Array) -> Pairs:
@@ -100,6 +108,11 @@ def _pairs(baskets: pa.StructArray, movie_ids: pa.Array) -> Pairs:
     return Pairs(np.repeat(np.arange(len(sizes)), sizes), np.asarray(pc.index_in(rated, movie_ids)), n, total)
 
 
+def _collect_vectors(ridge: Ridge, movies: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    ids, vectors = movies.select("movie_id", "features").toArrow().columns
+    return ids.combine_chunks(), to_matrix(vectors, ridge.rank).copy()
+
+
 @dataclass(frozen=True)
 class BroadcastAlternation(Alternation):
     """For a catalogue that has been measured to be small.
@@ -111,12 +124,8 @@ class BroadcastAlternation(Alternation):
     baskets: DataFrame
     n_reducers: int
 
-    def _broadcast(self, ridge: Ridge, movies: DataFrame) -> Broadcast:
-        ids, vectors = movies.select("movie_id", "features").toArrow().columns
-        return movies.sparkSession.sparkContext.broadcast((ids.combine_chunks(), to_matrix(vectors, ridge.rank)))
-
     def fit_users(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
-        shared = self._broadcast(ridge, movies)
+        shared = movies.sparkSession.sparkContext.broadcast(_collect_vectors(ridge, movies))
 
         def fit(batches: Batches) -> Batches:
             ids, vectors = shared.value
@@ -126,8 +135,17 @@ class BroadcastAlternation(Alternation):
 
         return self.baskets.select("user_id", TRAIN).mapInArrow(fit, "user_id bigint, features array<double>")
 
-    def iterate(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
-        shared, splits = self._broadcast(ridge, movies), self.splits
+    def iterate(self, ridge: Ridge, movies: DataFrame, times: int = 1) -> DataFrame:
+        ids, vectors = _collect_vectors(ridge, movies)
+        for _ in range(times):
+            solved = self._refit_rated_movies(ridge, ids, vectors)
+            vectors[np.asarray(pc.index_in(solved["movie_id"], ids))] = to_matrix(solved["features"], ridge.rank)
+        explained = solved.drop_columns(["movie_id", "features"]).take(pc.index_in(ids, solved["movie_id"]))
+        columns = [ids, to_lists(vectors), *(column.fill_null(0.0) for column in explained.columns)]
+        return movies.sparkSession.createDataFrame(pa.table(columns, solved.column_names)).coalesce(1)
+
+    def _refit_rated_movies(self, ridge: Ridge, movie_ids: pa.Array, movie_vectors: np.ndarray) -> pa.Table:
+        shared, splits = self.baskets.sparkSession.sparkContext.broadcast((movie_ids, movie_vectors)), self.splits
 
         def sum_users(batches: Batches) -> Batches:
             ids, vectors = shared.value
@@ -137,7 +155,8 @@ class BroadcastAlternation(Alternation):
                 users = ridge.fit(pairs[TRAIN], len(batch), vectors)
                 for split in splits:
                     sums[split] += ridge.moments(pairs[split].swapped(), len(ids), users)
-            yield pa.record_batch({"row": np.arange(len(ids)), **{split: to_lists(sums[split]) for split in splits}})
+            touched = np.flatnonzero(np.any([moments.any(axis=1) for moments in sums.values()], axis=0))
+            yield pa.record_batch({"row": touched, **{split: to_lists(sums[split][touched]) for split in splits}})
 
         def sum_tasks(batches: Batches) -> Batches:
             ids, vectors = shared.value
@@ -147,15 +166,20 @@ class BroadcastAlternation(Alternation):
                 own[rows] = True
                 for split in splits:
                     sums[split][rows] += np.add.reduceat(to_matrix(batch[split], ridge.n_moments), starts)
-            yield _solve_movies(ridge, ids.filter(own), vectors[own], {split: sums[split][own] for split in splits})
-
-        return (
-            self.baskets.select(*splits)
-            .mapInArrow(sum_users, ", ".join(["row bigint", *map("{} array<double>".format, splits)]))
-            .repartition(self.n_reducers, "row")
-            .sortWithinPartitions("row")
-            .mapInArrow(sum_tasks, self._iterated_schema)
-        )
+            solved = _solve_movies(ridge, vectors[own], {split: sums[split][own] for split in splits})
+            yield pa.record_batch({"movie_id": ids.filter(own), **solved})
+
+        try:
+            return (
+                self.baskets.select(*splits)
+                .mapInArrow(sum_users, ", ".join(["row bigint", *map("{} array<double>".format, splits)]))
+                .repartition(self.n_reducers, "row")
+                .sortWithinPartitions("row")
+                .mapInArrow(sum_tasks, self._iterated_schema)
+                .toArrow()
+            )
+        finally:
+            shared.destroy()
 
 
 def prepare_alternation(

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import rating_counts
 from tasteflow.operators.ratings import HIGHEST_STARS, LIKED_FROM, LOWEST_STARS, PAIR, with_split
 from tasteflow.operators.recommend import for_users, recommend
-from tasteflow.operators.reports import one_row_each, stack_sides
+from tasteflow.operators.reports import one_row_each, stack_sides, union_all
 from tasteflow.operators.scoring import score_pairs, with_vectors
 from tasteflow.sources.storage import materialize, materialize_all
 
@@ -42,6 +42,31 @@ def accuracy_by_split(ratings: DataFrame, model: FactorModel) -> DataFrame:
     return one_row_each(report, "split_name", SPLITS, counts=["n_rows", "n_scored"])
 
 
+def accuracies(ratings: DataFrame, models: Sequence[TrainedModel]) -> DataFrame:
+    """Like :func:`accuracy` in one pass, for models of the same training ratings. ``rmses`` has a value for each."""
+
+    def side_by_side(key: str, sides: list[DataFrame]) -> DataFrame:
+        """The vectors of all models end to end."""
+        numbered = union_all(side.withColumn("model", F.lit(number)) for number, side in enumerate(sides))
+        in_order = F.sort_array(F.collect_list(F.struct("model", "features")))
+        return numbered.groupBy(key).agg(F.flatten(in_order.features).alias(f"by_{key}"))
+
+    users, movies = materialize_all(
+        side_by_side("user_id", [model.users for model in models]),
+        side_by_side("movie_id", [model.movies for model in models]),
+    )
+    ends = list(accumulate((model.rank for model in models), initial=0))
+    products = list(map("{} * {}".format, components("by_user_id", ends[-1]), components("by_movie_id", ends[-1])))
+    errors = [F.expr(f"rating - ({' + '.join(products[start:end])})") for start, end in pairwise(ends)]
+    known = F.isnotnull("by_user_id") & F.isnotnull("by_movie_id")
+    deviation = F.col("rating") - F.lit(models[0].mean_rating).cast("double")
+    return look_up(ratings, "left", user_id=users, movie_id=movies).agg(
+        F.count_if(known).alias("n_scored"),
+        root_mean_square(F.when(known, deviation)).alias("baseline_rmse"),
+        F.array(*map(root_mean_square, errors)).alias("rmses"),
+    )
+
+
 def fanout_rmse(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """Per ``split_name``, the RMSE that results from joining ratings to their predictions by user and movie.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.errors import error
 from tasteflow.functions.splits import N_FOLDS, TEST, VALIDATION, fold, is_train, split_name
 from tasteflow.model import AlsSettings, FactorModel, TrainedModel
-from tasteflow.operators.evaluation import accuracy, accuracy_by_split
+from tasteflow.operators.evaluation import accuracies, accuracy, accuracy_by_split
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.reports import small_table, union_all
 from tasteflow.operators.scoring import score_pairs
@@ -47,18 +47,17 @@ def grid_search(ratings: DataFrame, grid: Sequence[AlsSettings]) -> tuple[Traine
     """
     spark = ratings.sparkSession
     models = train_models(ratings.where(is_train()), grid)
-    validation = ratings.where(split_name() == VALIDATION)
-    results = concurrently(spark, [accuracy(validation, model).first for model in models])
-    errors = [math.inf if result.rmse is None else result.rmse for result in results]
+    n_scored, baseline_rmse, rmses = accuracies(ratings.where(split_name() == VALIDATION), models).first()
+    errors = [math.inf if rmse is None else rmse for rmse in rmses]
     chosen = models[errors.index(min(errors))]
     test_rmse = accuracy(ratings.where(split_name() == TEST), chosen).first().rmse
     report = [
         (
             *(model.rank, model.settings.iterations, model.settings.regularization),
-            *(result.n_scored, result.baseline_rmse, result.rmse),
+            *(n_scored, baseline_rmse, rmse),
             *((True, test_rmse) if model is chosen else (False, None)),
         )
-        for model, result in zip(models, results)
+        for model, rmse in zip(models, rmses)
     ]
     return chosen, small_table(spark, report, SEARCH_SCHEMA)
 

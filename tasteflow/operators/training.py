@@ -1,13 +1,13 @@
 """Training factor models by alternating least squares.
 
-MLlib's ALS does the work wherever it can. It holds all ratings of a user or movie in the memory of one task, so a hot
-key slows down each of its stages and at scale breaks them, and it takes only 32-bit ids. The ratings are therefore
-measured first. Beyond its limits, :mod:`alternation` minimises the same objective.
+The start depends only on the seed and the movie ids, and :mod:`alternation` solves each step exactly. So the same
+ratings and settings give the same model, up to rounding, on a laptop and on a cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,56 +15,13 @@ from pyspark.sql import functions as F
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import TRAIN
-from tasteflow.model import AlsSettings, FactorModel, TrainedModel
+from tasteflow.model import AlsSettings, TrainedModel
 from tasteflow.operators.alternation import Alternation, prepare_alternation
-from tasteflow.operators.mllib_als import MAX_CODES, assign_codes, fit_with_mllib, needs_code
 from tasteflow.operators.ratings import PAIR
-from tasteflow.session import concurrently, sized_task_count
+from tasteflow.session import concurrently
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import materialize, scratch_folder, scratch_scope
 
-MIN_RATINGS_PER_BLOCK = 50_000
-MAX_RATINGS_PER_BLOCK = 10_000_000
-# Each of MLlib's first tasks keeps a buffer for every pair of a user block and a movie block.
-MAX_BLOCKS = 512
-# A user or movie with no more ratings than this is harmless in any block.
-MIN_HOT_RATINGS = 100_000
-# Far larger ratings, such as a mistyped reply, make MLlib's equations singular and fail its job.
-MAX_RATING = 10_000.0
-
-Solver = Callable[[AlsSettings], FactorModel]
-
-
-class _Side(NamedTuple):
-    """What one aggregation by user, or one by movie, tells about the ratings."""
-
-    n_ratings: int
-    mean_rating: float | None
-    n_ids: int
-    n_coded: int
-    largest_group: int | None
-    largest_rating: float | None
-
-
-def _measure(ratings: DataFrame, key: str) -> _Side:
-    groups = ratings.groupBy(key).agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.max(F.abs("rating")).alias("largest")
-    )
-    facts = groups.agg(
-        F.zeroifnull(F.sum("n")).alias("n_ratings"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
-        F.count("*").alias("n_ids"),
-        F.count_if(needs_code(key)).alias("n_coded"),
-        F.max("n").alias("largest_group"),
-        F.max("largest").alias("largest_rating"),
-    )
-    return _Side(**facts.first().asDict())
-
-
-def _empty_model(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    users, movies = (ratings.limit(0).select(key, F.array().alias("features")) for key in PAIR)
-    return FactorModel(users, movies, settings.rank)
-
 
 def _objective(settings: AlsSettings) -> Ridge:
     """With implicit feedback a pair that occurs has the target 1, and weighs ``confidence`` more than the others.
@@ -76,38 +33,14 @@ def _objective(settings: AlsSettings) -> Ridge:
     return Ridge(settings.rank, settings.regularization / settings.confidence, background=1 / settings.confidence)
 
 
-def _alternate(prepared: Alternation, movie_ids: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Alternate from seeded random movie vectors. As in MLlib, the users are solved last."""
-    draws = [seeded_uniform(settings.seed, "movie_id", F.lit(axis)) for axis in range(settings.rank)]
-    ridge, movies = _objective(settings), movie_ids.withColumn("features", F.array(draws))
-    for _ in range(settings.iterations):
-        movies = prepared.iterate(ridge, movies).select("movie_id", "features")
-    movies = materialize(movies)
-    return FactorModel(prepared.fit_users(ridge, movies), movies, settings.rank)
-
-
-def _mllib_solver(ratings: DataFrame, movies: _Side) -> Solver | None:
-    """MLlib's ALS, unless the ratings or ids are too many or too large for it, or some key outweighs a whole block."""
-    n_ratings = movies.n_ratings
-    wanted = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_BLOCK, MAX_RATINGS_PER_BLOCK)
-    n_blocks = min(wanted, MAX_BLOCKS)
-
-    def suits(side: _Side) -> bool:
-        return side.largest_group <= max(MIN_HOT_RATINGS, n_ratings / n_blocks) and side.n_coded <= MAX_CODES
-
-    if n_ratings > n_blocks * MAX_RATINGS_PER_BLOCK or movies.largest_rating > MAX_RATING or not suits(movies):
-        return None
-    users = _measure(ratings, "user_id")
-    if not suits(users):
-        return None
-    codes = {key: assign_codes(ratings, key, side.n_coded) for key, side in zip(PAIR, (users, movies)) if side.n_coded}
-    return partial(fit_with_mllib, ratings, n_blocks, codes)
-
-
-def _alternating_solver(ratings: DataFrame, movies: _Side, max_rank: int) -> Solver:
-    training = ratings.withColumn("split_name", F.lit(TRAIN))
-    prepared = prepare_alternation(training, movies.n_ratings, movies.n_ids, max_rank)
-    return partial(_alternate, prepared, materialize(ratings.select("movie_id").distinct()))
+def _snapshots(prepared: Alternation, movie_ids: DataFrame, stops: Sequence[AlsSettings]) -> Iterator[DataFrame]:
+    """The movie vectors of one training at each of its ``stops``, which differ only in their ascending iterations."""
+    draws = [seeded_uniform(stops[0].seed, "movie_id", F.lit(axis)) for axis in range(stops[0].rank)]
+    movies, n_done = movie_ids.select("movie_id", F.array(draws).alias("features")), 0
+    for stop in stops:
+        if stop.iterations > n_done:
+            movies, n_done = prepared.iterate(_objective(stop), movies, stop.iterations - n_done), stop.iterations
+        yield movies
 
 
 def train_models(
@@ -115,23 +48,30 @@ def train_models(
 ) -> list[TrainedModel]:
     """Train models side by side on all given ratings, and return them as saved, to scratch by default, and loaded.
 
-    For implicit feedback, pass each pair once, with a rating of 1.
+    The users are solved last. Models that differ only in their number of iterations are snapshots of one training. For
+    implicit feedback, pass each pair once, with a rating of 1.
     """
-    spark, ratings = ratings.sparkSession, ratings.select(*PAIR, "rating")
+    spark, ratings = ratings.sparkSession, ratings.select(*PAIR, "rating", F.lit(TRAIN).alias("split_name"))
     paths = save_to or [scratch_folder(spark) for _ in all_settings]
-    movies, max_rank = _measure(ratings, "movie_id"), max(settings.rank for settings in all_settings)
-
-    def train(fit: Solver, settings: AlsSettings, path: str) -> TrainedModel:
-        fitted = fit(settings)
-        model = TrainedModel(fitted.users, fitted.movies, fitted.rank, settings, movies.n_ratings, movies.mean_rating)
-        return save_model(model, path)
+    trainings = defaultdict(dict)
+    for settings, path in sorted(zip(all_settings, paths, strict=True), key=lambda run: run[0].iterations):
+        trainings[replace(settings, iterations=1)][path] = settings
 
     with scratch_scope(spark):
-        if movies.n_ratings:
-            solver = _mllib_solver(ratings, movies) or _alternating_solver(ratings, movies, max_rank)
-        else:
-            solver = partial(_empty_model, ratings)
-        return concurrently(spark, [partial(train, solver, *run) for run in zip(all_settings, paths, strict=True)])
+        rated = materialize(ratings.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+        n_movies, n_ratings, mean = rated.selectExpr("count(*)", "zeroifnull(sum(n))", "sum(total) / sum(n)").first()
+        prepared = prepare_alternation(ratings, n_ratings, n_movies, max(settings.rank for settings in all_settings))
+
+        def save(path: str, settings: AlsSettings, movies: DataFrame) -> tuple[str, TrainedModel]:
+            users = prepared.fit_users(_objective(settings), movies)
+            return path, save_model(TrainedModel(users, movies, settings.rank, settings, n_ratings, mean), path)
+
+        def train(stops: dict[str, AlsSettings]) -> list[tuple[str, TrainedModel]]:
+            return list(map(save, stops, stops.values(), _snapshots(prepared, rated, list(stops.values()))))
+
+        saved = concurrently(spark, [partial(train, stops) for stops in trainings.values()])
+    models = dict(model for of_training in saved for model in of_training)
+    return [models[path] for path in paths]
 
 
 def train_model(ratings: DataFrame, settings: AlsSettings, save_to: str | None = None) -> TrainedModel:
