@@ -6,9 +6,10 @@ from tasteflow.model import FactorModel
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
 from tasteflow.operators.scoring import sound_vectors
+from tasteflow.sources.models import saved_settings
 from tasteflow.sources.tables import read_table
 
-STORED_RANK = 8
+DEFAULT_STORED_RANK = 8
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +27,26 @@ def read_personal_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_ratings(read_table(spark, data_dir, "personal_scores"))
 
 
+def stored_rank(spark: SparkSession, data_dir: str) -> int:
+    """The rank of the stored model: as in its description, if it was saved with one."""
+    settings = saved_settings(spark, data_dir)
+    return settings.rank if settings else DEFAULT_STORED_RANK
+
+
 def read_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's sound user vectors."""
-    return sound_vectors(read_table(spark, data_dir, "user_factors"), STORED_RANK)
+    return sound_vectors(read_table(spark, data_dir, "user_factors"), stored_rank(spark, data_dir))
 
 
 def read_movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's sound movie vectors."""
-    return sound_vectors(read_table(spark, data_dir, "movie_factors"), STORED_RANK)
+    return sound_vectors(read_table(spark, data_dir, "movie_factors"), stored_rank(spark, data_dir))
 
 
 def read_stored_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The stored model."""
-    return FactorModel(read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir), STORED_RANK)
+    users, movies = read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir)
+    return FactorModel(users, movies, stored_rank(spark, data_dir))
 
 
 USABLE_CTE = """

@@ -19,12 +19,12 @@ from tasteflow.operators.reports import stack_sides, union_all
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.training import train_model, train_models
 from tasteflow.plans.inputs import (
-    STORED_RANK,
     USABLE_CTE,
     read_movie_vectors,
     read_movies,
     read_ratings,
     read_stored_model,
+    stored_rank,
 )
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import child, materialize, scratch_folder
@@ -54,10 +54,10 @@ def check_model_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(convergence(train, model).select(F.lit(name).alias("model"), "*") for name, model in trained)
 
 
-def challenge_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a newly trained rank-12 model beats the stored one on validation clearly enough to take its place."""
+def challenge_stored_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a new rank-12 ``challenger``, and say if it beats the stored model clearly enough to take its place."""
     ratings = read_ratings(spark, data_dir)
-    challenger = train_model(ratings.where(is_train()), RANK12)
+    challenger = train_model(ratings.where(is_train()), RANK12, child(output or scratch_folder(spark), "challenger"))
     validation = ratings.where(split_name() == VALIDATION)
     return selection.challenge(validation, read_stored_model(spark, data_dir), challenger)
 
@@ -113,7 +113,7 @@ def predict_cold_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored model on the current history, and report the error after each iteration."""
     vectors = read_movie_vectors(spark, data_dir)
-    settings = AlsSettings(STORED_RANK, REFRESH_ITERATIONS, REFIT_REGULARIZATION)
+    settings = AlsSettings(stored_rank(spark, data_dir), REFRESH_ITERATIONS, REFIT_REGULARIZATION)
     return refresh_model(read_ratings(spark, data_dir), vectors, settings, output or scratch_folder(spark))
 
 

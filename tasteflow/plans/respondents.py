@@ -13,11 +13,11 @@ from tasteflow.operators.popularity import most_rated, rating_counts
 from tasteflow.operators.recommend import unseen_movies
 from tasteflow.plans.inputs import (
     REPLIES_CTE,
-    STORED_RANK,
     read_movie_vectors,
     read_movies,
     read_personal_ratings,
     read_ratings,
+    stored_rank,
 )
 from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import read_table
@@ -61,7 +61,7 @@ EXCEPT SELECT user_id, movie_id FROM personal
 def fold_in_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents' taste vectors, component by component, from their few scores and the stored movie vectors."""
     vectors = read_movie_vectors(spark, data_dir)
-    tastes = questionnaire.fold_in(read_personal_ratings(spark, data_dir), vectors, STORED_RANK)
+    tastes = questionnaire.fold_in(read_personal_ratings(spark, data_dir), vectors, stored_rank(spark, data_dir))
     return tastes.select("*", F.posexplode("features").alias("dim", "weight")).select(
         "user_id", "dim", F.col("n_ratings").alias("n_replies"), "weight"
     )
@@ -70,14 +70,14 @@ def fold_in_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's ten best movies without retraining, each with the reply that it owes most to."""
     vectors, movies = read_movie_vectors(spark, data_dir), read_movies(spark, data_dir)
-    lists = with_titles(explained_lists(read_personal_ratings(spark, data_dir), vectors, STORED_RANK, movies), movies)
-    return with_titles(lists, movies, key="because_id", title="because_title")
+    lists = explained_lists(read_personal_ratings(spark, data_dir), vectors, stored_rank(spark, data_dir), movies)
+    return with_titles(with_titles(lists, movies), movies, key="because_id", title="because_title")
 
 
 def questionnaire_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prediction error of existing users depends on the number of popular movies that they have scored."""
     vectors = read_movie_vectors(spark, data_dir)
-    return questionnaire.replay_questionnaire(read_ratings(spark, data_dir), vectors, STORED_RANK)
+    return questionnaire.replay_questionnaire(read_ratings(spark, data_dir), vectors, stored_rank(spark, data_dir))
 
 
 def adaptive_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:

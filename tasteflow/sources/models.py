@@ -17,8 +17,8 @@ DESCRIPTION_FILE = "model.json"
 def save_model(model: TrainedModel, path: str) -> TrainedModel:
     """Save a model and return it as loaded again.
 
-    The vector tables have the names and schemas of the stored model in a data folder, so they can take its place.
-    The description is blank while they are written, which marks the model as incomplete.
+    The vector tables have the names and schemas of the stored model in a data folder, so together with the description
+    they can take its place. The description is blank while they are written, which marks the model as incomplete.
     """
     spark = model.users.sparkSession
     features = F.col("features").cast("array<float>")
@@ -33,6 +33,12 @@ def save_model(model: TrainedModel, path: str) -> TrainedModel:
     return load_model(spark, path)
 
 
+def saved_settings(spark: SparkSession, path: str) -> AlsSettings | None:
+    """The settings of the model at ``path``, or None if it has no complete description."""
+    description = read_json(spark, child(path, DESCRIPTION_FILE))
+    return AlsSettings(**description["settings"]) if description else None
+
+
 def is_saved_model(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a completely saved model."""
     return bool(read_json(spark, child(path, DESCRIPTION_FILE)))

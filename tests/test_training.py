@@ -6,14 +6,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tasteflow.functions.splits import VALIDATION, is_train, split_name
 from tasteflow.jobs.publishing import publish_lists
 from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings, FactorModel
-from tasteflow.operators import mllib_als, training
+from tasteflow.operators import alternation, training
 from tasteflow.operators.biases import predict_cold
-from tasteflow.operators.evaluation import convergence
+from tasteflow.operators.evaluation import accuracy, convergence
+from tasteflow.operators.recommend import recommend
 from tasteflow.operators.reports import small_table
-from tasteflow.operators.selection import challenge
-from tasteflow.plans import models
+from tasteflow.operators.selection import challenge, grid_search, settings_grid
+from tasteflow.plans import models, serving
 from tasteflow.plans.inputs import read_movies, read_ratings
 from tasteflow.sources.models import DESCRIPTION_FILE, load_model
 from tasteflow.sources.tables import SCHEMAS, read_table
@@ -65,32 +67,21 @@ def test_published_vectors_solve_the_normal_equations(spark, filled_data):
         assert rmse(train.rating - predictions(train, sides["user"], sides["movie"])) < train.rating.std()
 
 
-@pytest.fixture
-def hot_keys(monkeypatch):
-    """Make blocks so small that the busiest user and movie of the awkward data overfill them."""
-    monkeypatch.setattr(training, "MIN_HOT_RATINGS", 20)
-    monkeypatch.setattr(training, "MAX_RATINGS_PER_BLOCK", 20)
-    monkeypatch.delattr(training, "fit_with_mllib")
+def test_the_seed_decides_the_vectors_whatever_the_tasks_and_joins(spark, spark_settings, awkward_data, monkeypatch):
+    def user_vectors(rows, seed):
+        return np.stack(frame(training.train_model(rows, replace(QUICK, seed=seed)).users.orderBy("user_id")).features)
 
+    ratings = read_ratings(spark, awkward_data)
+    in_one_task = user_vectors(ratings, seed=1)
+    assert np.abs(in_one_task - user_vectors(ratings, seed=2)).max() > 0.1
+    monkeypatch.setattr(alternation, "MAX_RATINGS_PER_TASK", 100)
+    np.testing.assert_allclose(user_vectors(ratings.repartition(7), seed=1), in_one_task, atol=1e-5)
+    monkeypatch.setattr(alternation, "MAX_MOMENTS_BYTES", 0)
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
+        np.testing.assert_allclose(user_vectors(ratings, seed=1), in_one_task, atol=1e-5)
 
-def assert_the_seed_decides(ratings):
-    first, again, other = (
-        np.stack(frame(training.train_model(rows, replace(QUICK, seed=seed)).users.orderBy("user_id")).features)
-        for rows, seed in ((ratings, 1), (ratings.repartition(7), 1), (ratings, 2))
-    )
-    np.testing.assert_allclose(first, again, atol=1e-4)
-    assert np.abs(first - other).max() > 0.1
 
-
-def test_the_seed_decides_the_vectors(spark, awkward_data):
-    assert_the_seed_decides(read_ratings(spark, awkward_data))
-
-
-def test_the_seed_decides_the_vectors_with_hot_keys(spark, awkward_data, hot_keys):
-    assert_the_seed_decides(read_ratings(spark, awkward_data))
-
-
-def test_training_with_hot_keys_is_plain_alternation(spark, spark_settings, awkward_data, hot_keys, any_catalogue):
+def test_training_is_plain_alternation(spark, spark_settings, awkward_data, any_catalogue):
     with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         before, after = training.train_models(read_ratings(spark, awkward_data), [replace(QUICK, iterations=2), QUICK])
     rows, movies = usable_rows(awkward_data), vectors_by_id(after.movies)
@@ -99,25 +90,6 @@ def test_training_with_hot_keys_is_plain_alternation(spark, spark_settings, awkw
     np.testing.assert_allclose([movies[movie] for movie in expected], list(expected.values()), atol=1e-4)
 
 
-def test_wide_ids_keep_apart_when_several_tasks_code_them(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(mllib_als, "CODES_PER_TASK", 2)
-    model = training.train_model(read_ratings(spark, awkward_data), QUICK)
-    users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
-    assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
-
-
-@pytest.mark.parametrize(
-    "limits", [{"MAX_CODES": 2}, {"MAX_BLOCKS": 2, "MAX_RATINGS_PER_BLOCK": 400}], ids=["wide ids", "ratings"]
-)
-def test_training_goes_on_with_more_than_mllib_can_take(spark, awkward_data, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(training, name, value)
-    monkeypatch.delattr(training, "fit_with_mllib")
-    model = training.train_model(read_ratings(spark, awkward_data), QUICK)
-    users, movies = vectors_by_id(model.users), vectors_by_id(model.movies)
-    assert_users_are_optimal(usable_rows(awkward_data), users, movies, QUICK.regularization)
-
-
 def test_a_mistyped_huge_rating_does_not_fail_the_training(spark, awkward_data):
     ratings = read_ratings(spark, awkward_data).select("user_id", "movie_id", "rating")
     mistyped = ratings.union(small_table(spark, [(1, 9_999, 2e9)], "user_id bigint, movie_id bigint, rating double"))
@@ -143,11 +115,7 @@ def assert_implicit_objective_is_minimised(ratings):
     assert_optimal(after.users, after.movies, occurs)
 
 
-def test_implicit_feedback(spark, awkward_data):
-    assert_implicit_objective_is_minimised(read_ratings(spark, awkward_data))
-
-
-def test_implicit_feedback_with_hot_keys(spark, awkward_data, hot_keys, any_catalogue):
+def test_implicit_feedback(spark, awkward_data, any_catalogue):
     assert_implicit_objective_is_minimised(read_ratings(spark, awkward_data))
 
 
@@ -205,10 +173,18 @@ def test_a_challenger_is_judged_by_its_mean_gain_per_user(spark):
     assert figures == pytest.approx([3, 100, 3.88**0.5, 0.03**0.5, 2 / 3, 5 / 3]) and not promote
 
 
-def test_a_retrained_model_beats_the_stored_one(spark, sample_data):
-    verdict = models.challenge_stored_model(spark, sample_data).first()
+def test_a_retrained_model_beats_the_stored_one_and_can_take_its_place(spark, sample_data, output):
+    verdict = models.challenge_stored_model(spark, sample_data, output).first()
     assert verdict.promote and verdict.challenger_rmse < verdict.champion_rmse
 
+    promoted = f"{output}/challenger"
+    for name in ("ratings", "movies"):
+        Path(promoted, f"{name}.parquet").symlink_to(Path(sample_data, f"{name}.parquet"))
+    expected = recommend(load_model(spark, promoted), read_movies(spark, promoted), read_ratings(spark, promoted))
+    lists = frame(serving.stored_model_top50(spark, promoted).drop("title"))
+    assert len(lists) > 0
+    assert_same_rows(lists, expected)
+
 
 def test_held_out_predictions_cover_the_scorable_rows_and_beat_the_mean(spark, sample_data):
     rows = usable_rows(sample_data)
@@ -231,6 +207,21 @@ def test_grid_search_chooses_on_validation_and_tests_only_its_choice(spark, samp
     assert max(chosen.validation_rmse, chosen.test_rmse) < 0.8 * chosen.baseline_rmse
 
 
+def test_a_grid_shares_its_trainings_and_equals_separate_ones(spark, awkward_data, monkeypatch):
+    def counted(prepared, ridge, movies, times):
+        iterations.append(times)
+        return iterate(prepared, ridge, movies, times)
+
+    ratings, grid = read_ratings(spark, awkward_data), settings_grid([AlsSettings(2, 1, 0.5), AlsSettings(3, 2, 0.1)])
+    train, validation = ratings.where(is_train()), ratings.where(split_name() == VALIDATION)
+    separate = [accuracy(validation, training.train_model(train, settings)).first()[1:] for settings in grid]
+    iterations, iterate = [], alternation.BroadcastAlternation.iterate
+    monkeypatch.setattr(alternation.BroadcastAlternation, "iterate", counted)
+    report = grid_search(ratings, grid)[1].select("n_scored", "baseline_rmse", "validation_rmse")
+    np.testing.assert_allclose(report.collect(), separate)
+    assert len(grid) == 8 and sum(iterations) == 4 * 2
+
+
 def test_cross_validation_holds_out_each_fold(spark, sample_data):
     rows = usable_rows(sample_data)
     folds = np.fmod(rows.ts, 10).clip(lower=0) // 2
