@@ -19,7 +19,7 @@ from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.operators.broadcasts import collect_if_small
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import task_count
+from tasteflow.session import share, task_count
 from tasteflow.sources.storage import materialize_all
 
 TILE_QUERIES = 8_192
@@ -96,7 +96,7 @@ class Search:
         )
 
 
-def with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
+def _with_barred(queries: DataFrame, targets: DataFrame, barred: DataFrame, search: Search) -> DataFrame:
     """Spread the queries over the cluster, each with its ``barred`` ids among ``targets``, which must be few."""
     lists = (
         barred.join(F.broadcast(targets.select(search.target_key)), search.target_key, "left_semi")
@@ -112,13 +112,13 @@ def top_matches(queries: DataFrame, targets: DataFrame, barred: DataFrame, searc
     few = collect_if_small(targets.select(search.target_key, "features"), search.rank + 1)
     if few is None:
         return top_matches_tiled(queries, targets, barred, search)
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(search.targets(few)))
+    shared = share(queries.sparkSession, search.targets(few))
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from search.run(batch, Targets(*shared.value))
+            yield from search.run(batch, shared.value)
 
-    return with_barred(queries, targets, barred, search).mapInArrow(search_batches, search.schema)
+    return _with_barred(queries, targets, barred, search).mapInArrow(search_batches, search.schema)
 
 
 def top_matches_tiled(queries: DataFrame, targets: DataFrame, barred: DataFrame, search: Search) -> DataFrame:

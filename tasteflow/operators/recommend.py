@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import each_block, hash_block
 from tasteflow.model import FactorModel
 from tasteflow.operators.broadcasts import broadcast_if_small, prefilter
-from tasteflow.operators.catalogue import genre_names, in_catalogue
+from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.clustered_search import ClusteredSearch
 from tasteflow.operators.matching import Search, top_matches, top_matches_tiled
 from tasteflow.operators.popularity import rating_counts
 from tasteflow.session import task_count
@@ -49,6 +50,15 @@ def recommend(model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = L
     return top_matches(model.users, in_catalogue(model.movies, movies), seen, search)
 
 
+def recommend_roughly(model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Like :func:`recommend`, with full lists and true scores, but a few of the best movies may be missed.
+
+    A user scores only the clusters of movies that suit their taste, which is a small part of a large catalogue.
+    """
+    search = ClusteredSearch("user_id", "movie_id", model.rank, k)
+    return top_matches(model.users, in_catalogue(model.movies, movies), seen, search)
+
+
 def for_users(model: FactorModel, users: DataFrame) -> FactorModel:
     """The model with only those users whose ``user_id`` occurs in ``users``."""
     wanted = users.select("user_id").distinct()
@@ -72,23 +82,6 @@ def recommend_or_popular(
     return popular.withColumn("source", F.lit("popular")).unionByName(personal, allowMissingColumns=True)
 
 
-def spread_genres(lists: DataFrame, movies: DataFrame, per_genre: int = 2) -> DataFrame:
-    """Reorder lists so that every genre in them has had ``per_genre`` turns before any gets more.
-
-    A movie counts under its first ``genre``. ``model_place`` is the place that it had before.
-    """
-    genres = movies.select("movie_id", F.get(genre_names(), 0).alias("genre"))
-    turn = F.ceil(F.row_number().over(Window.partitionBy("user_id", "genre").orderBy("model_place")) / per_genre)
-    return (
-        lists.withColumnRenamed("place", "model_place")
-        .join(genres, "movie_id", "left")
-        .repartition("user_id")
-        .withColumn("turn", turn)
-        .withColumn("place", F.row_number().over(Window.partitionBy("user_id").orderBy("turn", "model_place")))
-        .select("user_id", "place", "movie_id", "genre", "score", "model_place")
-    )
-
-
 def audiences(model: FactorModel, movies: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each of the ``movies`` that the model knows, exactly the ``k`` best-scoring users who have not seen it."""
     search = Search("movie_id", "user_id", model.rank, k)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.operators import sketches
-from tasteflow.operators.shortlists import recommend_from_shortlists
+from tasteflow.operators.recommend import recommend_roughly
 from tasteflow.operators.similarity import approximate_neighbours
-from tasteflow.plans.inputs import STORED_RANK, read_movies, read_ratings, read_stored_model, read_user_vectors
+from tasteflow.plans.inputs import read_movies, read_ratings, read_stored_model, read_user_vectors, stored_rank
 from tasteflow.sources.storage import child, scratch_folder, write_table
 
 
@@ -33,9 +33,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 unseen movies for every user of the stored model, without scoring every pair."""
     model = read_stored_model(spark, data_dir)
-    return recommend_from_shortlists(model, read_movies(spark, data_dir), read_ratings(spark, data_dir))
+    return recommend_roughly(model, read_movies(spark, data_dir), read_ratings(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten users of nearly the closest taste for every user, without comparing all pairs."""
-    return approximate_neighbours(read_user_vectors(spark, data_dir), "user_id", STORED_RANK)
+    return approximate_neighbours(read_user_vectors(spark, data_dir), "user_id", stored_rank(spark, data_dir))

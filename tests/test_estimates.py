@@ -1,14 +1,20 @@
 """The approximate queries and the taste segments, against exact answers."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from tasteflow.functions.arrays import to_lists
 from tasteflow.model import FactorModel
+from tasteflow.operators import clustered_search
+from tasteflow.operators.clustered_search import ClusteredSearch
+from tasteflow.operators.recommend import recommend_roughly
 from tasteflow.operators.reports import small_table
-from tasteflow.operators.shortlists import recommend_from_shortlists
 from tasteflow.operators.similarity import approximate_neighbours
 from tasteflow.operators.sketches import estimate_most_rated
 from tasteflow.plans import estimates, serving
@@ -93,22 +99,56 @@ def assert_lists_are_nearly_exact(lists, users, movies, seen, k):
     assert (lists.score >= lists.user_id.map(exact.groupby("user_id").score.min())).mean() >= 0.95
 
 
-def test_shortlists_find_nearly_all_of_the_best_movies(spark, filled_data):
+def test_rough_lists_hold_nearly_all_of_the_best_movies(spark, filled_data):
     users, seen = stored_vectors(filled_data, "user"), pairs_of(usable_rows(filled_data))
     lists = frame(estimates.approx_top50(spark, filled_data))
     assert_lists_are_nearly_exact(lists, users, catalogue_vectors(filled_data), seen, k=50)
 
 
-def test_users_who_have_seen_their_shortlist_still_get_full_lists(spark):
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_users_who_have_seen_their_best_movies_still_get_full_lists(spark, monkeypatch, in_tiles):
+    if in_tiles:
+        monkeypatch.setattr("tasteflow.operators.broadcasts.MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr("tasteflow.operators.matching.TILE_TARGETS", 200)
     random = np.random.default_rng(4)
     users, movies = dict(enumerate(random.normal(size=(600, 4)))), dict(enumerate(random.normal(size=(500, 4))))
     favourites = brute_force_lists({user: users[user] for user in range(60)}, movies, seen=[], k=500)
     seen = sorted(pairs_of(favourites[favourites.place <= 9 * favourites.user_id]))
     model = FactorModel(vector_table(spark, "user_id", users), vector_table(spark, "movie_id", movies), rank=4)
-    lists = recommend_from_shortlists(model, model.movies, small_table(spark, seen, "user_id long, movie_id long"), k=5)
+    lists = recommend_roughly(model, model.movies, small_table(spark, seen, "user_id long, movie_id long"), k=5)
     assert_lists_are_nearly_exact(frame(lists), users, movies, seen, k=5)
 
 
+CATALOGUES = {
+    "zero-centred": lambda random, shape: random.normal(size=shape),
+    "positive": lambda random, shape: 0.7 + 0.3 * random.normal(size=shape),
+    "heavy-tailed": lambda random, shape: random.normal(size=shape) * random.lognormal(size=(shape[0], 1)),
+    "a third equal": lambda random, shape: random.normal(size=shape)[np.arange(shape[0]).clip(min=shape[0] // 3)],
+}
+
+
+@pytest.mark.parametrize("draw", CATALOGUES.values(), ids=CATALOGUES)
+def test_a_small_part_of_100_000_movies_gives_nearly_exact_lists(monkeypatch, draw):
+    def counted(lists, cluster, queries):
+        n_scored.append(len(targets.members[cluster]) * len(queries))
+        visit(lists, cluster, queries)
+
+    def share_of_good_rows(search):
+        (found,) = search.run(queries, targets)
+        return np.mean(np.reshape(found["score"], (300, 50)) >= floors - 1e-9)
+
+    random, search = np.random.default_rng(5), ClusteredSearch("user_id", "movie_id", rank=8, k=50)
+    users, movies = draw(random, (300, 8)), draw(random, (100_000, 8))
+    queries = pa.table({"user_id": range(300), "features": to_lists(users), "barred": [[-1]] * 300})
+    targets = search.targets(pa.table({"movie_id": range(100_000), "features": to_lists(movies)}))
+    floors = np.array([np.partition(movies @ user, -50)[-50:-49] for user in users])
+    assert share_of_good_rows(replace(search, reach=1.0)) == 1
+
+    n_scored, visit = [], clustered_search._Lists.visit
+    monkeypatch.setattr(clustered_search._Lists, "visit", counted)
+    assert share_of_good_rows(search) >= 0.95 and sum(n_scored) < 0.08 * 300 * 100_000
+
+
 def assert_neighbours_are_nearly_exact(found, vectors):
     units = pd.DataFrame({user: vector / np.linalg.norm(vector) for user, vector in vectors.items() if vector.any()}).T
     matrix = units.to_numpy()
