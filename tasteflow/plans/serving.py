@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tasteflow.jobs.publishing import export_lines, exported_lines
 from tasteflow.operators.catalogue import with_titles
-from tasteflow.operators.recommend import audiences, exposure, for_users, recommend, recommend_or_popular, spread_genres
+from tasteflow.operators.recommend import audiences, exposure, for_users, recommend, recommend_or_popular
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.operators.segments import segment_users
 from tasteflow.operators.similarity import nearest_neighbours
+from tasteflow.operators.variety import spread_genres
 from tasteflow.plans.inputs import (
     MODEL_CTE,
-    STORED_RANK,
     USABLE_CTE,
     read_movie_vectors,
     read_movies,
     read_ratings,
     read_stored_model,
     read_user_vectors,
+    stored_rank,
 )
 from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import read_table
@@ -104,23 +105,6 @@ def genre_balanced_top50(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_genres(recommend(read_stored_model(spark, data_dir), movies, read_ratings(spark, data_dir)), movies)
 
 
-BALANCED_LISTS_SQL = f"""
-WITH {LISTS_CTE},
-genres AS (
-    SELECT movie_id, [trim(name, ' ') FOR name IN string_split(lower(genres), '|') IF trim(name, ' ') <> ''][1] AS genre
-    FROM movies
-),
-turns AS (
-    SELECT user_id, movie_id, genre, score, place AS model_place,
-        (row_number() OVER (PARTITION BY user_id, genre ORDER BY place) - 1) // 2 AS turn
-    FROM lists JOIN genres USING (movie_id)
-)
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY turn, model_place))::INTEGER AS place,
-    movie_id, genre, score, model_place
-FROM turns
-"""
-
-
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each catalogue movie is recommended beside how often it is rated, to show coverage and bias."""
     movies, ratings = read_movies(spark, data_dir), read_ratings(spark, data_dir)
@@ -150,7 +134,7 @@ FROM unseen_scores QUALIFY place <= 50
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ten nearest movies in the stored model, for 'more like this' lists."""
-    nearest = nearest_neighbours(read_movie_vectors(spark, data_dir), "movie_id", STORED_RANK)
+    nearest = nearest_neighbours(read_movie_vectors(spark, data_dir), "movie_id", stored_rank(spark, data_dir))
     similar = nearest.withColumnRenamed("neighbour_id", "similar_id")
     return with_titles(similar, read_movies(spark, data_dir), key="similar_id", title="similar_title")
 
@@ -170,4 +154,4 @@ FROM nearest LEFT JOIN movies ON movies.movie_id = similar_id
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's users in ten segments of similar taste."""
-    return segment_users(read_user_vectors(spark, data_dir), STORED_RANK)
+    return segment_users(read_user_vectors(spark, data_dir), stored_rank(spark, data_dir))
