@@ -1,30 +1,44 @@
 """Keeping stored tables up to date as rating and catalogue files are delivered.
 
-A delivery is all rating lines with the same ``delivered_on``, and must be complete when a job is first given it. Each
-job takes only the deliveries that its output folder does not include yet.
+A delivery is all rating lines with the same ``delivered_on``. Its files may come in separate runs: each job records the
+files that its output folder includes, by day and name, and takes only the others.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tasteflow.jobs.loading import ACCEPTED, load_catalogue, route_rating_lines
 from tasteflow.operators.catalogue import catalogue_changes
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH
 from tasteflow.operators.ratings import current_ratings
 from tasteflow.operators.reports import top_per_group
-from tasteflow.sources.storage import child, replacing_writer, write_table
+from tasteflow.sources.storage import child, materialize, replacing_writer, write_table
 from tasteflow.sources.tables import SCHEMAS
 from tasteflow.sources.upserts import UpsertTable, appended, newest_by
 
 START = "start"
 CURRENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, outcome string"
-LEDGER_SCHEMA = "delivered_on date, movie_id bigint, n_added bigint"
+TAKEN_FILES_SCHEMA = "delivered_on date, file_name string, n_lines bigint"
+LEDGER_SCHEMA = f"{TAKEN_FILES_SCHEMA}, movie_id bigint, n_added bigint"
+FILE = ["delivered_on", "file_name"]
 
 
-def _delivery_days(rows: DataFrame) -> list[date]:
-    return sorted(day for (day,) in rows.select("delivered_on").dropna().distinct().collect())
+class ChangedFileError(ValueError):
+    """A file that a job has already taken has come again, on the same day, with other lines."""
+
+
+def _untaken(lines: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that are not ``taken`` yet, with their ``n_lines``, and their lines."""
+    offered = lines.groupBy(FILE).agg(F.count("*").alias("n_lines"))
+    files = materialize(offered.join(taken.selectExpr(*FILE, "n_lines AS n_taken"), FILE, "left"))
+    if changed := files.where("n_lines <> n_taken").first():
+        raise ChangedFileError(f"A file has changed since it was taken: {changed.asDict()}. Give it a new name.")
+    new, key = files.where(F.isnull("n_taken")).drop("n_taken"), F.xxhash64(*FILE).alias("file_key")
+    return new, look_up(lines.select("*", key), "left_semi", file_key=new.select(key))
 
 
 def _merge_outcomes(rows: DataFrame) -> DataFrame:
@@ -48,14 +62,19 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
     table = UpsertTable(spark, child(output, "current_ratings"), CURRENT_SCHEMA, _merge_outcomes)
     table.upsert(current_ratings(history).withColumn("outcome", F.lit("unchanged")), START)
 
-    if pending := [day for day in _delivery_days(lines) if not table.holds(str(day))]:
-        routed = route_rating_lines(lines.where(F.col("delivered_on").isin(pending)), "delivered_on")
+    taken = UpsertTable(spark, child(output, "taken_files"), TAKEN_FILES_SCHEMA, appended)
+    files, new_lines = _untaken(lines, taken.read())
+    label = F.concat_ws("-", "delivered_on", F.hex(F.bit_xor(F.xxhash64("file_name"))))
+    if pending := sorted(files.groupBy("delivered_on").agg(label).collect()):
+        # The files are recorded last. A run that stops before that is repeated, without the deliveries that it merged.
+        routed = route_rating_lines(new_lines, "delivered_on").withColumn("intake", F.lit(taken.version))
         writer = replacing_writer(routed, parsed_path).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(parsed_path, partitionBy=["status", "delivered_on"])
-        accepted = spark.read.schema(routed.schema).parquet(parsed_path).where(F.col("status") == ACCEPTED)
-        for day in pending:
-            delivery = accepted.where(F.col("delivered_on") == day)
-            table.upsert(delivery.withColumn("outcome", F.lit("inserted")), str(day))
+        writer.parquet(parsed_path, partitionBy=["status", "delivered_on", "intake"])
+        parsed = spark.read.schema(routed.schema).parquet(parsed_path)
+        accepted = parsed.where((F.col("status") == ACCEPTED) & (F.col("intake") == taken.version))
+        for day, name in pending:
+            table.upsert(accepted.where(F.col("delivered_on") == day).withColumn("outcome", F.lit("inserted")), name)
+        taken.upsert(files, f"intake-{taken.version}")
     return table.read()
 
 
@@ -76,38 +95,50 @@ def merge_catalogue_lines(movies: DataFrame, lines: DataFrame, output: str, orde
 def count_deliveries(history: DataFrame, lines: DataFrame, output: str, k: int = POPULAR_LIST_LENGTH) -> DataFrame:
     """Count new deliveries on top of ``history``, and write and return the ``most_rated`` movies after each delivery.
 
-    ``count_ledger`` holds what the history and each delivery add to every movie, so no rating is read twice. A
-    backlog of deliveries enters it in one pass and one commit. ``running_counts`` and the lists follow from the ledger
-    alone, so a delivery that turns up late corrects the later lists as well.
+    ``count_ledger`` holds what the history and each delivery add to every movie, and a row for each file that it
+    includes, so no rating is counted twice. A backlog of files enters it in one commit. ``running_counts`` and the
+    lists follow from the ledger alone, so a file that turns up late corrects the later lists as well.
     """
     ledger = UpsertTable(history.sparkSession, child(output, "count_ledger"), LEDGER_SCHEMA, appended)
 
     def additions(rows: DataFrame) -> DataFrame:
         return rows.groupBy("delivered_on", "movie_id").agg(F.count("*").alias("n_added"))
 
-    included = _delivery_days(ledger.read())
-    ledger.upsert(additions(history.withColumn("delivered_on", F.lit(None).cast("date"))), START)
-    if pending := sorted(set(_delivery_days(lines)) - set(included)):
-        # Malformed lines are entered under a null movie, which records a delivery even if it has no others.
-        routed = route_rating_lines(lines.where(F.col("delivered_on").isin(pending)), "delivered_on")
-        ledger.upsert(additions(routed), f"from-{pending[0]}")
+    starting = additions(history.withColumn("delivered_on", F.lit(None).cast("date")))
+    ledger.upsert(starting.to(StructType.fromDDL(LEDGER_SCHEMA)), START)
+    files, new_lines = _untaken(lines, ledger.read().where(F.isnotnull("n_lines")))
+    if not files.isEmpty():
+        accepted = route_rating_lines(new_lines, "delivered_on").where(F.col("status") == ACCEPTED)
+        ledger.upsert(additions(accepted).unionByName(files, allowMissingColumns=True), f"intake-{ledger.version}")
 
-    running = write_table(_running_counts(ledger.read(), included + pending), child(output, "running_counts"))
-    lists = top_per_group(running, "delivered_on", "n_ratings", "movie_id", k)
+    days = sorted(day for (day,) in ledger.read().select("delivered_on").dropna().distinct().collect())
+    running = write_table(_running_counts(ledger.read()), child(output, "running_counts"))
+    lists = top_per_group(_contenders_by_day(running, days, k), "delivered_on", "n_ratings", "movie_id", k)
     return write_table(
         lists.select("delivered_on", "place", "movie_id", "n_ratings", "n_added"), child(output, "most_rated")
     )
 
 
-def _running_counts(ledger: DataFrame, days: list[date]) -> DataFrame:
-    """For each of the ``days`` and each movie rated by then, its ``n_ratings`` so far and ``n_added`` on that day."""
-    entries = ledger.where(F.isnotnull("movie_id"))
-    every_day = {"delivered_on": F.explode(F.lit(days).cast("array<date>")), "n_added": F.lit(0)}
-    so_far = Window.partitionBy("movie_id").orderBy(F.asc_nulls_first("delivered_on"))
+def _running_counts(ledger: DataFrame) -> DataFrame:
+    """A movie's ``n_ratings`` at the start and after each delivery that adds to it. They hold ``until`` the next."""
+    in_order = Window.partitionBy("movie_id").orderBy(F.asc_nulls_first("delivered_on"))
     return (
-        entries.unionByName(entries.select("movie_id").distinct().withColumns(every_day))
+        ledger.where(F.isnotnull("movie_id"))
         .groupBy("delivered_on", "movie_id")
         .agg(F.sum("n_added").alias("n_added"))
-        .withColumn("n_ratings", F.sum("n_added").over(so_far))
-        .where("delivered_on IS NOT NULL AND n_ratings > 0")
+        .withColumns({"n_ratings": F.sum("n_added").over(in_order), "until": F.lead("delivered_on").over(in_order)})
+    )
+
+
+def _contenders_by_day(running: DataFrame, days: list[date], k: int) -> DataFrame:
+    """The counts on each of the ``days`` that may be among its ``k`` greatest.
+
+    Counts only rise. So one that ``k`` others beat on the day that it was reached is on no list while it holds.
+    """
+    holds = "coalesce(delivered_on <= day, true) AND coalesce(day < until, true)"
+    return (
+        top_per_group(running, "delivered_on", "n_ratings", "movie_id", k)
+        .withColumn("day", F.explode(F.lit(days).cast("array<date>")))
+        .where(holds)
+        .selectExpr("day AS delivered_on", "movie_id", "n_ratings", "if(delivered_on = day, n_added, 0) AS n_added")
     )

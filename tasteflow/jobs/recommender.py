@@ -2,6 +2,7 @@
 
 The job runs in stages. A stage reads only what earlier stages have stored, and is marked as finished after all of its
 tables are committed. A restart in the same output folder skips the finished stages and redoes a half-written one.
+It is refused if a setting or an input file has changed since, as the finished stages would then be stale.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from tasteflow.operators.splits import count_splits, split_rows
 from tasteflow.operators.training import train_model
 from tasteflow.session import concurrently
 from tasteflow.sources.models import load_model
-from tasteflow.sources.storage import child, claim_output, read_json, write_json, write_table
+from tasteflow.sources.storage import child, claim_output, describe_files, read_json, write_json, write_table
 from tasteflow.sources.tables import read_replies
 from tasteflow.sources.text import read_lines
 
@@ -184,7 +185,8 @@ def run_recommender(
     """Run or resume the job in ``output``, to its end or until the stage ``stop_after`` has finished."""
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}.")
-    claim_output(spark, output, asdict(config))
+    input_files = describe_files(spark, config.ratings_path, config.catalogue_path, config.replies_path)
+    claim_output(spark, output, asdict(config) | {"input_files": input_files})
     run = RecommenderRun(spark, config, output)
     for stage, do_stage in STAGES.items():
         if run.figures(stage) is None:

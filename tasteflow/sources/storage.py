@@ -109,6 +109,16 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)
 
 
+def publish_edition(rows: DataFrame, path: str, number: int) -> None:
+    """Add an edition of a small table, unless it is there already. Readers of earlier editions are not disturbed."""
+    write_once(rows.sparkSession, child(path, f"edition={number:012d}"), lambda: rows)
+
+
+def latest_edition(spark: SparkSession, path: str) -> str | None:
+    """The Parquet folder of the last committed :func:`publish_edition`, if there is one."""
+    return max(complete_tables(spark, child(path, "edition=*")), default=None)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table, which cuts their lineage and outlives any executor.
 
@@ -150,11 +160,18 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def describe_files(spark: SparkSession, *paths: str) -> dict:
+    """The number and bytes of the files below the ``paths``, and a digest of their names, sizes and times of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    digest = "bit_xor(xxhash64(path, length, modificationTime)) AS digest"
+    return files.selectExpr("count(*) AS n_files", "sum(length) AS n_bytes", digest).first().asDict()
+
+
 def claim_output(spark: SparkSession, output: str, run: dict) -> None:
     """Record which run an output folder belongs to, and refuse to resume it as a different one."""
     path = child(output, "_run.json")
     earlier = read_json(spark, path)
     if earlier is None:
         write_json(spark, path, run)
-    elif earlier != json.loads(json.dumps(run)):
-        raise ValueError(f"{output} holds a run with other inputs or settings: {earlier}. Choose a new folder.")
+    elif changed := [name for name, value in json.loads(json.dumps(run)).items() if earlier.get(name) != value]:
+        raise ValueError(f"{output} holds a run with other inputs or settings: {changed} differ. Choose a new folder.")

@@ -65,7 +65,7 @@ def test_exported_lines_keep_each_user_together_and_restore_the_score(spark, out
 
 def test_merging_goes_on_with_the_first_unfinished_delivery(spark, awkward_data, history, lines, output, monkeypatch):
     def fail_in_april(table, rows, label):
-        if label == "2024-04-01":
+        if label.startswith("2024-04-01"):
             raise OSError("disk full")
         upsert(table, rows, label)
 
@@ -82,14 +82,27 @@ def test_merging_goes_on_with_the_first_unfinished_delivery(spark, awkward_data,
     assert_same_rows(quarantine.select(*malformed.columns), malformed)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (deliveries.merge_ratings, files.MERGED_RATINGS_SQL),
-        (deliveries.count_deliveries, files.MOST_RATED_PER_DELIVERY_SQL),
-    ],
-    ids=["current ratings", "running counts"],
-)
+DELIVERY_JOBS = [
+    pytest.param(deliveries.merge_ratings, files.MERGED_RATINGS_SQL, id="current ratings"),
+    pytest.param(deliveries.count_deliveries, files.MOST_RATED_PER_DELIVERY_SQL, id="running counts"),
+]
+
+
+@pytest.mark.parametrize(("job", "sql"), DELIVERY_JOBS)
+def test_a_second_file_of_a_finished_day_is_taken_exactly_once(awkward_data, history, lines, output, job, sql):
+    job(history, lines.where("file_name <> 'clean.dat'"), output)
+    job(history, lines, output)
+    assert_same_rows(job(history, lines, output), run_sql(awkward_data, sql))
+    with pytest.raises(deliveries.ChangedFileError, match="clean.dat"):
+        job(history, lines.where("line_id > 0"), output)
+
+
+def test_short_lists_equal_a_full_recount(spark, awkward_data, history, lines, output):
+    expected = run_sql(awkward_data, files.MOST_RATED_PER_DELIVERY_SQL).query("place <= 6")
+    assert_same_rows(deliveries.count_deliveries(history, lines, output, k=6), expected)
+
+
+@pytest.mark.parametrize(("job", "sql"), DELIVERY_JOBS)
 def test_deliveries_may_come_late_and_again(awkward_data, history, lines, output, monkeypatch, job, sql):
     monkeypatch.setattr("tasteflow.sources.upserts.PARTS_PER_COMPACTION", 2)
     for months in ([5], [4, 5], [2, 3, 4], [2]):

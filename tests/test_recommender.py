@@ -100,7 +100,6 @@ def test_a_restart_redoes_no_finished_stage(spark, awkward_data, config, output)
     stopped = run_recommender(spark, config, output, stop_after="splits")
     assert stopped.figures("splits") and stopped.figures("model") is None
     stored = set(Path(output).rglob("part-*"))
-    Path(config.ratings_path).write_text("")
 
     assert_run_is_right(run_recommender(spark, config, output), awkward_data)
     finished = set(Path(output).rglob("part-*"))
@@ -127,6 +126,18 @@ def test_a_folder_is_not_resumed_as_a_different_run(spark, config, output):
         run_recommender(spark, replace(config, list_length=10), output)
 
 
+@pytest.mark.parametrize("changed", ["ratings", "replies"])
+def test_a_folder_is_not_resumed_after_an_input_has_changed(spark, config, tmp_path, output, changed):
+    replies = tmp_path / "replies.csv"
+    replies.write_text("user_id,movie_id,score_text\n0,1,4\n")
+    config = replace(config, replies_path=str(replies))
+    run_recommender(spark, config, output, stop_after="load")
+    path = Path(getattr(config, f"{changed}_path"))
+    path.write_bytes(path.read_bytes().replace(b"4", b"5"))
+    with pytest.raises(ValueError, match="input_files"):
+        run_recommender(spark, config, output)
+
+
 def test_a_strict_run_fails_on_malformed_input(spark, config, output):
     with pytest.raises(MalformedInputError, match="rating_lines"):
         run_recommender(spark, replace(config, strict=True), output)
