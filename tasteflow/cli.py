@@ -6,6 +6,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -104,7 +105,8 @@ def _watch_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show its first rows or write all of them."""
     query = named_queries()[args.name]
-    options = {name: value for name in ("output", "interval", "seed") if (value := getattr(args, name)) is not None}
+    given = {name: getattr(args, name) for name in ("output", "interval", "seed", "since")}
+    options = {name: value for name, value in given.items() if value is not None}
     if refused := [f"--{name}" for name in options if name not in inspect.signature(query).parameters]:
         raise SystemExit(f"{args.name} takes no {' or '.join(refused)}.")
     result = query(spark, args.data, **options)
@@ -163,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="for jobs and streams: the folder of their tables, in which they resume")
     query.add_argument("--interval", help="for streams: keep running and look for files this often")
     query.add_argument("--seed", type=int, help="for queries that draw lots or publish a model")
+    query.add_argument("--since", type=date.fromisoformat, help="for online training: the first load date to stream")
     return parser
 
 

@@ -1,17 +1,21 @@
 """Queries that run a streaming job over the files that a data folder holds, and return its final table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
 from tasteflow.plans.inputs import (
     MODEL_CTE,
     SCORED_CTE,
-    STORED_RANK,
     USABLE_CTE,
     read_movie_vectors,
     read_movies,
+    read_ratings,
     read_stored_model,
+    stored_rank,
 )
 from tasteflow.sources.storage import scratch_folder
 from tasteflow.sources.tables import stream_table
@@ -159,12 +163,19 @@ def stream_personal_recommendations(
     personal = personal_ratings(stream_table(spark, data_dir, "personal_scores"))
     vectors, movies = read_movie_vectors(spark, data_dir), read_movies(spark, data_dir)
     output = output or scratch_folder(spark)
-    return learning.refresh_personal_lists(personal, vectors, STORED_RANK, movies, output, interval)
+    return learning.refresh_personal_lists(personal, vectors, stored_rank(spark, data_dir), movies, output, interval)
 
 
 def stream_online_training(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
-    """The stored model's user and movie vectors after they have learned from the ratings as a stream."""
-    model = read_stored_model(spark, data_dir)
-    return learning.train_online(_stream_ratings(spark, data_dir), model, output or scratch_folder(spark), interval)
+    """The stored model's vectors after learning from a stream of all ratings, or of those ``since`` its training."""
+    model, ratings, history = read_stored_model(spark, data_dir), _stream_ratings(spark, data_dir), None
+    if since:
+        is_new = F.col("load_date") >= since
+        ratings, history = ratings.where(is_new), read_ratings(spark, data_dir).where(~is_new)
+    return learning.train_online(ratings, model, output or scratch_folder(spark), interval, history)

@@ -5,7 +5,7 @@ its own, and a Spark aggregation merges the parts by key when the table is read.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +61,15 @@ class UpsertTable:
 
     ``merge`` reduces rows from several batches, numbered in a column ``version``, to the rows of the table. It must
     give the same result when applied in steps. Committed parts are never changed, so readers are never disturbed.
+    They must use :meth:`read`, as a plain Parquet read gives the rows of all parts unmerged. A filter on the columns
+    ``partition_by`` skips whole folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, merge: Merge, partition_by: Sequence[str] = ()
+    ):
         self._spark = spark
+        self._partition_by = partition_by
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
@@ -100,7 +105,9 @@ class UpsertTable:
         return self._spark.read.schema(self._schema).parquet(child(self._path, part.folder))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        write_table(rows.select(self._schema.names), child(self._path, part.folder))
+        rows = rows.select(self._schema.names)
+        gathered = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        write_table(gathered, child(self._path, part.folder), self._partition_by)
         self._parts.append(part)
 
     def _compact(self, version: int, label: str) -> None:

@@ -1,7 +1,7 @@
 """Streams that keep counts and top lists current.
 
 The state of a stream holds the large part, such as every id seen so far. A batch emits only what it changes. That is
-upserted into a table of totals, from which the small report is published anew as plain Parquet.
+upserted into a table of totals, from which a new edition of the small report is published as plain Parquet.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.errors import error
-from tasteflow.functions.splits import ALL_SPLITS, SPLITS
+from tasteflow.functions.splits import ALL_SPLITS, split_name
 from tasteflow.model import FactorModel
 from tasteflow.operators.lines import DEFAULT_NEEDLES, count_lines
 from tasteflow.operators.popularity import most_rated, rating_counts
-from tasteflow.operators.ratings import PAIR, has_odd_clock, with_split
+from tasteflow.operators.ratings import PAIR, has_odd_clock
 from tasteflow.operators.reports import top_per_group
 from tasteflow.operators.scoring import score_pairs
-from tasteflow.sources.storage import child, is_complete, write_table
+from tasteflow.sources.storage import child, latest_edition, publish_edition
 from tasteflow.sources.upserts import Merge, UpsertTable, newest_by, summed_by
-from tasteflow.streaming.runner import arrives_first, first_arrivals, for_each_batch, upsert_from_state, with_batch_time
+from tasteflow.streaming.runner import (
+    first_arrivals,
+    for_each_batch,
+    is_first_arrival,
+    upsert_from_state,
+    with_batch_time,
+)
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -43,11 +49,11 @@ def _keep_report(
 
     def publish(batch: DataFrame, label: str) -> None:
         upsert_from_state(totals, summarise(batch), label)
-        write_table(present(totals.read()), report)
+        publish_edition(present(totals.read()), report, totals.version)
 
     for_each_batch(stream, publish, output, interval)
-    empty = present(no_totals)
-    return spark.read.schema(empty.schema).parquet(report) if is_complete(spark, report) else empty
+    empty, latest = present(no_totals), latest_edition(spark, report)
+    return spark.read.schema(empty.schema).parquet(latest) if latest else empty
 
 
 def track_line_counts(
@@ -59,26 +65,29 @@ def track_line_counts(
 
 def track_split_profile(ratings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Count exactly the ratings, users and movies of each split and of all of them."""
-    # Every rating counts under its user, under its movie, and under the batch that brings it.
-    counters = F.expr("map('user', user_id, 'movie', movie_id, 'batch', batch_time)")
-    counted = with_batch_time(with_split(ratings)).select("*", F.explode(counters).alias("kind", "id"))
-    members = {name: F.col("split_name") == name for name in SPLITS} | {ALL_SPLITS: F.lit(True)}
-    tallies = [
-        F.struct(F.lit(name).alias("split_name"), F.count_if(rows).alias("n_rows"), arrives_first(rows).alias("is_new"))
-        for name, rows in members.items()
-    ]
-    seen = counted.groupBy("kind", "id").agg(F.array(tallies).alias("tallies"))
-    arrivals = seen.select("kind", F.inline("tallies")).where("is_new")
-
-    def summarise(new: DataFrame) -> DataFrame:
+    # Every rating counts under its user, under its movie and under one key for all, in its own split and overall.
+    counters = F.expr("map('user', user_id, 'movie', movie_id, 'rating', 0L)")
+    seen = (
+        with_batch_time(ratings)
+        .withColumn("split_name", F.explode(F.array(split_name(), F.lit(ALL_SPLITS))))
+        .select("*", F.explode(counters).alias("kind", "id"))
+        .groupBy("split_name", "kind", "id")
+        .agg(F.count("*").alias("n_rows"), is_first_arrival().alias("is_new"))
+    )
+
+    def summarise(updated: DataFrame) -> DataFrame:
         kind = F.col("kind")
-        return new.groupBy("split_name").agg(
-            F.sum(F.when(kind == "batch", F.col("n_rows"))).alias("n_ratings"),
-            F.count_if(kind == "user").alias("n_users"),
-            F.count_if(kind == "movie").alias("n_movies"),
+        return updated.groupBy("split_name").agg(
+            F.max(F.when(kind == "rating", F.col("n_rows"))).alias("n_ratings"),
+            F.count_if(F.col("is_new") & (kind == "user")).alias("n_users"),
+            F.count_if(F.col("is_new") & (kind == "movie")).alias("n_movies"),
         )
 
-    return _keep_report(arrivals, output, interval, summed_by("split_name"), summarise)
+    def merge(summaries: DataFrame) -> DataFrame:
+        new_ids = [F.sum(name).alias(name) for name in ("n_users", "n_movies")]
+        return summaries.groupBy("split_name").agg(F.max("n_ratings").alias("n_ratings"), *new_ids)
+
+    return _keep_report(seen, output, interval, merge, summarise)
 
 
 def track_most_rated(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.vectors import components, vector_of
-from tasteflow.model import OTHER_KEY, FactorModel
+from tasteflow.model import OTHER_KEY, FactorModel, TrainedModel
 from tasteflow.operators import least_squares
 from tasteflow.operators.catalogue import in_catalogue, with_titles
 from tasteflow.operators.evaluation import accuracy
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.matching import Search, top_matches
 from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
 from tasteflow.operators.recommend import LIST_LENGTH
@@ -22,8 +23,6 @@ LIST_SCHEMA = "user_id bigint, entries array<struct<place: int, movie_id: bigint
 SCORE_DECIMALS = 6
 
 PROGRESS_SCHEMA = "batch string, n_rows bigint, n_scored bigint, rmse double"
-# What a vector's earlier evidence still weighs at its next update; it was gathered against vectors that have moved.
-RETAINED_SHARE = 0.8
 # How strongly an update is held to the vector that it replaces.
 INERTIA = 1.0
 
@@ -59,15 +58,32 @@ def refresh_personal_lists(
     return with_titles(lists.read().select("user_id", F.inline("entries")), movies)
 
 
+def _evidence(ridge: Ridge, totals: DataFrame, key: str, other: DataFrame) -> DataFrame:
+    """The ``n_gained`` ratings and the moments that each ``key`` has ``gained``, given the ``other`` side's vectors."""
+    other_key = OTHER_KEY[key]
+    return (
+        look_up(totals, **{other_key: other.select(other_key, "features")})
+        .groupBy(key)
+        .agg(F.sum("n").alias("n_gained"), least_squares.moments(ridge, other).alias("gained"))
+    )
+
+
 class _LearningSide:
     """The user or the movie vectors of a model that learns online, stored with the moments that they rest on."""
 
-    def __init__(self, output: str, key: str, start: DataFrame, ridge: Ridge):
+    def __init__(self, output: str, key: str, start: FactorModel, history: DataFrame | None, ridge: Ridge):
         self._key, self._ridge = key, ridge
+        own, other = (start.users, start.movies) if key == "user_id" else (start.movies, start.users)
         schema = f"{key} bigint, n_ratings bigint, features array<double>, evidence array<double>"
-        self.table = UpsertTable(start.sparkSession, child(output, f"vectors_by_{key}"), schema, newest_by(key))
-        unlearned = ["0L AS n_ratings", "CAST(features AS array<double>)", "CAST(NULL AS array<double>) AS evidence"]
-        self.table.upsert(start.selectExpr(key, *unlearned), "start")
+        self.table = UpsertTable(own.sparkSession, child(output, f"vectors_by_{key}"), schema, newest_by(key))
+        if not self.table.holds("start"):
+            if history is None:
+                own = own.withColumn("gained", F.lit(None).cast("array<double>"))
+            else:
+                unmerged = history.selectExpr(*PAIR, "1L AS n", "rating AS total")
+                own = own.join(_evidence(ridge, unmerged, key, other), key, "left")
+            columns = [key, "0L AS n_ratings", "CAST(features AS array<double>)", "gained AS evidence"]
+            self.table.upsert(own.selectExpr(*columns), "start")
         # Newcomers begin at the mean vector, or at a fixed one if the model starts out empty.
         means = [f"coalesce(avg({x}), {1 / axis}D)" for axis, x in enumerate(components("features", ridge.rank), 1)]
         self._newcomer = self.table.batch("start").agg(vector_of(means)).first()[0]
@@ -80,16 +96,11 @@ class _LearningSide:
 
     def learn(self, totals: DataFrame, own: DataFrame, other: DataFrame, label: str) -> DataFrame:
         """Refit the ``own`` rows to a batch, given the ``other`` side's vectors. Store and return the new rows."""
-        other_key = OTHER_KEY[self._key]
-        gained = (
-            totals.join(other.select(other_key, "features"), other_key)
-            .groupBy(self._key)
-            .agg(F.sum("n").alias("n_gained"), least_squares.moments(self._ridge, other).alias("gained"))
-        )
-        blended = F.zip_with("evidence", "gained", lambda old, new: RETAINED_SHARE * old + new)
+        blended = F.zip_with("evidence", "gained", lambda old, new: old + new)
         held_back = least_squares.pulled_towards(self._ridge, "evidence", "features", INERTIA)
         learned = (
-            gained.join(own, self._key)
+            _evidence(self._ridge, totals, self._key, other)
+            .join(own, self._key)
             .withColumn("n_ratings", F.zeroifnull("n_ratings") + F.col("n_gained"))
             .withColumn("evidence", F.coalesce(blended, "gained"))
             .withColumn("features", least_squares.solve(self._ridge, held_back))
@@ -103,15 +114,20 @@ def training_progress(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, child(output, "progress"), PROGRESS_SCHEMA, appended)
 
 
-def train_online(ratings: DataFrame, start: FactorModel, output: str, interval: str | None = None) -> DataFrame:
-    """Keep a model learning between full retrainings, and return its vectors with the ``n_ratings`` learned from.
+def train_online(
+    ratings: DataFrame, start: FactorModel, output: str, interval: str | None = None, history: DataFrame | None = None
+) -> DataFrame:
+    """Keep a model learning between full retrainings, and return its vectors with the ``n_ratings`` streamed into each.
 
     Each batch gets one step of alternating least squares, for its own users and then its own movies, newcomers
-    included. Earlier ratings count through each vector's stored moments and are never read again.
+    included. Earlier ratings count in full through each vector's stored moments, however the stream is cut into
+    batches, and are never read again.
+
+    ``history`` holds the ratings that ``start`` was trained on and that the stream does not bring again. It is read
+    once, to give the vectors their first moments, so that a few new ratings cannot overturn what hundreds have fixed.
     """
-    ridge = Ridge(start.rank)
-    users = _LearningSide(output, "user_id", start.users, ridge)
-    movies = _LearningSide(output, "movie_id", start.movies, ridge)
+    ridge = Ridge(start.rank, start.settings.regularization) if isinstance(start, TrainedModel) else Ridge(start.rank)
+    users, movies = (_LearningSide(output, key, start, history, ridge) for key in PAIR)
     progress = training_progress(ratings.sparkSession, output)
 
     def learn(batch: DataFrame, label: str) -> None:

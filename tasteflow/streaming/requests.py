@@ -1,10 +1,11 @@
 """Streams of prediction requests: answering them, and matching them with the ratings that follow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.numbers import LONG_MAX, LONG_MIN
+from tasteflow.functions.numbers import floor_div
 from tasteflow.model import FactorModel
+from tasteflow.operators.broadcasts import prefilter
 from tasteflow.operators.outcomes import OUTCOME_SECONDS, earliest_outcomes, match_outcomes, timed_requests
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.scoring import answer_requests
@@ -14,9 +15,11 @@ from tasteflow.sources.upserts import UpsertTable, appended
 from tasteflow.streaming.runner import first_arrivals, for_each_batch
 
 RESPONSE_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, status string, score double"
-REQUEST_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, request_id bigint"
-RATING_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, rating double"
+REQUEST_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, request_id bigint, week int"
+RATING_LOG_SCHEMA = "user_id bigint, movie_id bigint, ts bigint, rating double, week int"
 OUTCOME_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, rating double, delay_seconds bigint"
+# Broken clocks would scatter a log over countless weeks. Times before 1970 share one, and so do those after 2099.
+FIRST_WEEK, LAST_WEEK = -1, 6_783
 
 
 def serve_requests(requests: DataFrame, model: FactorModel, output: str, interval: str | None = None) -> DataFrame:
@@ -30,41 +33,43 @@ def serve_requests(requests: DataFrame, model: FactorModel, output: str, interva
     return responses.read()
 
 
-def _logged_near(log: UpsertTable, arrived: DataFrame) -> DataFrame:
-    """The logged rows within a week of those that have arrived. Parquet's statistics skip the rest of the log."""
-    first, last = arrived.agg(F.min("ts"), F.max("ts")).first()
-    if first is None:
-        return log.read().limit(0)
-    stretch = F.col("ts").between(max(first - OUTCOME_SECONDS, LONG_MIN), min(last + OUTCOME_SECONDS, LONG_MAX))
-    return log.read().where(stretch)
+def _week() -> Column:
+    return F.least(F.greatest(floor_div("ts", OUTCOME_SECONDS), F.lit(FIRST_WEEK)), F.lit(LAST_WEEK)).cast("int")
+
+
+def _logged_near(log: UpsertTable, arrived: DataFrame, step: int) -> DataFrame:
+    """The logged rows of the weeks in which rows have arrived, and of those one ``step`` on. No others are read."""
+    weeks = {week + offset for (week,) in arrived.select("week").distinct().collect() for offset in (0, step)}
+    return log.read().where(F.col("week").isin(sorted(weeks)))
 
 
 def track_outcomes(requests: DataFrame, ratings: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Keep in ``outcomes`` the earliest rating that follows each request within a week. Either may arrive first.
 
     A stream-to-stream join would keep both sides in its state for ever, and pair every request for a movie with every
-    vote for it. Here each side is logged in a table, in files sorted by time. What a batch brings of one side is
-    matched with the log of the other, and a match that is earlier than the stored one replaces it.
+    vote for it. Here each side is logged in a table, in a folder per week. What a batch brings of one side is
+    matched with the same weeks of the other, and a match that is earlier than the stored one replaces it.
     """
     spark = requests.sparkSession
-    asked = UpsertTable(spark, child(output, "request_log"), REQUEST_LOG_SCHEMA, appended)
-    rated = UpsertTable(spark, child(output, "rating_log"), RATING_LOG_SCHEMA, appended)
+    asked = UpsertTable(spark, child(output, "request_log"), REQUEST_LOG_SCHEMA, appended, partition_by=["week"])
+    rated = UpsertTable(spark, child(output, "rating_log"), RATING_LOG_SCHEMA, appended, partition_by=["week"])
     outcomes = UpsertTable(spark, child(output, "outcomes"), OUTCOME_SCHEMA, earliest_outcomes)
 
     def match(batch: DataFrame, label: str) -> None:
         concurrently(
             spark,
             [
-                lambda: asked.upsert(batch.where(F.isnotnull("request_id")).sortWithinPartitions("ts"), label),
-                lambda: rated.upsert(batch.where(F.isnotnull("rating")).sortWithinPartitions("ts"), label),
+                lambda: asked.upsert(batch.where(F.isnotnull("request_id")), label),
+                lambda: rated.upsert(batch.where(F.isnotnull("rating")), label),
             ],
         )
         new_requests, new_ratings = asked.batch(label), rated.batch(label)
-        found = match_outcomes(new_requests, _logged_near(rated, new_requests))
+        found = match_outcomes(new_requests, _logged_near(rated, new_requests, step=1))
         if asked.version > 1:
-            found = earliest_outcomes(found.union(match_outcomes(_logged_near(asked, new_ratings), new_ratings)))
+            waiting = prefilter(_logged_near(asked, new_ratings, step=-1), new_ratings.select(PAIR))
+            found = earliest_outcomes(found.union(match_outcomes(waiting, new_ratings)))
         outcomes.upsert(found, label)
 
     events = timed_requests(requests).unionByName(ratings.select(*PAIR, "ts", "rating"), allowMissingColumns=True)
-    for_each_batch(events, match, output, interval)
+    for_each_batch(events.withColumn("week", _week()), match, output, interval)
     return outcomes.read()

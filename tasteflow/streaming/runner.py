@@ -62,21 +62,24 @@ def upsert_from_state(table: UpsertTable, rows: DataFrame, label: str) -> None:
     table.upsert(rows, label)
 
 
+def is_first_arrival() -> Column:
+    """Aggregate of :func:`with_batch_time`, in the output mode 'update': whether only this batch has met the group.
+
+    Batch times are only compared for equality, so it does not matter if the clock steps back between batches.
+    """
+    return F.min("batch_time") == F.max("batch_time")
+
+
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``, which tells batches apart. Spark logs it with the batch, so a replay has the same."""
     return stream.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
 
 
-def arrives_first(rows: Column) -> Column:
-    """Aggregate :func:`with_batch_time`: whether the first of a group's ``rows`` have come with its latest batch."""
-    return F.min(F.when(rows, F.col("batch_time"))) == F.max("batch_time")
-
-
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     """Each distinct combination of ``keys`` once, in the batch that first brings it.
 
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation merges the copies before the
     shuffle. The stream must run in the output mode 'update'.
     """
-    seen = with_batch_time(stream).groupBy(*keys).agg(arrives_first(F.lit(True)).alias("is_new"))
+    seen = with_batch_time(stream).groupBy(*keys).agg(is_first_arrival().alias("is_new"))
     return seen.where("is_new").drop("is_new")

@@ -1,21 +1,25 @@
 """Every stream is fed in several batches of shuffled rows, stopped between them, and made to replay one of them."""
 
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tasteflow.functions.splits import is_train
+from tasteflow.model import AlsSettings
 from tasteflow.operators.parsing import personal_ratings
 from tasteflow.operators.ratings import usable_ratings
+from tasteflow.operators.training import train_model
 from tasteflow.plans import streams
 from tasteflow.plans.inputs import read_movies, read_ratings, read_stored_model
 from tasteflow.sources.tables import stream_table
 from tasteflow.sources.text import stream_lines
 from tasteflow.streaming import counts, learning, loading, requests
 from tasteflow.streaming.runner import STATE_SETTINGS, first_arrivals, for_each_batch
-from tests.awkward import awkward_tables
+from tests.awkward import EPOCH, WEEK, awkward_tables
 from tests.support import (
     assert_same_rows,
     brute_force_lists,
@@ -118,6 +122,35 @@ def test_stops_and_replays_do_not_change_the_result(spark, awkward_data, feed, o
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_counts_are_exact_when_the_clock_steps_back(awkward_data, feed, output, monkeypatch):
+    times = iter([3_000, 1_000, 2_000])
+    monkeypatch.setattr(counts, "with_batch_time", lambda stream: stream.withColumn("batch_time", F.lit(next(times))))
+    job, sql = JOBS["split profile"]
+    assert_same_rows(feed.run(job, output, crash=False), run_sql(awkward_data, sql))
+    assert len(list(Path(output, "report").glob("edition=*/_SUCCESS"))) == N_BATCHES
+
+
+def test_outcomes_read_only_the_weeks_that_a_batch_touches(spark, tmp_path, output, monkeypatch):
+    def recorded(log, arrived, step):
+        rows = logged_near(log, arrived, step)
+        weeks_read.append({row.week for row in rows.collect()})
+        assert "PartitionFilters: [week" in executed_plan(rows)
+        return rows
+
+    weeks_read, logged_near, landing = [], requests._logged_near, tmp_path / "landing"
+    monkeypatch.setattr(requests, "_logged_near", recorded)
+    write_rows(landing, "score_requests", [(0, 2_620, 1, EPOCH), (1, 2_620, 2, EPOCH + timedelta(weeks=400_000))])
+    for week in (2_600, 2_610, 2_620):
+        clocks = [(1, week * WEEK + 5), (1, 0), (1, week * WEEK * 1_000), (2, 400_000 * WEEK + 7)]
+        write_rows(landing, "ratings", [(week, movie, 4.0, ts, None) for movie, ts in clocks])
+        write_rows(landing, "score_requests", [(week, week, 1, EPOCH + timedelta(weeks=week, seconds=-5))])
+        outcomes = streams.stream_request_outcomes(spark, str(landing), output)
+
+    assert weeks_read[-2:] == [{2_620}, {0, 2_619, requests.LAST_WEEK}]
+    assert [row[0] for row in tuples(outcomes)] == [0, 1, 2_600, 2_610, 2_620]
+    assert_same_rows(outcomes, run_sql(landing, streams.OUTCOMES_SQL))
+
+
 def test_batches_of_a_stateful_stream_are_handled_with_adaptive_execution(spark, awkward_data, output):
     plans, new = [], first_arrivals(stream_table(spark, awkward_data, "score_requests"), "request_id", "user_id")
     for_each_batch(new, lambda batch, _: plans.append(executed_plan(batch.groupBy("user_id").count())), output, None)
@@ -185,6 +218,23 @@ def test_online_training_lowers_the_held_out_error_batch_by_batch(spark, sample_
     assert len(progress) == N_BATCHES and progress.rmse.is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("n_batches", [1, 6])
+def test_online_training_improves_a_trained_model(spark, sample_data, tmp_path, output, n_batches):
+    train, is_new = read_ratings(spark, sample_data).where(is_train()), F.col("load_date") >= date(2023, 12, 1)
+    trained = train_model(train.where(~is_new), AlsSettings(rank=8, iterations=10, regularization=0.1))
+    for number in range(n_batches):
+        part = train.where(is_new & (F.floor(F.dayofmonth("load_date") * n_batches / 32) == number))
+        part.write.mode("append").parquet(str(tmp_path / "ratings.parquet"))
+        stream = stream_table(spark, str(tmp_path), "ratings")
+        vectors = learning.train_online(stream, trained, output, history=train.where(~is_new))
+
+    before, after = (vectors_by_id(trained.users), vectors_by_id(trained.movies)), sides_of(vectors)
+    held_out = usable_rows(sample_data).query("split_name != 'train'")
+    held_out = held_out[held_out.user_id.isin(before[0]) & held_out.movie_id.isin(before[1])]
+    for rows in (held_out, held_out[held_out.load_date >= date(2023, 12, 1)]):
+        assert rmse(rows.rating - predictions(rows, *after)) < rmse(rows.rating - predictions(rows, *before))
+
+
 def test_online_training_gives_newcomers_vectors_and_keeps_the_others(spark, awkward_data):
     vectors, rows = frame(streams.stream_online_training(spark, awkward_data)), usable_rows(awkward_data)
     for side, learned in zip(("user", "movie"), sides_of(vectors)):
