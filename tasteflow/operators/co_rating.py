@@ -1,114 +1,52 @@
-"""Movies that share their raters, counted exactly without a row for every pair that a user has rated.
+"""Movies that share their raters, counted exactly by :mod:`movie_products` and cut down to the best inside tasks."""
 
-The counts are the product of the user-movie matrix with its transpose. Movies are dealt into blocks of bounded width.
-Each task adds up its users' share of a block-by-block tile in memory and ships only the sums, in stripes of a few
-movies. The stripes are then added across tasks and cut down to each movie's best partners.
-"""
-
-import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import contenders, first_places, to_ragged
-from tasteflow.operators.broadcasts import broadcast_if_small
 from tasteflow.operators.lookups import look_up
-from tasteflow.operators.numbering import number_rows
+from tasteflow.operators.movie_products import Batches, Cells, MovieBlocks, map_products
+from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.reports import top_per_group
-from tasteflow.session import task_count
+from tasteflow.session import share
 from tasteflow.sources.storage import materialize
 
-MAX_BLOCK_WIDTH = 4_096
-STRIPE_HEIGHT = 128
-CELLS_AT_ONCE = 2**15
-STRIPE_SCHEMA = "block int, other_block int, first_slot int, cells binary, counts binary"
-PARTNER_SCHEMA = "movie_id bigint, other_id bigint, n_common bigint, jaccard double"
-
-
-def _by_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
-    """Cut batches wherever their two blocks change."""
-    for batch in batches:
-        blocks = np.column_stack([batch["block"], batch["other_block"]])
-        starts = np.flatnonzero(np.diff(blocks, axis=0, prepend=-1).any(axis=1))
-        for start, end in pairwise([*starts, len(batch)]):
-            yield *blocks[start].tolist(), batch[start:end]
-
-
-def _add_to_tile(tile: np.ndarray, width: int, baskets: pa.RecordBatch) -> None:
-    """Add each basket's ``other_slots`` to the rows of its ``slots``, a few cells at a time and row by row."""
-    (sizes, slots), (other_sizes, other_slots) = to_ragged(baskets["slots"]), to_ragged(baskets["other_slots"])
-    order = np.argsort(slots, kind="stable")
-    users = np.repeat(np.arange(len(baskets)), sizes)[order]
-    additions = slots[order].astype(np.intp) * width, (other_sizes.cumsum() - other_sizes)[users], other_sizes[users]
-    cuts = np.flatnonzero(np.diff(other_sizes[users].cumsum() // CELLS_AT_ONCE))
-    for rows, starts, lengths in zip(*(np.split(values, cuts) for values in additions)):
-        entries = np.repeat(starts - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
-        np.add.at(tile, np.repeat(rows, lengths) + other_slots.take(entries), np.int32(1))
-
-
-def _count_tiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up baskets that arrive tile by tile, and emit the non-zero cells of each stripe."""
-    for (block, other_block), parts in groupby(_by_tile(batches), key=itemgetter(0, 1)):
-        tile = np.zeros(width * width, dtype=np.int32)
-        for _, _, baskets in parts:
-            _add_to_tile(tile, width, baskets)
-        for first_slot in range(0, width, STRIPE_HEIGHT):
-            stripe = tile[first_slot * width : (first_slot + STRIPE_HEIGHT) * width]
-            cells = np.flatnonzero(stripe > 0).astype(np.int32)
-            if len(cells):
-                place = {"block": block, "other_block": other_block, "first_slot": first_slot}
-                columns = {name: pa.array([value], pa.int32()) for name, value in place.items()}
-                yield pa.record_batch({**columns, "cells": [cells.tobytes()], "counts": [stripe[cells].tobytes()]})
-
-
-def _best_in_stripe(width: int, k: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-    """Add up the shares of one stripe, one at a time, and keep the ``k`` best partners of each of its movies."""
-    stripe = np.zeros(STRIPE_HEIGHT * width, dtype=np.int64)
-    for batch in batches:
-        for cells, counts in zip(batch["cells"], batch["counts"]):
-            stripe[np.frombuffer(cells.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int32)
-    ids, sizes, other_ids, other_sizes = (
-        np.asarray(batch[name][0].values) for name in ("ids", "sizes", "other_ids", "other_sizes")
-    )
-    common = stripe.reshape(STRIPE_HEIGHT, width)[: len(ids), : len(other_ids)]
-    jaccard = common / (np.add.outer(sizes, other_sizes) - common)
-    jaccard[(common == 0) | np.equal.outer(ids, other_ids)] = -np.inf
-    rows, columns = contenders(jaccard, k)
-    best, _ = first_places(rows, jaccard[rows, columns], other_ids[columns], k)
-    rows, columns = rows[best], columns[best]
-    return pa.record_batch(
-        [ids[rows], other_ids[columns], common[rows, columns], jaccard[rows, columns]],
-        names=["movie_id", "other_id", "n_common", "jaccard"],
-    )
-
-
-def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in columns})
-
-
-def _deal_movies(ratings: DataFrame) -> tuple[DataFrame, int, int]:
-    """Every rated movie's ``block`` and ``slot``, the most rated first; their number; and the width of a block."""
-    movies = number_rows(ratings.groupBy("movie_id").agg((-F.count("*")).alias("rarity")), ["rarity", "movie_id"], "n")
-    n_movies = max(1, movies.count())
-    width = math.ceil(n_movies / math.ceil(n_movies / MAX_BLOCK_WIDTH))
-    return movies.selectExpr("movie_id", f"int(n div {width}) AS block", f"n % {width} AS slot"), n_movies, width
-
-
-def _spread_tiles(baskets: DataFrame) -> DataFrame:
-    """Give each tile as many tasks as its load may need, each with a share of the users.
-
-    Blocks are in descending order of popularity, so the n-th has at most one n-th of the ratings.
+RANKED_AT_ONCE = 2**18
+PARTNER_SCHEMA = "n bigint, other_n bigint, n_common bigint, jaccard double"
+
+
+class _AudienceSizes(NamedTuple):
+    """Movies are numbered by descending audience, so the first number of each distinct size gives all sizes.
+
+    Distinct sizes that add up to the number of links are fewer than the square root of twice that number.
+    """
+
+    first_numbers: np.ndarray
+    sizes: np.ndarray
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        return self.sizes[np.searchsorted(self.first_numbers, numbers, "right") - 1]
+
+
+def _contending_partners(found: list[Cells], audiences: _AudienceSizes, k: int) -> pa.RecordBatch:
+    """The partners that reach a movie's k-th best index. Of those that tie, the first ``k`` of each audience size stay.
+
+    Within one size, numbers ascend with the ids, so no partner is lost that could win a tie by its id.
     """
-    n_tasks = task_count(baskets.sparkSession)
-    n_shares = F.ceil(n_tasks / (F.col("block") + 1) / (F.col("other_block") + 1))
-    task = F.pmod(F.hash("block", "other_block") + F.pmod(F.xxhash64("user_id"), n_shares), F.lit(n_tasks))
-    return baskets.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("block", "other_block")
+    numbers, others, common = map(np.concatenate, zip(*found))
+    other_sizes = audiences.of(others)
+    jaccard = np.where(numbers == others, 0, common / (audiences.of(numbers) + other_sizes - common))
+    order = np.lexsort((-jaccard, numbers))
+    owners, ranked, places = numbers[order], jaccard[order], np.arange(len(order))
+    kth_places = np.minimum(np.searchsorted(owners, owners) + k, np.searchsorted(owners, owners, "right")) - 1
+    begins_tie = np.any([np.diff(column, prepend=-1) != 0 for column in (owners, ranked, other_sizes[order])], axis=0)
+    in_tie = places - np.maximum.accumulate(places * begins_tie)
+    best = order[(ranked >= ranked[kth_places]) & (in_tie < k) & (ranked > 0)]
+    columns = {"n": numbers, "other_n": others, "n_common": common.astype(np.int64), "jaccard": jaccard}
+    return pa.record_batch(columns).take(best)
 
 
 def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -116,32 +54,24 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
 
     Every user counts, however active. Movies that share no rater are not listed for each other.
     """
-    movies, n_movies, width = _deal_movies(ratings)
-    baskets = materialize(
-        look_up(ratings, movie_id=movies)
-        .groupBy("user_id", "block")
-        .agg(F.collect_set(F.col("slot").cast("smallint")).alias("slots"))
-    )
-    sizes = baskets.select("block", F.explode("slots").alias("slot")).groupBy("block", "slot").count()
-    blocks = materialize(
-        sizes.join(movies, ["block", "slot"])
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "count"))).alias("members"))
-        .selectExpr("block", "members.movie_id AS ids", "members.count AS sizes")
-    )
-    blocks = broadcast_if_small(blocks, 2 * n_movies)
-
-    def best_in_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _best_in_stripe(width, k, batches)
-
-    partners = (
-        _spread_tiles(baskets.join(_as_other(baskets, "block", "slots").hint("merge"), "user_id"))
-        .mapInArrow(partial(_count_tiles, width), STRIPE_SCHEMA)
-        .join(blocks, "block")
-        .withColumns({name: F.slice(name, F.col("first_slot") + 1, STRIPE_HEIGHT) for name in ("ids", "sizes")})
-        .join(_as_other(blocks, *blocks.columns), "other_block")
-        .groupBy("block", "other_block", "first_slot")
-        .applyInArrow(best_in_stripe, PARTNER_SCHEMA)
-    )
-    best = top_per_group(partners, "movie_id", "jaccard", "other_id", k)
+    links = materialize(ratings.select(PAIR).distinct())
+    blocks = MovieBlocks.of(links)
+    rarities, n_movies = map(np.asarray, blocks.movies.groupBy("rarity").count().toArrow().sort_by("rarity").columns)
+    audiences = share(ratings.sparkSession, _AudienceSizes(n_movies.cumsum() - n_movies, -rarities))
+
+    def rank(stripes: Iterator[Cells]) -> Batches:
+        found, n_found = [], 0
+        for cells in stripes:
+            found.append(cells)
+            n_found += len(cells.sums)
+            if n_found >= RANKED_AT_ONCE:
+                yield _contending_partners(found, audiences.value, k)
+                found, n_found = [], 0
+        if found:
+            yield _contending_partners(found, audiences.value, k)
+
+    partners = materialize(map_products(blocks.baskets(links), blocks.width, rank, PARTNER_SCHEMA))
+    ids = blocks.movies.select("n", "movie_id")
+    named = look_up(partners, other_n=ids.toDF("other_n", "other_id")).join(ids, "n")
+    best = top_per_group(named, "movie_id", "jaccard", "other_id", k)
     return best.select("movie_id", "place", "other_id", "n_common", "jaccard")

@@ -1,9 +1,12 @@
-"""Queries about who has rated what, whatever the stars."""
+"""Queries about which movies the same people rate and like."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasteflow.functions.splits import is_train
 from tasteflow.operators import graph
+from tasteflow.operators.associations import association_rules
 from tasteflow.operators.co_rating import closest_by_audience
+from tasteflow.operators.neighbourhood import predict_by_similar_movies
 from tasteflow.plans.inputs import USABLE_CTE, read_ratings
 
 
@@ -29,6 +32,50 @@ FROM shared QUALIFY place <= 10
 """
 
 
+def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules 'people who liked all of these also liked that one' that hold for half of them and for 1% of all."""
+    return association_rules(read_ratings(spark, data_dir))
+
+
+def predict_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out pair's rating, predicted from the user's training ratings of the 20 most similar movies."""
+    ratings = read_ratings(spark, data_dir)
+    return predict_by_similar_movies(ratings.where(is_train()), ratings.where(~is_train()))
+
+
+# This checks the query by brute force, on small data.
+NEIGHBOUR_PREDICTIONS_SQL = f"""
+WITH {USABLE_CTE},
+latest AS (
+    SELECT user_id, movie_id, rating FROM usable WHERE split_name = 'train'
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) = 1
+),
+means AS (SELECT user_id, avg(rating) AS mean FROM latest GROUP BY user_id),
+deviations AS (
+    SELECT user_id, movie_id, rating - mean AS deviation,
+        sqrt(sum(deviation * deviation) OVER (PARTITION BY movie_id)) AS length
+    FROM latest JOIN means USING (user_id)
+),
+similarities AS (
+    SELECT a.movie_id, b.movie_id AS other_id,
+        round(sum(a.deviation * b.deviation) / (10 + a.length * b.length), 9) AS similarity
+    FROM deviations a JOIN deviations b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY a.movie_id, b.movie_id, a.length, b.length HAVING similarity > 0
+),
+asked AS (SELECT DISTINCT user_id, movie_id FROM usable WHERE split_name <> 'train'),
+neighbours AS (
+    SELECT user_id, movie_id, similarity, deviation
+    FROM asked JOIN (SELECT user_id, movie_id AS other_id, deviation FROM deviations) USING (user_id)
+    JOIN similarities USING (movie_id, other_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY similarity DESC, other_id) <= 20
+)
+SELECT user_id, movie_id, count(similarity)::INTEGER AS n_neighbours,
+    mean + coalesce(sum(similarity * deviation) / sum(similarity), 0) AS prediction
+FROM asked JOIN means USING (user_id) LEFT JOIN neighbours USING (user_id, movie_id)
+GROUP BY user_id, movie_id, mean
+"""
+
+
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and movies with five or more links among themselves, which is enough to be modelled well."""
     return graph.dense_core(read_ratings(spark, data_dir))

@@ -1,13 +1,14 @@
-"""Co-rating, the dense core and the components of the rating graph."""
+"""Co-rating, neighbourhoods, association rules, the dense core and the components of the rating graph."""
 
 import random
 from collections import Counter
 
 import pandas as pd
+import pytest
 
-from tasteflow.operators import co_rating, graph
+from tasteflow.operators import co_rating, graph, movie_products, neighbourhood
 from tasteflow.plans import links
-from tests.support import assert_same_rows, pairs_of, run_sql, usable_rows
+from tests.support import assert_same_rows, pairs_of, run_sql, tuples, usable_rows, write_rows
 
 
 def peel(pairs, min_links):
@@ -28,11 +29,70 @@ def flood(rows):
     return rows.groupby(label.rename("component_id")).agg(**sizes).reset_index()
 
 
-def test_co_rating_across_many_tiles_stripes_and_batches(spark, spark_settings, awkward_data, monkeypatch):
-    monkeypatch.setattr(co_rating, "MAX_BLOCK_WIDTH", 20)
-    monkeypatch.setattr(co_rating, "STRIPE_HEIGHT", 6)
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(links.co_rated_movies, links.CO_RATED_SQL), (links.predict_from_neighbours, links.NEIGHBOUR_PREDICTIONS_SQL)],
+    ids=["co-rating", "neighbourhoods"],
+)
+def test_products_across_many_tiles_stripes_and_batches(spark, spark_settings, awkward_data, monkeypatch, query, sql):
+    monkeypatch.setattr(neighbourhood, "MAX_PAIRS_PER_TASK", 60)
+    monkeypatch.setattr(movie_products, "MAX_BLOCK_WIDTH", 20)
+    monkeypatch.setattr(movie_products, "STRIPE_HEIGHT", 6)
+    monkeypatch.setattr(co_rating, "RANKED_AT_ONCE", 200)
     with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        assert_same_rows(links.co_rated_movies(spark, awkward_data), run_sql(awkward_data, links.CO_RATED_SQL))
+        assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, sql))
+
+
+def test_co_rating_of_a_sparse_catalogue_with_many_ties(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(movie_products, "MAX_BLOCK_WIDTH", 700)
+    draw = random.Random(2)
+    baskets = [draw.sample(range(5_000), draw.choice([1, 2, 3, 6, 30])) for _ in range(1_500)]
+    write_rows(tmp_path, "ratings", [(user, movie, 3.0, 0, None) for user, own in enumerate(baskets) for movie in own])
+    assert_same_rows(links.co_rated_movies(spark, str(tmp_path)), run_sql(tmp_path, links.CO_RATED_SQL))
+
+
+def test_a_neighbourhood_prediction_worked_out_by_hand(spark):
+    # The deviations of movies 1, 2 and 3 are (1, -1), (1, -1, 2) and (-2, 2, -2). Only movie 2 is like movie 1.
+    stars = {1: [5.0, 5.0, 2.0], 2: [1.0, 1.0, 4.0], 3: [None, 5.0, 1.0]}
+    rows = [(user, movie, rating, 9) for user in stars for movie, rating in enumerate(stars[user], 1) if rating]
+    ratings = spark.createDataFrame([*rows, (3, 2, 0.5, 8)], ["user_id", "movie_id", "rating", "ts"])
+    pairs = spark.createDataFrame([(3, 1), (3, 1), (3, 2), (3, 7), (8, 1)], ["user_id", "movie_id"])
+    predicted = neighbourhood.predict_by_similar_movies(ratings, pairs)
+    assert tuples(predicted) == [(3, 1, 1, 5.0), (3, 2, 0, 3.0), (3, 7, 0, 3.0)]
+
+
+def plain_rules(rows):
+    """Grow the often liked sets level by level, with the users who like each."""
+    current = rows.sort_values(["ts", "rating"]).drop_duplicates(["user_id", "movie_id"], keep="last")
+    likes = current[current.rating >= 4]
+    n_likers = likes.user_id.nunique()
+
+    def often_liked(sets):
+        return {ids: users for ids, users in sets if len(users) >= max(10, n_likers / 100)}
+
+    fans = singles = level = often_liked(((movie,), set(users)) for movie, users in likes.groupby("movie_id").user_id)
+    while level := often_liked((a + b, level[a] & singles[b]) for a in level for b in singles if a[-1:] < b):
+        fans = fans | level
+    rules = [
+        (",".join(map(str, rest)), movie, len(users), share, share * n_likers / len(fans[(movie,)]))
+        for ids, users in fans.items()
+        for movie in ids
+        if (rest := tuple(other for other in ids if other != movie)) and (share := len(users) / len(fans[rest])) >= 0.5
+    ]
+    return pd.DataFrame(rules, columns=["liked_ids", "movie_id", "n_users", "confidence", "lift"])
+
+
+def test_rules_equal_plain_counting(spark, sample_data):
+    assert_same_rows(links.liked_movie_rules(spark, sample_data), plain_rules(usable_rows(sample_data)))
+
+
+def test_rules_right_at_both_thresholds(spark, tmp_path):
+    baskets = [[-3, 9, 10]] * 11 + [[9]] * 11 + [[10]] * 12 + [[20, 21]] * 10 + [[5]] * 1_056
+    rows = [(user, movie, 4.0, 1, None) for user, own in enumerate(baskets) for movie in own]
+    write_rows(tmp_path, "ratings", [*rows, (2_000, 5, 5.0, 1, None), (2_000, 5, 3.5, 2, None)])
+    rules = links.liked_movie_rules(spark, str(tmp_path))
+    assert {row.liked_ids for row in rules.collect()} == {"-3", "9", "-3,9", "-3,10", "9,10"}
+    assert_same_rows(rules, plain_rules(usable_rows(tmp_path)))
 
 
 def test_dense_core_equals_plain_peeling(spark, filled_data):

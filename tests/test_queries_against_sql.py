@@ -30,7 +30,6 @@ SQL_OF = {
     serving.stored_model_top50: serving.TOP_LISTS_SQL,
     serving.export_recommendation_lines: serving.EXPORTED_LISTS_SQL,
     serving.recommend_with_fallback: serving.FALLBACK_LISTS_SQL,
-    serving.genre_balanced_top50: serving.BALANCED_LISTS_SQL,
     serving.recommendation_exposure: serving.EXPOSURE_SQL,
     serving.movie_audiences: serving.AUDIENCES_SQL,
     serving.similar_movies: serving.SIMILAR_MOVIES_SQL,
@@ -42,6 +41,7 @@ SQL_OF = {
     quality.ranking_quality: quality.LIST_QUALITY_SQL,
     models.fit_bias_baseline: models.BIASES_SQL,
     links.co_rated_movies: links.CO_RATED_SQL,
+    links.predict_from_neighbours: links.NEIGHBOUR_PREDICTIONS_SQL,
     streams.stream_current_ratings: streams.CURRENT_RATINGS_SQL,
     streams.stream_line_counts: streams.LINES_PER_FILE_SQL,
     streams.stream_split_profile: streams.SPLIT_PROFILE_SQL,
@@ -69,6 +69,10 @@ def test_query_equals_its_sql(spark, any_data, query):
 @pytest.mark.parametrize(
     "query",
     [
+        files.load_rating_files_strict,
+        files.merge_rating_deliveries,
+        history.cold_start_and_leakage,
+        links.co_rated_movies,
         quality.stored_model_rmse,
         quality.stored_model_rmse_fanout,
         quality.baseline_rmse,
