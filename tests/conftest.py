@@ -57,6 +57,8 @@ def any_catalogue(request, monkeypatch):
 @pytest.fixture(scope="session")
 def sample_data():
     """A realistic data folder, large enough for models to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data folder sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
