@@ -1,5 +1,7 @@
 """Numpy and Arrow helpers for the steps that run inside Python tasks."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,19 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_blobs(values: np.ndarray) -> pa.Array:
+    """The rows of an array of doubles as a binary column, which Spark passes on without converting each number."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * (8 * math.prod(values.shape[1:]))
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel())])
+
+
+def from_blobs(blobs: pa.Array, row_shape: tuple[int, ...]) -> np.ndarray:
+    """The array of doubles behind :func:`to_blobs`."""
+    fixed, row_size = blobs.cast(pa.binary(8 * math.prod(row_shape))), math.prod(row_shape)
+    values = np.frombuffer(fixed.buffers()[1], count=len(fixed) * row_size, offset=8 * row_size * fixed.offset)
+    return values.reshape(len(fixed), *row_shape)
+
+
 def to_ragged(lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """A list column as the length of each list (0 for null) and all values end to end."""
     lengths = np.asarray(pc.list_value_length(lists).fill_null(0), dtype=np.int64)

@@ -5,10 +5,12 @@ vector follows from sums that all tasks contribute to, which disposes of hot mov
 ratings of a movie in one task, takes only 32-bit ids and cannot start from given vectors.
 """
 
+import gc
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import to_lists, to_matrix, to_ragged
+from tasteflow.functions.arrays import from_blobs, to_blobs, to_lists, to_matrix, to_ragged
 from tasteflow.functions.regression import Pairs, Ridge
 from tasteflow.functions.splits import TRAIN
 from tasteflow.operators import least_squares
@@ -30,6 +32,8 @@ MAX_RATINGS_PER_TASK = 20_000_000
 MIN_MOVIES_PER_REDUCER = 16
 # The moments of all movies that one task may hold. Vectors are shorter than moments, so it bounds their broadcast too.
 MAX_MOMENTS_BYTES = 128 * 1024 * 1024
+# If the moments of all tasks together are no larger, they are added up at the end of the stage and not in another.
+MAX_GATHERED_BYTES = 32 * 1024 * 1024
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -108,6 +112,12 @@ def _pairs(baskets: pa.StructArray, movie_ids: pa.Array) -> Pairs:
     return Pairs(np.repeat(np.arange(len(sizes)), sizes), np.asarray(pc.index_in(rated, movie_ids)), n, total)
 
 
+def _shorten_pauses_between_tasks() -> None:
+    """After each task, a Python worker searches all its modules for garbage, which can take longer than the task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _collect_vectors(ridge: Ridge, movies: DataFrame) -> tuple[pa.Array, np.ndarray]:
     ids, vectors = movies.select("movie_id", "features").toArrow().columns
     return ids.combine_chunks(), to_matrix(vectors, ridge.rank).copy()
@@ -118,7 +128,8 @@ class BroadcastAlternation(Alternation):
     """For a catalogue that has been measured to be small.
 
     ``baskets`` has a row per user, with their pair totals in each split. A task fits its own users to the broadcast
-    movie vectors and passes on only sums per movie, so neither ratings nor user vectors are shuffled again.
+    movie vectors and passes on only sums per movie, so neither ratings nor user vectors are shuffled again. The sums
+    are added up by ``n_reducers`` tasks, or without a shuffle if that is 0.
     """
 
     baskets: DataFrame
@@ -146,38 +157,35 @@ class BroadcastAlternation(Alternation):
 
     def _refit_rated_movies(self, ridge: Ridge, movie_ids: pa.Array, movie_vectors: np.ndarray) -> pa.Table:
         shared, splits = self.baskets.sparkSession.sparkContext.broadcast((movie_ids, movie_vectors)), self.splits
+        shape = len(movie_ids), len(splits), ridge.n_moments
 
         def sum_users(batches: Batches) -> Batches:
-            ids, vectors = shared.value
-            sums = {split: np.zeros((len(ids), ridge.n_moments)) for split in splits}
+            _shorten_pauses_between_tasks()
+            (ids, vectors), sums = shared.value, np.zeros(shape)
             for batch in batches:
                 pairs = {split: _pairs(batch[split], ids) for split in splits}
                 users = ridge.fit(pairs[TRAIN], len(batch), vectors)
-                for split in splits:
-                    sums[split] += ridge.moments(pairs[split].swapped(), len(ids), users)
-            touched = np.flatnonzero(np.any([moments.any(axis=1) for moments in sums.values()], axis=0))
-            yield pa.record_batch({"row": touched, **{split: to_lists(sums[split][touched]) for split in splits}})
+                for index, split in enumerate(splits):
+                    sums[:, index] += ridge.moments(pairs[split].swapped(), len(ids), users)
+            touched = np.flatnonzero(sums.any(axis=(1, 2)))
+            yield pa.record_batch({"row": touched, "moments": to_blobs(sums[touched])})
 
         def sum_tasks(batches: Batches) -> Batches:
-            ids, vectors = shared.value
-            sums, own = {split: np.zeros((len(ids), ridge.n_moments)) for split in splits}, np.zeros(len(ids), bool)
+            (ids, vectors), sums, own = shared.value, np.zeros(shape), np.zeros(shape[0], bool)
             for batch in batches:
-                rows, starts = np.unique(batch["row"], return_index=True)
+                rows, moments = np.asarray(batch["row"]), from_blobs(batch["moments"], shape[1:])
                 own[rows] = True
-                for split in splits:
-                    sums[split][rows] += np.add.reduceat(to_matrix(batch[split], ridge.n_moments), starts)
-            solved = _solve_movies(ridge, vectors[own], {split: sums[split][own] for split in splits})
+                # A task's rows ascend, so none repeats within such a stretch.
+                for start, end in pairwise([0, *1 + np.flatnonzero(np.diff(rows) <= 0), len(rows)]):
+                    sums[rows[start:end]] += moments[start:end]
+            solved = _solve_movies(ridge, vectors[own], dict(zip(splits, sums[own].swapaxes(0, 1))))
             yield pa.record_batch({"movie_id": ids.filter(own), **solved})
 
         try:
-            return (
-                self.baskets.select(*splits)
-                .mapInArrow(sum_users, ", ".join(["row bigint", *map("{} array<double>".format, splits)]))
-                .repartition(self.n_reducers, "row")
-                .sortWithinPartitions("row")
-                .mapInArrow(sum_tasks, self._iterated_schema)
-                .toArrow()
-            )
+            shares = self.baskets.select(*splits).mapInArrow(sum_users, "row bigint, moments binary")
+            if not self.n_reducers:
+                return pa.Table.from_batches(sum_tasks(shares.toArrow().to_batches()))
+            return shares.repartition(self.n_reducers, "row").mapInArrow(sum_tasks, self._iterated_schema).toArrow()
         finally:
             shared.destroy()
 
@@ -187,7 +195,8 @@ def prepare_alternation(
 ) -> Alternation:
     """Prepare ratings whose ``split_name`` is one of the ``splits``. The three sizes are measured upper bounds."""
     totals = pair_totals(ratings, "split_name")
-    if 8 * n_movies * Ridge(rank).n_moments * len(splits) > MAX_MOMENTS_BYTES:
+    moments_bytes = 8 * n_movies * Ridge(rank).n_moments * len(splits)
+    if moments_bytes > MAX_MOMENTS_BYTES:
         return JoinedAlternation(splits, materialize(totals))
 
     # A basket has one entry per movie at most, so the check above bounds its size.
@@ -200,5 +209,6 @@ def prepare_alternation(
         .where(F.size(TRAIN) > 0)
         .withColumns({split: F.struct(f"{split}.movie_id", f"{split}.n", f"{split}.total") for split in splits})
     )
-    n_reducers = math.ceil(max(1, min(n_tasks / 2, n_movies / MIN_MOVIES_PER_REDUCER)))
+    needs_reducers = n_tasks * moments_bytes > MAX_GATHERED_BYTES
+    n_reducers = math.ceil(min(n_tasks / 2, n_movies / MIN_MOVIES_PER_REDUCER)) if needs_reducers else 0
     return BroadcastAlternation(splits, materialize(baskets), n_reducers)

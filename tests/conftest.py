@@ -49,6 +49,7 @@ def spark_settings(spark):
 def any_catalogue(request, monkeypatch):
     """Let the alternation take the catalogue for small enough to broadcast, and then for too large."""
     monkeypatch.setattr(alternation, "MAX_RATINGS_PER_TASK", 200)
+    monkeypatch.setattr(alternation, "MAX_GATHERED_BYTES", 0)
     if request.param == "large catalogue":
         monkeypatch.setattr(alternation, "MAX_MOMENTS_BYTES", 0)
         monkeypatch.delattr(alternation, "BroadcastAlternation")

@@ -75,6 +75,7 @@ def test_the_seed_decides_the_vectors_whatever_the_tasks_and_joins(spark, spark_
     in_one_task = user_vectors(ratings, seed=1)
     assert np.abs(in_one_task - user_vectors(ratings, seed=2)).max() > 0.1
     monkeypatch.setattr(alternation, "MAX_RATINGS_PER_TASK", 100)
+    monkeypatch.setattr(alternation, "MAX_GATHERED_BYTES", 0)
     np.testing.assert_allclose(user_vectors(ratings.repartition(7), seed=1), in_one_task, atol=1e-5)
     monkeypatch.setattr(alternation, "MAX_MOMENTS_BYTES", 0)
     with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}):
