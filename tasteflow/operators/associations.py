@@ -1,30 +1,77 @@
-"""Association rules between liked movies: people who liked all of these also liked that one."""
+"""Association rules between liked movies: people who liked all of these also liked that one.
+
+The often liked sets grow by one movie per pass over the users' baskets. Each task counts its own users and ships only
+counts, so no basket is shuffled again however many users like a movie. This is the count distribution of Agrawal and
+Shafer, "Parallel mining of association rules" (1996).
+"""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.functions.arrays import to_lists, to_ragged
+from tasteflow.functions.numbers import hash_block
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import LIKED_FROM, PAIR, current_ratings
-from tasteflow.session import task_count
+from tasteflow.operators.reports import union_all
 from tasteflow.sources.storage import materialize
 
+# The candidates are counted in as many passes as keep each one's broadcast and counters to about this many.
+COUNTERS_PER_PASS = 4_000_000
+
+
+def _count_extensions(baskets: DataFrame, families: list[tuple[list[int], list[int]]]) -> DataFrame:
+    """Per task, the ``n_users`` who like a family's prefix and two of its endings. The prefixes are of one length."""
+    shared = baskets.sparkSession.sparkContext.broadcast(families)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movies = np.unique([movie for prefix, endings in shared.value for movie in prefix + endings])
+        rows = [tuple(np.searchsorted(movies, part) for part in family) for family in shared.value]
+        counters = [np.zeros((len(endings), len(endings)), np.int64) for _, endings in rows]
+        for users in batches:
+            (sizes, liked), likes = to_ragged(users["liked"]), np.zeros((len(movies), len(users)), bool)
+            matters = np.isin(liked, movies)
+            likes[np.searchsorted(movies, liked[matters]), np.repeat(np.arange(len(users)), sizes)[matters]] = True
+            for (prefix, endings), counter in zip(rows, counters):
+                fans = likes[np.ix_(endings, likes[prefix].all(axis=0))].astype(np.float32)
+                counter += (fans @ fans.T).astype(np.int64)
+        sets, n_users = [], []
+        for (prefix, endings), counter in zip(rows, counters):
+            pairs = np.argwhere(np.triu(counter, 1))
+            sets.append(movies[np.hstack([np.tile(prefix, (len(pairs), 1)), endings[pairs]])])
+            n_users.append(counter[*pairs.T])
+        yield pa.record_batch({"ids": to_lists(np.vstack(sets)), "n_users": np.concatenate(n_users)})
+
+    return baskets.mapInArrow(count, "ids array<bigint>, n_users bigint")
+
 
 def _often_liked_sets(likes: DataFrame, min_users: int) -> DataFrame:
     """Every set of movies that ``min_users`` like, as ascending ``ids``, with its ``n_users``.
 
-    Only movies that are that popular by themselves enter a user's basket, which bounds its size. Parallel FP-growth
-    sends to a movie's task only the more popular movies of a basket, so the hottest movie is the cheapest.
+    Only movies that are that popular by themselves enter a user's basket, which bounds its size. Sets that differ only
+    in their last movie are a family, and any two of them make a candidate that is one movie larger.
     """
-    popular = materialize(likes.groupBy("movie_id").count().where(F.col("count") >= min_users).select("movie_id"))
-    liked = look_up(likes, "left_semi", movie_id=popular)
-    baskets = materialize(liked.groupBy("user_id").agg(F.collect_list("movie_id").alias("items")))
-    # MLlib takes a share and rounds the count up, which half a user less makes exact.
-    min_share = (min_users - 0.5) / max(baskets.count(), min_users)
-    found = FPGrowth(minSupport=min_share, numPartitions=task_count(likes.sparkSession)).fit(baskets).freqItemsets
-    return materialize(found.select(F.sort_array("items").alias("ids"), F.col("freq").alias("n_users")))
+    often = F.col("n_users") >= min_users
+    popular = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("n_users")).where(often))
+    by_user = look_up(likes, "left_semi", movie_id=popular).groupBy("user_id")
+    baskets = materialize(by_user.agg(F.collect_list("movie_id").alias("liked")).select("liked"))
+    levels = [popular.select(F.array("movie_id").alias("ids"), "n_users")]
+    while True:
+        by_prefix = levels[-1].groupBy(F.slice("ids", 1, len(levels) - 1).alias("prefix"))
+        endings = F.sort_array(F.collect_list(F.element_at("ids", -1))).alias("endings")
+        families = materialize(by_prefix.agg(endings).where("size(endings) > 1"))
+        (n_passes,) = families.agg(F.ceil(F.sum(F.size("endings") ** 2) / COUNTERS_PER_PASS)).first()
+        if not n_passes:
+            return union_all(levels)
+        large_enough = baskets.where(F.size("liked") > len(levels))
+        parts = (families.where(hash_block("prefix", n_passes) == number).collect() for number in range(n_passes))
+        counts = (_count_extensions(large_enough, list(map(tuple, part))).groupBy("ids") for part in parts if part)
+        totals = (sets.agg(F.sum("n_users").alias("n_users")).where(often) for sets in counts)
+        levels.append(union_all(map(materialize, totals)))
 
 
 def association_rules(

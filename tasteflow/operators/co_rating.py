@@ -31,6 +31,15 @@ class _AudienceSizes(NamedTuple):
         return self.sizes[np.searchsorted(self.first_numbers, numbers, "right") - 1]
 
 
+def _plausible(numbers: np.ndarray, jaccard: np.ndarray, k: int) -> np.ndarray:
+    """Few enough places to sort. If a movie's run is cut in ``k``, its k-th best reaches the least of the maxima."""
+    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    lengths = np.diff(starts, append=len(numbers))
+    cuts = starts[:, None] + lengths[:, None] * np.arange(k) // k
+    floors = np.maximum.reduceat(jaccard, cuts.ravel()).reshape(-1, k).min(axis=1)
+    return np.flatnonzero(jaccard >= np.repeat(floors, lengths))
+
+
 def _contending_partners(found: list[Cells], audiences: _AudienceSizes, k: int) -> pa.RecordBatch:
     """The partners that reach a movie's k-th best index. Of those that tie, the first ``k`` of each audience size stay.
 
@@ -39,7 +48,8 @@ def _contending_partners(found: list[Cells], audiences: _AudienceSizes, k: int)
     numbers, others, common = map(np.concatenate, zip(*found))
     other_sizes = audiences.of(others)
     jaccard = np.where(numbers == others, 0, common / (audiences.of(numbers) + other_sizes - common))
-    order = np.lexsort((-jaccard, numbers))
+    order = _plausible(numbers, jaccard, k)
+    order = order[np.lexsort((-jaccard[order], numbers[order]))]
     owners, ranked, places = numbers[order], jaccard[order], np.arange(len(order))
     kth_places = np.minimum(np.searchsorted(owners, owners) + k, np.searchsorted(owners, owners, "right")) - 1
     begins_tie = np.any([np.diff(column, prepend=-1) != 0 for column in (owners, ranked, other_sizes[order])], axis=0)

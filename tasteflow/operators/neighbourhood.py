@@ -56,14 +56,16 @@ def _best_neighbours(baskets: pa.RecordBatch, products: np.ndarray, width: int,
     for asked, others, cells in entry_pairs(baskets, width):
         units = np.rint(products[cells] / (DAMPING + lengths[asked] * other_lengths[others]) * SIMILARITY_UNITS)
         similar = np.flatnonzero((units > 0) & (ids[asked] != other_ids[others]))
-        # A basket is in the order of the ids, so a stable sort gives ties to the lower one.
-        similar = similar[np.argsort(asked[similar] * SIMILARITY_UNITS - units[similar].astype(int), kind="stable")]
-        best = similar[np.arange(len(similar)) - np.searchsorted(asked[similar], asked[similar]) < k]
-        owners, starts = np.unique(asked[best], return_index=True)
+        owners, places = np.cumsum(np.diff(asked[similar], prepend=-1) != 0), np.arange(len(similar))
+        # One number sorts by owner, by descending similarity, and by the place in a basket, which ascends with the id.
+        keys = np.sort((owners * SIMILARITY_UNITS - units[similar].astype(np.int64)) * len(cells) + places)
+        best = similar[keys[places - np.searchsorted(owners, owners) < k] % len(cells)]
+        starts = np.flatnonzero(np.diff(asked[best], prepend=-1))
         fields = -units[best] / SIMILARITY_UNITS, other_ids[others[best]], deviations[others[best]]
         neighbours = pa.StructArray.from_arrays(fields, ["negated", "other_id", "deviation"])
         lists = pa.ListArray.from_arrays(np.append(starts, len(best)).astype(np.int32), neighbours)
-        yield pa.record_batch({"user_id": user_ids[owners], "movie_id": ids[owners], "neighbours": lists})
+        served = asked[best[starts]]
+        yield pa.record_batch({"user_id": user_ids[served], "movie_id": ids[served], "neighbours": lists})
 
 
 def _search_tiles(width: int, k: int, batches: Batches) -> Batches:

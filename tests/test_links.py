@@ -86,7 +86,8 @@ def test_rules_equal_plain_counting(spark, sample_data):
     assert_same_rows(links.liked_movie_rules(spark, sample_data), plain_rules(usable_rows(sample_data)))
 
 
-def test_rules_right_at_both_thresholds(spark, tmp_path):
+def test_rules_right_at_both_thresholds_in_several_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tasteflow.operators.associations.COUNTERS_PER_PASS", 3)
     baskets = [[-3, 9, 10]] * 11 + [[9]] * 11 + [[10]] * 12 + [[20, 21]] * 10 + [[5]] * 1_056
     rows = [(user, movie, 4.0, 1, None) for user, own in enumerate(baskets) for movie in own]
     write_rows(tmp_path, "ratings", [*rows, (2_000, 5, 5.0, 1, None), (2_000, 5, 3.5, 2, None)])
