@@ -1,7 +1,7 @@
 """From raw documents to the layout of training sequences, in five stages.
 
 Each stage takes all documents that the one before it kept. Its result is stored as Parquet, so a run that is given an
-``output`` folder can be inspected stage by stage, and goes on after its last finished stage when it is started again.
+``output`` folder can be inspected stage by stage. Started again on the same input, it skips its finished stages.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -19,7 +19,8 @@ from tasteflow.llm.queries import SOURCE_WEIGHTS, packing_layout, read_corpus_ta
 from tasteflow.llm.secrets import infer_secret_grammar, redact_secrets
 from tasteflow.llm.toxicity import drop_toxic, train_toxicity
 from tasteflow.session import build_session
-from tasteflow.sources.storage import child, scratch_folder, write_once
+from tasteflow.sources.storage import child, claim_output, describe_files, scratch_folder, scratch_scope, write_once
+from tasteflow.sources.tables import table_path
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,8 +63,11 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the data folder's documents, and return the result of the last."""
     folder, docs = output or scratch_folder(spark), read_corpus_table(spark, data_dir)
+    input_files = describe_files(spark, table_path(data_dir, "documents"), table_path(data_dir, "labels"))
+    claim_output(spark, folder, {"input_files": input_files})
     for name, stage in STAGES:
-        docs = write_once(spark, child(folder, name), partial(stage, spark, docs, data_dir))
+        with scratch_scope(spark):
+            docs = write_once(spark, child(folder, name), partial(stage, spark, docs, data_dir))
     return docs
 
 
