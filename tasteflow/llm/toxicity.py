@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import to_lists
 from tasteflow.functions.names import unused_name
 from tasteflow.llm.batches import MEGABYTE, Batches, offsets_of, scramble, text_chunks, text_slices
-from tasteflow.llm.kneser_ney import COUNTS_SCHEMA, ClassModels, count_ngrams, plain_words
+from tasteflow.llm.kneser_ney import COUNTS_SCHEMA, ID_BITS, NO_CONTEXT, ClassModels, count_ngrams, plain_words
 from tasteflow.llm.rows import long_id, size_checked, whole_text
 from tasteflow.llm.words import shingles
 from tasteflow.session import share
@@ -68,12 +68,13 @@ def _count(batches: Batches) -> Batches:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_ngrams: int = 500_000
+    docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_ngrams: int = 1_000_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     Of more than ``max_labels`` labelled ids, that many are drawn by hash. Spark counts the n-grams of their whole
-    texts, and the ``max_ngrams`` most widespread make the model, whose size that bounds; the others back off.
+    texts. The model, which is broadcast, has room for ``max_ngrams``: first the words, and then the bigrams that lean
+    most to one class. The counts of the others go to the backoff.
 
     Labels that are null or have no id are ignored, and an id with both labels is toxic. Without any toxic example, no
     text scores as toxic.
@@ -83,13 +84,14 @@ def train_toxicity(
     examples = _independent_examples(docs.select(long_id("doc_id"), whole_text()).join(F.broadcast(drawn), "doc_id"))
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     spread = F.col("n_ordinary") + F.col("n_toxic")
+    leaning = F.pow(F.col("n_toxic") - spread * (n_toxic / max(n_texts, 1)), 2) / spread
+    is_bigram = F.shiftright("ngram", ID_BITS) != NO_CONTEXT
     counts = (
         examples.mapInArrow(_count, COUNTS_SCHEMA)
         .groupBy("ngram")
         .agg(*[F.sum(name).alias(name) for name in ("n_uses", "n_ordinary", "n_toxic")])
         .where(spread >= MIN_TEXTS_PER_NGRAM)
-        # A word is in at least as many texts as its bigrams and has a lower number, so it is never pruned before them.
-        .orderBy(spread.desc(), "ngram")
+        .orderBy(is_bigram, F.when(is_bigram, leaning).otherwise(spread).desc(), "ngram")
         .limit(max_ngrams)
     )
     prior = math.log((n_toxic + 0.5) / (n_texts - n_toxic + 1))
