@@ -119,7 +119,7 @@ def latest_edition(spark: SparkSession, path: str) -> str | None:
     return max(complete_tables(spark, child(path, "edition=*")), default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now into a scratch table, which cuts their lineage and outlives any executor.
 
     It also prepares an aggregate for being joined to a large table. Spark sees its true size, so it broadcasts a small
@@ -127,7 +127,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     in order to split the join's hot keys.
     """
     path = child(scratch_folder(rows.sparkSession), "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
