@@ -103,14 +103,8 @@ class ClassModels:
         bigram_mass = discounted[:, None] * _lifts(spread[~is_word], class_sizes, word_lifts[lasts])
         backoff_mass = (np.append(n_uses[is_word], [max(n_texts, 1), 1]) - per_word(firsts, discounted))[:, None]
         context_mass = backoff_mass + np.column_stack([per_word(firsts, mass) for mass in bigram_mass.T])
-        return ClassModels(
-            words,
-            pd.Index(bigrams),
-            continuation / continuation.sum(axis=0),
-            np.vstack([bigram_mass, [0, 0]]),
-            backoff_mass,
-            context_mass,
-        )
+        tables = continuation / continuation.sum(axis=0), np.vstack([bigram_mass, [0, 0]]), backoff_mass, context_mass
+        return ClassModels(words, pd.Index(bigrams), *(table.astype(np.float32) for table in tables))
 
     def probabilities(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The probability in each class of each word after the previous one."""

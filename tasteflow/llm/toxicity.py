@@ -55,7 +55,7 @@ def _with_sketches(batches: Batches) -> Batches:
 def _independent_examples(labelled: DataFrame) -> DataFrame:
     """One text of each group of near copies with one label. A thousand copies are no more evidence than one."""
     sketched = labelled.mapInArrow(_with_sketches, "doc_id bigint, text string, toxic int, sketches array<bigint>")
-    stored = materialize(sketched.withColumn("row", F.monotonically_increasing_id()))
+    stored = materialize(sketched.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
     place = F.row_number().over(Window.partitionBy("sketch", "toxic").orderBy("doc_id", "sketches", "row"))
     firsts = stored.withColumn("sketch", F.explode("sketches")).withColumn("place", place).where("place = 1")
     kept = materialize(firsts.groupBy("row").count().where(F.col("count") == N_SKETCHES).select("row"))
