@@ -17,23 +17,17 @@ FRACTION_BITS = 32
 UNSET = np.iinfo(np.int64).max
 # The chance that a pair right at the threshold shares no band. It falls steeply for more similar pairs.
 MAX_MISS_RATE = 1e-5
+# Each element needs a byte per slot while it is shuffling them.
+ELEMENTS_AT_ONCE = 100_000
 CELLS_PER_PRODUCT = 1 << 22
 
 
-def super_minhash(sets: HashLists, n_slots: int) -> np.ndarray:
-    """A row for each set, with the least value that any of its elements gives each slot.
-
-    An element visits the slots in a random order of its own, and gives the j-th a value between j and j + 1. So it is
-    likely to win only one slot, which lowers the variance. A set is finished as soon as all its slots have a value,
-    since later steps give only greater ones: a large set after a single step.
-    """
-    signatures = np.full((len(sets.sizes), n_slots), UNSET)
-    orders = np.tile(np.arange(n_slots, dtype=np.uint8), len(sets.hashes))
-    states, owners, rows = sets.hashes, sets.owners(), np.arange(len(sets.hashes)) * n_slots
-    unfinished = sets.sizes > 0
+def _lower_signatures(signatures: np.ndarray, states: np.ndarray, owners: np.ndarray) -> None:
+    """Add elements, which seed their own random ``states``, to the signatures of their ``owners``, all step by step."""
+    n_sets, n_slots = signatures.shape
+    orders, rows = np.tile(np.arange(n_slots, dtype=np.uint8), len(states)), np.arange(len(states)) * n_slots
+    unfinished = np.bincount(owners, minlength=n_sets) > 0
     for step in range(n_slots):
-        if not len(states):
-            break
         states = states + ORDER_FACTOR
         fractions, choices = scramble(states).view(np.uint32).reshape(-1, 2).T.astype(np.int64)
         # One step of each element's Fisher-Yates shuffle.
@@ -41,11 +35,26 @@ def super_minhash(sets: HashLists, n_slots: int) -> np.ndarray:
         slots = orders[swapped]
         orders[swapped] = orders[rows + step]
         np.minimum.at(signatures.reshape(-1), owners * n_slots + slots, step << FRACTION_BITS | fractions)
-        has_gaps = signatures[unfinished].max(axis=1) == UNSET
-        if not has_gaps.all():
-            unfinished[unfinished] = has_gaps
+        can_fall = signatures[unfinished].max(axis=1) >> FRACTION_BITS > step
+        if not can_fall.any():
+            return
+        if not can_fall.all():
+            unfinished[unfinished] = can_fall
             active = unfinished[owners]
             states, owners, rows = states[active], owners[active], rows[active]
+
+
+def super_minhash(sets: HashLists, n_slots: int) -> np.ndarray:
+    """A row for each set, with the least value that any of its elements gives each slot.
+
+    An element visits the slots in a random order of its own, and gives the j-th a value between j and j + 1. So it is
+    likely to win only one slot, which lowers the variance. A set is finished as soon as no later step can lower any of
+    its slots: a large set after a single step.
+    """
+    signatures, owners = np.full((len(sets.sizes), n_slots), UNSET), sets.owners()
+    for first in range(0, len(owners), ELEMENTS_AT_ONCE):
+        some = slice(first, first + ELEMENTS_AT_ONCE)
+        _lower_signatures(signatures, sets.hashes[some], owners[some])
     return signatures
 
 

@@ -45,7 +45,8 @@ def as_lists(sets):
     return HashLists(np.array(list(map(len, sets))), scramble(np.concatenate(sets).astype(np.uint64)))
 
 
-def test_early_stopping_gives_the_signatures_of_full_shuffles():
+def test_early_stopping_gives_the_signatures_of_full_shuffles(monkeypatch):
+    monkeypatch.setattr("tasteflow.llm.signatures.ELEMENTS_AT_ONCE", 13)
     sets, n_slots = as_lists([np.arange(size) + 1_000 * size for size in (1, 0, 2, 7, 40, 300)]), 24
     expected = np.full((len(sets.sizes), n_slots), UNSET)
     for owner, element in zip(sets.owners(), sets.hashes):
