@@ -29,7 +29,8 @@ from tasteflow.session import share, task_count
 from tasteflow.sources.storage import child, is_complete, write_table
 
 COMPRESSION_LEVEL = 3
-# Writers and readers hold a shard's seek table, so by default there are enough shards to keep to this.
+# By default there is a shard per task, within these limits. Writers and readers hold a shard's seek table in memory.
+MIN_DOCUMENTS_PER_SHARD = 200
 MAX_DOCUMENTS_PER_SHARD = 1_000_000
 SAMPLED_IDS_PER_SHARD = 64
 
@@ -51,7 +52,8 @@ def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
 def _shard_bounds(docs: DataFrame, n_shards: int | None) -> np.ndarray:
     """The ids at which new shards begin, estimated from a fixed number of ids per shard. No text is read."""
     n_docs = docs.count()
-    n_shards = n_shards or max(task_count(docs.sparkSession), n_docs // MAX_DOCUMENTS_PER_SHARD + 1)
+    fewest, most = n_docs // MAX_DOCUMENTS_PER_SHARD + 1, n_docs // MIN_DOCUMENTS_PER_SHARD + 1
+    n_shards = n_shards or max(fewest, min(most, task_count(docs.sparkSession)))
     drawn = docs.where(seeded_uniform(0, "doc_id") * n_docs < SAMPLED_IDS_PER_SHARD * n_shards)
     ids = np.sort(drawn.select("doc_id").distinct().toArrow()["doc_id"])
     return np.unique(ids[np.arange(1, n_shards) * len(ids) // n_shards]) if len(ids) else ids
