@@ -106,7 +106,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_layout` of all documents."""
+    """Where each piece of each document goes in sequences of 4,096 tokens."""
     return packing_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
 
 

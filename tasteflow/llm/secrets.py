@@ -44,7 +44,7 @@ RULES = (
     Rule("access", re.compile(r"(?P<value>AKIA[A-Z0-9]+)"), 18),
     Rule("hex", re.compile(r"(?P<value>[0-9a-f]{16,})"), 16),
 )
-# What the formats judge: every long run of the characters of tokens, without full stops at its ends.
+# What the formats score: every long run of the characters of tokens, without full stops at its ends.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]=*")
 INFERRED, ORDINARY = "inferred", ""
 
