@@ -6,7 +6,7 @@ files that its output folder includes, by day and name, and takes only the other
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,16 @@ def _merge_outcomes(rows: DataFrame) -> DataFrame:
     return merged.withColumn("outcome", result)
 
 
+def merged_ratings_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of :func:`merge_ratings`."""
+    return UpsertTable(spark, child(output, "current_ratings"), CURRENT_SCHEMA, _merge_outcomes)
+
+
+def merged_catalogue_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of :func:`merge_catalogue_lines`."""
+    return UpsertTable(spark, child(output, "current_catalogue"), SCHEMAS["movies"], newest_by("movie_id"))
+
+
 def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Upsert each new delivery into ``current_ratings``, which starts from ``history``, and return that table.
 
@@ -59,7 +69,7 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
     into ``deliveries``, whose partition ``status=quarantined`` keeps the malformed ones.
     """
     spark, parsed_path = history.sparkSession, child(output, "deliveries")
-    table = UpsertTable(spark, child(output, "current_ratings"), CURRENT_SCHEMA, _merge_outcomes)
+    table = merged_ratings_table(spark, output)
     table.upsert(current_ratings(history).withColumn("outcome", F.lit("unchanged")), START)
 
     taken = UpsertTable(spark, child(output, "taken_files"), TAKEN_FILES_SCHEMA, appended)
@@ -83,8 +93,7 @@ def merge_catalogue_lines(movies: DataFrame, lines: DataFrame, output: str, orde
 
     Returns that table with each movie's ``outcome``: inserted, updated, unchanged, or kept if the file lacks it.
     """
-    spark = movies.sparkSession
-    table = UpsertTable(spark, child(output, "current_catalogue"), SCHEMAS["movies"], newest_by("movie_id"))
+    table = merged_catalogue_table(movies.sparkSession, output)
     table.upsert(movies, START)
     delivered = load_catalogue(lines, output, order)
     changes = write_table(catalogue_changes(table.read(), delivered), child(output, "catalogue_changes"))

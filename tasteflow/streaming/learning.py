@@ -27,6 +27,17 @@ PROGRESS_SCHEMA = "batch string, n_rows bigint, n_scored bigint, rmse double"
 INERTIA = 1.0
 
 
+def lists_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of :func:`refresh_personal_lists`."""
+    return UpsertTable(spark, child(output, "lists"), LIST_SCHEMA, newest_by("user_id"))
+
+
+def vectors_table(spark: SparkSession, output: str, key: str) -> UpsertTable:
+    """The table in which :func:`train_online` keeps the vectors by ``user_id``, or those by ``movie_id``."""
+    schema = f"{key} bigint, n_ratings bigint, features array<double>, evidence array<double>"
+    return UpsertTable(spark, child(output, f"vectors_by_{key}"), schema, newest_by(key))
+
+
 def refresh_personal_lists(
     personal: DataFrame,
     movie_vectors: DataFrame,
@@ -42,7 +53,7 @@ def refresh_personal_lists(
     """
     spark = personal.sparkSession
     replies = UpsertTable(spark, child(output, "replies"), REPLY_SCHEMA, summed_by(*PAIR))
-    lists = UpsertTable(spark, child(output, "lists"), LIST_SCHEMA, newest_by("user_id"))
+    lists = lists_table(spark, output)
     search = Search("user_id", "movie_id", rank, LIST_LENGTH, SCORE_DECIMALS)
 
     def refresh(batch: DataFrame, label: str) -> None:
@@ -74,8 +85,7 @@ class _LearningSide:
     def __init__(self, output: str, key: str, start: FactorModel, history: DataFrame | None, ridge: Ridge):
         self._key, self._ridge = key, ridge
         own, other = (start.users, start.movies) if key == "user_id" else (start.movies, start.users)
-        schema = f"{key} bigint, n_ratings bigint, features array<double>, evidence array<double>"
-        self.table = UpsertTable(own.sparkSession, child(output, f"vectors_by_{key}"), schema, newest_by(key))
+        self.table = vectors_table(own.sparkSession, output, key)
         if not self.table.holds("start"):
             if history is None:
                 own = own.withColumn("gained", F.lit(None).cast("array<double>"))
@@ -126,7 +136,11 @@ def train_online(
     ``history`` holds the ratings that ``start`` was trained on and that the stream does not bring again. It is read
     once, to give the vectors their first moments, so that a few new ratings cannot overturn what hundreds have fixed.
     """
-    ridge = Ridge(start.rank, start.settings.regularization) if isinstance(start, TrainedModel) else Ridge(start.rank)
+    ridge = Ridge(start.rank)
+    if isinstance(start, TrainedModel):
+        if history is None:
+            raise ValueError("A trained model needs its history, or it forgets it. Pass no rows if the stream has it.")
+        ridge = Ridge(start.rank, start.settings.regularization)
     users, movies = (_LearningSide(output, key, start, history, ridge) for key in PAIR)
     progress = training_progress(ratings.sparkSession, output)
 

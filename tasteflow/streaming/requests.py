@@ -1,6 +1,6 @@
 """Streams of prediction requests: answering them, and matching them with the ratings that follow."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
@@ -22,9 +22,19 @@ OUTCOME_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, rating dou
 FIRST_WEEK, LAST_WEEK = -1, 6_783
 
 
+def responses_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of :func:`serve_requests`."""
+    return UpsertTable(spark, child(output, "responses"), RESPONSE_SCHEMA, appended)
+
+
+def outcomes_table(spark: SparkSession, output: str) -> UpsertTable:
+    """The table of :func:`track_outcomes`."""
+    return UpsertTable(spark, child(output, "outcomes"), OUTCOME_SCHEMA, earliest_outcomes)
+
+
 def serve_requests(requests: DataFrame, model: FactorModel, output: str, interval: str | None = None) -> DataFrame:
     """Append one row per request to ``responses``, however often the request is delivered."""
-    responses = UpsertTable(requests.sparkSession, child(output, "responses"), RESPONSE_SCHEMA, appended)
+    responses = responses_table(requests.sparkSession, output)
 
     def respond(batch: DataFrame, label: str) -> None:
         responses.upsert(answer_requests(materialize(batch), model), label)
@@ -53,7 +63,7 @@ def track_outcomes(requests: DataFrame, ratings: DataFrame, output: str, interva
     spark = requests.sparkSession
     asked = UpsertTable(spark, child(output, "request_log"), REQUEST_LOG_SCHEMA, appended, partition_by=["week"])
     rated = UpsertTable(spark, child(output, "rating_log"), RATING_LOG_SCHEMA, appended, partition_by=["week"])
-    outcomes = UpsertTable(spark, child(output, "outcomes"), OUTCOME_SCHEMA, earliest_outcomes)
+    outcomes = outcomes_table(spark, output)
 
     def match(batch: DataFrame, label: str) -> None:
         concurrently(

@@ -227,6 +227,8 @@ def test_online_training_improves_a_trained_model(spark, sample_data, tmp_path,
         part.write.mode("append").parquet(str(tmp_path / "ratings.parquet"))
         stream = stream_table(spark, str(tmp_path), "ratings")
         vectors = learning.train_online(stream, trained, output, history=train.where(~is_new))
+    with pytest.raises(ValueError, match="needs its history"):
+        learning.train_online(stream, trained, output)
 
     before, after = (vectors_by_id(trained.users), vectors_by_id(trained.movies)), sides_of(vectors)
     held_out = usable_rows(sample_data).query("split_name != 'train'")
@@ -235,6 +237,12 @@ def test_online_training_improves_a_trained_model(spark, sample_data, tmp_path,
         assert rmse(rows.rating - predictions(rows, *after)) < rmse(rows.rating - predictions(rows, *before))
 
 
+def test_online_training_since_a_day_streams_only_the_later_ratings(spark, awkward_data):
+    since, rows = date(2023, 1, 1), usable_rows(awkward_data)
+    vectors = frame(streams.stream_online_training(spark, awkward_data, since=since))
+    assert list(vectors.groupby("side").n_ratings.sum()) == [(rows.load_date >= since).sum()] * 2
+
+
 def test_online_training_gives_newcomers_vectors_and_keeps_the_others(spark, awkward_data):
     vectors, rows = frame(streams.stream_online_training(spark, awkward_data)), usable_rows(awkward_data)
     for side, learned in zip(("user", "movie"), sides_of(vectors)):
