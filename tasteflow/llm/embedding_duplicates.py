@@ -69,7 +69,7 @@ def _dense_links(saturated: DataFrame, threshold: float) -> DataFrame:
     core_sizes = materialize(cores.groupBy("group").agg(F.sum("n_copies").alias("core_size")))
     within_cores = look_up(cores, group=core_sizes).selectExpr("id", "core_size - n_copies AS n_links")
     seats = deal_into_tiles(members.withColumn("load", F.lit(1 / VECTORS_PER_BLOCK)))
-    tiles = seats.join(saturated.select("id", "n_copies", "embedding"), "id")
+    tiles = look_up(seats, id=saturated.select("id", "n_copies", "embedding"))
     return within_cores.union(per_tile(tiles, count_links, "id bigint, n_links bigint"))
 
 

@@ -1,5 +1,6 @@
 """From similar items to groups: comparing the members of a group in tiles of bounded size, and joining up links."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tasteflow.llm.batches import Batches
 from tasteflow.llm.rows import size_checked
 from tasteflow.operators.graph import link_to_lowest
 from tasteflow.operators.lookups import look_up
@@ -14,6 +16,10 @@ from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize
 
 LINKS_SCHEMA = "high bigint, low bigint"
+LINKS_PER_TASK = 1_000_000
+SMALLEST_BLOCK_LOAD = 1 / 8
+# A stray that meets more blocks than this has too many seats for one task to fetch its contents.
+MAX_SEATS_PER_TASK = 10_000
 
 
 def union_find(n_items: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -35,9 +41,23 @@ def spanning_links(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.
     return ascending[lowest < ascending], lowest[lowest < ascending]
 
 
+def _contract(batches: Batches) -> Batches:
+    """Replace a task's links by stars that connect the same ids."""
+    if ends := [np.column_stack(batch.columns) for batch in batches]:
+        ids, numbers = np.unique(np.vstack(ends), return_inverse=True)
+        lowest = ids[union_find(len(ids), *numbers.T)]
+        yield pa.record_batch({"high": ids[lowest < ids], "low": lowest[lowest < ids]})
+
+
 def components(links: DataFrame) -> DataFrame:
-    """A stored table with one link for each linked id but the lowest of its component: to that lowest id."""
-    return link_to_lowest(materialize(links.distinct()))
+    """A stored table with one link for each linked id but the lowest of its component: to that lowest id.
+
+    Each task runs union-find on a bounded share of the links. If there are several, their stars are then joined up.
+    """
+    stored = materialize(links)
+    n_tasks = max(1, math.ceil(stored.count() / LINKS_PER_TASK))
+    stars = stored.repartition(n_tasks).mapInArrow(_contract, LINKS_SCHEMA)
+    return materialize(stars) if n_tasks == 1 else link_to_lowest(materialize(stars.distinct()))
 
 
 def with_component(rows: DataFrame, lowest: DataFrame, name: str) -> DataFrame:
@@ -50,22 +70,26 @@ def deal_into_tiles(members: DataFrame) -> DataFrame:
     """Repeat stored ``members`` so that any two of a ``group`` meet in a ``tile``, unless both are ``in_core``.
 
     The core of a group is known to belong together, and the others are its strays. Both are dealt by ``id`` into blocks
-    whose ``load`` adds up to about 1, and a tile holds one or two blocks. So a huge group with few strays costs tiles
-    in proportion to its size, and one without strays costs none.
+    whose ``load`` adds up to about 1 at most, and a tile holds one or two blocks. So a huge group with few strays costs
+    tiles in proportion to its size, and one without strays costs none. Such a stray is a hot id in the result.
     """
     in_core, n_strays, n_blocks = F.col("in_core"), F.col("n_stray_blocks"), F.col("n_blocks")
-    stray_blocks = F.ceil(F.sum(F.when(~in_core, F.col("load"))))
-    core_blocks = F.ceil(F.sum(F.when(in_core, F.col("load")).otherwise(0)))
-    all_blocks = F.when(F.sum("load") <= 1, 1).otherwise(stray_blocks + core_blocks)
-    layouts = members.groupBy("group").agg(stray_blocks.alias("n_stray_blocks"), all_blocks.alias("n_blocks"))
+    stray_load, core_load = (F.sum(F.when(side, F.col("load")).otherwise(0)) for side in (~in_core, in_core))
+    # Pairs within the core are wasted work, so its blocks are no larger than the strays that they meet.
+    block_load = F.least(F.greatest(stray_load, F.lit(SMALLEST_BLOCK_LOAD)), F.lit(1))
+    stray_blocks = F.ceil(stray_load)
+    all_blocks = F.when(F.sum("load") <= 2 * block_load, 1).otherwise(stray_blocks + F.ceil(core_load / block_load))
+    counts = F.least(stray_blocks, all_blocks).alias("n_stray_blocks"), all_blocks.alias("n_blocks")
+    layouts = materialize(members.groupBy("group").agg(*counts).where(n_strays > 0))
     block = F.when(in_core & (n_blocks > 1), n_strays + F.pmod(F.xxhash64("id"), n_blocks - n_strays))
-    return (
-        look_up(members, group=materialize(layouts.dropna()))
+    seats = (
+        look_up(members, group=layouts)
         .withColumn("block", block.otherwise(F.pmod(F.xxhash64("id"), n_strays)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(in_core, n_strays).otherwise(n_blocks) - 1)))
         .withColumn("tile", F.array("group", F.least("block", "partner"), F.greatest("block", "partner")))
         .select("tile", "block", "id", "in_core")
     )
+    return materialize(seats.repartition("tile")) if layouts.where(n_blocks > MAX_SEATS_PER_TASK).count() else seats
 
 
 def per_tile(rows: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

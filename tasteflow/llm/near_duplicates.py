@@ -25,6 +25,7 @@ from tasteflow.llm.rows import long_id, one_row_per_id, size_checked, whole_text
 from tasteflow.llm.signatures import Banding, similar_sets
 from tasteflow.llm.words import HashLists, hash_words, shingles
 from tasteflow.operators.lookups import look_up
+from tasteflow.operators.reports import small_table
 from tasteflow.sources.storage import materialize
 
 CHUNK_BYTES = MEGABYTE // 2
@@ -61,61 +62,68 @@ def _full_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(spell_out, "id bigint, shingles array<bigint>")
 
 
-def _load() -> Column:
-    """The part of a block that a set takes up."""
-    return F.greatest(F.size("shingles") / SHINGLES_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
-
-
 def _undecided(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold more than one ``component``, with the lowest of those as their ``group``."""
     buckets = entries.groupBy("bucket").agg(F.min("component").alias("group"), F.max("component").alias("last"))
     return materialize(look_up(entries, bucket=materialize(buckets.where("group < last").drop("last"))))
 
 
+def _load() -> Column:
+    """Aggregate: the part of a block that a set takes up. A huge set has a block to itself."""
+    load = F.greatest(F.max("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / SETS_PER_BLOCK))
+    return F.least(load, F.lit(1)).alias("load")
+
+
+def _around_leaders(entries: DataFrame) -> DataFrame:
+    """Each component's lowest member in its lowest group. Only the leader of the group has to meet them all."""
+    followers = entries.groupBy("component").agg(F.min("group").alias("group"), F.max("n_shingles").alias("n_shingles"))
+    members = followers.withColumn("id", F.explode(F.array("component", "group"))).groupBy("group", "id").agg(_load())
+    return materialize(members.withColumn("in_core", F.col("id") != F.col("group")))
+
+
+def _around_cores(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All members of each group, with its largest component as the core; and the groups with many blocks of strays."""
+    members = materialize(entries.groupBy("group", "id", "component").agg(_load()))
+    groups = materialize(
+        members.groupBy("group", "component")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("group")
+        .agg(
+            F.max_by("component", "load").alias("core"),
+            F.count("*").alias("n_components"),
+            (F.sum("load") - F.max("load") > FEW_BLOCKS).alias("crowded"),
+        )
+    )
+    with_cores = look_up(members, group=groups.select("group", "core"))
+    return with_cores.withColumn("in_core", F.col("component") == F.col("core")), groups.where("crowded")
+
+
 @dataclass(frozen=True)
 class _Verifier:
-    """Confirms links on the stored full ``sets`` of the candidates, which have an ``id``, ``shingles`` and ``load``."""
+    """Confirms links on the stored full ``sets`` of the candidates, which have an ``id`` and ``shingles``."""
 
     sets: DataFrame
     min_percent: int
 
     def link(self, entries: DataFrame) -> DataFrame:
         """The components of all similar pairs that share a bucket among the undecided ``entries``."""
-        lowest, crowd_before = entries.sparkSession.range(0).selectExpr("id AS high", "id AS low"), math.inf
+        lowest, crowd_before = small_table(entries.sparkSession, [], LINKS_SCHEMA), math.inf
         while True:
-            lowest = components(lowest.union(self._verify(self._around_leaders(entries))))
-            entries = _undecided(with_component(entries.select("bucket", "id"), lowest, "component"))
+            lowest = components(lowest.union(self._verify(_around_leaders(entries))))
+            entries = _undecided(with_component(entries.drop("component", "group"), lowest, "component"))
             if not entries.count():
                 return lowest
-            members = self._around_cores(entries)
-            strays = members.where("NOT in_core").groupBy("group").agg(F.sum("load").alias("n_blocks"))
-            crowded = materialize(strays.where(F.col("n_blocks") > FEW_BLOCKS).select("group"))
-            if not crowded.count():
+            members, crowded = _around_cores(entries)
+            (crowd,) = crowded.agg(F.sum("n_components")).first()
+            if not crowd:
                 break
             # If a leader is unlike its many mates, each block of them is a component. Further passes join those up.
-            crowd = look_up(members, group=crowded).select("component").distinct().count()
             if crowd > crowd_before / 2:
-                members = self._without_loners(members, crowded)
+                members = self._without_loners(members, crowded.select("group"))
                 break
             crowd_before = crowd
         return components(lowest.union(self._verify(members)))
 
-    def _with_loads(self, members: DataFrame) -> DataFrame:
-        return materialize(members.join(size_checked(self.sets.select("id", "load")), "id"))
-
-    def _around_leaders(self, entries: DataFrame) -> DataFrame:
-        """Each component's lowest member in its lowest group. Only the leader of the group has to meet them all."""
-        followers = entries.groupBy("component").agg(F.min("group").alias("group"))
-        members = followers.select("group", F.explode(F.array("component", "group")).alias("id")).distinct()
-        return self._with_loads(members.withColumn("in_core", F.col("id") != F.col("group")))
-
-    def _around_cores(self, entries: DataFrame) -> DataFrame:
-        """All members of each group, with its largest component as the core."""
-        members = self._with_loads(entries.select("group", "id", "component").distinct())
-        sizes = members.groupBy("group", "component").count()
-        cores = materialize(sizes.groupBy("group").agg(F.max_by("component", "count").alias("core")))
-        return look_up(members, group=cores).withColumn("in_core", F.col("component") == F.col("core"))
-
     def _without_loners(self, members: DataFrame, groups: DataFrame) -> DataFrame:
         """Drop from the ``groups`` whoever has too many shingles that no other member has to be similar to any.
 
@@ -140,8 +148,8 @@ class _Verifier:
             linked = similar_sets(HashLists.from_arrow(tile["shingles"]), min_percent)
             return pa.table(list(spanning_links(np.asarray(tile["id"]), linked)), ["high", "low"])
 
-        seats = deal_into_tiles(members).select("tile", "id")
-        return per_tile(self.sets.select("id", "shingles").join(seats, "id"), verify, LINKS_SCHEMA)
+        tiles = look_up(deal_into_tiles(members).select("tile", "id"), id=self.sets.select("id", "shingles"))
+        return per_tile(tiles, verify, LINKS_SCHEMA)
 
 
 def _group(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
@@ -149,15 +157,16 @@ def _group(docs: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
         raise ValueError("Shingles need one word or more, and the similarity must be from 1 to 100 percent.")
     texts = docs.select(long_id("doc_id").alias("id"), whole_text())
     signed = materialize(_sign(texts, shingle_words, Banding.for_similarity(min_percent / 100)))
-    originals = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id")))
-    distinct = signed.join(size_checked(originals.select("id")), "id", "left_semi")
-    entries = _undecided(distinct.select(F.explode("buckets").alias("bucket"), "id", F.col("id").alias("component")))
+    alike = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets")
+    originals = materialize(alike.agg(F.min("id").alias("id")))
+    entries = _undecided(originals.selectExpr("explode(buckets) AS bucket", "id", "n_shingles", "id AS component"))
 
     candidates = texts.join(size_checked(materialize(entries.select("id").distinct())), "id", "left_semi")
-    sets = materialize(_full_sets(candidates, shingle_words).withColumn("load", _load()))
+    sets = materialize(_full_sets(candidates, shingle_words))
     lowest = _Verifier(sets, min_percent).link(entries)
 
-    copies = look_up(signed.selectExpr("id AS doc_id", "n_shingles", "digest"), "left", digest=originals)
+    everyone = signed.selectExpr("id AS doc_id", "n_shingles", "digest")
+    copies = look_up(everyone, "left", digest=originals.select("digest", "id"))
     grouped = with_component(copies.withColumn("id", F.coalesce("id", "doc_id")), lowest, "component_id")
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
 

@@ -3,8 +3,10 @@ import pytest
 
 @pytest.fixture
 def no_broadcasts(spark_settings, monkeypatch):
-    """Make every join take the way that it takes when its tables are large, and cut the Arrow batches short."""
+    """Make every step take the way that it takes when its tables are large, and cut the Arrow batches short."""
     monkeypatch.setattr("tasteflow.operators.broadcasts.MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr("tasteflow.llm.grouping.LINKS_PER_TASK", 60)
+    monkeypatch.setattr("tasteflow.llm.grouping.MAX_SEATS_PER_TASK", 3)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
     with spark_settings(settings):
         yield
