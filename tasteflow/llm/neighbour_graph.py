@@ -126,10 +126,10 @@ def _compare_circles(batches: Batches, settings: DescentSettings) -> Batches:
 
 
 def _neighbour_offers(nodes: DataFrame, edges: DataFrame, settings: DescentSettings) -> DataFrame:
-    """The local join: a vector's list, and the nearest of those that list it, meet if any of them is new."""
+    """The local join: a vector's list, and the newest and nearest that list it, meet if any of them is new."""
     entries = edges.where(F.isnotnull("cosine"))
     forward = entries.selectExpr("id AS centre", "neighbour AS id", "is_new")
-    place = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.desc("cosine"), "id"))
+    place = F.row_number().over(Window.partitionBy("neighbour").orderBy(F.desc("is_new"), F.desc("cosine"), "id"))
     backward = entries.withColumn("place", place).where(F.col("place") <= 2 * settings.list_sizes[0])
     members = (
         forward.union(backward.selectExpr("neighbour", "id", "is_new"))
@@ -149,7 +149,10 @@ def _neighbour_offers(nodes: DataFrame, edges: DataFrame, settings: DescentSetti
 
 
 def _accept(edges: DataFrame | None, offers: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Merge offers into the lists, and mark the entries that are new and the last entry of each full list."""
+    """Merge offers into the lists, and mark the entries that are new and the last entry of each full list.
+
+    The longest list gains nothing by swapping one link for another, so its entries do not count as new.
+    """
     rows = offers.selectExpr("*", "cosine IS NULL AS connects", "true AS is_new")
     if edges is not None:
         rows = rows.union(edges.selectExpr("id", "neighbour", "cosine", "connects", "cosine IS NULL"))
@@ -164,6 +167,7 @@ def _accept(edges: DataFrame | None, offers: DataFrame, settings: DescentSetting
         .agg(F.max("cosine").alias("cosine"), F.max("connects").alias("connects"), F.min("is_new").alias("is_new"))
         .withColumns({"place": F.row_number().over(own_list), "n_links": n_links})
         .withColumns({"cosine": F.when(F.col("place") <= room, F.col("cosine")), "is_last": F.col("place") == room})
+        .withColumn("is_new", F.col("is_new") & (F.col("n_links") < largest))
         .where("connects OR cosine IS NOT NULL")
         .drop("place", "n_links")
     )
