@@ -111,7 +111,7 @@ class ClassModels:
         contexts, words = self.words.get_indexer(previous), self.words.get_indexer(ids)
         seen = self.bigram_mass.take(self.bigrams.get_indexer(previous << ID_BITS | ids), axis=0)
         backed_off = self.backoff_mass.take(contexts, axis=0) * self.continuation.take(words, axis=0)
-        return (seen + backed_off) / self.context_mass.take(contexts, axis=0)
+        return np.divide(seen + backed_off, self.context_mass.take(contexts, axis=0), dtype=np.float64)
 
     def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's toxic minus its ordinary log-likelihood, and its number of words."""
