@@ -73,10 +73,14 @@ class ClusteredTargets(NamedTuple):
         return ClusteredTargets(targets, members, homes, seats, centres, shapes)
 
     def bounds(self, queries: np.ndarray, reach: float) -> np.ndarray:
-        """Each query's best score within each ellipsoid, shrunk to the share ``reach`` of its size."""
+        """Each query's best score within each ellipsoid, shrunk to the share ``reach`` of its size.
+
+        A cluster with hardly more members than axes has them all on its rim, and is shrunk less or not at all.
+        """
+        on_rim = np.minimum(1, 2 * queries.shape[1] / np.bincount(self.homes)) ** 2
         products = (queries[:, :, None] * queries[:, None, :]).reshape(len(queries), -1)
         squared_extents = products @ self.shapes.reshape(len(self.shapes), -1).T
-        return queries @ self.centres.T + reach * np.sqrt(squared_extents.clip(min=0))
+        return queries @ self.centres.T + (reach + (1 - reach) * on_rim) * np.sqrt(squared_extents.clip(min=0))
 
 
 class _Lists:
