@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tasteflow.functions.names import unused_name
 from tasteflow.llm.batches import Batches, as_binary, offsets_of, places_within, text_chunks
 from tasteflow.llm.bin_plans import Seating, plan_bins
-from tasteflow.llm.rows import long_id, size_checked, whole_text
+from tasteflow.llm.rows import long_id, whole_text
 from tasteflow.llm.tokenizing import CHUNK_BYTES, TokenEncoder
 from tasteflow.session import share, task_count
 from tasteflow.sources.storage import materialize
@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     in_share = Window.partitionBy("length", salt).orderBy(*[stored[index] for index in range(len(pieces.columns))])
     return (
-        stored.join(size_checked(shares.drop("n_pieces")), ["length", salt])
+        stored.join(shares.drop("n_pieces"), ["length", salt])
         .withColumn(before, seat("length", F.col(before) + F.row_number().over(in_share) - 1))
         .withColumns({name: F.col(before)[name] for name in ("sequence_id", "offset")})
         .to(pieces.drop("sequence_id", "offset").schema.toNullable().add("sequence_id", "long").add("offset", "long"))
