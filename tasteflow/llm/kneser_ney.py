@@ -20,6 +20,7 @@ DISCOUNT = 0.75
 MIN_EVIDENCE = 12.0
 # ...and if that class uses it this many times as often as the other.
 MIN_ODDS_RATIO = 4.0
+NGRAMS_AT_ONCE = 1 << 16
 
 # An n-gram is one number: the id of the previous word above the id of the word. Ids 0 and 1 are no words.
 ID_BITS = 31
@@ -54,13 +55,17 @@ def count_ngrams(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
 
 def _lifts(n_texts: np.ndarray, class_sizes: np.ndarray, inherited: np.ndarray) -> np.ndarray:
     """The factors by which each class scales a pooled count: the ``inherited`` ones, unless the texts refute them."""
-    shares = class_sizes * inherited
-    shares /= shares.sum(axis=1, keepdims=True)
-    expected = shares * n_texts.sum(axis=1, keepdims=True)
-    evidence = 2 * (n_texts * np.log(np.maximum(n_texts, 1) / expected)).sum(axis=1)
-    own = (n_texts + shares) / (expected + shares)
-    distinctive = (evidence > MIN_EVIDENCE) & (own.max(axis=1) > MIN_ODDS_RATIO * own.min(axis=1))
-    return np.where(distinctive[:, None], inherited * own, inherited)
+    lifts = inherited.copy()
+    for first in range(0, len(lifts), NGRAMS_AT_ONCE):
+        found, factors = n_texts[first : first + NGRAMS_AT_ONCE], lifts[first : first + NGRAMS_AT_ONCE]
+        shares = class_sizes * factors
+        shares /= shares.sum(axis=1, keepdims=True)
+        expected = shares * found.sum(axis=1, keepdims=True)
+        evidence = 2 * (found * np.log(np.maximum(found, 1) / expected)).sum(axis=1)
+        own = (found + shares) / (expected + shares)
+        distinctive = (evidence > MIN_EVIDENCE) & (own.max(axis=1) > MIN_ODDS_RATIO * own.min(axis=1))
+        factors[distinctive] *= own[distinctive]
+    return lifts
 
 
 @dataclass(frozen=True)
