@@ -2,29 +2,41 @@
 
 Two models that were counted apart differ mostly by chance: toxic texts are few, so each rare expression seems to belong
 to one class. Here both models start from the pooled counts. A class departs from them only for the n-grams that
-clearly favour it, and a bigram without such evidence follows its last word. Arrays have a column for each class.
+clearly favour it, and a bigram without such evidence follows its last word.
+
+The models are Spark tables, and grow with what was counted. Their array columns have an entry for each class.
 """
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tasteflow.llm.batches import as_binary, as_bytes, begins_run
 from tasteflow.llm.words import HashLists, hash_words
+from tasteflow.operators.lookups import look_up
+from tasteflow.operators.reports import small_table, union_all
+from tasteflow.sources.storage import materialize
 
+ORDINARY, TOXIC = 0, 1
 DISCOUNT = 0.75
 # An n-gram favours a class if its G statistic is this high, which one in 2,000 reaches by chance...
 MIN_EVIDENCE = 12.0
 # ...and if that class uses it this many times as often as the other.
 MIN_ODDS_RATIO = 4.0
-NGRAMS_AT_ONCE = 1 << 16
+# Log ratios are whole multiples of this, so that their sums do not depend on the order of adding.
+LOG_UNIT = 2.0**-24
 
 # An n-gram is one number: the id of the previous word above the id of the word. Ids 0 and 1 are no words.
 ID_BITS = 31
-NO_CONTEXT, TEXT_START = 0, 1
+NO_WORD, TEXT_START = 0, 1
 COUNTS_SCHEMA = "ngram bigint, n_uses bigint, n_ordinary bigint, n_toxic bigint"
 
 _WITHOUT_PUNCTUATION = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
@@ -53,73 +65,124 @@ def count_ngrams(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"ngram": ngrams, "n_uses": np.bincount(rows), "n_ordinary": n_ordinary, "n_toxic": n_toxic})
 
 
-def _lifts(n_texts: np.ndarray, class_sizes: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """The factors by which each class scales a pooled count: the ``inherited`` ones, unless the texts refute them."""
-    lifts = inherited.copy()
-    for first in range(0, len(lifts), NGRAMS_AT_ONCE):
-        found, factors = n_texts[first : first + NGRAMS_AT_ONCE], lifts[first : first + NGRAMS_AT_ONCE]
-        shares = class_sizes * factors
-        shares /= shares.sum(axis=1, keepdims=True)
-        expected = shares * found.sum(axis=1, keepdims=True)
-        evidence = 2 * (found * np.log(np.maximum(found, 1) / expected)).sum(axis=1)
-        own = (found + shares) / (expected + shares)
-        distinctive = (evidence > MIN_EVIDENCE) & (own.max(axis=1) > MIN_ODDS_RATIO * own.min(axis=1))
-        factors[distinctive] *= own[distinctive]
-    return lifts
+def is_word() -> Column:
+    """Whether an ``ngram`` is a word without a context."""
+    return F.shiftright("ngram", ID_BITS) == NO_WORD
+
+
+def ratio_terms(words: HashLists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams that a :class:`LikelihoodRatio` weighs at each word: the word, its context, and the two together."""
+    previous, ids = _word_pairs(words)
+    return ids, previous << ID_BITS, previous << ID_BITS | ids
+
+
+def _per_class(value: Callable[[int], Column]) -> Column:
+    return F.array(value(ORDINARY), value(TOXIC))
+
+
+def _log_ratio(values: Column) -> Column:
+    return F.log(values[TOXIC] / values[ORDINARY])
+
+
+def _with_lifts(ngrams: DataFrame, class_sizes: Sequence[float], inherited: Column) -> DataFrame:
+    """Add the ``lifts`` by which each class scales a pooled count: the ``inherited`` ones, unless ``distinctive``."""
+    found = [F.col("n_ordinary"), F.col("n_toxic")]
+    sizes = [size * inherited[label] for label, size in enumerate(class_sizes)]
+    shares = [size / sum(sizes) for size in sizes]
+    evidence = 2 * sum(n * F.log(F.greatest(n, F.lit(1)) / (share * sum(found))) for n, share in zip(found, shares))
+    own = [(n + share) / (share * (sum(found) + 1)) for n, share in zip(found, shares)]
+    distinctive = (evidence > MIN_EVIDENCE) & (F.greatest(*own) > MIN_ODDS_RATIO * F.least(*own))
+    lifts = _per_class(lambda label: inherited[label] * F.when(F.col("distinctive"), own[label]).otherwise(1.0))
+    return ngrams.withColumn("distinctive", distinctive).withColumn("lifts", lifts)
+
+
+def _smoothed(vocabulary: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Each word's continuation probability, and the masses that it has as a context."""
+    as_last = bigrams.groupBy("word").agg(F.sum(F.col("n_uses") - 1).alias("n_repeats"))
+    as_first = bigrams.groupBy(F.col("previous").alias("word")).agg(
+        F.sum(F.col("n_uses") - DISCOUNT).alias("discounted"),
+        _per_class(lambda label: F.sum(F.col("mass")[label])).alias("seen_mass"),
+    )
+    words = materialize(vocabulary.join(as_last, "word", "left").join(as_first, "word", "left"))
+    n_histories, lifts = F.col("n_uses") - F.zeroifnull("n_repeats"), F.col("lifts")
+    pooled, totals = words.agg(F.sum(n_histories), _per_class(lambda label: F.sum(n_histories * lifts[label]))).first()
+    backoff_mass = _per_class(lambda label: (F.col("n_followed") - F.zeroifnull("discounted")) * totals[label] / pooled)
+    return words.select(
+        "word",
+        _per_class(lambda label: n_histories * lifts[label] / totals[label]).alias("continuation"),
+        backoff_mass.alias("backoff_mass"),
+        _per_class(lambda label: backoff_mass[label] + F.zeroifnull(F.col("seen_mass")[label])).alias("context_mass"),
+    )
+
+
+class LikelihoodRatio(NamedTuple):
+    """A text's toxic minus its ordinary log-likelihood, as a sum in units of ``LOG_UNIT``.
+
+    Each word adds ``per_word``, and the ``weight`` of each of its :func:`ratio_terms` that ``weights`` lists.
+    """
+
+    weights: DataFrame
+    per_word: int
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """P(word | previous) = (``bigram_mass`` + ``backoff_mass`` × ``continuation``) / ``context_mass``.
+    """P(word | previous) = (``mass`` + ``backoff_mass`` × ``continuation``) / ``context_mass``.
 
-    Each array has a last row for what is not in its index.
+    ``bigrams`` holds the first of these, and ``words`` the others. Its row ``NO_WORD`` stands for any unknown word.
     """
 
-    words: pd.Index
-    bigrams: pd.Index
-    continuation: np.ndarray
-    bigram_mass: np.ndarray
-    backoff_mass: np.ndarray
-    context_mass: np.ndarray
+    words: DataFrame
+    bigrams: DataFrame
 
     @staticmethod
-    def fit(counts: pa.Table, n_texts: int) -> "ClassModels":
-        """From the summed :func:`count_ngrams` of ``n_texts``. Any bigram may be pruned, and any word that is in none.
+    def fit(counts: DataFrame, n_texts: int) -> "ClassModels":
+        """From the stored sums of :func:`count_ngrams` over ``n_texts``, which may leave out the rare n-grams.
 
-        The uses of a pruned bigram go to its context's backoff mass and to its word's continuation count, as in
+        The uses of a missing bigram go to its context's backoff mass and to its word's continuation count, as in
         Siivola, Hirsimäki and Virpioja, "On growing and pruning Kneser-Ney smoothed n-gram models" (2007).
         """
-        ngrams, n_uses = np.asarray(counts["ngram"]), np.asarray(counts["n_uses"], float)
-        spread = np.column_stack([counts["n_ordinary"], counts["n_toxic"]])
-        is_word = ngrams >> ID_BITS == NO_CONTEXT
-        words, bigrams, bigram_uses = pd.Index([*ngrams[is_word], TEXT_START]), ngrams[~is_word], n_uses[~is_word]
-        firsts, lasts = map(words.get_indexer, np.divmod(bigrams, 1 << ID_BITS))
-
-        def per_word(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values, len(words) + 1)
-
-        class_sizes = spread[is_word].sum(axis=0) + 1.0
-        word_lifts = np.ones((len(words) + 1, 2))
-        word_lifts[:-2] = _lifts(spread[is_word], class_sizes, word_lifts[:-2])
-        continuations = np.append(n_uses[is_word], [0, 1]) - per_word(lasts, bigram_uses - 1)
-        continuation = continuations[:, None] * word_lifts
-
-        discounted = bigram_uses - DISCOUNT
-        bigram_mass = discounted[:, None] * _lifts(spread[~is_word], class_sizes, word_lifts[lasts])
-        backoff_mass = (np.append(n_uses[is_word], [max(n_texts, 1), 1]) - per_word(firsts, discounted))[:, None]
-        context_mass = backoff_mass + np.column_stack([per_word(firsts, mass) for mass in bigram_mass.T])
-        tables = continuation / continuation.sum(axis=0), np.vstack([bigram_mass, [0, 0]]), backoff_mass, context_mass
-        return ClassModels(words, pd.Index(bigrams), *(table.astype(np.float32) for table in tables))
-
-    def probabilities(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The probability in each class of each word after the previous one."""
-        contexts, words = self.words.get_indexer(previous), self.words.get_indexer(ids)
-        seen = self.bigram_mass.take(self.bigrams.get_indexer(previous << ID_BITS | ids), axis=0)
-        backed_off = self.backoff_mass.take(contexts, axis=0) * self.continuation.take(words, axis=0)
-        return np.divide(seen + backed_off, self.context_mass.take(contexts, axis=0), dtype=np.float64)
-
-    def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's toxic minus its ordinary log-likelihood, and its number of words."""
-        words = plain_words(texts)
-        ordinary, toxic = self.probabilities(*_word_pairs(words)).T
-        return np.bincount(words.owners(), np.log(toxic / ordinary), len(texts)), words.sizes
+        neutral, unigrams = F.lit([1.0, 1.0]), counts.where(is_word()).withColumnRenamed("ngram", "word")
+        class_sizes = unigrams.agg(*[F.zeroifnull(F.sum(name)) + 1.0 for name in ("n_ordinary", "n_toxic")]).first()
+        unigrams = _with_lifts(unigrams, class_sizes, neutral)
+
+        ends = {"previous": F.shiftright("ngram", ID_BITS), "word": F.col("ngram") % (1 << ID_BITS)}
+        telling = materialize(unigrams.where("distinctive").select("word", F.col("lifts").alias("word_lifts")))
+        bigrams = look_up(counts.where(~is_word()).withColumns(ends), "left", word=telling)
+        mass = _per_class(lambda label: (F.col("n_uses") - DISCOUNT) * F.col("lifts")[label])
+        bigrams = _with_lifts(bigrams, class_sizes, F.coalesce("word_lifts", neutral)).withColumn("mass", mass)
+
+        markers = [(NO_WORD, 1, 1), (TEXT_START, 0, max(n_texts, 1))]
+        vocabulary = (
+            small_table(counts.sparkSession, markers, "word bigint, n_uses bigint, n_followed bigint")
+            .withColumn("lifts", neutral)
+            .union(unigrams.select("word", "n_uses", "n_uses", "lifts"))
+        )
+        return ClassModels(_smoothed(vocabulary, bigrams), bigrams.select("previous", "word", "mass", "distinctive"))
+
+    def likelihood_ratio(self) -> LikelihoodRatio:
+        """What is left of the models when one is divided by the other.
+
+        A bigram that follows its last word scales that word's backed-off probability alike in both classes. So it
+        cancels, and only the distinctive bigrams need a weight.
+        """
+        continuation, backoff_mass = F.col("continuation"), F.col("backoff_mass")
+        ordinary, toxic = self.words.where(F.col("word") == NO_WORD).first().continuation
+        unknown = math.log(toxic / ordinary)
+        distinctive = look_up(
+            materialize(self.bigrams.where("distinctive")),
+            previous=self.words.select(F.col("word").alias("previous"), backoff_mass),
+            word=self.words.select("word", continuation),
+        )
+        gain = _per_class(lambda label: 1 + F.col("mass")[label] / (backoff_mass[label] * continuation[label]))
+        backing_off = _log_ratio(backoff_mass) - _log_ratio(F.col("context_mass"))
+        predicted = self.words.where(F.col("word") != TEXT_START)
+        terms = [
+            predicted.select(F.col("word").alias("ngram"), (_log_ratio(continuation) - unknown).alias("weight")),
+            self.words.select(F.shiftleft("word", ID_BITS).alias("ngram"), backing_off.alias("weight")),
+            distinctive.select(
+                (F.shiftleft("previous", ID_BITS) + F.col("word")).alias("ngram"), _log_ratio(gain).alias("weight")
+            ),
+        ]
+        weights = union_all(terms).withColumn("weight", F.rint(F.col("weight") / LOG_UNIT).cast("bigint"))
+        return LikelihoodRatio(materialize(weights.where("weight <> 0")), round(unknown / LOG_UNIT))

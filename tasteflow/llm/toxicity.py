@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,20 @@ from pyspark.sql import functions as F
 from tasteflow.functions.arrays import to_lists
 from tasteflow.functions.names import unused_name
 from tasteflow.llm.batches import MEGABYTE, Batches, offsets_of, scramble, text_chunks, text_slices
-from tasteflow.llm.kneser_ney import COUNTS_SCHEMA, ID_BITS, NO_CONTEXT, ClassModels, count_ngrams, plain_words
+from tasteflow.llm.kneser_ney import (
+    COUNTS_SCHEMA,
+    LOG_UNIT,
+    ClassModels,
+    LikelihoodRatio,
+    count_ngrams,
+    is_word,
+    plain_words,
+    ratio_terms,
+)
 from tasteflow.llm.rows import long_id, size_checked, whole_text
 from tasteflow.llm.words import shingles
-from tasteflow.session import share
+from tasteflow.operators.broadcasts import collect_if_small
+from tasteflow.operators.lookups import look_up
 from tasteflow.sources.storage import materialize
 
 COUNTING_BYTES = 4 * MEGABYTE
@@ -31,17 +42,12 @@ REJECTED_FROM = 0.5
 
 
 class ToxicityModel(NamedTuple):
-    """The two language models, and the log odds that a text is toxic before it is read."""
+    """The two language models, their ratio, and the log odds that a text is toxic before it is read."""
 
     languages: ClassModels
+    ratio: LikelihoodRatio
     prior: float
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """From 0 to 1, and 0.5 or more where toxic is the likelier class."""
-        log_ratios, n_words = self.languages.log_ratios(texts)
-        log_odds = (log_ratios + self.prior) * WORDS_OF_EVIDENCE / (n_words + WORDS_OF_EVIDENCE)
-        return np.exp(-np.logaddexp(0, -log_odds))
-
 
 def _with_sketches(batches: Batches) -> Batches:
     """The rows that have words, with their ``sketches``."""
@@ -67,14 +73,11 @@ def _count(batches: Batches) -> Batches:
         yield count_ngrams(chunk["text"], np.asarray(chunk["toxic"]))
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, max_ngrams: int = 1_000_000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
-    Of more than ``max_labels`` labelled ids, that many are drawn by hash. Spark counts the n-grams of their whole
-    texts. The model, which is broadcast, has room for ``max_ngrams``: first the words, and then the bigrams that lean
-    most to one class. The counts of the others go to the backoff.
+    Of more than ``max_labels`` labelled ids, that many are drawn by hash. Spark counts the n-grams of their whole texts
+    and fits the models as scratch tables, however many n-grams there are.
 
     Labels that are null or have no id are ignored, and an id with both labels is toxic. Without any toxic example, no
     text scores as toxic.
@@ -83,32 +86,71 @@ def train_toxicity(
     drawn = verdicts.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
     examples = _independent_examples(docs.select(long_id("doc_id"), whole_text()).join(F.broadcast(drawn), "doc_id"))
     n_texts, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    spread = F.col("n_ordinary") + F.col("n_toxic")
-    leaning = F.pow(F.col("n_toxic") - spread * (n_toxic / max(n_texts, 1)), 2) / spread
-    is_bigram = F.shiftright("ngram", ID_BITS) != NO_CONTEXT
-    counts = (
+    counts = materialize(
         examples.mapInArrow(_count, COUNTS_SCHEMA)
         .groupBy("ngram")
         .agg(*[F.sum(name).alias(name) for name in ("n_uses", "n_ordinary", "n_toxic")])
-        .where(spread >= MIN_TEXTS_PER_NGRAM)
-        .orderBy(is_bigram, F.when(is_bigram, leaning).otherwise(spread).desc(), "ngram")
-        .limit(max_ngrams)
+        .where(F.col("n_ordinary") + F.col("n_toxic") >= MIN_TEXTS_PER_NGRAM)
     )
-    prior = math.log((n_toxic + 0.5) / (n_texts - n_toxic + 1))
-    return ToxicityModel(ClassModels.fit(counts.toArrow(), n_texts), prior)
+    languages, prior = ClassModels.fit(counts, n_texts), math.log((n_toxic + 0.5) / (n_texts - n_toxic + 1))
+    return ToxicityModel(languages, languages.likelihood_ratio(), prior)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add the score of its whole text to every row. A text without words scores as the share of toxic examples."""
-    shared = share(docs.sparkSession, model)
+def _weigh_in_place(docs: DataFrame, weights: pa.Table, name: str) -> DataFrame:
+    """Add each text's total ``weight`` and its ``n_words`` as a struct, from broadcast weights and with no shuffle."""
+    table = pd.Index(np.asarray(weights["ngram"])), np.append(weights["weight"], 0)
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def totals(texts: pa.Array) -> pa.Array:
+        (ngrams, values), words = shared.value, plain_words(texts)
+        running = offsets_of(sum(values[ngrams.get_indexer(terms)] for terms in ratio_terms(words)))
+        columns = np.diff(running[offsets_of(words.sizes)]), words.sizes
+        return pa.StructArray.from_arrays(columns, ["weight", "n_words"])
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("weight bigint, n_words bigint")
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [shared.value.score(texts[rows]) for rows in text_slices(texts, SCORING_BYTES)]
-            yield pa.array(np.concatenate(parts))
+            yield pa.concat_arrays([totals(texts[rows]) for rows in text_slices(texts, SCORING_BYTES)])
 
-    return docs.withColumn(name, score(whole_text()))
+    return docs.withColumn(name, weigh(whole_text()))
+
+
+def _term_uses(batches: Batches) -> Batches:
+    """How often the text of each ``row`` uses each of its terms."""
+    for chunk in text_chunks(batches, SCORING_BYTES):
+        words = plain_words(chunk["text"])
+        rows = chunk["row"].take(words.owners())
+        for terms in ratio_terms(words):
+            uses = pa.table({"row": rows, "ngram": terms}).group_by(["row", "ngram"], use_threads=False)
+            yield from uses.aggregate([([], "count_all")]).rename_columns({"count_all": "n_uses"}).to_batches()
+
+
+def _weigh_by_join(docs: DataFrame, weights: DataFrame, name: str) -> DataFrame:
+    """The same as :func:`_weigh_in_place`, for weights of any size. Copies of a text are weighed once."""
+    digest = unused_name(docs, "digest")
+    keyed = docs.withColumn(digest, F.sha2(whole_text(), 256))
+    distinct = keyed.select(digest, whole_text()).dropDuplicates([digest])
+    texts = materialize(distinct.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
+    uses = materialize(texts.select("row", "text").mapInArrow(_term_uses, "row bigint, ngram bigint, n_uses bigint"))
+    sums = {"weight": F.col("n_uses") * F.col("weight"), "n_words": F.when(is_word(), F.col("n_uses"))}
+    both = F.struct([F.sum(value).alias(field) for field, value in sums.items()]).alias(name)
+    totals = look_up(uses, "left", ngram=weights).groupBy("row").agg(both).join(texts, "row").select(digest, name)
+    weighed = look_up(keyed, "left", **{digest: materialize(totals)}).drop(digest)
+    return weighed.withColumn(name, F.struct([F.zeroifnull(F.col(name)[field]).alias(field) for field in sums]))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
+    """Add the score of its whole text to every row: from 0 to 1, and 0.5 or more where toxic is the likelier class.
+
+    A text that is null or has no words scores as the share of toxic examples. The model's weights are broadcast if they
+    are few, and joined if not. The scores are the same to the last bit either way.
+    """
+    totals, few = unused_name(docs, f"{name}_totals"), collect_if_small(model.ratio.weights, numbers_per_row=2)
+    weighed = _weigh_by_join(docs, model.ratio.weights, totals) if few is None else _weigh_in_place(docs, few, totals)
+    n_words = F.col(totals).n_words
+    log_ratio = (F.col(totals).weight + n_words * model.ratio.per_word) * LOG_UNIT
+    log_odds = (log_ratio + model.prior) * WORDS_OF_EVIDENCE / (n_words + WORDS_OF_EVIDENCE)
+    return weighed.withColumn(name, 1 / (1 + F.exp(-log_odds))).drop(totals)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, rejected_from: float = REJECTED_FROM) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteflow.llm import kneser_ney, queries
-from tasteflow.llm.kneser_ney import DISCOUNT, ClassModels, count_ngrams
-from tasteflow.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tasteflow.llm.kneser_ney import COUNTS_SCHEMA, DISCOUNT, NO_WORD, TEXT_START, ClassModels, count_ngrams
+from tasteflow.llm.toxicity import WORDS_OF_EVIDENCE, drop_toxic, score_toxicity, train_toxicity
+from tasteflow.operators import broadcasts
 from tests.llm.support import ODD_TEXTS, by_id, made_up_text, made_up_words, table
+from tests.support import executed_plan
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["grumblewort", "Snarkle,", "dimwiddle!", "go away"]
@@ -28,9 +30,28 @@ def labelled_text(seed):
     return " ".join(words), int(seed % 5 == 0)
 
 
-def fitted(examples):
+def fitted(spark, examples):
     texts, labels = zip(*examples)
-    return ClassModels.fit(pa.table(count_ngrams(pa.array(texts), np.array(labels))), len(texts))
+    counts = count_ngrams(pa.array(texts), np.array(labels))
+    return ClassModels.fit(table(spark, zip(*counts.to_pydict().values()), COUNTS_SCHEMA), len(texts))
+
+
+def plain_probabilities(models):
+    """The probability in both classes of a word after another, straight from the tables of the models."""
+    words = by_id(models.words)
+    masses = {(row.previous, row.word): row.mass for row in models.bigrams.collect()}
+
+    def probabilities(previous, word):
+        context, own = words.get(previous, words[NO_WORD]), words.get(word, words[NO_WORD])
+        backed_off = np.multiply(context.backoff_mass, own.continuation)
+        return (masses.get((previous, word), 0) + backed_off) / context.context_mass
+
+    return probabilities
+
+
+def scores_of(spark, model, texts):
+    scored = score_toxicity(table(spark, enumerate(texts)), model)
+    return np.array([row.score for row in sorted(scored.collect())])
 
 
 def word_id(word):
@@ -48,10 +69,11 @@ def model(spark):
     return train(spark, [*map(labelled_text, range(400)), *((text, 0) for text in ODD_TEXTS), ("no label", None)])
 
 
-def test_without_evidence_both_classes_are_textbook_kneser_ney(monkeypatch):
+def test_without_evidence_both_classes_are_textbook_kneser_ney(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "MIN_EVIDENCE", np.inf)
     texts = [made_up_words(30, seed, vocabulary=12) for seed in range(6)]
-    models = fitted([(" ".join(words), number % 2) for number, words in enumerate(texts)])
+    models = fitted(spark, [(" ".join(words), number % 2) for number, words in enumerate(texts)])
+    probabilities = plain_probabilities(models)
     bigrams = Counter(pair for words in texts for pair in pairwise(["<s>", *words]))
     uses, histories = Counter(word for words in texts for word in words), Counter(word for _, word in bigrams)
     for previous in uses.keys() - {words[-1] for words in texts}:
@@ -59,30 +81,56 @@ def test_without_evidence_both_classes_are_textbook_kneser_ney(monkeypatch):
         for word in uses:
             backed_off = DISCOUNT * n_followers * histories[word] / (len(bigrams) + 1)
             expected = (max(bigrams[previous, word] - DISCOUNT, 0) + backed_off) / uses[previous]
-            found = models.probabilities(np.array([word_id(previous)]), np.array([word_id(word)]))
-            assert found[0] == pytest.approx([expected, expected])
+            assert probabilities(word_id(previous), word_id(word)) == pytest.approx([expected, expected])
 
 
 def test_each_class_is_a_distribution_after_any_context(model):
-    languages, unknown = model.languages, word_id("neverseen")
-    words = np.append(languages.words, unknown)
-    for previous in [*words[:30], word_id("go"), kneser_ney.TEXT_START, unknown]:
-        assert languages.probabilities(np.full(len(words), previous), words).sum(axis=0) == pytest.approx([1, 1])
+    probabilities, words = plain_probabilities(model.languages), list(by_id(model.languages.words))
+    for previous in [*words[:30], word_id("go"), TEXT_START, word_id("neverseen")]:
+        assert sum(probabilities(previous, word) for word in words) == pytest.approx([1, 1])
+
+
+def test_scores_equal_the_ratio_of_the_whole_models(spark, model):
+    texts = [labelled_text(seed)[0] + " neverseen go" for seed in range(390, 410)]
+    probabilities, expected = plain_probabilities(model.languages), []
+    for text in texts:
+        ids = list(map(word_id, text.split()))
+        ordinary, toxic = sum(np.log(probabilities(*pair)) for pair in pairwise([TEXT_START, *ids]))
+        expected.append((toxic - ordinary + model.prior) * WORDS_OF_EVIDENCE / (len(ids) + WORDS_OF_EVIDENCE))
+    scores = scores_of(spark, model, texts)
+    assert np.log(scores / (1 - scores)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_weights_too_many_to_broadcast_give_the_same_scores(spark, spark_settings, model, monkeypatch):
+    texts = [*ODD_TEXTS, *(labelled_text(seed)[0] for seed in range(30)), *["go away"] * 20]
+    docs = table(spark, [*enumerate(texts), (None, "no id"), (None, "no id")])
+    docs = docs.withColumns({name: F.lit(1) for name in ("digest", "row", "weight", "score_totals")})
+    broadcast = Counter(score_toxicity(docs, model).collect())
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    with spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = score_toxicity(docs, model)
+        assert joined.columns == [*docs.columns, "score"] and "Join" in executed_plan(joined)
+        assert Counter(joined.collect()) == broadcast
+        assert score_toxicity(table(spark, []), model).collect() == []
+
+
+def test_filtering_weighs_each_text_once_and_shuffles_none(spark, model):
+    plan = executed_plan(drop_toxic(spark.range(3).selectExpr("string(id) AS text"), model))
+    assert plan.count("weigh(") == 1 and "Exchange" not in plan
 
 
-def test_held_out_texts_are_told_apart_also_by_word_order(model):
+def test_held_out_texts_are_told_apart_also_by_word_order(spark, model):
     texts, labels = zip(*map(labelled_text, range(1_000, 1_500)))
-    assert np.mean((model.score(pa.array(texts)) >= 0.5) == labels) >= 0.99
-    together, apart = model.score(pa.array(["go away, go away", "away ba go ba away ba go"]))
+    assert np.mean((scores_of(spark, model, texts) >= 0.5) == labels) >= 0.99
+    together, apart = scores_of(spark, model, ["go away, go away", "away ba go ba away ba go"])
     assert together > 0.5 > apart
 
 
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     harmless = made_up_text(100, seed=7, vocabulary=10**6)
     copies = [(f"{harmless} grumblewort {number}", 1) for number in range(150)]
-    model = train(spark, [*map(labelled_text, range(200)), *copies], max_labels=300, max_ngrams=320)
-    assert len(model.languages.words) + len(model.languages.bigrams) <= 321
-    assert model.score(pa.array([harmless]))[0] < 0.5
+    model = train(spark, [*map(labelled_text, range(200)), *copies], max_labels=300)
+    assert scores_of(spark, model, [harmless])[0] < 0.5
 
 
 def test_every_row_is_scored_on_its_whole_text(spark, model):
@@ -98,7 +146,7 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
 @pytest.mark.parametrize("examples", [[], [("only clean", 0)] * 5], ids=["no rows", "no toxic rows"])
 def test_without_toxic_examples_nothing_is_rejected(spark, examples):
     model = train(spark, examples)
-    assert (model.score(pa.array(["", "grumblewort", "only clean"])) < 0.5).all()
+    assert (scores_of(spark, model, ["", "grumblewort", "only clean"]) < 0.5).all()
     assert score_toxicity(table(spark, []), model).collect() == []
 
 
