@@ -55,6 +55,8 @@ MIN_LOG_ODDS = math.log(1000)
 # And per character its log-likelihood may be this much below that of the format's least likely example.
 LIKELIHOOD_SLACK = 0.5
 REMEMBERED_CANDIDATES = 1 << 16
+# Every task offers examples of a kind. They are first thinned out in this many heats, so that no task sorts them all.
+N_HEATS = 512
 
 SPANS_TYPE = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
@@ -158,6 +160,11 @@ def _harvest(docs: DataFrame, max_examples: int) -> DataFrame:
     return docs.select(whole_text()).mapInArrow(harvest, "kind string, value string")
 
 
+def _first_in_draw(examples: DataFrame, max_examples: int, *groups: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64("value"), "value"))
+    return examples.withColumn("place", place).where(F.col("place") <= max_examples).drop("place")
+
+
 def infer_secret_grammar(
     docs: DataFrame, credentials: DataFrame | None = None, max_examples: int = 2_000
 ) -> SecretGrammar:
@@ -170,8 +177,8 @@ def infer_secret_grammar(
     if credentials is not None:
         examples = examples.unionByName(credentials.select("kind", "value"))
     usable = examples.dropna().where(F.length("value").between(1, MAX_EXAMPLE_LENGTH)).distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    drawn = usable.withColumn("place", place).where(F.col("place") <= max_examples)
+    finalists = _first_in_draw(usable, max_examples, "kind", F.pmod(F.xxhash64("value"), F.lit(N_HEATS)))
+    drawn = _first_in_draw(finalists, max_examples, "kind")
     by_kind = dict(drawn.groupBy("kind").agg(F.collect_list("value")).collect())
     ordinary = Automaton.infer(by_kind.pop(ORDINARY, []))
     formats = {kind: Format.infer(values) for kind, values in by_kind.items() if len(values) >= MIN_EXAMPLES}
