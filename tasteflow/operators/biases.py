@@ -9,7 +9,7 @@ from tasteflow.operators.catalogue import genre_names
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, clustered_by_user, pair_totals
 from tasteflow.session import cached
-from tasteflow.sources.storage import materialize, materialize_all
+from tasteflow.sources.storage import Succession, materialize, materialize_all
 
 NEUTRAL_RATING = 3.0
 COLD_BIAS_DAMPING = 3.0
@@ -35,10 +35,14 @@ def _alternate(pairs: DataFrame, iterations: int, damping: float) -> Biases:
         bias = F.sum(total - n * (mean + F.col("bias"))) / (F.sum(n) + damping)
         return rows.groupBy(key).agg(F.sum(n).alias("n_ratings"), bias.alias("bias"))
 
-    movies = materialize(fit_side("movie_id", pairs.withColumn("bias", F.lit(0.0))))
-    for _ in range(iterations - 1):
+    def refit(movies: DataFrame) -> DataFrame:
         users = fit_side("user_id", look_up(pairs, movie_id=movies))
-        movies = materialize(fit_side("movie_id", pairs.join(users.hint("merge"), "user_id")))
+        return fit_side("movie_id", pairs.join(users.hint("merge"), "user_id"))
+
+    passes = Succession(pairs.sparkSession)
+    movies = passes.advance(fit_side, "movie_id", pairs.withColumn("bias", F.lit(0.0)))
+    for _ in range(iterations - 1):
+        movies = passes.advance(refit, movies)
     return Biases(mean, materialize(fit_side("user_id", look_up(pairs, movie_id=movies))), movies)
 
 

@@ -7,27 +7,46 @@ from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, clustered_by_user
 from tasteflow.operators.reports import stack_sides
 from tasteflow.session import cached
-from tasteflow.sources.storage import materialize
+from tasteflow.sources.storage import Succession, materialize
 
 
 def dense_core(ratings: DataFrame, min_links: int = 5) -> DataFrame:
     """The largest set of users and movies in which every member has ``min_links`` links to other members.
 
     Members are peeled off until none falls out, to any depth. The links stay where they are, clustered by user, and
-    each pass shuffles and stores only counts per movie.
+    each pass shuffles and stores only counts per movie. Whenever half of the links have been peeled off, the rest are
+    laid out anew, so that a pass costs no more than twice the links that are left.
     """
 
     def well_linked(links: DataFrame, key: str) -> DataFrame:
         return links.groupBy(key).agg(F.count("*").alias("n_links")).where(F.col("n_links") >= min_links)
 
-    with cached(clustered_by_user(ratings.select(PAIR).distinct())) as links:
-        movies = materialize(well_linked(links, "movie_id"))
-        n_before, n_movies = None, movies.count()
-        while n_movies != n_before:
-            users = well_linked(look_up(links, "left_semi", movie_id=movies), "user_id")
-            movies = materialize(well_linked(links.join(users.hint("merge"), "user_id", "left_semi"), "movie_id"))
-            n_before, n_movies = n_movies, movies.count()
-        return stack_sides(materialize(users), movies)
+    def users_left(links: DataFrame, movies: DataFrame) -> DataFrame:
+        return well_linked(look_up(links, "left_semi", movie_id=movies), "user_id")
+
+    def of_users_left(links: DataFrame, movies: DataFrame) -> DataFrame:
+        return links.join(users_left(links, movies).hint("merge"), "user_id", "left_semi")
+
+    def movies_left(links: DataFrame, movies: DataFrame) -> DataFrame:
+        return well_linked(of_users_left(links, movies), "movie_id")
+
+    def links_left(links: DataFrame, movies: DataFrame) -> DataFrame:
+        return look_up(of_users_left(links, movies), "left_semi", movie_id=movies)
+
+    pairs = ratings.select(PAIR).distinct()
+    passes, remainders = Succession(ratings.sparkSession), Succession(ratings.sparkSession)
+    while True:
+        with cached(clustered_by_user(pairs)) as links:
+            n_laid_out, n_before = links.count(), None
+            movies = passes.advance(well_linked, links, "movie_id")
+            while True:
+                (n_left,) = movies.agg(F.zeroifnull(F.sum("n_links"))).first()
+                if n_left == n_before:
+                    return stack_sides(materialize(users_left(links, movies)), movies)
+                if 2 * n_left < n_laid_out:
+                    break
+                n_before, movies = n_left, passes.advance(movies_left, links, movies)
+            pairs = remainders.advance(links_left, links, movies)
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -41,17 +60,22 @@ def _forms_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count() == 0
 
 
+def _rewire(edges: DataFrame) -> DataFrame:
+    raised = look_up(edges, "left", low=_lowest_neighbours(edges, "low"))
+    lowered = materialize(raised.select("high", F.coalesce("lowest", "low").alias("low")))
+    rewired = look_up(lowered, high=_lowest_neighbours(lowered, "high"))
+    return rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
+
+
 def link_to_lowest(edges: DataFrame) -> DataFrame:
     """Rewire distinct edges from ``high`` to ``low`` until each leads to the lowest node of its component.
 
     These are the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). They never add edges, and the number of passes grows with the logarithm of a chain's length.
     """
+    passes = Succession(edges.sparkSession)
     while not _forms_stars(edges):
-        raised = look_up(edges, "left", low=_lowest_neighbours(edges, "low"))
-        lowered = materialize(raised.select("high", F.coalesce("lowest", "low").alias("low")))
-        rewired = look_up(lowered, high=_lowest_neighbours(lowered, "high"))
-        edges = materialize(rewired.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
+        edges = passes.advance(_rewire, edges)
     return edges
 
 

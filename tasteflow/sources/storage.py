@@ -56,6 +56,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _release(spark: SparkSession, own_folder: str) -> None:
+    """Remove a :func:`scratch_folder` that the caller has made."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the scratch tables of a block in a new folder of their own, and remove that folder when the block ends."""
@@ -65,9 +72,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(outer)
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _release(spark, folder)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -119,6 +124,12 @@ def latest_edition(spark: SparkSession, path: str) -> str | None:
     return max(complete_tables(spark, child(path, "edition=*")), default=None)
 
 
+def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    path = child(folder, "table")
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now into a scratch table, which cuts their lineage and outlives any executor.
 
@@ -126,9 +137,7 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     one without first shuffling the other side. A large one gets a shuffle of its own, which adaptive execution needs
     in order to split the join's hot keys.
     """
-    path = child(scratch_folder(rows.sparkSession), "table")
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession), compression)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -136,6 +145,23 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
 
 
+class Succession:
+    """The versions of a scratch table that a loop rewrites. However long it runs, at most two of them are on disk."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, None
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Store ``step(*arguments)``. The version before it and the step's own scratch tables are then removed."""
+        folder = scratch_folder(self._spark)
+        with scratch_scope(self._spark):
+            version = _store(step(*arguments), folder)
+        if self._folder:
+            _release(self._spark, self._folder)
+        self._folder = folder
+        return version
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON document, such as the settings of a run."""
     file_system, location = _locate(spark, path)

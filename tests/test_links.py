@@ -107,6 +107,22 @@ def test_removals_cascade_along_a_chain(spark):
     assert_same_rows(core, peel(set(ring), 2))
 
 
+def test_users_are_peeled_even_if_no_movie_falls_out(spark):
+    pairs = {(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)}
+    ratings = spark.createDataFrame(sorted(pairs), ["user_id", "movie_id"])
+    assert_same_rows(graph.dense_core(ratings, min_links=2), peel(pairs, 2))
+    assert graph.dense_core(ratings, min_links=3).isEmpty()
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_a_small_core_under_a_wide_fringe(spark, seed):
+    draw = random.Random(seed)
+    core = {(user, movie) for user in range(4) for movie in range(4)}
+    pairs = core | {(draw.randrange(60), draw.randrange(60)) for _ in range(150)}
+    ratings = spark.createDataFrame(pd.DataFrame(sorted(pairs), columns=["user_id", "movie_id"]))
+    assert_same_rows(graph.dense_core(ratings, min_links=3), peel(pairs, 3))
+
+
 def test_components_equal_plain_flooding(spark, filled_data):
     assert_same_rows(links.rating_graph_components(spark, filled_data), flood(usable_rows(filled_data)))
 

@@ -54,6 +54,23 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_the_last_version_of_its_table(spark):
+    files = []
+
+    def double(rows):
+        helper = storage.materialize(rows.selectExpr("2 * id AS id"))
+        files.append(rows.inputFiles() + helper.inputFiles())
+        return helper
+
+    rows = first = storage.materialize(spark.range(3))
+    passes = storage.Succession(spark)
+    for _ in range(3):
+        rows = passes.advance(double, rows)
+    left = {path for paths in files for path in paths if Path(urlparse(path).path).exists()}
+    assert left == set(first.inputFiles())
+    assert sorted(row.id for row in rows.collect()) == [0, 8, 16]
+
+
 def test_other_peoples_data_is_never_written_over(spark, tmp_path):
     (tmp_path / "ratings").mkdir()
     (tmp_path / "ratings" / "2024.dat").write_text("1::2::3::4\n")
