@@ -20,8 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tasteflow.functions.numbers import seeded_uniform
-from tasteflow.llm.batches import MEGABYTE, Batches, as_binary, offsets_of, text_chunks
+from tasteflow.llm.batches import MEGABYTE, Batches, as_binary, offsets_of, places_within, text_chunks
 from tasteflow.llm.rows import long_id, whole_text
 from tasteflow.llm.seekable import SeekableReader, SeekableWriter, checksum
 from tasteflow.llm.tokenizing import CHUNK_BYTES, TokenEncoder
@@ -50,13 +49,22 @@ def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
 
 
 def _shard_bounds(docs: DataFrame, n_shards: int | None) -> np.ndarray:
-    """The ids at which new shards begin, estimated from a fixed number of ids per shard. No text is read."""
+    """The ids at which new shards begin, estimated from a fixed number of rows per shard. No text is read.
+
+    An id with enough rows to fill several shards begins each of them.
+    """
     n_docs = docs.count()
     fewest, most = n_docs // MAX_DOCUMENTS_PER_SHARD + 1, n_docs // MIN_DOCUMENTS_PER_SHARD + 1
     n_shards = n_shards or max(fewest, min(most, task_count(docs.sparkSession)))
-    drawn = docs.where(seeded_uniform(0, "doc_id") * n_docs < SAMPLED_IDS_PER_SHARD * n_shards)
-    ids = np.sort(drawn.select("doc_id").distinct().toArrow()["doc_id"])
-    return np.unique(ids[np.arange(1, n_shards) * len(ids) // n_shards]) if len(ids) else ids
+    drawn = docs.select("doc_id").sample(min(1.0, SAMPLED_IDS_PER_SHARD * n_shards / max(n_docs, 1)), seed=0)
+    ids = np.sort(drawn.toArrow()["doc_id"])
+    return ids[np.unique(np.arange(1, n_shards) * len(ids) // n_shards)] if len(ids) else ids
+
+
+def _choose_shards(bounds: np.ndarray, doc_ids: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """The shard of each document. Among the shards that begin with its id, its salt decides."""
+    before, last = np.searchsorted(bounds, doc_ids), np.searchsorted(bounds, doc_ids, "right")
+    return (last - salts % np.maximum(last - before, 1)).astype(np.int32)
 
 
 def _compress(docs: DataFrame, encoder: TokenEncoder, id_bytes: int, bounds: np.ndarray) -> DataFrame:
@@ -68,16 +76,19 @@ def _compress(docs: DataFrame, encoder: TokenEncoder, id_bytes: int, bounds: np.
         for chunk in text_chunks(batches, CHUNK_BYTES):
             ids, offsets = own_encoder.encode(chunk["text"])
             plain = as_binary(ids.astype(f"<u{id_bytes}"), offsets).to_pylist()
+            checksums = np.fromiter(map(checksum, plain), np.int64)
+            salts = checksums + np.asarray(chunk["origin"])
             columns = {
-                "shard": np.searchsorted(own_bounds, chunk["doc_id"], "right").astype(np.int32),
+                "shard": _choose_shards(own_bounds, np.asarray(chunk["doc_id"]), salts),
                 "doc_id": chunk["doc_id"],
                 "frame": list(map(compressor.compress, plain)),
                 "n_tokens": np.diff(offsets),
-                "checksum": list(map(checksum, plain)),
+                "checksum": checksums,
             }
             yield pa.record_batch(columns)
 
-    return docs.mapInArrow(compress, FRAMES_SCHEMA)
+    # Copies of a row differ only in the partition that they come from, which is the same in a retry.
+    return docs.withColumn("origin", F.spark_partition_id()).mapInArrow(compress, FRAMES_SCHEMA)
 
 
 def _write_shard(folder: str, shard: int, documents: Iterator[tuple], id_bytes: int) -> pa.RecordBatch:
@@ -107,7 +118,8 @@ def write_token_files(
     """Write each document's ids, followed by ``end_id``, in ascending order of ``doc_id``. Returns the manifest.
 
     A null or empty text is written as the end id alone. Rows without an id cannot be asked for and are left out. Rows
-    that share an id are all written, one after the other. A folder that already has a manifest is refused.
+    that share an id are all written, one after the other and over as many shards as they fill. A folder that already
+    has a manifest is refused.
     """
     folder, encoder = _absolute(folder), TokenEncoder(tokenizer_path, end_id)
     if is_complete(docs.sparkSession, child(folder, "manifest")):
@@ -173,14 +185,17 @@ def fetch_documents(wanted: DataFrame, folder: str) -> DataFrame:
     folder, spark = _absolute(folder), wanted.sparkSession
     manifest = spark.sparkContext.broadcast(read_manifest(spark, folder).toArrow().sort_by("shard"))
 
-    @F.arrow_udf("bigint")
-    def manifest_row(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(manifest.value["first_doc_id"], doc_ids, "right") - 1)
+    @F.arrow_udf("array<bigint>")
+    def manifest_rows(doc_ids: pa.Array) -> pa.Array:
+        firsts = np.searchsorted(manifest.value["last_doc_id"], doc_ids)
+        n_rows = np.searchsorted(manifest.value["first_doc_id"], doc_ids, "right") - firsts
+        rows = np.repeat(firsts, n_rows) + places_within(n_rows)
+        return pa.ListArray.from_arrays(offsets_of(n_rows).astype(np.int32), rows)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (shard,) = manifest.value.select(["shard", "start"]).take(batch["row"][:1]).to_pylist()
             yield from _read_shard(folder, **shard, wanted=np.asarray(batch["doc_id"]))
 
-    ids = wanted.select(long_id("doc_id")).dropna().distinct().withColumn("row", manifest_row("doc_id"))
-    return ids.where("row >= 0").groupBy("row").applyInArrow(fetch, DOCUMENTS_SCHEMA)
+    ids = wanted.select(long_id("doc_id")).dropna().distinct().withColumn("row", F.explode(manifest_rows("doc_id")))
+    return ids.groupBy("row").applyInArrow(fetch, DOCUMENTS_SCHEMA)

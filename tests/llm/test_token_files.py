@@ -65,6 +65,17 @@ def test_only_requested_frames_are_decompressed(spark, folder, encode):
             SeekableReader(pa.BufferReader(damaged))
 
 
+def test_copies_of_one_row_are_spread_over_shards_and_all_fetched(spark, tokenizer_path, encode, output):
+    docs = spark.range(3_000, numPartitions=12).selectExpr("if(id % 3 = 0, 1500, id) AS doc_id", "'one two' AS text")
+    manifest = write_token_files(docs, output, tokenizer_path, end_id=2, n_shards=15)
+    assert manifest.agg(F.max("n_documents")).first()[0] < 500
+    rows = read_token_files(spark, output).orderBy("start").collect()
+    assert [row.doc_id for row in rows] == sorted(row.doc_id for row in docs.collect())
+    assert [row.start for row in rows] == [number * len(encode("one two")) for number in range(3_000)]
+    fetched = fetch_documents(spark.range(1_497, 1_502).toDF("doc_id"), output).orderBy("start").collect()
+    assert fetched == [row for row in rows if 1_497 <= row.doc_id < 1_502]
+
+
 def test_ids_beyond_16_bits_and_a_second_write(spark, tokenizer_path, encode, tmp_path):
     docs, folder = table(spark, [(1, "one two")]), f"file://{tmp_path}/with space"
     write_token_files(docs, folder, tokenizer_path, end_id=70_000)
