@@ -61,11 +61,12 @@ def _histogram(shares: DataFrame, capacity: int) -> np.ndarray:
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece, which needs ``doc_id`` and ``length``, its ``sequence_id`` and its ``offset`` there.
 
-    Sequences count from 0 and have no gaps. The pieces of a length are numbered in salted shares, so a length that a
-    third of all pieces have is spread over all tasks. Reruns agree if the number of shuffle partitions is the same.
+    Sequences count from 0 and have no gaps. The pieces of a length are numbered in salted shares, so a length or an id
+    that a third of all pieces have is spread over all tasks. Reruns agree if their partitions are the same.
     """
     spark, salt, before = pieces.sparkSession, unused_name(pieces, "salt"), unused_name(pieces, "before")
-    stored = materialize(pieces.withColumn(salt, F.pmod(F.xxhash64("doc_id"), F.lit(task_count(spark)))))
+    own_share = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(task_count(spark)))
+    stored = materialize(pieces.withColumn(salt, own_share))
     earlier_shares = F.sum("n_pieces").over(Window.partitionBy("length").orderBy(salt)) - F.col("n_pieces")
     counted = stored.groupBy("length", salt).agg(F.count("*").alias("n_pieces"))
     shares = materialize(counted.withColumn(before, earlier_shares))
