@@ -26,7 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tasteflow.llm.automata import Automaton
 from tasteflow.llm.batches import MEGABYTE, Batches, text_slices
 from tasteflow.llm.rows import whole_text
+from tasteflow.operators.lookups import look_up
 from tasteflow.session import share
+from tasteflow.sources.storage import materialize
 
 
 class Rule(NamedTuple):
@@ -55,8 +57,6 @@ MIN_LOG_ODDS = math.log(1000)
 # And per character its log-likelihood may be this much below that of the format's least likely example.
 LIKELIHOOD_SLACK = 0.5
 REMEMBERED_CANDIDATES = 1 << 16
-# Every task offers examples of a kind. They are first thinned out in this many heats, so that no task sorts them all.
-N_HEATS = 512
 
 SPANS_TYPE = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
@@ -160,9 +160,21 @@ def _harvest(docs: DataFrame, max_examples: int) -> DataFrame:
     return docs.select(whole_text()).mapInArrow(harvest, "kind string, value string")
 
 
-def _first_in_draw(examples: DataFrame, max_examples: int, *groups: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.xxhash64("value"), "value"))
-    return examples.withColumn("place", place).where(F.col("place") <= max_examples).drop("place")
+def _first_in_draw(examples: DataFrame, max_examples: int) -> DataFrame:
+    """The values of each kind with the lowest hashes.
+
+    The offers of all tasks grow with the corpus. So they are counted by the magnitude of their hash, and only the
+    magnitudes that are needed get sorted, which hold about twice ``max_examples`` at most.
+    """
+    draw, own_kind = F.xxhash64("value"), Window.partitionBy("kind")
+    positive_draw = F.shiftright(draw, 2) + (1 << 61) + 1
+    stored = materialize(examples.withColumn("magnitude", F.ceil(F.log2(positive_draw))))
+    n_before = F.sum("count").over(own_kind.orderBy("magnitude")) - F.col("count")
+    counts = stored.groupBy("kind", "magnitude").count().withColumn("n_before", n_before)
+    cutoffs = counts.where(F.col("n_before") < max_examples).groupBy("kind").agg(F.max("magnitude").alias("cutoff"))
+    finalists = look_up(stored, kind=materialize(cutoffs)).where("magnitude <= cutoff")
+    place = F.row_number().over(own_kind.orderBy(draw, "value"))
+    return finalists.withColumn("place", place).where(F.col("place") <= max_examples)
 
 
 def infer_secret_grammar(
@@ -177,8 +189,7 @@ def infer_secret_grammar(
     if credentials is not None:
         examples = examples.unionByName(credentials.select("kind", "value"))
     usable = examples.dropna().where(F.length("value").between(1, MAX_EXAMPLE_LENGTH)).distinct()
-    finalists = _first_in_draw(usable, max_examples, "kind", F.pmod(F.xxhash64("value"), F.lit(N_HEATS)))
-    drawn = _first_in_draw(finalists, max_examples, "kind")
+    drawn = _first_in_draw(usable, max_examples)
     by_kind = dict(drawn.groupBy("kind").agg(F.collect_list("value")).collect())
     ordinary = Automaton.infer(by_kind.pop(ORDINARY, []))
     formats = {kind: Format.infer(values) for kind, values in by_kind.items() if len(values) >= MIN_EXAMPLES}

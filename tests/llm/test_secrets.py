@@ -9,7 +9,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from tasteflow.llm import queries, secrets
+from tasteflow.llm import queries
 from tasteflow.llm.automata import N_SYMBOLS, Automaton
 from tasteflow.llm.secrets import Format, SecretGrammar, find_secrets, infer_secret_grammar, redact_secrets
 from tests.llm.support import ODD_TEXTS, by_id, made_up_text, table
@@ -76,8 +76,7 @@ def test_formats_find_credentials_where_no_rule_does(spark):
     assert infer_secret_grammar(docs.repartition(5), max_examples=500).ordinary == grammar.ordinary
 
 
-def test_drawing_in_heats_gives_the_examples_of_one_plain_draw(spark, monkeypatch):
-    monkeypatch.setattr(secrets, "N_HEATS", 4)
+def test_the_examples_are_those_that_sorting_all_values_would_give(spark):
     known = table(spark, [("zq", token("zq_", seed)) for seed in range(500)] * 2, "kind string, value string")
     first = [row.value for row in known.distinct().orderBy(F.xxhash64("value")).take(20)]
     assert infer_secret_grammar(table(spark, []), known, max_examples=20).formats == {"zq": Format.infer(first)}
