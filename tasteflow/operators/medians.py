@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tasteflow.sources.storage import materialize
 
 
-def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, key: str, value: str, frequency: str | None = None) -> DataFrame:
     """The ``median`` of ``value`` per ``key``; for an even count, the mean of the two middle values.
 
     Equal values are counted first, and the counts are cut into ranges of similar size. The totals of the ranges tell
     which of them hold a group's middle, and only those are searched. So no task gets a whole group, even if all of
-    its values differ.
+    its values differ. A row counts once, or as often as its ``frequency`` column says.
     """
-    histogram = rows.groupBy(key, value).agg(F.count("*").alias("n"))
+    histogram = rows.groupBy(key, value).agg((F.sum(frequency) if frequency else F.count("*")).alias("n"))
     ranges = materialize(histogram.repartitionByRange(key, value).withColumn("range_id", F.spark_partition_id()))
 
     group = Window.partitionBy(key)

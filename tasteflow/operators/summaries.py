@@ -5,29 +5,46 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
 from tasteflow.operators.broadcasts import prefilter
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.medians import exact_medians
 from tasteflow.operators.popularity import single_movie_users
-from tasteflow.operators.ratings import SECONDS_PER_DAY, pair_totals
-from tasteflow.sources.storage import materialize_all
+from tasteflow.operators.ratings import SECONDS_PER_DAY
+from tasteflow.sources.storage import materialize, materialize_all
 
 SITTING_GAP_SECONDS = 1_800
 
 
-def summarise_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per movie that is rated or in the catalogue. In ``mean_by_user``, repeated votes gain no weight."""
-    by_row = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("stddev_rating"),
+def _means_and_histogram(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan: each movie's counts and means, and how often (``n``) it got each number of ``stars``."""
+    by_stars_or_user = (
+        ratings.withColumn("stars", F.col("rating"))
+        .groupingSets([["movie_id", "stars"], ["movie_id", "user_id"]], "movie_id", "stars", "user_id")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    )
+    stored = materialize(
+        by_stars_or_user.groupBy("movie_id", "stars").agg(
+            F.sum("n").alias("n_ratings"),
+            F.count("*").alias("n_users"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+            F.avg(F.col("total") / F.col("n")).alias("mean_by_user"),
+        )
     )
-    by_user = (
-        pair_totals(ratings)
+    histogram = stored.where(F.isnotnull("stars")).selectExpr("movie_id", "stars", "n_ratings AS n")
+    return stored.where(F.isnull("stars")).drop("stars"), histogram
+
+
+def summarise_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per movie with usable ``ratings`` or in the catalogue. In ``mean_by_user``, repeats gain no weight."""
+    means, histogram = _means_and_histogram(ratings)
+    variance = F.sum(F.col("n") * (F.col("stars") - F.col("mean_rating")) ** 2) / F.sum("n")
+    spreads = (
+        look_up(histogram, movie_id=means.select("movie_id", "mean_rating"))
         .groupBy("movie_id")
-        .agg(F.count("*").alias("n_users"), F.avg(F.col("total") / F.col("n")).alias("mean_by_user"))
+        .agg(F.sqrt(variance).alias("stddev_rating"))
     )
     return (
-        by_row.join(by_user, "movie_id")
-        .join(exact_medians(ratings, "movie_id", "rating"), "movie_id")
+        means.join(spreads, "movie_id")
+        .join(exact_medians(histogram, "movie_id", "stars", frequency="n"), "movie_id")
         .join(movies.select("movie_id", "title", F.lit(True).alias("in_catalogue")), "movie_id", "full")
         .fillna({"in_catalogue": False, "n_ratings": 0, "n_users": 0})
         .select(

@@ -9,6 +9,7 @@ from tasteflow.operators import numbering
 from tasteflow.operators.medians import exact_medians
 from tasteflow.operators.reports import small_table
 from tasteflow.operators.splits import count_splits, split_rows
+from tasteflow.operators.summaries import summarise_movies
 from tests.support import assert_same_rows, tuples
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -52,6 +53,30 @@ def test_a_median_between_two_partitions(spark, many_partitions):
     assert tuples(exact_medians(rows, "key", "value")) == [(1, 3.0)]
 
 
+def test_a_median_of_counted_values(spark, many_partitions):
+    rows = small_table(spark, [(1, 1.0, 5), (1, 2.0, 1), (1, 9.0, 4)], "key int, value double, n int")
+    assert tuples(exact_medians(rows, "key", "value", frequency="n")) == [(1, 1.5)]
+
+
+def test_movies_are_summarised_from_one_scan(spark):
+    votes = [(1, 7, 5.0, 0)] * 4 + [(2, 7, 0.0, 0), (1, 8, 1e9 + 1, 0), (2, 8, 1e9 + 3, 0)]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    ratings = small_table(spark, votes, RATINGS).mapInArrow(count_reads, RATINGS)
+    movies = small_table(spark, [(7, "Rated"), (9, "Unrated")], "movie_id bigint, title string")
+    assert sorted(map(tuple, summarise_movies(ratings, movies).collect())) == [
+        (7, True, "Rated", 5, 2, 4.0, 2.0, 5.0, 2.5),
+        (8, False, None, 2, 2, 1e9 + 2, 1.0, 1e9 + 2, 1e9 + 2),
+        (9, True, "Unrated", 0, 0, None, None, None, None),
+    ]
+    assert n_read.value == len(votes)
+
+
 def test_personal_ratings_can_be_kept_out_of_the_held_out_splits(spark):
     ratings = small_table(spark, [(1, 1, 3.0, ts) for ts in (-17, 0, 5, 6, 7)], RATINGS)
     personal = small_table(spark, [(0, 1, 4.0, None)], RATINGS)
