@@ -25,7 +25,7 @@ from tasteflow.operators import least_squares
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import pair_totals
 from tasteflow.session import sized_task_count
-from tasteflow.sources.storage import child, materialize, scratch_folder, scratch_scope, write_table
+from tasteflow.sources.storage import Succession, materialize
 
 MIN_RATINGS_PER_TASK = 100_000
 MAX_RATINGS_PER_TASK = 20_000_000
@@ -79,10 +79,9 @@ class JoinedAlternation(Alternation):
         return least_squares.fit_users(ridge, training, movies).select("user_id", "features")
 
     def iterate(self, ridge: Ridge, movies: DataFrame, times: int = 1) -> DataFrame:
+        versions = Succession(movies.sparkSession)
         for _ in range(times):
-            path = child(scratch_folder(movies.sparkSession), "movies")
-            with scratch_scope(movies.sparkSession):
-                movies = write_table(self._refit_movies(ridge, movies.select("movie_id", "features")), path)
+            movies = versions.advance(self._refit_movies, ridge, movies.select("movie_id", "features"))
         return movies
 
     def _refit_movies(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
