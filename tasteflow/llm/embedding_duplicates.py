@@ -1,8 +1,8 @@
 """Groups of near-duplicate embeddings, from the links of a :mod:`neighbour_graph`.
 
 Equal vectors enter the graph as one. A vector with more links than the longest list holds lies in a dense cluster. The
-links within such clusters are counted exactly instead of being listed, so the number of rows never grows with the
-square of a cluster's size.
+links within and between such clusters are counted exactly instead of being listed, so no pair of their vectors becomes
+a row.
 """
 
 import math
@@ -13,8 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.llm.embeddings import directions, identified_vectors, row_cosines, usable_vectors
-from tasteflow.llm.grouping import components, deal_into_tiles, per_tile, with_component
-from tasteflow.llm.neighbour_graph import DescentSettings, build_neighbour_graph
+from tasteflow.llm.grouping import (
+    LINKS_SCHEMA,
+    components,
+    deal_into_tiles,
+    per_tile,
+    spanning_links,
+    union_find,
+    with_component,
+)
+from tasteflow.llm.neighbour_graph import DescentSettings, audit_links, audited_recall, build_neighbour_graph
 from tasteflow.llm.rows import size_checked
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.reports import union_all
@@ -23,6 +31,8 @@ from tasteflow.sources.storage import materialize
 VECTORS_PER_BLOCK = 1_024
 # Keeps rounding from taking a vector at the very edge into a core.
 CORE_MARGIN = 1e-9
+# Keeps rounding from ruling out two clusters that only just reach each other. In radians.
+REACH_MARGIN = 1e-5
 
 
 def _fingerprint() -> Column:
@@ -38,57 +48,98 @@ def _listed_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
         ends.join(facts.toDF("other", "n_links", "other_saturated"), "other")
         .join(facts, "id")
         .where("NOT (saturated AND other_saturated)")
-        .select("id", "n_links")
+        .selectExpr("id", "n_links", "1L AS n_found")
     )
 
 
-def _dense_links(saturated: DataFrame, threshold: float) -> DataFrame:
-    """Counts that add up to each saturated node's links with the other saturated nodes of its ``group``.
-
-    Vectors within half the linking angle of one centre all link with each other. They are the group's core, and only
-    the pairs with a vector from outside it need to be compared.
-    """
-
+def _cosine_to_centre() -> Column:
     @F.arrow_udf("double")
     def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(row_cosines(directions(left), directions(right)))
 
+    return cosine("embedding", "centre")
+
+
+def _groups_within_reach(saturated: DataFrame, threshold: float) -> DataFrame:
+    """Put each ``cluster`` into one ``group`` with all that it may link with, around the ``centre`` of the largest.
+
+    Two clusters cannot link if their centres are further apart than their angular radii and the linking angle together.
+    """
+
+    def within_reach(tile: pa.Table) -> pa.Table:
+        centres, radii = directions(tile["centre"]), np.arccos(np.asarray(tile["least_cosine"]).clip(-1, 1))
+        gaps = np.arccos((centres @ centres.T).clip(-1, 1)) - radii[:, None] - radii
+        near = gaps <= math.acos(threshold) + REACH_MARGIN
+        return pa.table(list(spanning_links(np.asarray(tile["id"]), near)), ["high", "low"])
+
+    centres = materialize(saturated.groupBy("cluster").agg(F.min_by("embedding", "id").alias("centre")))
+    extent = F.min(_cosine_to_centre()).alias("least_cosine"), F.count("*").alias("size")
+    extents = look_up(saturated, cluster=centres).groupBy("cluster").agg(*extent)
+    clusters = materialize(centres.join(extents, "cluster").withColumnRenamed("cluster", "id"))
+    all_meet = {"group": F.lit(0), "in_core": F.lit(False), "load": F.lit(1 / VECTORS_PER_BLOCK)}
+    tiles = look_up(deal_into_tiles(clusters.select("id").withColumns(all_meet)), id=clusters)
+    grouped = with_component(clusters, components(per_tile(tiles, within_reach, LINKS_SCHEMA)), "group")
+    largest = materialize(grouped.groupBy("group").agg(F.max_by("centre", F.struct("size", "id")).alias("centre")))
+    return materialize(look_up(grouped.selectExpr("id AS cluster", "group"), group=largest))
+
+
+def _dense_links(saturated: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Counts that add up to each saturated node's links with all other saturated nodes, and the clusters these join.
+
+    Vectors within half the linking angle of one centre all link with each other. They are a group's core, and only
+    the pairs with a vector from outside it need to be compared.
+    """
+
     def count_links(tile: pa.Table) -> pa.Table:
         vectors, blocks, in_core = directions(tile["embedding"]), np.asarray(tile["block"]), np.asarray(tile["in_core"])
         _, first_block, second_block = tile["tile"][0].as_py()
         meet_here = ~np.eye(len(tile), dtype=bool) if first_block == second_block else blocks[:, None] != blocks
         linked = (vectors @ vectors.T >= threshold) & meet_here & ~np.outer(in_core, in_core)
-        return pa.table({"id": tile["id"], "n_links": linked @ np.asarray(tile["n_copies"])})
+        clusters, own = np.unique(tile["cluster"], return_inverse=True)
+        roots = union_find(len(clusters), *(own[side] for side in np.nonzero(linked & (own[:, None] < own))))
+        counts = {"n_links": linked @ np.asarray(tile["n_copies"]), "n_found": linked.sum(axis=1)}
+        return pa.table({"id": tile["id"], **counts, "high": clusters[own], "low": clusters[roots[own]]})
 
-    centres = materialize(saturated.groupBy("group").agg(F.min_by("embedding", "id").alias("centre")))
-    in_core = cosine("embedding", "centre") >= math.cos(math.acos(threshold) / 2) + CORE_MARGIN
-    centred = look_up(saturated, group=centres)
-    members = materialize(centred.select("group", "id", "n_copies", in_core.alias("in_core")))
+    in_core = _cosine_to_centre() >= math.cos(math.acos(threshold) / 2) + CORE_MARGIN
+    centred = look_up(saturated, cluster=_groups_within_reach(saturated, threshold))
+    members = materialize(centred.select("group", "cluster", "id", "n_copies", in_core.alias("in_core")))
 
     cores = members.where("in_core")
-    core_sizes = materialize(cores.groupBy("group").agg(F.sum("n_copies").alias("core_size")))
-    within_cores = look_up(cores, group=core_sizes).selectExpr("id", "core_size - n_copies AS n_links")
+    totals = F.sum("n_copies").alias("core_size"), F.count("*").alias("n_nodes"), F.min("cluster").alias("low")
+    within_cores = look_up(cores, group=materialize(cores.groupBy("group").agg(*totals))).selectExpr(
+        "id", "core_size - n_copies AS n_links", "n_nodes - 1 AS n_found", "cluster AS high", "low"
+    )
     seats = deal_into_tiles(members.withColumn("load", F.lit(1 / VECTORS_PER_BLOCK)))
-    tiles = look_up(seats, id=saturated.select("id", "n_copies", "embedding"))
-    return within_cores.union(per_tile(tiles, count_links, "id bigint, n_links bigint"))
+    tiles = look_up(seats, id=saturated.select("id", "cluster", "n_copies", "embedding"))
+    in_tiles = per_tile(tiles, count_links, f"id bigint, n_links bigint, n_found bigint, {LINKS_SCHEMA}")
+    found = materialize(within_cores.union(in_tiles).groupBy("id", "high", "low").agg(*_summed_counts()))
+    return found.select("id", "n_links", "n_found"), found.where("high > low").select("high", "low").distinct()
+
+
+def _summed_counts() -> list[Column]:
+    """Aggregates: the ``n_links`` with all vectors, and ``n_found``, in which equal vectors count as one."""
+    return [F.sum(name).alias(name) for name in ("n_links", "n_found")]
 
 
 def _link(distinct: DataFrame, edges: DataFrame, settings: DescentSettings) -> DataFrame:
-    """The ``n_links`` and ``component_id`` of each distinct vector, by its fingerprint."""
+    """The ``id``, ``fingerprint``, ``component_id``, ``n_links`` and ``n_found`` of each distinct vector."""
     is_link, ends = F.col("cosine") >= settings.threshold, ("id", "neighbour")
     pair = F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
     lowest = components(edges.where(is_link | F.col("connects")).select(*pair))
     full_lists = edges.where(is_link & F.col("is_last")).select("id", F.lit(True).alias("saturated"))
     marked = distinct.join(size_checked(full_lists), "id", "left").fillna({"saturated": False})
-    nodes = materialize(with_component(marked, lowest, "group"))
+    nodes = materialize(with_component(marked, lowest, "cluster"))
     parts = [
-        nodes.selectExpr("id", "n_copies - 1 AS n_links"),
+        nodes.selectExpr("id", "n_copies - 1 AS n_links", "0L AS n_found"),
         _listed_links(nodes, edges.where(is_link).select(*pair).distinct()),
     ]
     if full_lists.count():
-        parts.append(_dense_links(nodes.where("saturated"), settings.threshold))
-    counts = union_all(parts).groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return nodes.select("id", _fingerprint(), F.col("group").alias("component_id")).join(counts, "id").drop("id")
+        dense_counts, bridges = _dense_links(nodes.where("saturated"), settings.threshold)
+        parts.append(dense_counts)
+        merged = look_up(nodes, "left", cluster=components(bridges).withColumnRenamed("high", "cluster"))
+        nodes = merged.withColumn("cluster", F.coalesce("low", "cluster"))
+    counts = union_all(parts).groupBy("id").agg(*_summed_counts())
+    return nodes.select("id", _fingerprint(), F.col("cluster").alias("component_id")).join(counts, "id")
 
 
 def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
@@ -103,8 +154,9 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
     if n_usable:
         copies = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n_copies"))
         distinct = materialize(copies)
-        edges, recall = build_neighbour_graph(distinct, settings)
-        by_fingerprint = materialize(_link(distinct, edges, settings))
+        audited = audit_links(distinct, settings)
+        found = materialize(_link(distinct, build_neighbour_graph(distinct, settings, audited).edges, settings))
+        recall, by_fingerprint = audited_recall(found, audited), found.drop("id", "n_found")
         linked = look_up(usable.select("vec_id", _fingerprint()), fingerprint=by_fingerprint)
     else:
         linked, recall = usable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"), 1.0

@@ -184,8 +184,8 @@ def _descend(nodes: DataFrame, edges: DataFrame, settings: DescentSettings) -> D
     return edges
 
 
-def _links_of_a_sample(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """By brute force, how many links are ``due`` in the lists of the audited vectors that have any."""
+def audit_links(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """By brute force, how many links are ``due`` to each ``id`` of a sample that has any."""
     drawn = nodes.orderBy(F.xxhash64("id", F.lit(settings.seed))).limit(settings.audit_size).toArrow()
     audited = nodes.sparkSession.sparkContext.broadcast((np.asarray(drawn["id"]), directions(drawn["embedding"])))
 
@@ -198,23 +198,34 @@ def _links_of_a_sample(nodes: DataFrame, settings: DescentSettings) -> DataFrame
         yield pa.record_batch({"id": ids[counts > 0], "n_close": counts[counts > 0]})
 
     close = nodes.select("embedding").mapInArrow(count_links, "id bigint, n_close bigint")
-    due = F.least(F.sum("n_close") - 1, F.lit(settings.list_sizes[-1])).alias("due")
+    due = (F.sum("n_close") - 1).alias("due")
     return materialize(close.groupBy("id").agg(due).where("due > 0"))
 
 
-def _recall(edges: DataFrame, audited: DataFrame, threshold: float) -> float:
-    """The mean share of their due links that the audited lists hold, so that a pair weighs as much as a cluster."""
-    found = edges.where(F.col("cosine") >= threshold).join(F.broadcast(audited), "id")
-    (total,), n_audited = found.agg(F.zeroifnull(F.sum(1 / F.col("due")))).first(), audited.count()
+def audited_recall(found: DataFrame, audited: DataFrame) -> float:
+    """The mean share ``n_found`` of an audited vector's due links, so that a pair weighs as much as a cluster."""
+    shares = found.join(F.broadcast(audited), "id").agg(F.zeroifnull(F.sum(F.col("n_found") / F.col("due"))))
+    (total,), n_audited = shares.first(), audited.count()
     return round(total / n_audited, 6) if n_audited else 1.0
 
 
-def build_neighbour_graph(nodes: DataFrame, settings: DescentSettings) -> NeighbourGraph:
-    """The graph of one or more stored ``nodes``, each with a distinct ``id`` and a usable ``embedding``."""
-    audited, edges = _links_of_a_sample(nodes, settings), None
+def _list_recall(edges: DataFrame, audited: DataFrame, settings: DescentSettings) -> float:
+    """The recall of the lists alone, which owe no more links than the longest has room for."""
+    listed = edges.where(F.col("cosine") >= settings.threshold).selectExpr("id", "1 AS n_found")
+    return audited_recall(listed, audited.withColumn("due", F.least("due", F.lit(settings.list_sizes[-1]))))
+
+
+def build_neighbour_graph(
+    nodes: DataFrame, settings: DescentSettings, audited: DataFrame | None = None
+) -> NeighbourGraph:
+    """The graph of one or more stored ``nodes``, each with a distinct ``id`` and a usable ``embedding``.
+
+    A caller that already has their :func:`audit_links` passes them as ``audited``.
+    """
+    audited, edges = audit_links(nodes, settings) if audited is None else audited, None
     for attempt in range(settings.max_attempts):
         edges = _descend(nodes, _accept(edges, _leaf_offers(nodes, settings, attempt), settings), settings)
-        recall = _recall(edges, audited, settings.threshold)
+        recall = _list_recall(edges, audited, settings)
         if recall >= settings.target_recall:
             break
     return NeighbourGraph(edges, recall)

@@ -54,6 +54,20 @@ def test_links_beyond_the_longest_list_are_counted_exactly(spark, monkeypatch, n
     assert found_in(result) == plain_duplicates(matrix)
 
 
+def test_a_few_links_between_dense_clusters_join_them(spark, monkeypatch):
+    monkeypatch.setattr("tasteflow.llm.embedding_duplicates.VECTORS_PER_BLOCK", 100)
+    random, angles = np.random.default_rng(3), np.repeat([0, 0.34, 0.68, 2], 150)
+    # Only one pair links the first cluster with the second, and one the second with the third.
+    angles[[70, 220, 230, 370]] = 0.015, 0.325, 0.355, 0.665
+    matrix = np.column_stack([np.cos(angles), np.sin(angles), 0.002 * random.normal(size=(600, WIDTH - 2))])
+    assert true_links(matrix)[150:300].sum() == 150 * 149 + 2
+    settings = DescentSettings(list_sizes=(4, 8), leaf_size=24)
+    result = embedding_duplicates(table(spark, enumerate(matrix.tolist()), VECTORS), settings)
+    assert tuple(result.agg(F.count_if("kept"), F.sum("n_links")).first()) == (2, true_links(matrix).sum())
+    assert found_in(result) == plain_duplicates(matrix)
+    assert result.first().audited_recall == 1
+
+
 def test_the_descent_finds_what_poor_leaves_miss_and_the_audit_tells(spark):
     random = np.random.default_rng(2)
     matrix = np.vstack([cluster(random, size, 0.055) for size in [2] * 100 + [25] * 8])
