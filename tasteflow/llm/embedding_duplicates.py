@@ -146,6 +146,8 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
     """Each vector's ``n_links``, the lowest id that links lead to as ``component_id``, and whether that is its own.
 
     No pair below the threshold is ever linked, and ``audited_recall`` estimates which share of the others was found.
+    It is null if a comparison of all pairs has shown that no two unequal vectors link.
+
     Vectors link with nothing if they are null or zero, hold a null or non-finite component, or are not as long as most
     others. Rows without an id are left out, and of rows that share an id, the greatest embedding counts.
     """
@@ -159,10 +161,11 @@ def embedding_duplicates(vectors: DataFrame, settings: DescentSettings = Descent
         recall, by_fingerprint = audited_recall(found, audited), found.drop("id", "n_found")
         linked = look_up(usable.select("vec_id", _fingerprint()), fingerprint=by_fingerprint)
     else:
-        linked, recall = usable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"), 1.0
+        linked, recall = usable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"), None
     return (
         vectors.select("vec_id")
         .join(linked, "vec_id", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0L) AS n_links", "coalesce(component_id, vec_id) AS component_id")
-        .withColumns({"kept": F.col("vec_id") == F.col("component_id"), "audited_recall": F.lit(recall)})
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("audited_recall", F.lit(recall).cast("double"))
     )

@@ -5,6 +5,7 @@ The lists start from the leaves of random projection trees. Each iteration then
 vector to each other. A list that is full of links is doubled, since it may be hiding more.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -20,12 +21,17 @@ from tasteflow.functions.arrays import to_lists
 from tasteflow.llm.batches import Batches, even_slices, offsets_of
 from tasteflow.llm.embeddings import directions
 from tasteflow.llm.grouping import spanning_links
+from tasteflow.llm.rows import size_checked
+from tasteflow.operators.broadcasts import MAX_BROADCAST_BYTES, NUMBER_BYTES
+from tasteflow.operators.reports import union_all
 from tasteflow.session import task_count
 from tasteflow.sources.storage import materialize
 
 TREE_DEPTH = 48
 MEMBERS_AT_ONCE = 4_096
-# The descent stops when an iteration adds no more than this share of links.
+AUDITED_NUMBERS_AT_ONCE = MAX_BROADCAST_BYTES // NUMBER_BYTES
+COSINES_AT_ONCE = 1 << 21
+# The descent stops when an iteration adds no more than this share to the saturated lists, and to the others' links.
 MIN_GAIN = 0.001
 OFFERS_SCHEMA = "id bigint, neighbour bigint, cosine double"
 
@@ -34,9 +40,11 @@ OFFERS_SCHEMA = "id bigint, neighbour bigint, cosine double"
 class DescentSettings:
     """Vectors with a cosine of ``threshold`` or more are linked.
 
-    A list has the first of the ``list_sizes`` that its links do not fill, or else the last. An attempt plants
-    ``n_trees`` with leaves of ``leaf_size`` and descends up to ``max_iterations`` times. Attempts go on until the lists
-    of ``audit_size`` vectors, checked against all others, reach ``target_recall``, or until ``max_attempts``.
+    A list has the first of the ``list_sizes`` that its links do not fill, or else the last, and is then saturated. An
+    attempt plants ``n_trees`` with leaves of ``leaf_size``, several times over for a large table, and descends up to
+    ``max_iterations`` times. A sample is checked against all vectors, and grows until ``audit_size`` of its vectors
+    have links but are not saturated. Attempts go on until their lists, and apart from them those of the saturated
+    ones, reach ``target_recall``, or until ``max_attempts``.
     """
 
     threshold: float = 0.95
@@ -53,6 +61,14 @@ class DescentSettings:
         if not 0 < self.threshold < 1:
             raise ValueError(f"The threshold must lie between 0 and 1: {self}")
 
+    def n_plantings(self, n_nodes: int) -> int:
+        """How often an attempt plants ``n_trees``. The more hyperplanes lie above a leaf, the more pairs they part.
+
+        The trees suffice for a pair at the threshold to be parted in all with a chance of about 2^-n_trees at most.
+        """
+        together = (1 - math.acos(self.threshold) / math.pi) ** math.log2(n_nodes / self.leaf_size)
+        return 1 if together >= 0.5 else math.ceil(-1 / math.log2(1 - together))
+
 
 class NeighbourGraph(NamedTuple):
     """``edges`` from each ``id`` to a ``neighbour``, and the audited share of links that the lists hold.
@@ -62,7 +78,7 @@ class NeighbourGraph(NamedTuple):
     """
 
     edges: DataFrame
-    recall: float
+    recall: float | None
 
 
 def _compare(ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, settings: DescentSettings) -> list[tuple]:
@@ -89,12 +105,12 @@ def _as_batch(offers: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "neighbour": neighbours, "cosine": pa.array(cosines, mask=np.isnan(cosines))})
 
 
-def _leaf_offers(nodes: DataFrame, settings: DescentSettings, attempt: int) -> DataFrame:
+def _leaf_offers(nodes: DataFrame, settings: DescentSettings, planting: int) -> DataFrame:
     """Sort by the sides of random hyperplanes and compare within runs, which are of one size however dense a region."""
 
     @F.arrow_udf("array<bigint>")
     def paths(embeddings: pa.Array) -> pa.Array:
-        vectors, random = directions(embeddings), np.random.default_rng([settings.seed, attempt])
+        vectors, random = directions(embeddings), np.random.default_rng([settings.seed, planting])
         trees = random.normal(size=(settings.n_trees, vectors.shape[1], TREE_DEPTH))
         sides = np.column_stack([(vectors @ planes > 0) @ (1 << np.arange(TREE_DEPTH)) for planes in trees])
         return to_lists(np.arange(settings.n_trees) << TREE_DEPTH | sides)
@@ -174,42 +190,68 @@ def _accept(edges: DataFrame | None, offers: DataFrame, settings: DescentSetting
 
 
 def _descend(nodes: DataFrame, edges: DataFrame, settings: DescentSettings) -> DataFrame:
+    """The links of saturated lists are counted apart, as their number would drown what the other lists still gain."""
     is_link = F.col("cosine") >= settings.threshold
-    n_links = edges.where(is_link).count()
+    tallies = F.count("*"), F.count_if("is_new"), F.count_if("is_last")
+    n_saturated = edges.where(is_link & F.col("is_last")).count()
     for _ in range(settings.max_iterations):
         edges = _accept(edges, _neighbour_offers(nodes, edges, settings), settings)
-        n_before, n_links = n_links, edges.where(is_link).count()
-        if n_links <= n_before * (1 + MIN_GAIN):
+        n_before, (n_links, n_new, n_saturated) = n_saturated, edges.where(is_link).agg(*tallies).first()
+        n_old = n_links - n_new - n_saturated * settings.list_sizes[-1]
+        if n_new <= n_old * MIN_GAIN and n_saturated <= n_before * (1 + MIN_GAIN):
             break
     return edges
 
 
-def audit_links(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
-    """By brute force, how many links are ``due`` to each ``id`` of a sample that has any."""
-    drawn = nodes.orderBy(F.xxhash64("id", F.lit(settings.seed))).limit(settings.audit_size).toArrow()
+def _due_links(nodes: DataFrame, drawn: pa.Table, settings: DescentSettings) -> DataFrame:
+    """Compare the ``drawn`` vectors with all ``nodes``."""
     audited = nodes.sparkSession.sparkContext.broadcast((np.asarray(drawn["id"]), directions(drawn["embedding"])))
 
     def count_links(batches: Batches) -> Batches:
         ids, vectors = audited.value
         counts = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for rows in even_slices(np.ones(len(batch), int), settings.leaf_size):
-                counts += (vectors @ directions(batch["embedding"][rows]).T >= settings.threshold).sum(axis=1)
+            for rows in even_slices(np.full(len(batch), len(ids)), COSINES_AT_ONCE):
+                counts += (directions(batch["embedding"][rows]) @ vectors.T >= settings.threshold).sum(axis=0)
         yield pa.record_batch({"id": ids[counts > 0], "n_close": counts[counts > 0]})
 
     close = nodes.select("embedding").mapInArrow(count_links, "id bigint, n_close bigint")
-    due = (F.sum("n_close") - 1).alias("due")
-    return materialize(close.groupBy("id").agg(due).where("due > 0"))
+    linked = close.groupBy("id").agg((F.sum("n_close") - 1).alias("due")).where("due > 0")
+    stored = materialize(linked.withColumn("saturated", F.col("due") >= settings.list_sizes[-1]))
+    audited.destroy()
+    return stored
 
 
-def audited_recall(found: DataFrame, audited: DataFrame) -> float:
-    """The mean share ``n_found`` of an audited vector's due links, so that a pair weighs as much as a cluster."""
-    shares = found.join(F.broadcast(audited), "id").agg(F.zeroifnull(F.sum(F.col("n_found") / F.col("due"))))
-    (total,), n_audited = shares.first(), audited.count()
-    return round(total / n_audited, 6) if n_audited else 1.0
+def audit_links(nodes: DataFrame, settings: DescentSettings) -> DataFrame:
+    """By brute force, how many links are ``due`` to each ``id`` of a sample that has any, and if it is ``saturated``.
+
+    The sample grows, one broadcast of bounded size at a time, until it holds ``audit_size`` linked vectors that are not
+    saturated, or else all vectors. So the rarer links are, the more it costs, and it is empty only if there are none.
+    """
+    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    place, at_once = F.pmod(F.xxhash64("id", F.lit(settings.seed)), n_nodes), math.ceil(AUDITED_NUMBERS_AT_ONCE / width)
+    parts, start, n_unsaturated = [], 0, 0
+    while start < n_nodes and n_unsaturated < settings.audit_size:
+        n_lacking = start * (settings.audit_size - n_unsaturated) // (n_unsaturated + 1)
+        end = start + min(n_lacking + settings.audit_size, at_once)
+        if len(drawn := nodes.where(place.between(start, end - 1)).select("id", "embedding").toArrow()):
+            parts.append(_due_links(nodes, drawn, settings))
+            n_unsaturated += parts[-1].where("NOT saturated").count()
+        start = end
+    return materialize(union_all(parts))
+
+
+def audited_recall(found: DataFrame, audited: DataFrame) -> float | None:
+    """The mean share ``n_found`` of an audited vector's due links, or None if none are due.
+
+    The saturated vectors and the others each have their mean and the lower counts, so a dense cluster hides no loss.
+    """
+    counts = found.join(size_checked(audited.select("id")), "id").groupBy("id").agg(F.sum("n_found").alias("n_found"))
+    share = F.avg(F.zeroifnull("n_found") / F.col("due")).alias("share")
+    return audited.join(counts, "id", "left").groupBy("saturated").agg(share).agg(F.round(F.min("share"), 6)).first()[0]
 
 
-def _list_recall(edges: DataFrame, audited: DataFrame, settings: DescentSettings) -> float:
+def _list_recall(edges: DataFrame, audited: DataFrame, settings: DescentSettings) -> float | None:
     """The recall of the lists alone, which owe no more links than the longest has room for."""
     listed = edges.where(F.col("cosine") >= settings.threshold).selectExpr("id", "1 AS n_found")
     return audited_recall(listed, audited.withColumn("due", F.least("due", F.lit(settings.list_sizes[-1]))))
@@ -223,9 +265,12 @@ def build_neighbour_graph(
     A caller that already has their :func:`audit_links` passes them as ``audited``.
     """
     audited, edges = audit_links(nodes, settings) if audited is None else audited, None
+    n_plantings = settings.n_plantings(nodes.count())
     for attempt in range(settings.max_attempts):
-        edges = _descend(nodes, _accept(edges, _leaf_offers(nodes, settings, attempt), settings), settings)
+        for planting in range(attempt * n_plantings, (attempt + 1) * n_plantings):
+            edges = _accept(edges, _leaf_offers(nodes, settings, planting), settings)
+        edges = _descend(nodes, edges, settings)
         recall = _list_recall(edges, audited, settings)
-        if recall >= settings.target_recall:
+        if recall is None or recall >= settings.target_recall:
             break
     return NeighbourGraph(edges, recall)

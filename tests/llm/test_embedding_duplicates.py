@@ -87,6 +87,32 @@ def test_the_descent_finds_what_poor_leaves_miss_and_the_audit_tells(spark):
     assert recall >= 0.99 and longest > 16
 
 
+@pytest.mark.parametrize("n_dense", [0, 300], ids=["rare pairs", "rare pairs beside a dense cluster"])
+def test_the_audit_grows_until_it_sees_the_loss_of_rare_links(spark, n_dense):
+    random = np.random.default_rng(4)
+    lone = unit(random.normal(size=(1_000, 64)))
+    twins = lone[:8] + 0.033 * random.normal(size=(8, 64))
+    matrix = np.vstack([twins, lone, lone[-1] + 0.002 * random.normal(size=(n_dense, 64))])
+    assert true_links(matrix)[:16].sum() == 16
+    nodes = materialize(table(spark, enumerate(matrix.tolist()), "id bigint, embedding array<double>"))
+    poor = DescentSettings(list_sizes=(2,), n_trees=1, leaf_size=6, max_iterations=0, audit_size=20, max_attempts=1)
+    edges, recall = build_neighbour_graph(nodes, poor)
+    assert recall == edges.where("cosine >= 0.95 AND id < 16").count() / 16 < 0.9
+
+
+def test_larger_tables_get_more_trees(spark):
+    assert [DescentSettings().n_plantings(n_nodes) for n_nodes in (1, 50_000, 10**7, 10**8)] == [1, 1, 3, 4]
+    matrix = np.random.default_rng(5).normal(size=(1_000, WIDTH))
+    nodes = materialize(table(spark, enumerate(matrix.tolist()), "id bigint, embedding array<double>"))
+    edges, _ = build_neighbour_graph(nodes, DescentSettings(n_trees=1, leaf_size=4, max_iterations=0, max_attempts=1))
+    assert edges.groupBy("id").count().agg(F.max("count")).first()[0] > 4
+
+
+def test_without_any_link_no_recall_is_claimed(spark):
+    result = embedding_duplicates(table(spark, enumerate(np.eye(WIDTH).tolist()), VECTORS))
+    assert {(row.kept, row.audited_recall) for row in result.collect()} == {(True, None)}
+
+
 @pytest.mark.parametrize("rows", [[], [(4, [1.0])], [(4, None)]], ids=["no rows", "one row", "nothing usable"])
 def test_nothing_to_link(spark, rows):
     assert found_in(embedding_duplicates(table(spark, rows, VECTORS))) == {key: (key, 0, key, True) for key, _ in rows}
