@@ -22,11 +22,37 @@ SYMBOL_GROUPS = (string.digits, string.hexdigits, string.ascii_lowercase, string
 
 @dataclass(eq=False)
 class _State:
-    """How many strings go on with each symbol, or end, and the states that the symbols lead to."""
+    """How many strings go on with each symbol, or end, and the states that the symbols lead to.
+
+    Until a state is branched, it only holds the ``tails`` of its strings, each as a text and a place in it. So a long
+    example does not take a state for every character.
+    """
 
     counts: Counter = field(default_factory=Counter)
     successors: dict[str, "_State"] = field(default_factory=dict)
     n_strings: int = 0
+    tails: list[tuple[str, int]] | None = field(default_factory=list)
+
+    def add(self, text: str, place: int) -> None:
+        """Count the rest of a text in the states that it passes, up to the first that is not branched."""
+        state = self
+        while state.tails is None:
+            symbol, place = text[place : place + 1], place + 1
+            state.counts[symbol] += 1
+            state.n_strings += 1
+            if symbol == END:
+                return
+            state = state.successors.get(symbol) or state.successors.setdefault(symbol, _State())
+        state.tails.append((text, place))
+        state.n_strings += 1
+
+    def branched(self) -> "_State":
+        """This state, with its tails counted and handed on to its successors."""
+        if self.tails is not None:
+            tails, self.tails, self.n_strings = self.tails, None, 0
+            for tail in tails:
+                self.add(*tail)
+        return self
 
     def log_probability(self, symbol: str | None) -> float:
         """With Witten-Bell smoothing: the more kinds of symbols a state has seen, the likelier is a new one."""
@@ -40,13 +66,8 @@ class _State:
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
-        state = root
-        for symbol in [*example, END]:
-            state.counts[symbol] += 1
-            state.n_strings += 1
-            if symbol != END:
-                state = state.successors.get(symbol) or state.successors.setdefault(symbol, _State())
-    return root
+        root.add(example, 0)
+    return root.branched()
 
 
 def _compatible(kept: _State, candidate: _State) -> bool:
@@ -57,6 +78,7 @@ def _compatible(kept: _State, candidate: _State) -> bool:
         bound = math.sqrt(math.log(2 / SIGNIFICANCE) / 2) * (left.n_strings**-0.5 + right.n_strings**-0.5)
         if bound >= 1:
             continue
+        left, right = left.branched(), right.branched()
         events = [*SYMBOL_GROUPS, *([symbol] for symbol in left.counts.keys() | right.counts.keys())]
         if any(abs(left.frequency(event) - right.frequency(event)) > bound for event in events):
             return False
@@ -70,6 +92,11 @@ def _fold(kept: _State, subtree: _State) -> None:
     pairs = [(kept, subtree)]
     while pairs:
         target, source = pairs.pop()
+        if source.tails is not None and (target.tails is not None or source.n_strings == 1):
+            for tail in source.tails:
+                target.add(*tail)
+            continue
+        target, source = target.branched(), source.branched()
         target.counts.update(source.counts)
         target.n_strings += source.n_strings
         for symbol, successor in source.successors.items():
@@ -77,6 +104,7 @@ def _fold(kept: _State, subtree: _State) -> None:
                 pairs.append((target.successors[symbol], successor))
             else:
                 target.successors[symbol] = successor
+        source.successors.clear()
 
 
 def _merge_states(root: _State) -> list[_State]:
@@ -84,7 +112,7 @@ def _merge_states(root: _State) -> list[_State]:
     kept, frontier = [root], {(root, symbol): None for symbol in root.successors}
     while frontier:
         parent, symbol = max(frontier, key=lambda edge: edge[0].counts[edge[1]])
-        candidate = parent.successors[symbol]
+        candidate = parent.successors[symbol].branched()
         targets = kept if len(kept) == MAX_STATES else [state for state in kept if _compatible(state, candidate)]
         if targets:
             uses = candidate.counts.items()

@@ -51,7 +51,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]=*")
 INFERRED, ORDINARY = "inferred", ""
 
 MIN_EXAMPLES = 16
-MAX_EXAMPLE_LENGTH = 256
+# Values are banded by length: up to this one, up to twice that, and so on without end.
+SHORT_LENGTH = 256
+# A band that has given MIN_EXAMPLES leaves the draw at this many characters, so long values crowd out no others.
+CHARACTERS_PER_BAND = 1 << 20
 # A candidate must be this much likelier under a format than as an ordinary word.
 MIN_LOG_ODDS = math.log(1000)
 # And per character its log-likelihood may be this much below that of the format's least likely example.
@@ -143,38 +146,58 @@ def _draw(value: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(value.encode(), seed=42), signed=True)
 
 
+def _band(length: int) -> int:
+    return ((length - 1) // SHORT_LENGTH).bit_length()
+
+
+def _has_room(n_before: int | Column, size_before: int | Column, max_examples: int) -> bool | Column:
+    """Whether a band takes another value after ``n_before`` of them, with ``size_before`` characters in all."""
+    return (n_before < max_examples) & ((size_before < CHARACTERS_PER_BAND) | (n_before < MIN_EXAMPLES))
+
+
 def _harvest(docs: DataFrame, max_examples: int) -> DataFrame:
-    """From each task, the distinct values of each kind that come first in the draw."""
+    """From each task, the distinct values of each kind and band that come first in the draw."""
+
+    def firsts(values: set[str]) -> set[str]:
+        ordered = heapq.nsmallest(max_examples, values, key=_draw)
+        before = enumerate(accumulate(map(len, ordered), initial=0))
+        return {value for value, taken in zip(ordered, before) if _has_room(*taken, max_examples)}
 
     def harvest(batches: Batches) -> Batches:
         drawn = defaultdict(set)
         for batch in batches:
             for _, found, candidates in _examine(batch["text"]):
                 for kind, _, _, value in found + candidates:
-                    if len(value) <= MAX_EXAMPLE_LENGTH:
-                        drawn[ORDINARY if kind == INFERRED else kind].add(value)
-            drawn |= {kind: set(heapq.nsmallest(max_examples, values, key=_draw)) for kind, values in drawn.items()}
-        for kind, values in drawn.items():
+                    if value:
+                        drawn[ORDINARY if kind == INFERRED else kind, _band(len(value))].add(value)
+            drawn |= {key: firsts(values) for key, values in drawn.items()}
+        for (kind, _), values in drawn.items():
             yield pa.record_batch({"kind": [kind] * len(values), "value": list(values)})
 
     return docs.select(whole_text()).mapInArrow(harvest, "kind string, value string")
 
 
 def _first_in_draw(examples: DataFrame, max_examples: int) -> DataFrame:
-    """The values of each kind with the lowest hashes.
+    """The values of each kind with the lowest hashes, of those that their band has room for.
 
     The offers of all tasks grow with the corpus. So they are counted by the magnitude of their hash, and only the
-    magnitudes that are needed get sorted, which hold about twice ``max_examples`` at most.
+    magnitudes that are needed get sorted, which hold about twice as much as a band has room for at most.
     """
-    draw, own_kind = F.xxhash64("value"), Window.partitionBy("kind")
-    positive_draw = F.shiftright(draw, 2) + (1 << 61) + 1
-    stored = materialize(examples.withColumn("magnitude", F.ceil(F.log2(positive_draw))))
-    n_before = F.sum("count").over(own_kind.orderBy("magnitude")) - F.col("count")
-    counts = stored.groupBy("kind", "magnitude").count().withColumn("n_before", n_before)
-    cutoffs = counts.where(F.col("n_before") < max_examples).groupBy("kind").agg(F.max("magnitude").alias("cutoff"))
-    finalists = look_up(stored, kind=materialize(cutoffs)).where("magnitude <= cutoff")
-    place = F.row_number().over(own_kind.orderBy(draw, "value"))
-    return finalists.withColumn("place", place).where(F.col("place") <= max_examples)
+
+    def with_room(rows: DataFrame, *order: str | Column) -> DataFrame:
+        own_band = Window.partitionBy("band").orderBy(*order)
+        before = (F.sum(name).over(own_band) - F.col(name) for name in ("count", "size"))
+        return rows.withColumn("has_room", _has_room(*before, max_examples)).where("has_room")
+
+    draw, size = F.xxhash64("value"), F.length("value")
+    positive_draw, n_short_lengths = F.shiftright(draw, 2) + (1 << 61) + 1, F.floor((size - 1) / SHORT_LENGTH)
+    band = F.concat_ws(" ", F.when(n_short_lengths > 0, F.length(F.bin(n_short_lengths))).otherwise(0), "kind")
+    stored = materialize(examples.withColumns({"band": band, "size": size, "magnitude": F.ceil(F.log2(positive_draw))}))
+    counts = stored.groupBy("band", "magnitude").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    cutoffs = with_room(counts, "magnitude").groupBy("band").agg(F.max("magnitude").alias("cutoff"))
+    finalists = look_up(stored, band=materialize(cutoffs)).where("magnitude <= cutoff").withColumn("count", F.lit(1))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(draw, "value"))
+    return with_room(finalists, draw, "value").withColumn("place", place).where(F.col("place") <= max_examples)
 
 
 def infer_secret_grammar(
@@ -183,12 +206,13 @@ def infer_secret_grammar(
     """Learn formats from what the rules find in ``docs``, and from further ``credentials`` with ``kind`` and ``value``.
 
     Each automaton is fitted to ``max_examples`` distinct values at most, which are drawn by hash from the whole corpus.
-    A kind with fewer than ``MIN_EXAMPLES`` gets no format. Nulls, empty and overlong values are no examples.
+    Values of any length are drawn and fitted whole, and ``CHARACTERS_PER_BAND`` bounds the size of the sample. A kind
+    with fewer than ``MIN_EXAMPLES`` gets no format. Nulls and empty values are no examples.
     """
     examples = _harvest(docs, max_examples)
     if credentials is not None:
         examples = examples.unionByName(credentials.select("kind", "value"))
-    usable = examples.dropna().where(F.length("value").between(1, MAX_EXAMPLE_LENGTH)).distinct()
+    usable = examples.dropna().where(F.length("value") > 0).distinct()
     drawn = _first_in_draw(usable, max_examples)
     by_kind = dict(drawn.groupBy("kind").agg(F.collect_list("value")).collect())
     ordinary = Automaton.infer(by_kind.pop(ORDINARY, []))
@@ -205,7 +229,8 @@ def _scan(docs: DataFrame, grammar: SecretGrammar, report: Callable, result_type
         remembered = lru_cache(REMEMBERED_CANDIDATES)(shared.value.log_odds)
 
         def log_odds(span: Span) -> float | None:
-            return remembered(span.value) if len(span.value) <= MAX_EXAMPLE_LENGTH else None
+            # Long values are scored afresh, which keeps the cache small.
+            return (remembered if len(span.value) <= SHORT_LENGTH else shared.value.log_odds)(span.value)
 
         def finds(found: list[Span], candidates: list[Span]) -> list[tuple]:
             inferred = [span for span in candidates if (log_odds(span) or 0) >= MIN_LOG_ODDS]

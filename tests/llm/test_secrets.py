@@ -82,6 +82,29 @@ def test_the_examples_are_those_that_sorting_all_values_would_give(spark):
     assert infer_secret_grammar(table(spark, []), known, max_examples=20).formats == {"zq": Format.infer(first)}
 
 
+def test_long_bare_tokens_are_learned_and_redacted(spark):
+    # Made-up session tokens: one format is assigned in the texts, and the other is only given as labelled credentials.
+    prose = [made_up_text(60, seed, vocabulary=10**14) for seed in range(200)]
+    assigned = [f"token={token('eyJ', seed, length=300 + 5 * seed)}" for seed in range(60)]
+    known = [("mk", token("mk-live-", seed, string.ascii_uppercase, 3_000)) for seed in range(40)]
+    bare = [token("eyJ", seed, length=seed) for seed in range(310, 590, 30)]
+    bare.append(token("mk-live-", 1_000, string.ascii_uppercase, 3_000))
+    docs = table(spark, enumerate([*(f"Bearer {value} sent" for value in bare), *assigned, *prose]))
+    grammar = infer_secret_grammar(docs, table(spark, known, "kind string, value string"))
+    redacted = [row.text for row in redact_secrets(docs, grammar).orderBy("doc_id").collect()]
+    assert redacted.count("Bearer [REDACTED] sent") == len(bare)
+    assert redacted[len(bare) :] == ["[REDACTED]"] * len(assigned) + prose
+
+
+def test_huge_examples_are_thinned_out_and_displace_no_short_ones(spark, monkeypatch):
+    # Made-up tokens.
+    monkeypatch.setattr("tasteflow.llm.secrets.CHARACTERS_PER_BAND", 100_000)
+    short, huge = ([token("zq_", seed, length=length) for seed in range(60)] for length in (24, 4_997))
+    drawn = table(spark, zip(huge), "value string").orderBy(F.xxhash64("value")).take(20)
+    docs = table(spark, enumerate(f"token={value}" for value in short + huge))
+    assert infer_secret_grammar(docs).formats == {"assign": Format.infer([*short, *(row.value for row in drawn)])}
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     leaky = f"a password={token('', 1, '0123456789abcdef')} é {token('AKIA', 2, string.ascii_uppercase, 16)}"
     texts = [*ODD_TEXTS, leaky]
