@@ -7,12 +7,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import to_lists
 from tasteflow.functions.names import unused_name
-from tasteflow.llm.batches import MEGABYTE, Batches, offsets_of, scramble, text_chunks, text_slices
+from tasteflow.llm.batches import MEGABYTE, Batches, offsets_of, text_chunks, text_slices
 from tasteflow.llm.kneser_ney import (
     COUNTS_SCHEMA,
     LOG_UNIT,
@@ -23,8 +22,8 @@ from tasteflow.llm.kneser_ney import (
     plain_words,
     ratio_terms,
 )
+from tasteflow.llm.near_duplicates import near_duplicate_groups
 from tasteflow.llm.rows import long_id, size_checked, whole_text
-from tasteflow.llm.words import shingles
 from tasteflow.operators.broadcasts import collect_if_small
 from tasteflow.operators.lookups import look_up
 from tasteflow.sources.storage import materialize
@@ -33,9 +32,8 @@ COUNTING_BYTES = 4 * MEGABYTE
 SCORING_BYTES = 2 * MEGABYTE
 # An n-gram in fewer texts cannot clearly favour a class, and is left to the backoff counts.
 MIN_TEXTS_PER_NGRAM = 3
-# Texts are taken for copies if they share the least hash of their shingles under any of this many hash functions.
-N_SKETCHES = 4
-SKETCH_SHINGLE_WORDS = 5
+# Texts are near copies if the shingles that they share are this many percent of all their shingles.
+NEAR_COPY_PERCENT = 80
 # However long a text is, its score rests on as much evidence as this many of its words give.
 WORDS_OF_EVIDENCE = 50
 REJECTED_FROM = 0.5
@@ -49,22 +47,20 @@ class ToxicityModel(NamedTuple):
     prior: float
 
 
-def _with_sketches(batches: Batches) -> Batches:
-    """The rows that have words, with their ``sketches``."""
+def _with_words(batches: Batches) -> Batches:
+    """The rows that have words."""
     for chunk in text_chunks(batches, SCORING_BYTES):
-        sizes, hashes = shingles(plain_words(chunk["text"]), SKETCH_SHINGLE_WORDS)
-        starts = offsets_of(sizes[sizes > 0])[:-1]
-        least = np.column_stack([np.minimum.reduceat(scramble(hashes + seed), starts) for seed in range(N_SKETCHES)])
-        yield chunk.filter(sizes > 0).append_column("sketches", to_lists(least.view(np.int64)))
+        yield chunk.filter(plain_words(chunk["text"]).sizes > 0)
 
 
 def _independent_examples(labelled: DataFrame) -> DataFrame:
-    """One text of each group of near copies with one label. A thousand copies are no more evidence than one."""
-    sketched = labelled.mapInArrow(_with_sketches, "doc_id bigint, text string, toxic int, sketches array<bigint>")
-    stored = materialize(sketched.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
-    place = F.row_number().over(Window.partitionBy("sketch", "toxic").orderBy("doc_id", "sketches", "row"))
-    firsts = stored.withColumn("sketch", F.explode("sketches")).withColumn("place", place).where("place = 1")
-    kept = materialize(firsts.groupBy("row").count().where(F.col("count") == N_SKETCHES).select("row"))
+    """One text per label of each group of verified near copies. A thousand copies are no more evidence than one."""
+    worded = labelled.mapInArrow(_with_words, "doc_id bigint, text string, toxic int")
+    stored = materialize(worded.withColumn("row", F.monotonically_increasing_id()), compression="zstd")
+    groups = near_duplicate_groups(stored.selectExpr("row AS doc_id", "text"), min_percent=NEAR_COPY_PERCENT)
+    ranked = stored.select("row", "toxic", F.struct("doc_id", F.xxhash64("text")).alias("rank"))
+    grouped = ranked.join(groups.selectExpr("doc_id AS row", "component_id"), "row").groupBy("component_id", "toxic")
+    kept = materialize(grouped.agg(F.min_by("row", "rank").alias("row")).select("row"))
     return stored.join(size_checked(kept), "row").select("text", "toxic")
 
 

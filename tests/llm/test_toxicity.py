@@ -133,6 +133,15 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert scores_of(spark, model, [harmless])[0] < 0.5
 
 
+def test_texts_that_only_share_a_passage_all_count_and_near_copies_count_once_per_label(spark):
+    passage, original = made_up_text(30, seed=1, vocabulary=10**6), made_up_text(100, seed=2, vocabulary=10**6)
+    sharing = [(f"shared {passage} {made_up_text(90, seed)}", 0) for seed in range(100)]
+    copies = [(f"shared {original} {number}", number % 2) for number in range(20)]
+    model = train(spark, sharing + copies)
+    n_ordinary, n_toxic = len(sharing) + 1, 1
+    assert (n_toxic + 0.5) / np.exp(model.prior) - 1 == pytest.approx(n_ordinary)
+
+
 def test_every_row_is_scored_on_its_whole_text(spark, model):
     clean = made_up_text(200_000, seed=1, vocabulary=300)
     rows = [*enumerate([*ODD_TEXTS, clean]), (None, "no id"), (50, "twice"), (50, "twice")]
