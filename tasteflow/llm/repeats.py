@@ -25,6 +25,7 @@ from tasteflow.llm.batches import (
     Batches,
     as_binary,
     as_bytes,
+    begins_run,
     even_slices,
     offsets_of,
     places_within,
@@ -96,7 +97,11 @@ def _is_copy(texts: pa.Array) -> np.ndarray:
 
 
 def _cut_out(batches: Batches, window: int) -> Batches:
-    """The suspects with their bytes. A copy of an earlier one is wholly a repeat: it has no bytes and goes anywhere."""
+    """The suspects with their bytes. A copy of an earlier one is wholly a repeat: it has no bytes and goes anywhere.
+
+    A crowded segment is judged window by window, and each run of copies among these is one row again. So a passage
+    costs a row per window only where a chunk first has it, however many documents share it.
+    """
     for chunk in text_chunks(batches, CUTTING_BYTES):
         content, offsets = as_bytes(chunk["text"])
         owners, starts, n_windows, keys, crowded = _flatten(chunk["items"])
@@ -110,12 +115,13 @@ def _cut_out(batches: Batches, window: int) -> Batches:
             own_keys, is_copy = keys[rows], _is_copy(texts)
             single = crowded[rows] & ~is_copy
             own_keys[single] = [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts.filter(single).to_pylist()]
+            firsts = np.flatnonzero(begins_run(rows) | begins_run(is_copy) | ~is_copy)
             columns = {
-                "key": np.where(is_copy, doc_ids[rows], own_keys),
-                "doc_id": doc_ids[rows],
-                "start": begins.astype(np.int32),
-                "n_windows": n_windows[rows],
-                "text": pc.if_else(is_copy, None, texts),
+                "key": np.where(is_copy, doc_ids[rows], own_keys)[firsts],
+                "doc_id": doc_ids[rows[firsts]],
+                "start": begins[firsts].astype(np.int32),
+                "n_windows": np.add.reduceat(n_windows[rows], firsts, dtype=np.int32),
+                "text": pc.if_else(is_copy, None, texts).take(firsts),
             }
             yield pa.record_batch(columns)
 

@@ -71,6 +71,22 @@ def test_crowded_anchors_and_tiny_chunks_change_nothing(spark, monkeypatch, no_b
     assert_equals_plain_removal(table(spark, texts.items()), texts, 100)
 
 
+def test_a_passage_in_many_documents_makes_no_span_per_window(spark, monkeypatch):
+    n_spans, find_repeats = spark.sparkContext.accumulator(0), repeats._find_repeats
+
+    def counted(batches, window):
+        for spans in find_repeats(batches, window):
+            n_spans.add(len(spans))
+            yield spans
+
+    monkeypatch.setattr(repeats, "_find_repeats", counted)
+    monkeypatch.setattr(repeats, "MAX_ANCHOR_BYTES", 1_500)
+    passage = made_up_text(150, seed=2)
+    texts = {number: f"{number} {passage} {number}" for number in range(400)}
+    assert_equals_plain_removal(table(spark, texts.items()), texts, 100)
+    assert 0 < n_spans.value < len(texts) * len(passage) / 5
+
+
 def test_long_texts_odd_ids_and_clashing_columns(spark):
     long = made_up_text(60_000, seed=1)
     texts = {2**62: long + long[1_000:90_000], 1: "b" * 150, -(2**62): long[200_000:], 3: "a" * 300}
