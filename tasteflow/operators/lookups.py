@@ -16,11 +16,22 @@ SHARES_PER_TASK = 4
 MAX_SHARES = 50_000
 # With this many counters, a frequent-items summary is off by at most a third of a share.
 COUNTERS_PER_SHARE = 8
+# A hash table cannot spill, so a task builds one only from this many stored bytes.
+MAX_HASHED_BYTES = 16 * 1024 * 1024
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _spark_will_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def _tasks_can_hash(table: DataFrame) -> bool:
+    n_partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _estimated_bytes(table) <= n_partitions * MAX_HASHED_BYTES
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -41,13 +52,15 @@ def _salted_join(rows: DataFrame, origin: str, table: DataFrame, key: str, hot:
         side.join(F.broadcast(hot.toDF(key, count)), key, "left").withColumn(salt, salts).drop(count)
         for side, salts in ((rows, own_salt), (table, F.explode(F.sequence(F.lit(0), n_salts - 1))))
     )
-    return left.join(right, [key, salt], how).drop(salt)
+    return left.join(right.hint("shuffle_hash") if _tasks_can_hash(table) else right, [key, salt], how).drop(salt)
 
 
 def look_up(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
     """Join ``rows`` to each table, by the key that the table is passed under.
 
     A table too large for Spark to broadcast costs one more pass over ``rows``, so they should be cheap to read.
+    Each task then holds only its part of the table, and the rows stream past it. If even that part is too large, both
+    sides are sorted, which can spill to disk.
     A stream cannot be counted beforehand, and is joined as it is.
     """
     plain = {key: rows.isStreaming or _spark_will_broadcast(table) for key, table in tables.items()}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteflow.model import FactorModel
+from tasteflow.operators import lookups
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.scoring import score_pairs
 from tasteflow.plans import history, quality, respondents, serving
@@ -50,6 +51,13 @@ def test_salted_joins_read_only_the_columns_that_are_used(plan_of):
     assert "salt" in plan and "PushedFilters: [IsNotNull(" in plan and "load_date" not in plan
 
 
+def test_scored_rows_are_sorted_only_if_the_vectors_are_too_many_to_hash(plan_of, monkeypatch):
+    plan = plan_of(serving.score_requested_pairs)
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    monkeypatch.setattr(lookups, "MAX_HASHED_BYTES", 0)
+    assert "ShuffledHashJoin" not in plan_of(serving.score_requested_pairs)
+
+
 def test_the_profile_takes_one_scan(plan_of):
     assert plan_of(history.ratings_profile).count("FileScan") == 1
 
