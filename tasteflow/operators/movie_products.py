@@ -169,12 +169,14 @@ def _whole_stripes(width: int, batches: Batches) -> Iterator[Cells]:
             yield Cells(first + rows, first_other + columns, sums[sums > 0])
 
 
-def map_products(baskets: DataFrame, width: int, use: Callable[[Iterator[Cells]], Batches], schema: str) -> DataFrame:
+def map_products(
+    baskets: DataFrame, width: int, use: Callable[[Iterator[Cells]], Batches], schema: str, n_tasks: int | None = None
+) -> DataFrame:
     """What ``use`` makes of the positive sums, over shared users, of the products of two movies' ``weights``.
 
-    For baskets without weights, these are the numbers of shared users.
+    For baskets without weights, these are the numbers of shared users. Each of the ``n_tasks`` ships sums of its own.
     """
-    n_tasks, weighted = task_count(baskets.sparkSession), "weights" in baskets.columns
+    n_tasks, weighted = n_tasks or task_count(baskets.sparkSession), "weights" in baskets.columns
     n_shares, task_of = tile_tasks(n_tasks)
     stripes = f"first_n int, first_other_n int, cells array<int>, sums array<{'double' if weighted else 'int'}>"
     return (

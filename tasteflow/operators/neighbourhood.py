@@ -1,12 +1,15 @@
 """Item-based neighbourhood filtering: predicting a rating from the user's own ratings of similar movies.
 
 See Sarwar et al., "Item-based collaborative filtering recommendation algorithms" (2001). The similarities come from
-:mod:`movie_products`, tile by tile. Each tile then meets a share of the users inside a task, and only the best
-neighbours of each asked pair become rows.
+:mod:`movie_products` and are cut into bands: as many movies as fit into a task, each against the whole catalogue. A
+band then meets a share of the users who ask for its movies. So all candidates of an asked pair are in one task, and
+only its prediction becomes a row.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +18,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import to_ragged
 from tasteflow.operators.lookups import look_up
-from tasteflow.operators.movie_products import (
-    Batches,
-    Cells,
-    MovieBlocks,
-    Tally,
-    entry_pairs,
-    map_products,
-    paired_baskets,
-    runs,
-    tile_tasks,
-)
+from tasteflow.operators.movie_products import Batches, Cells, MovieBlocks, Tally, entry_pairs, map_products, runs
 from tasteflow.operators.ratings import PAIR, current_ratings
 from tasteflow.session import sized_task_count
 from tasteflow.sources.storage import materialize, materialize_all
@@ -35,71 +28,156 @@ DAMPING = 10.0
 SIMILARITY_UNITS = 10**9
 MIN_PAIRS_PER_TASK = 30_000
 MAX_PAIRS_PER_TASK = 5_000_000
-PRODUCTS_SCHEMA = "block bigint, other_block bigint, cells array<int>, products array<double>"
-NEIGHBOURS_SCHEMA = (
-    "user_id bigint, movie_id bigint, neighbours array<struct<negated: double, other_id: bigint, deviation: double>>"
-)
-
-
-def _as_tile_rows(width: int, stripes: Iterator[Cells]) -> Batches:
-    for numbers, others, sums in stripes:
-        tile = {"block": [numbers[0] // width], "other_block": [others[0] // width]}
-        cells = (numbers % width * width + others % width).astype(np.int32)
-        yield pa.record_batch({**tile, "cells": [cells], "products": [sums]})
-
-
-def _best_neighbours(baskets: pa.RecordBatch, products: np.ndarray, width: int, k: int) -> Batches:
-    """For each asked movie, the ``k`` most similar of the user's other movies in this tile, with negated similarity."""
-    names = ["ids", "lengths", "other_ids", "other_lengths", "other_weights"]
-    ids, lengths, other_ids, other_lengths, deviations = (to_ragged(baskets[name])[1] for name in names)
-    user_ids = np.repeat(np.asarray(baskets["user_id"]), baskets["ids"].value_lengths())
-    for asked, others, cells in entry_pairs(baskets, width):
-        units = np.rint(products[cells] / (DAMPING + lengths[asked] * other_lengths[others]) * SIMILARITY_UNITS)
-        similar = np.flatnonzero((units > 0) & (ids[asked] != other_ids[others]))
-        owners, places = np.cumsum(np.diff(asked[similar], prepend=-1) != 0), np.arange(len(similar))
-        # One number sorts by owner, by descending similarity, and by the place in a basket, which ascends with the id.
-        keys = np.sort((owners * SIMILARITY_UNITS - units[similar].astype(np.int64)) * len(cells) + places)
-        best = similar[keys[places - np.searchsorted(owners, owners) < k] % len(cells)]
-        starts = np.flatnonzero(np.diff(asked[best], prepend=-1))
-        fields = -units[best] / SIMILARITY_UNITS, other_ids[others[best]], deviations[others[best]]
-        neighbours = pa.StructArray.from_arrays(fields, ["negated", "other_id", "deviation"])
-        lists = pa.ListArray.from_arrays(np.append(starts, len(best)).astype(np.int32), neighbours)
+# A task that gathers pairs by user holds a row for each.
+MAX_GATHERED_PAIRS = 2_500_000
+MAX_BAND_CELLS = 2**25
+# The kinds of rows that a task gets, in their order within a band.
+LENGTHS, PRODUCTS, USERS = range(3)
+PRODUCTS_SCHEMA = "band bigint, cells array<int>, amounts array<double>"
+PREDICTIONS_SCHEMA = "user_id bigint, movie_id bigint, n_neighbours int, prediction double"
+
+
+class _Bands(NamedTuple):
+    """A band has the similarities of ``height`` movies with all ``n_movies``."""
+
+    height: int
+    n_movies: int
+
+    @staticmethod
+    def of(n_movies: int) -> "_Bands":
+        n_bands = math.ceil(n_movies / max(1, MAX_BAND_CELLS // n_movies))
+        return _Bands(math.ceil(n_movies / n_bands), n_movies)
+
+
+def _as_band_rows(bands: _Bands, stripes: Iterator[Cells]) -> Batches:
+    """The products of different movies."""
+    for stripe in stripes:
+        numbers, others, sums = (values[stripe.numbers != stripe.others] for values in stripe)
+        band, slots = np.divmod(numbers, bands.height)
+        starts = np.flatnonzero(np.diff(band, prepend=-1))
+        as_lists = partial(pa.ListArray.from_arrays, np.append(starts, len(band)).astype(np.int32))
+        cells = (slots * bands.n_movies + others).astype(np.int32)
+        yield pa.record_batch({"band": band[starts], "cells": as_lists(cells), "amounts": as_lists(sums)})
+
+
+def _most_similar(owners: np.ndarray, units: np.ndarray, k: int) -> np.ndarray:
+    """The indices of the ``k`` greatest ``units`` in each run of equal ``owners``, ties by lower index."""
+    offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+    sizes = np.diff(offsets)
+    starts, sizes = np.repeat(offsets[:-1], sizes), np.repeat(sizes, sizes)
+    places, bases = np.arange(len(owners)) - starts, starts * SIMILARITY_UNITS
+    # One number sorts by run, by descending similarity, and by the place in the run.
+    keys = np.sort(bases + (SIMILARITY_UNITS - units) * sizes + places) - bases
+    best = np.flatnonzero(places < k)
+    return starts[best] + keys[best] % sizes[best]
+
+
+def _predictions(users: pa.RecordBatch, similarities: np.ndarray, n_movies: int, k: int) -> pa.RecordBatch:
+    """A row for each movie that the users ask for in this band."""
+    (sizes, movie_ids), (_, deviations) = to_ragged(users["ids"]), to_ragged(users["deviations"])
+    n_neighbours, shifts = np.zeros(len(movie_ids), np.int32), np.zeros(len(movie_ids))
+    for asked, others, cells in entry_pairs(users, n_movies):
+        units = similarities.take(cells)
+        similar = np.flatnonzero(units > 0)
+        best = similar[_most_similar(asked[similar], units[similar], k)]
+        starts, weights = np.flatnonzero(np.diff(asked[best], prepend=-1)), units[best] / SIMILARITY_UNITS
         served = asked[best[starts]]
-        yield pa.record_batch({"user_id": user_ids[served], "movie_id": ids[served], "neighbours": lists})
-
-
-def _search_tiles(width: int, k: int, batches: Batches) -> Batches:
-    """A tile's products come first, and then the baskets that look them up."""
-    tile = Tally(width * width, np.float64)
-    for _, of_tile in runs(batches, "block", "other_block"):
-        for (are_baskets,), run in runs(of_tile, "is_basket"):
+        n_neighbours[served] = np.diff(starts, append=len(best))
+        shifts[served] = np.add.reduceat(weights * deviations[others[best]], starts) / np.add.reduceat(weights, starts)
+    user_ids, means = (np.repeat(np.asarray(users[name]), sizes) for name in ("user_id", "mean"))
+    columns = {"user_id": user_ids, "movie_id": movie_ids, "n_neighbours": n_neighbours, "prediction": means + shifts}
+    return pa.record_batch(columns)
+
+
+def _search_bands(bands: _Bands, k: int, batches: Batches) -> Batches:
+    """The movies' lengths come first. Then each band's products come, followed by the users that look them up."""
+    lengths, similarities = np.zeros(bands.n_movies), Tally(bands.height * bands.n_movies, np.int32)
+    for (band,), of_band in runs(batches, "band"):
+        similarities.drain()
+        for (kind,), run in runs(of_band, "kind"):
             for rows in run:
-                if are_baskets:
-                    yield from _best_neighbours(rows, tile.sums, width, k)
+                if kind == USERS:
+                    yield _predictions(rows, similarities.sums, bands.n_movies, k)
+                elif kind == LENGTHS:
+                    lengths[to_ragged(rows["cells"])[1]] = to_ragged(rows["amounts"])[1]
                 else:
-                    tile.add(to_ragged(rows["cells"])[1], to_ragged(rows["products"])[1])
-        tile.drain()
-
-
-def _neighbours(deviations: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best ``neighbours`` of each of the ``pairs`` that has any."""
-    blocks = MovieBlocks.of(deviations, F.sqrt(F.sum(F.col("deviation") ** 2)).alias("length"))
-    rated = blocks.baskets(deviations, weights="deviation", ids="movie_id", lengths="length")
-    asked = paired_baskets(blocks.baskets(pairs, ids="movie_id", lengths="length"), rated)
-    in_tiles = partial(_as_tile_rows, blocks.width)
-    products = map_products(rated.drop("ids", "lengths"), blocks.width, in_tiles, PRODUCTS_SCHEMA)
-
-    n_tasks = sized_task_count(pairs.sparkSession, pairs.count(), MIN_PAIRS_PER_TASK, MAX_PAIRS_PER_TASK)
-    n_shares, task_of = tile_tasks(n_tasks)
-    to_all = products.withColumns({"share": F.explode(F.sequence(F.lit(0), n_shares - 1)), "is_basket": F.lit(0)})
-    to_one = asked.withColumns({"share": F.pmod(F.xxhash64("user_id"), n_shares), "is_basket": F.lit(1)})
+                    for stripe in zip(rows["cells"], rows["amounts"]):
+                        cells, products = (np.asarray(values.values) for values in stripe)
+                        slots, others = np.divmod(cells, bands.n_movies)
+                        cosines = products / (DAMPING + lengths[band * bands.height + slots] * lengths[others])
+                        units = np.rint(cosines * SIMILARITY_UNITS)
+                        similarities.add(cells[units > 0], units[units > 0])
+
+
+def _by_user(current: DataFrame, pairs: DataFrame, movies: DataFrame, n_tasks: int) -> DataFrame:
+    """Per user with ratings, their ``mean``, the ``rated`` movies by ascending id, and the ``asked`` ones."""
+    is_rated, numbers = F.isnotnull("rating"), movies.selectExpr("movie_id", "int(n) AS n")
+    return materialize(
+        look_up(current.unionByName(pairs, allowMissingColumns=True), "left", movie_id=numbers)
+        .repartition(n_tasks, "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.avg("rating").alias("mean"),
+            F.sort_array(F.collect_list(F.when(is_rated, F.struct("movie_id", "n", "rating")))).alias("rated"),
+            F.collect_list(F.when(~is_rated, F.struct("movie_id", "n"))).alias("asked"),
+        )
+        .where("user_id IS NOT NULL AND mean IS NOT NULL")
+        .withColumn("rated", F.expr("filter(rated, x -> x.n IS NOT NULL)"))
+        .withColumn("rated", F.expr("transform(rated, x -> struct(x.n AS n, x.rating - mean AS deviation))"))
+    )
+
+
+def _lengths(users: DataFrame, width: int) -> DataFrame:
+    """The length of each movie's deviations, in a row per block."""
+    return (
+        users.select(F.inline("rated"))
+        .groupBy("n")
+        .agg(F.sqrt(F.sum(F.col("deviation") ** 2)).alias("length"))
+        .groupBy(F.expr(f"n div {width}"))
+        .agg(F.collect_list(F.struct("n", "length")).alias("movies"))
+        .selectExpr("movies.n AS cells", "movies.length AS amounts")
+    )
+
+
+def _products(users: DataFrame, width: int, bands: _Bands, n_tasks: int) -> DataFrame:
+    """The positive sums of two movies' products of deviations, by ``band``."""
+    baskets = (
+        users.withColumn("block", F.expr(f"explode(array_distinct(transform(rated, x -> int(x.n div {width}))))"))
+        .withColumn("own", F.expr(f"filter(rated, x -> x.n div {width} = block)"))
+        .withColumn("slots", F.expr(f"transform(own, x -> smallint(x.n % {width}))"))
+        .selectExpr("user_id", "block", "slots", "own.deviation AS weights")
+    )
+    return map_products(baskets, width, partial(_as_band_rows, bands), PRODUCTS_SCHEMA, n_tasks)
+
+
+def _askers(users: DataFrame, height: int) -> DataFrame:
+    """Each user once for every ``band`` that they ask for, with those movies and all that they have rated."""
+    asked_bands = f"array_distinct(array_compact(transform(asked, x -> x.n div {height})))"
+    return (
+        users.withColumn("band", F.explode(F.expr(asked_bands)))
+        .withColumn("own", F.expr(f"filter(asked, x -> x.n div {height} = band)"))
+        .withColumns({"ids": F.col("own.movie_id"), "slots": F.expr(f"transform(own, x -> x.n % {height})")})
+        .withColumns({"other_slots": F.col("rated.n"), "deviations": F.col("rated.deviation")})
+        .select("band", "user_id", "mean", "ids", "slots", "other_slots", "deviations")
+    )
+
+
+def _predict_rated_movies(users: DataFrame, blocks: MovieBlocks, n_rated: int, n_asked: int, k: int) -> DataFrame:
+    """The predictions for the asked movies that anyone has rated."""
+    spark, bands = users.sparkSession, _Bands.of(max(1, blocks.movies.count()))
+    n_adding, n_tasks = (sized_task_count(spark, n, MIN_PAIRS_PER_TASK, MAX_PAIRS_PER_TASK) for n in (n_rated, n_asked))
+    # Bands are in descending order of popularity, so the n-th has at most one n-th of the ratings.
+    n_shares = F.ceil(n_tasks / (F.col("band") + 1))
+    every_share, own_share = F.explode(F.sequence(F.lit(0), n_shares - 1)), F.pmod(F.xxhash64("user_id"), n_shares)
+    lengths = _lengths(users, blocks.width).withColumns({"band": F.lit(0), "kind": F.lit(LENGTHS)})
+    products = _products(users, blocks.width, bands, n_adding).withColumn("kind", F.lit(PRODUCTS))
+    to_all = products.unionByName(lengths).withColumn("share", every_share)
+    to_one = _askers(users, bands.height).withColumns({"kind": F.lit(USERS), "share": own_share})
     return (
         to_all.unionByName(to_one, allowMissingColumns=True)
-        .repartitionById(n_tasks, task_of(F.col("share")))
-        .sortWithinPartitions("block", "other_block", "is_basket")
-        .mapInArrow(partial(_search_tiles, blocks.width, k), NEIGHBOURS_SCHEMA)
-        .groupBy(PAIR)
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k).alias("neighbours"))
+        .repartitionById(n_tasks, F.pmod(F.hash("band") + F.col("share"), F.lit(n_tasks)).cast("int"))
+        .sortWithinPartitions("band", "kind")
+        .mapInArrow(partial(_search_bands, bands, k), PREDICTIONS_SCHEMA)
     )
 
 
@@ -112,16 +190,9 @@ def predict_by_similar_movies(ratings: DataFrame, pairs: DataFrame, k: int = N_N
     similarities, which must be positive. Ties go to the lower id.
     """
     current, pairs = materialize_all(current_ratings(ratings).drop("ts"), pairs.select(PAIR).distinct())
-    means = materialize(current.groupBy("user_id").agg(F.avg("rating").alias("mean")))
-    deviations = materialize(look_up(current, user_id=means).selectExpr(*PAIR, "rating - mean AS deviation"))
-    pull = F.aggregate("neighbours", F.lit(0.0), lambda total, other: total - other.negated * other.deviation)
-    weight = F.aggregate("neighbours", F.lit(0.0), lambda total, other: total - other.negated)
-    return (
-        look_up(pairs, user_id=means)
-        .join(_neighbours(deviations, pairs, k), PAIR, "left")
-        .select(
-            *PAIR,
-            F.zeroifnull(F.array_size("neighbours")).alias("n_neighbours"),
-            (F.col("mean") + F.zeroifnull(pull / weight)).alias("prediction"),
-        )
-    )
+    blocks, n_rated, n_asked = MovieBlocks.of(current), current.count(), pairs.count()
+    n_tasks = sized_task_count(ratings.sparkSession, n_rated + n_asked, MIN_PAIRS_PER_TASK, MAX_GATHERED_PAIRS)
+    users = _by_user(current, pairs, blocks.movies, n_tasks)
+    never_rated = users.select("user_id", "mean", F.inline("asked")).where(F.isnull("n"))
+    predicted = _predict_rated_movies(users, blocks, n_rated, n_asked, k)
+    return predicted.union(never_rated.select(*PAIR, F.lit(0), "mean"))

@@ -8,7 +8,7 @@ import pytest
 
 from tasteflow.operators import co_rating, graph, movie_products, neighbourhood
 from tasteflow.plans import links
-from tests.support import assert_same_rows, pairs_of, run_sql, tuples, usable_rows, write_rows
+from tests.support import assert_same_rows, executed_plan, pairs_of, run_sql, tuples, usable_rows, write_rows
 
 
 def peel(pairs, min_links):
@@ -51,6 +51,16 @@ def test_co_rating_of_a_sparse_catalogue_with_many_ties(spark, tmp_path, monkeyp
     assert_same_rows(links.co_rated_movies(spark, str(tmp_path)), run_sql(tmp_path, links.CO_RATED_SQL))
 
 
+@pytest.mark.parametrize("band_cells", [1, 900])
+def test_neighbours_are_chosen_in_the_task_that_finds_them(spark, awkward_data, monkeypatch, band_cells):
+    monkeypatch.setattr(neighbourhood, "MAX_BAND_CELLS", band_cells)
+    monkeypatch.setattr(neighbourhood, "MAX_PAIRS_PER_TASK", 60)
+    monkeypatch.setattr(movie_products, "MAX_BLOCK_WIDTH", 20)
+    predicted = links.predict_from_neighbours(spark, awkward_data)
+    assert "Exchange" not in executed_plan(predicted).split("MapInArrow")[0]
+    assert_same_rows(predicted, run_sql(awkward_data, links.NEIGHBOUR_PREDICTIONS_SQL))
+
+
 def test_a_neighbourhood_prediction_worked_out_by_hand(spark):
     # The deviations of movies 1, 2 and 3 are (1, -1), (1, -1, 2) and (-2, 2, -2). Only movie 2 is like movie 1.
     stars = {1: [5.0, 5.0, 2.0], 2: [1.0, 1.0, 4.0], 3: [None, 5.0, 1.0]}
