@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div
-from tasteflow.operators.broadcasts import prefilter
+from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, SECONDS_PER_DAY
 from tasteflow.sources.storage import materialize
 
@@ -18,6 +18,13 @@ def timed_requests(requests: DataFrame) -> DataFrame:
     return timed.where("user_id IS NOT NULL AND movie_id IS NOT NULL")
 
 
+def _of_requested_pairs(ratings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The ratings whose pair has the hash of a requested one. The others cross one shuffle at most."""
+    key = F.xxhash64(*[F.col(name).cast("bigint") for name in PAIR]).alias("pair_key")
+    requested = materialize(requests.select(key).distinct())
+    return look_up(ratings.select(*PAIR, "ts", "rating", key), "left_semi", pair_key=requested).drop("pair_key")
+
+
 def match_outcomes(requests: DataFrame, ratings: DataFrame, within: int = OUTCOME_SECONDS) -> DataFrame:
     """For each of the :func:`timed_requests`, the pair's first rating at most ``within`` seconds later, ties by higher.
 
@@ -29,7 +36,7 @@ def match_outcomes(requests: DataFrame, ratings: DataFrame, within: int = OUTCOM
     distinct = materialize(requests.select("request_id", *moment).distinct())
     asked = distinct.select(moment).distinct().withColumn("period", period)
     rated = (
-        prefilter(ratings, distinct.select(PAIR))
+        _of_requested_pairs(ratings, distinct)
         .groupBy(moment)
         .agg(F.struct(F.max("rating").alias("rating"), "ts").alias("vote"))
         .withColumn("period", F.explode(F.array(period, period - 1)))
