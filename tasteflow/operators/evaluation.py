@@ -12,6 +12,7 @@ from tasteflow.functions.splits import HELD_OUT, SPLITS, TEST, VALIDATION, is_tr
 from tasteflow.functions.vectors import components, vector_of
 from tasteflow.model import FactorModel, TrainedModel
 from tasteflow.operators.catalogue import in_catalogue
+from tasteflow.operators.groups import Groups
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import rating_counts
 from tasteflow.operators.ratings import HIGHEST_STARS, LIKED_FROM, LOWEST_STARS, PAIR, with_split
@@ -75,9 +76,8 @@ def fanout_rmse(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """
     m = F.col("m")
     report = (
-        score_pairs(ratings, model)
-        .groupBy("split_name", *PAIR)
-        .agg(F.count("*").alias("m"), F.sum(error() * error()).alias("squares"))
+        Groups.of(ratings, ["split_name", *PAIR])
+        .aggregate(score_pairs(ratings, model), F.count("*").alias("m"), F.sum(error() * error()).alias("squares"))
         .groupBy("split_name")
         .agg(
             F.count("*").alias("n_pairs"),
