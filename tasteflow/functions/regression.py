@@ -5,6 +5,7 @@ sums of rating times fixed vector, and the upper triangle of the fixed vectors'
 tasks can be added, so no task needs all ratings of a movie.
 """
 
+import io
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,59 @@ SIZE_STEP = 1.3
 PAIRS_PER_STACK = 8_192
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in a type that holds them exactly, in few bytes."""
+    with np.errstate(all="ignore"):
+        casts = (values.astype(dtype) for dtype in (np.uint8, np.uint16, np.uint32, np.float32))
+        return next((cast for cast in casts if np.array_equal(cast, values)), values)
+
+
+class Stacks(NamedTuple):
+    """:class:`Pairs` laid out for matrix products. The layout depends on no vector, so it serves every iteration.
+
+    A stack has a row for each of some ``owners`` with about equally many pairs, padded with pairs whose ``n`` is 0.
+    The stacks, of the given ``shapes``, lie end to end.
+    """
+
+    shapes: np.ndarray
+    owners: np.ndarray
+    partners: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+
+    def to_bytes(self) -> bytes:
+        """All arrays as one value of a binary column, without loss."""
+        buffer = io.BytesIO()
+        for values in self:
+            np.save(buffer, _narrowed(values))
+        return buffer.getvalue()
+
+    @staticmethod
+    def from_bytes(content: bytes) -> "Stacks":
+        """The stacks behind :meth:`to_bytes`."""
+        buffer = io.BytesIO(content)
+        return Stacks(*(np.load(buffer) for _ in Stacks._fields))
+
+    def regressions(self, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each stack its owners, their numbers of ratings, and a row each of ``fixed`` vectors and of targets.
+
+        A pair with n ratings counts as its vector and its mean rating, both times the root of n.
+        """
+        with_zero = np.vstack([fixed, np.zeros(fixed.shape[1])])
+        first_owner = first_pair = 0
+        for height, width in self.shapes.tolist():
+            cells = slice(first_pair, first_pair + height * width)
+            n, targets = self.n[cells].astype(np.float64), self.total[cells].astype(np.float64)
+            y = with_zero.take(np.where(n > 0, self.partners[cells], np.intp(len(fixed))), axis=0)
+            repeated = np.flatnonzero(n > 1)
+            roots = np.sqrt(n[repeated])
+            y[repeated] *= roots[:, None]
+            targets[repeated] /= roots
+            owners, n_ratings = self.owners[first_owner : first_owner + height], n.reshape(height, width).sum(axis=1)
+            yield owners, n_ratings, y.reshape(height, width, -1), targets.reshape(height, width)
+            first_owner, first_pair = first_owner + height, cells.stop
+
+
 class Pairs(NamedTuple):
     """Pairs with the ``n`` and ``total`` of their ratings.
 
@@ -34,23 +88,23 @@ class Pairs(NamedTuple):
         """The same pairs, owned by the other side."""
         return Pairs(self.partners, self.owners, self.n, self.total)
 
-    def stacks(self, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Owners with about equally many pairs, with a row each of ``fixed`` vectors, ``n`` and ``total``.
-
-        The rows are padded with pairs that have no ratings, so that one matrix product serves a whole stack.
-        """
+    def stacks(self) -> Stacks:
+        """The pairs by owner, so that one matrix product serves a whole stack of owners."""
         sizes = np.bincount(self.owners)
         order = np.argsort(self.owners.astype(np.min_scalar_type(len(sizes))), kind="stable")
         starts, classes = sizes.cumsum() - sizes, np.log1p(sizes) // np.log(SIZE_STEP)
+        shapes, owners, cells = [], [order[:0]], [order[:0]]
         for size_class in np.unique(classes[sizes > 0]):
             members = np.flatnonzero(classes == size_class)
             offsets = np.arange(sizes[members].max())
             height = max(1, PAIRS_PER_STACK // len(offsets))
-            for owners in np.split(members, range(height, len(members), height)):
-                filled = offsets < sizes[owners, None]
-                cells = order.take(starts[owners, None] + offsets * filled)
-                y = fixed.take(self.partners.take(cells), axis=0)
-                yield owners, y, self.n.take(cells) * filled, self.total.take(cells) * filled
+            shapes += [(min(height, len(members) - first), len(offsets)) for first in range(0, len(members), height)]
+            filled = offsets < sizes[members, None]
+            owners.append(members)
+            cells.append(np.where(filled, order.take(starts[members, None] + offsets * filled), len(order)).ravel())
+        cells = np.concatenate(cells)
+        padded = (np.append(values, 0).take(cells) for values in (self.partners, self.n, self.total))
+        return Stacks(np.array(shapes, np.intp), np.concatenate(owners), *padded)
 
 
 class Ridge(NamedTuple):
@@ -73,13 +127,12 @@ class Ridge(NamedTuple):
         """What fixed vectors with this Gram matrix add to all moments, whether they are rated or not."""
         return np.concatenate([np.zeros(1 + self.rank), self.background * gram[np.triu_indices(self.rank)]])
 
-    def moments(self, pairs: Pairs, n_owners: int, fixed: np.ndarray) -> np.ndarray:
+    def moments(self, stacks: Stacks, n_owners: int, fixed: np.ndarray) -> np.ndarray:
         """The share of every owner's moments that comes from the ``fixed`` vectors."""
         rows, columns = np.triu_indices(self.rank)
         moments = np.tile(self.background_moments(fixed.T @ fixed), (n_owners, 1))
-        for owners, y, n, total in pairs.stacks(fixed):
-            gram = y.mT @ (y * n[:, :, None])
-            moments[owners] += np.column_stack([n.sum(axis=1), (total[:, None] @ y)[:, 0], gram[:, rows, columns]])
+        for owners, n, y, targets in stacks.regressions(fixed):
+            moments[owners] += np.column_stack([n, (targets[:, None] @ y)[:, 0], (y.mT @ y)[:, rows, columns]])
         return moments
 
     def solve(self, moments: np.ndarray) -> np.ndarray:
@@ -87,17 +140,15 @@ class Ridge(NamedTuple):
         n, right, gram = self._unpack(moments)
         return self._solve_systems(gram, n, right)
 
-    def fit(self, pairs: Pairs, n_owners: int, fixed: np.ndarray) -> np.ndarray:
+    def fit(self, stacks: Stacks, n_owners: int, fixed: np.ndarray) -> np.ndarray:
         """What :meth:`solve` makes of the :meth:`moments`, for owners whose pairs are all here."""
         vectors, shared = np.zeros((n_owners, self.rank)), self.background * (fixed.T @ fixed)
-        for owners, y, n, total in pairs.stacks(fixed):
-            weighted = y * n[:, :, None]
+        for owners, n, y, targets in stacks.regressions(fixed):
             if y.shape[1] < self.rank and not self.background:
                 # With fewer pairs than components, the dual system, which has one unknown per pair, is the smaller.
-                vectors[owners] = (self._solve_systems(weighted @ y.mT, n.sum(axis=1), total)[:, None] @ y)[:, 0]
+                vectors[owners] = (self._solve_systems(y @ y.mT, n, targets)[:, None] @ y)[:, 0]
             else:
-                right = (total[:, None] @ y)[:, 0]
-                vectors[owners] = self._solve_systems(y.mT @ weighted + shared, n.sum(axis=1), right)
+                vectors[owners] = self._solve_systems(y.mT @ y + shared, n, (targets[:, None] @ y)[:, 0])
         return vectors
 
     def explained(self, moments: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,18 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteflow.functions.arrays import from_blobs, to_blobs, to_lists, to_matrix, to_ragged
-from tasteflow.functions.regression import Pairs, Ridge
+from tasteflow.functions.arrays import from_blobs, to_blobs, to_lists, to_matrix
+from tasteflow.functions.regression import Pairs, Ridge, Stacks
 from tasteflow.functions.splits import TRAIN
 from tasteflow.operators import least_squares
 from tasteflow.operators.lookups import look_up
-from tasteflow.operators.ratings import pair_totals
+from tasteflow.operators.ratings import PAIR, pair_totals
 from tasteflow.session import sized_task_count
-from tasteflow.sources.storage import Succession, materialize
+from tasteflow.sources.storage import Succession, materialize, materialize_large_rows
 
 MIN_RATINGS_PER_TASK = 100_000
 MAX_RATINGS_PER_TASK = 20_000_000
 MIN_MOVIES_PER_REDUCER = 16
+PAIRS_PER_BLOCK = 500_000
 # The moments of all movies that one task may hold. Vectors are shorter than moments, so it bounds their broadcast too.
 MAX_MOMENTS_BYTES = 128 * 1024 * 1024
 # If the moments of all tasks together are no larger, they are added up at the end of the stage and not in another.
@@ -105,10 +107,53 @@ class JoinedAlternation(Alternation):
         return movies.join(sums, "movie_id", "left").withColumns(filled).mapInArrow(solve, self._iterated_schema)
 
 
-def _pairs(baskets: pa.StructArray, movie_ids: pa.Array) -> Pairs:
-    """The contents of one basket per user, with users and movies as row numbers."""
-    (sizes, rated), (_, n), (_, total) = map(to_ragged, baskets.flatten())
-    return Pairs(np.repeat(np.arange(len(sizes)), sizes), np.asarray(pc.index_in(rated, movie_ids)), n, total)
+def _whole_users(batches: Batches, n_pairs: int) -> Batches:
+    """Regroup pairs that come user by user into batches of about ``n_pairs``, which split no user."""
+    held, n_held = [], 0
+    for batch in batches:
+        if n_held >= n_pairs and (cut := np.argmax(_numbered(batch["user_id"])[1])):
+            yield pa.concat_batches([*held, batch[:cut]])
+            held, n_held, batch = [], 0, batch[cut:]
+        held.append(batch)
+        n_held += len(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _numbered(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in order of appearance, and the place of every id among them."""
+    encoded = ids.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, np.asarray(encoded.indices)
+
+
+def _pack_blocks(splits: Sequence[str], n_pairs: int, batches: Batches) -> Batches:
+    """The blocks of :class:`BroadcastAlternation`. Users without a training rating are left out."""
+    for rows in _whole_users(batches, n_pairs):
+        trained = rows["user_id"].filter(pc.equal(rows["split"], splits.index(TRAIN)))
+        rows = rows.filter(pc.is_in(rows["user_id"], trained.unique()))
+        if not len(rows):
+            continue
+        (user_ids, users), (movie_ids, movies) = _numbered(rows["user_id"]), _numbered(rows["movie_id"])
+        numbers, n, total = (np.asarray(rows[name]) for name in ("split", "n", "total"))
+        pairs = {
+            split: Pairs(*(values[numbers == number] for values in (users, movies, n, total)))
+            for number, split in enumerate(splits)
+        }
+        stacks = {"by_user": pairs[TRAIN].stacks()} | {split: pairs[split].swapped().stacks() for split in splits}
+        ids = (pa.ListArray.from_arrays([0, len(ids)], ids) for ids in (user_ids, movie_ids))
+        blobs = (pa.array([side.to_bytes()]) for side in stacks.values())
+        yield pa.record_batch([*ids, *blobs], ["user_ids", "movie_ids", *stacks])
+
+
+def _fitted_blocks(
+    ridge: Ridge, batches: Batches, movie_ids: pa.Array, vectors: np.ndarray
+) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray]]:
+    """Each block with the rows of its movies among the ``vectors``, and the best vectors of its users."""
+    for batch in batches:
+        for block in batch.to_struct_array():
+            rows = np.asarray(pc.index_in(block["movie_ids"].values, movie_ids))
+            stacks = Stacks.from_bytes(block["by_user"].as_py())
+            yield block, rows, ridge.fit(stacks, len(block["user_ids"]), vectors[rows])
 
 
 def _shorten_pauses_between_tasks() -> None:
@@ -126,24 +171,24 @@ def _collect_vectors(ridge: Ridge, movies: DataFrame) -> tuple[pa.Array, np.ndar
 class BroadcastAlternation(Alternation):
     """For a catalogue that has been measured to be small.
 
-    ``baskets`` has a row per user, with their pair totals in each split. A task fits its own users to the broadcast
-    movie vectors and passes on only sums per movie, so neither ratings nor user vectors are shuffled again. The sums
-    are added up by ``n_reducers`` tasks, or without a shuffle if that is 0.
+    A row of ``blocks`` has some ``user_ids``, the ``movie_ids`` that they rate, and their pair totals as ``Stacks``:
+    the training ones ``by_user``, and those of each split by movie. A task fits its own users to the broadcast movie
+    vectors and passes on only sums per movie, so the ratings are neither shuffled nor sorted again. The sums are added
+    up by ``n_reducers`` tasks, or without a shuffle if that is 0.
     """
 
-    baskets: DataFrame
+    blocks: DataFrame
     n_reducers: int
 
     def fit_users(self, ridge: Ridge, movies: DataFrame) -> DataFrame:
         shared = movies.sparkSession.sparkContext.broadcast(_collect_vectors(ridge, movies))
 
         def fit(batches: Batches) -> Batches:
-            ids, vectors = shared.value
-            for batch in batches:
-                users = ridge.fit(_pairs(batch[TRAIN], ids), len(batch), vectors)
-                yield pa.record_batch({"user_id": batch["user_id"], "features": to_lists(users)})
+            for block, _, users in _fitted_blocks(ridge, batches, *shared.value):
+                yield pa.record_batch({"user_id": block["user_ids"].values, "features": to_lists(users)})
 
-        return self.baskets.select("user_id", TRAIN).mapInArrow(fit, "user_id bigint, features array<double>")
+        training = self.blocks.select("user_ids", "movie_ids", "by_user")
+        return training.mapInArrow(fit, "user_id bigint, features array<double>")
 
     def iterate(self, ridge: Ridge, movies: DataFrame, times: int = 1) -> DataFrame:
         ids, vectors = _collect_vectors(ridge, movies)
@@ -155,17 +200,15 @@ class BroadcastAlternation(Alternation):
         return movies.sparkSession.createDataFrame(pa.table(columns, solved.column_names)).coalesce(1)
 
     def _refit_rated_movies(self, ridge: Ridge, movie_ids: pa.Array, movie_vectors: np.ndarray) -> pa.Table:
-        shared, splits = self.baskets.sparkSession.sparkContext.broadcast((movie_ids, movie_vectors)), self.splits
+        shared, splits = self.blocks.sparkSession.sparkContext.broadcast((movie_ids, movie_vectors)), self.splits
         shape = len(movie_ids), len(splits), ridge.n_moments
 
         def sum_users(batches: Batches) -> Batches:
             _shorten_pauses_between_tasks()
-            (ids, vectors), sums = shared.value, np.zeros(shape)
-            for batch in batches:
-                pairs = {split: _pairs(batch[split], ids) for split in splits}
-                users = ridge.fit(pairs[TRAIN], len(batch), vectors)
+            sums = np.zeros(shape)
+            for block, rows, users in _fitted_blocks(ridge, batches, *shared.value):
                 for index, split in enumerate(splits):
-                    sums[:, index] += ridge.moments(pairs[split].swapped(), len(ids), users)
+                    sums[rows, index] += ridge.moments(Stacks.from_bytes(block[split].as_py()), len(rows), users)
             touched = np.flatnonzero(sums.any(axis=(1, 2)))
             yield pa.record_batch({"row": touched, "moments": to_blobs(sums[touched])})
 
@@ -181,7 +224,7 @@ class BroadcastAlternation(Alternation):
             yield pa.record_batch({"movie_id": ids.filter(own), **solved})
 
         try:
-            shares = self.baskets.select(*splits).mapInArrow(sum_users, "row bigint, moments binary")
+            shares = self.blocks.mapInArrow(sum_users, "row bigint, moments binary")
             if not self.n_reducers:
                 return pa.Table.from_batches(sum_tasks(shares.toArrow().to_batches()))
             return shares.repartition(self.n_reducers, "row").mapInArrow(sum_tasks, self._iterated_schema).toArrow()
@@ -198,16 +241,17 @@ def prepare_alternation(
     if moments_bytes > MAX_MOMENTS_BYTES:
         return JoinedAlternation(splits, materialize(totals))
 
-    # A basket has one entry per movie at most, so the check above bounds its size.
-    entry = F.struct("movie_id", F.col("n").cast("double").alias("n"), "total")
+    # A user has one pair per movie and split at most, so the check above bounds the size of a block.
     n_tasks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
-    baskets = (
-        totals.repartition(n_tasks, "user_id")
-        .groupBy("user_id")
-        .agg(*[F.collect_list(F.when(F.col("split_name") == split, entry)).alias(split) for split in splits])
-        .where(F.size(TRAIN) > 0)
-        .withColumns({split: F.struct(f"{split}.movie_id", f"{split}.n", f"{split}.total") for split in splits})
+    number = (F.array_position(F.lit(list(splits)), F.col("split_name")) - 1).cast("tinyint").alias("split")
+    stacks = ", ".join(f"{name} binary" for name in ("by_user", *splits))
+    schema = f"user_ids array<bigint>, movie_ids array<bigint>, {stacks}"
+    blocks = (
+        totals.select(*[F.col(key).cast("bigint") for key in PAIR], number, "n", F.col("total").cast("double"))
+        .repartition(n_tasks, "user_id")
+        .sortWithinPartitions("user_id")
+        .mapInArrow(partial(_pack_blocks, splits, PAIRS_PER_BLOCK), schema)
     )
     needs_reducers = n_tasks * moments_bytes > MAX_GATHERED_BYTES
     n_reducers = math.ceil(min(n_tasks / 2, n_movies / MIN_MOVIES_PER_REDUCER)) if needs_reducers else 0
-    return BroadcastAlternation(splits, materialize(baskets), n_reducers)
+    return BroadcastAlternation(splits, materialize_large_rows(blocks), n_reducers)

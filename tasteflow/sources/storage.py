@@ -124,9 +124,9 @@ def latest_edition(spark: SparkSession, path: str) -> str | None:
     return max(complete_tables(spark, child(path, "edition=*")), default=None)
 
 
-def _store(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+def _store(rows: DataFrame, folder: str, compression: str | None = None, **options: object) -> DataFrame:
     path = child(folder, "table")
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**options).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -140,6 +140,12 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession), compression)
 
 
+def materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """Materialize rows of several megabytes each, so that they are written and read one at a time."""
+    options = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
+    return _store(rows, scratch_folder(rows.sparkSession), **options)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,24 @@ def test_training_is_plain_alternation(spark, spark_settings, awkward_data, any_
     np.testing.assert_allclose([movies[movie] for movie in expected], list(expected.values()), atol=1e-4)
 
 
+@pytest.mark.parametrize("stars", [3.5, 3.1], ids=["half stars", "stars that need double precision"])
+def test_ratings_are_laid_out_once_in_blocks_of_whole_users(spark, spark_settings, monkeypatch, stars):
+    monkeypatch.setattr(alternation, "PAIRS_PER_BLOCK", 40)
+    rows = [(user, step * user % 31, stars + step % 2) for user in range(60) for step in range(user + 1)]
+    rows = pd.DataFrame(rows, columns=["user_id", "movie_id", "rating"]).assign(split_name="train")
+    with spark_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        prepared = alternation.prepare_alternation(spark.createDataFrame(rows), len(rows), n_movies=31, rank=3)
+    blocks = frame(prepared.blocks)
+    assert 10 < len(blocks) < 60 and sorted(np.concatenate(blocks.user_ids)) == list(range(60))
+    assert sum(pq.read_metadata(path).num_row_groups for path in prepared.blocks.inputFiles()) == len(blocks)
+
+    vectors = dict(enumerate(np.random.default_rng(0).random((31, 3))))
+    movies = spark.createDataFrame([(key, row.tolist()) for key, row in vectors.items()], ["movie_id", "features"])
+    expected = ridge_vectors(rows, "movie_id", "user_id", ridge_vectors(rows, "user_id", "movie_id", vectors))
+    found = vectors_by_id(prepared.iterate(alternation.Ridge(3), movies).select("movie_id", "features"))
+    np.testing.assert_allclose([found[movie] for movie in expected], list(expected.values()), rtol=0, atol=1e-10)
+
+
 def test_a_mistyped_huge_rating_does_not_fail_the_training(spark, awkward_data):
     ratings = read_ratings(spark, awkward_data).select("user_id", "movie_id", "rating")
     mistyped = ratings.union(small_table(spark, [(1, 9_999, 2e9)], "user_id bigint, movie_id bigint, rating double"))
