@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.arrays import from_blobs, to_blobs, to_lists, to_matrix
@@ -26,7 +26,7 @@ from tasteflow.operators import least_squares
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.ratings import PAIR, pair_totals
 from tasteflow.session import sized_task_count
-from tasteflow.sources.storage import Succession, materialize, materialize_large_rows
+from tasteflow.sources.storage import Succession, materialize, materialize_all, materialize_large_rows
 
 MIN_RATINGS_PER_TASK = 100_000
 MAX_RATINGS_PER_TASK = 20_000_000
@@ -126,23 +126,31 @@ def _numbered(ids: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, np.asarray(encoded.indices)
 
 
-def _pack_blocks(splits: Sequence[str], n_pairs: int, batches: Batches) -> Batches:
-    """The blocks of :class:`BroadcastAlternation`. Users without a training rating are left out."""
-    for rows in _whole_users(batches, n_pairs):
-        trained = rows["user_id"].filter(pc.equal(rows["split"], splits.index(TRAIN)))
-        rows = rows.filter(pc.is_in(rows["user_id"], trained.unique()))
-        if not len(rows):
-            continue
-        (user_ids, users), (movie_ids, movies) = _numbered(rows["user_id"]), _numbered(rows["movie_id"])
-        numbers, n, total = (np.asarray(rows[name]) for name in ("split", "n", "total"))
-        pairs = {
-            split: Pairs(*(values[numbers == number] for values in (users, movies, n, total)))
-            for number, split in enumerate(splits)
-        }
-        stacks = {"by_user": pairs[TRAIN].stacks()} | {split: pairs[split].swapped().stacks() for split in splits}
-        ids = (pa.ListArray.from_arrays([0, len(ids)], ids) for ids in (user_ids, movie_ids))
-        blobs = (pa.array([side.to_bytes()]) for side in stacks.values())
-        yield pa.record_batch([*ids, *blobs], ["user_ids", "movie_ids", *stacks])
+def _block(rows: pa.RecordBatch, splits: Sequence[str]) -> dict[str, pa.Array]:
+    """The columns of one block of :class:`BroadcastAlternation`."""
+    (user_ids, users), (movie_ids, movies) = _numbered(rows["user_id"]), _numbered(rows["movie_id"])
+    numbers, n, total = (np.asarray(rows[name]) for name in ("split", "n", "total"))
+    pairs = {
+        split: Pairs(*(values[numbers == number] for values in (users, movies, n, total)))
+        for number, split in enumerate(splits)
+    }
+    sides = {"by_user": pairs[TRAIN]} | {split: pairs[split].swapped() for split in splits}
+    return {
+        "user_ids": pa.ListArray.from_arrays([0, len(user_ids)], user_ids),
+        "movie_ids": pa.ListArray.from_arrays([0, len(movie_ids)], movie_ids),
+        **{name: pa.array([side.stacks().to_bytes()]) for name, side in sides.items()},
+    }
+
+
+def _pack_blocks(splits: Sequence[str], n_subsets: int, n_pairs: int, batches: Batches) -> Batches:
+    """The blocks of each ``subset``. Users who have no training rating in it are left out."""
+    for pairs in _whole_users(batches, n_pairs):
+        for subset in range(n_subsets):
+            rows = pairs.filter((np.asarray(pairs["subsets"]) >> subset & 1).astype(bool))
+            trained = rows["user_id"].filter(pc.equal(rows["split"], splits.index(TRAIN))).unique()
+            if len(trained):
+                block = _block(rows.filter(pc.is_in(rows["user_id"], trained)), splits)
+                yield pa.record_batch({"subset": [subset], **block})
 
 
 def _fitted_blocks(
@@ -232,26 +240,40 @@ class BroadcastAlternation(Alternation):
             shared.destroy()
 
 
-def prepare_alternation(
-    ratings: DataFrame, n_ratings: int, n_movies: int, rank: int, splits: Sequence[str] = (TRAIN,)
-) -> Alternation:
-    """Prepare ratings whose ``split_name`` is one of the ``splits``. The three sizes are measured upper bounds."""
-    totals = pair_totals(ratings, "split_name")
+def in_subset(number: int) -> Column:
+    """Whether a row's ``subsets`` have the bit of this number."""
+    return F.getbit("subsets", F.lit(number)) == 1
+
+
+def prepare_subsets(
+    ratings: DataFrame, n_subsets: int, n_ratings: int, n_movies: int, rank: int, splits: Sequence[str] = (TRAIN,)
+) -> list[Alternation]:
+    """Like :func:`prepare_alternation`, for each of the ``subsets``. However they overlap, a rating is sorted once."""
     moments_bytes = 8 * n_movies * Ridge(rank).n_moments * len(splits)
     if moments_bytes > MAX_MOMENTS_BYTES:
-        return JoinedAlternation(splits, materialize(totals))
+        totals = [pair_totals(ratings.where(in_subset(number)), "split_name") for number in range(n_subsets)]
+        return [JoinedAlternation(splits, stored) for stored in materialize_all(*totals)]
 
-    # A user has one pair per movie and split at most, so the check above bounds the size of a block.
+    # A user's rows grow only with the number of movies, so the check above bounds the size of a block.
     n_tasks = sized_task_count(ratings.sparkSession, n_ratings, MIN_RATINGS_PER_TASK, MAX_RATINGS_PER_TASK)
-    number = (F.array_position(F.lit(list(splits)), F.col("split_name")) - 1).cast("tinyint").alias("split")
+    split = (F.array_position(F.lit(list(splits)), F.col("split_name")) - 1).cast("tinyint").alias("split")
+    keys = [F.col(key).cast("bigint") for key in PAIR]
     stacks = ", ".join(f"{name} binary" for name in ("by_user", *splits))
-    schema = f"user_ids array<bigint>, movie_ids array<bigint>, {stacks}"
-    blocks = (
-        totals.select(*[F.col(key).cast("bigint") for key in PAIR], number, "n", F.col("total").cast("double"))
+    schema = f"subset bigint, user_ids array<bigint>, movie_ids array<bigint>, {stacks}"
+    blocks = materialize_large_rows(
+        pair_totals(ratings.select(*keys, F.col("rating").cast("double"), split, "subsets"), "split", "subsets")
         .repartition(n_tasks, "user_id")
         .sortWithinPartitions("user_id")
-        .mapInArrow(partial(_pack_blocks, splits, PAIRS_PER_BLOCK), schema)
+        .mapInArrow(partial(_pack_blocks, splits, n_subsets, PAIRS_PER_BLOCK), schema)
     )
     needs_reducers = n_tasks * moments_bytes > MAX_GATHERED_BYTES
     n_reducers = math.ceil(min(n_tasks / 2, n_movies / MIN_MOVIES_PER_REDUCER)) if needs_reducers else 0
-    return BroadcastAlternation(splits, materialize_large_rows(blocks), n_reducers)
+    of_subsets = (blocks.where(F.col("subset") == number) for number in range(n_subsets))
+    return [BroadcastAlternation(splits, own, n_reducers) for own in of_subsets]
+
+
+def prepare_alternation(
+    ratings: DataFrame, n_ratings: int, n_movies: int, rank: int, splits: Sequence[str] = (TRAIN,)
+) -> Alternation:
+    """Prepare ratings whose ``split_name`` is one of the ``splits``. The three sizes are measured upper bounds."""
+    return prepare_subsets(ratings.withColumn("subsets", F.lit(1)), 1, n_ratings, n_movies, rank, splits)[0]

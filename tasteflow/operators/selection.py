@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +14,7 @@ from tasteflow.operators.evaluation import accuracies, accuracy, accuracy_by_spl
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.reports import small_table, union_all
 from tasteflow.operators.scoring import score_pairs
-from tasteflow.operators.training import train_model, train_models
-from tasteflow.session import concurrently
+from tasteflow.operators.training import train_models, train_on_subsets
 from tasteflow.sources.storage import materialize
 
 SEARCH_SCHEMA = (
@@ -66,8 +64,7 @@ def _run_trials(
     ratings: DataFrame, settings: AlsSettings, label: str, trials: Mapping[int, tuple[Column, Column]]
 ) -> DataFrame:
     """Train on the first condition of each trial and report the :func:`accuracy` on its second."""
-    trainings = [partial(train_model, ratings.where(training), settings) for training, _ in trials.values()]
-    models = concurrently(ratings.sparkSession, trainings)
+    models = train_on_subsets(ratings, [training for training, _ in trials.values()], settings)
     return union_all(
         accuracy(ratings.where(testing), model).select(
             F.lit(trial).alias(label), F.lit(model.n_ratings).cast("bigint").alias("n_train"), "*"

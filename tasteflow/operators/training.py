@@ -9,19 +9,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import seeded_uniform
 from tasteflow.functions.regression import Ridge
 from tasteflow.functions.splits import TRAIN
 from tasteflow.model import AlsSettings, TrainedModel
-from tasteflow.operators.alternation import Alternation, prepare_alternation
+from tasteflow.operators.alternation import Alternation, in_subset, prepare_alternation, prepare_subsets
 from tasteflow.operators.ratings import PAIR
 from tasteflow.session import concurrently
 from tasteflow.sources.models import save_model
 from tasteflow.sources.storage import materialize, scratch_folder, scratch_scope
 
+# Each subset takes one bit of an integer.
+SUBSETS_AT_ONCE = 31
+
 
 def _objective(settings: AlsSettings) -> Ridge:
     """With implicit feedback a pair that occurs has the target 1, and weighs ``confidence`` more than the others.
@@ -77,3 +80,29 @@ def train_models(
 def train_model(ratings: DataFrame, settings: AlsSettings, save_to: str | None = None) -> TrainedModel:
     """Like :func:`train_models`, for one model."""
     return train_models(ratings, [settings], [save_to] if save_to else None)[0]
+
+
+def train_on_subsets(ratings: DataFrame, conditions: Sequence[Column], settings: AlsSettings) -> list[TrainedModel]:
+    """Like :func:`train_model` on the ratings that meet each of the ``conditions``, which are prepared together."""
+    if not conditions:
+        return []
+    spark, now, later = ratings.sparkSession, conditions[:SUBSETS_AT_ONCE], conditions[SUBSETS_AT_ONCE:]
+    subsets = sum(F.when(condition, 1 << number).otherwise(0) for number, condition in enumerate(now)).alias("subsets")
+    used = ratings.select(*PAIR, "rating", F.lit(TRAIN).alias("split_name"), subsets).where("subsets > 0")
+    paths = [scratch_folder(spark) for _ in now]
+
+    with scratch_scope(spark):
+        totals = F.count("*").alias("n"), F.sum("rating").alias("total")
+        rated = materialize(used.groupBy("movie_id", "subsets").agg(*totals))
+        n_movies, n_used = rated.selectExpr("count(DISTINCT movie_id)", "zeroifnull(sum(n))").first()
+        prepared = prepare_subsets(used, len(now), n_used, n_movies, settings.rank)
+
+        def train(number: int) -> TrainedModel:
+            own = rated.where(in_subset(number))
+            n_ratings, mean = own.selectExpr("zeroifnull(sum(n))", "sum(total) / sum(n)").first()
+            (movies,) = _snapshots(prepared[number], own.select("movie_id").distinct(), [settings])
+            users = prepared[number].fit_users(_objective(settings), movies)
+            return save_model(TrainedModel(users, movies, settings.rank, settings, n_ratings, mean), paths[number])
+
+        models = concurrently(spark, [partial(train, number) for number in range(len(now))])
+    return models + train_on_subsets(ratings, later, settings)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tasteflow.functions.splits import VALIDATION, is_train, split_name
+from tasteflow.functions.splits import VALIDATION, fold, is_train, split_name
 from tasteflow.jobs.publishing import publish_lists
 from tasteflow.model import IMPLICIT, PRESETS, RANK12, AlsSettings, FactorModel
 from tasteflow.operators import alternation, training
@@ -15,7 +15,7 @@ from tasteflow.operators.biases import predict_cold
 from tasteflow.operators.evaluation import accuracy, convergence
 from tasteflow.operators.recommend import recommend
 from tasteflow.operators.reports import small_table
-from tasteflow.operators.selection import challenge, grid_search, settings_grid
+from tasteflow.operators.selection import challenge, cross_validate, grid_search, settings_grid
 from tasteflow.plans import models, serving
 from tasteflow.plans.inputs import read_movies, read_ratings
 from tasteflow.sources.models import DESCRIPTION_FILE, load_model
@@ -242,6 +242,22 @@ def test_a_grid_shares_its_trainings_and_equals_separate_ones(spark, awkward_dat
     assert len(grid) == 8 and sum(iterations) == 4 * 2
 
 
+def test_folds_are_prepared_together_and_equal_separate_trainings(spark, awkward_data, monkeypatch):
+    def counted(*arguments):
+        passes.append(arguments)
+        return pair_totals(*arguments)
+
+    ratings, settings = read_ratings(spark, awkward_data), replace(QUICK, iterations=2)
+    passes, pair_totals = [], alternation.pair_totals
+    monkeypatch.setattr(alternation, "pair_totals", counted)
+    report = cross_validate(ratings, settings).orderBy("fold").collect()
+    assert len(passes) == 1
+    for number in (0, 4):
+        model = training.train_model(ratings.where(fold() != number), settings)
+        separate = accuracy(ratings.where(fold() == number), model).first()
+        np.testing.assert_allclose(report[number], (number, model.n_ratings, *separate))
+
+
 def test_cross_validation_holds_out_each_fold(spark, sample_data):
     rows = usable_rows(sample_data)
     folds = np.fmod(rows.ts, 10).clip(lower=0) // 2
