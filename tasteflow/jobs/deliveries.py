@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tasteflow.jobs.loading import ACCEPTED, load_catalogue, route_rating_lines
 from tasteflow.operators.catalogue import catalogue_changes
+from tasteflow.operators.groups import tasks_for
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH
 from tasteflow.operators.ratings import current_ratings
@@ -41,6 +42,12 @@ def _untaken(lines: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
     return new, look_up(lines.select("*", key), "left_semi", file_key=new.select(key))
 
 
+def _dealt_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the ``files`` in tasks of a bounded size, as a task that writes several folders sorts its rows."""
+    n_tasks = tasks_for(lines.sparkSession, files.agg(F.sum("n_lines")).first()[0])
+    return lines.repartitionByRange(n_tasks, "delivered_on", F.xxhash64(*lines.columns))
+
+
 def _merge_outcomes(rows: DataFrame) -> DataFrame:
     """Keep each pair's latest rating, and tell how it compares with the starting row, which alone is 'unchanged'."""
     outcome, version = F.col("outcome"), F.struct("ts", "rating")
@@ -77,7 +84,8 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
     label = F.concat_ws("-", "delivered_on", F.hex(F.bit_xor(F.xxhash64("file_name"))))
     if pending := sorted(files.groupBy("delivered_on").agg(label).collect()):
         # The files are recorded last. A run that stops before that is repeated, without the deliveries that it merged.
-        routed = route_rating_lines(new_lines, "delivered_on").withColumn("intake", F.lit(taken.version))
+        dealt = _dealt_by_day(new_lines, files)
+        routed = route_rating_lines(dealt, "delivered_on").withColumn("intake", F.lit(taken.version))
         writer = replacing_writer(routed, parsed_path).option("partitionOverwriteMode", "dynamic")
         writer.parquet(parsed_path, partitionBy=["status", "delivered_on", "intake"])
         parsed = spark.read.schema(routed.schema).parquet(parsed_path)

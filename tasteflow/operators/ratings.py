@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tasteflow.functions.numbers import floor_div, is_finite
 from tasteflow.functions.splits import split_name
+from tasteflow.operators.groups import Groups
 from tasteflow.session import task_count
 
 PAIR = ["user_id", "movie_id"]
@@ -37,7 +38,8 @@ def with_split(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per user and movie, with any further ``aggregates``: the latest rating wins, then the higher one."""
     latest = F.max(F.struct("ts", "rating")).alias("latest")
-    pairs = ratings.groupBy(PAIR).agg(latest, *[column.alias(name) for name, column in aggregates.items()])
+    further = [column.alias(name) for name, column in aggregates.items()]
+    pairs = Groups.of(ratings, PAIR).aggregate(ratings, latest, *further)
     return pairs.select(*PAIR, "latest.rating", "latest.ts", *aggregates)
 
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tasteflow.jobs.deliveries import merge_ratings
 from tasteflow.operators import groups
-from tasteflow.operators.ratings import PAIR
+from tasteflow.operators.ratings import PAIR, current_ratings
 from tasteflow.plans import quality
 from tests.support import assert_same_rows, executed_plan, frame, run_sql
 
@@ -33,3 +34,17 @@ def test_fanout_rmse_deals_out_its_rows_before_it_holds_any_pairs(spark, awkward
     report = quality.stored_model_rmse_fanout(spark, awkward_data)
     assert "HashAggregate" not in executed_plan(report).split("REPARTITION_BY_NUM")[-1]
     assert_same_rows(report, run_sql(awkward_data, quality.FANOUT_RMSE_SQL))
+
+
+def test_no_task_holds_more_current_ratings_than_its_bound(skewed, small_tasks):
+    current = frame(current_ratings(skewed).withColumn("task", F.spark_partition_id()))
+    assert len(current) == 4_001 and current.task.value_counts().max() <= 200
+    assert current[current.user_id == 0][["rating", "ts"]].values.tolist() == [[4.0, 999]]
+
+
+def test_no_task_sorts_a_whole_delivered_file(spark, skewed, small_tasks, output):
+    text = "concat(id, '::7::4.0::9') AS line_text"
+    lines = spark.range(2_000, numPartitions=1).selectExpr("'a.dat' file_name", "DATE '2024-01-31' delivered_on", text)
+    assert merge_ratings(skewed.limit(1), lines, output).count() == 2_001
+    written = frame(spark.read.parquet(f"{output}/deliveries").select("_metadata.file_path"))
+    assert written.file_path.value_counts().max() < 400
