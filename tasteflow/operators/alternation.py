@@ -160,8 +160,9 @@ def _fitted_blocks(
     for batch in batches:
         for block in batch.to_struct_array():
             rows = np.asarray(pc.index_in(block["movie_ids"].values, movie_ids))
-            stacks = Stacks.from_bytes(block["by_user"].as_py())
-            yield block, rows, ridge.fit(stacks, len(block["user_ids"]), vectors[rows])
+            stacks, n_users = Stacks.from_bytes(block["by_user"].as_py()), len(block["user_ids"])
+            # With implicit feedback all movies count, also those that nobody in this block has rated.
+            yield block, rows, ridge.fit(stacks._replace(partners=rows[stacks.partners]), n_users, vectors)
 
 
 def _shorten_pauses_between_tasks() -> None:
@@ -216,7 +217,8 @@ class BroadcastAlternation(Alternation):
             sums = np.zeros(shape)
             for block, rows, users in _fitted_blocks(ridge, batches, *shared.value):
                 for index, split in enumerate(splits):
-                    sums[rows, index] += ridge.moments(Stacks.from_bytes(block[split].as_py()), len(rows), users)
+                    stacks = Stacks.from_bytes(block[split].as_py())
+                    sums[:, index] += ridge.moments(stacks._replace(owners=rows[stacks.owners]), len(sums), users)
             touched = np.flatnonzero(sums.any(axis=(1, 2)))
             yield pa.record_batch({"row": touched, "moments": to_blobs(sums[touched])})
 
