co_rated_movies: shuffle movies as short positions only

Symptom: On 0.05 GB of ratings the query wrote 724 MB of shuffle and read 725 MB.
Evidence: 482 MB were partial sums, each beside a running cell number that does not compress. Another 88 MB were baskets, whose entries were structs with a movie id that nothing reads.
Fix: Partial sums name their cell by row and column, which repeat and so compress. Baskets collect the bare slot. predict_from_neighbours shares the sums.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 770 -> 800 s, shuffle 9.38 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 2110 -> 2493 s, shuffle 27.88 -> 14.71 GB, spill 7.43 -> 3.18 GB, read 7.96 -> 7.92 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 478 -> 556 s, shuffle 6.57 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -48,14 +48,16 @@ class MovieBlocks(NamedTuple):
         return MovieBlocks(movies, math.ceil(n_movies / math.ceil(n_movies / MAX_BLOCK_WIDTH)))
 
     def baskets(self, links: DataFrame, **values: str) -> DataFrame:
-        """Per user and ``block``, the ``slots`` of their movies by ascending id, and lists of the ``values``."""
+        """Per user and ``block``, the ``slots`` of their movies in ascending order, and lists of the ``values``."""
         slot = (F.col("n") % self.width).cast("smallint").alias("slots")
-        entry = F.struct("movie_id", slot, *[F.col(column).alias(name) for name, column in values.items()])
+        # In a list, a bare slot takes two bytes and a struct at least 24.
+        entry = F.struct(slot, *[F.col(column).alias(name) for name, column in values.items()]) if values else slot
+        lists = [f"entries.{name}" for name in ("slots", *values)] if values else ["entries AS slots"]
         return materialize(
             look_up(links, movie_id=self.movies)
             .groupBy("user_id", F.expr(f"int(n div {self.width}) AS block"))
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .select("user_id", "block", *[f"entries.{name}" for name in ("slots", *values)])
+            .selectExpr("user_id", "block", *lists)
         )
 
 
@@ -137,7 +139,10 @@ def tile_tasks(n_tasks: int) -> tuple[Column, Callable[[Column], Column]]:
 
 
 def _share_of_tiles(width: int, weighted: bool, batches: Batches) -> Batches:
-    """Add up baskets that arrive tile by tile, and emit the non-zero cells of each stripe."""
+    """Add up baskets that arrive tile by tile, and emit the non-zero cells of each stripe.
+
+    Cells go by row and column. These repeat, so the shuffle compresses them, which it cannot do with running numbers.
+    """
     tile = Tally(width * width, np.float64 if weighted else np.int32)
     for (block, other_block), run in runs(batches, "block", "other_block"):
         for baskets in run:
@@ -146,12 +151,14 @@ def _share_of_tiles(width: int, weighted: bool, batches: Batches) -> Batches:
                 tile.add(cells, own[entries] * other[others] if weighted else 1)
         cells, sums = tile.drain()
         if len(cells):
-            stripes, cells = np.divmod(cells.astype(np.int32), STRIPE_HEIGHT * width)
+            slots, other_slots = (values.astype(np.int16) for values in np.divmod(cells.astype(np.int32), width))
+            stripes, rows = np.divmod(slots, STRIPE_HEIGHT)
             offsets = np.flatnonzero(np.diff(stripes, prepend=-1, append=-1)).astype(np.int32)
             columns = {
-                "first_n": block * width + stripes[offsets[:-1]] * STRIPE_HEIGHT,
+                "first_n": block * width + stripes[offsets[:-1]].astype(np.int32) * STRIPE_HEIGHT,
                 "first_other_n": np.full(len(offsets) - 1, other_block * width, np.int32),
-                "cells": pa.ListArray.from_arrays(offsets, cells),
+                "rows": pa.ListArray.from_arrays(offsets, rows),
+                "columns": pa.ListArray.from_arrays(offsets, other_slots),
                 "sums": pa.ListArray.from_arrays(offsets, sums),
             }
             yield pa.record_batch(columns)
@@ -162,7 +169,8 @@ def _whole_stripes(width: int, batches: Batches) -> Iterator[Cells]:
     stripe = Tally(STRIPE_HEIGHT * width, np.float64)
     for (first, first_other), run in runs(batches, "first_n", "first_other_n"):
         for shares in run:
-            stripe.add(to_ragged(shares["cells"])[1], to_ragged(shares["sums"])[1])
+            rows, columns, sums = (to_ragged(shares[name])[1] for name in ("rows", "columns", "sums"))
+            stripe.add(rows.astype(np.int32) * width + columns, sums)
         cells, sums = stripe.drain()
         rows, columns = np.divmod(cells[sums > 0], width)
         if len(rows):
@@ -178,12 +186,12 @@ def map_products(
     """
     n_tasks, weighted = n_tasks or task_count(baskets.sparkSession), "weights" in baskets.columns
     n_shares, task_of = tile_tasks(n_tasks)
-    stripes = f"first_n int, first_other_n int, cells array<int>, sums array<{'double' if weighted else 'int'}>"
+    cells = f"rows array<smallint>, columns array<smallint>, sums array<{'double' if weighted else 'int'}>"
     return (
         paired_baskets(baskets, baskets)
         .repartitionById(n_tasks, task_of(F.pmod(F.xxhash64("user_id"), n_shares)))
         .sortWithinPartitions("block", "other_block")
-        .mapInArrow(partial(_share_of_tiles, width, weighted), stripes)
+        .mapInArrow(partial(_share_of_tiles, width, weighted), f"first_n int, first_other_n int, {cells}")
         .repartitionById(n_tasks, F.expr(f"int(first_n div {STRIPE_HEIGHT})"))
         .sortWithinPartitions("first_n", "first_other_n")
         .mapInArrow(lambda batches: use(_whole_stripes(width, batches)), schema)

@@ -133,3 +133,19 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan after running the query, as adaptive execution has left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffle_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """Run the query, and give a metric of each of its shuffles, from the last to the first."""
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply(metric).value()
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan().executedPlan()))

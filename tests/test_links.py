@@ -4,11 +4,21 @@ import random
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tasteflow.operators import co_rating, graph, movie_products, neighbourhood
 from tasteflow.plans import links
-from tests.support import assert_same_rows, executed_plan, pairs_of, run_sql, tuples, usable_rows, write_rows
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    pairs_of,
+    run_sql,
+    shuffle_metrics,
+    tuples,
+    usable_rows,
+    write_rows,
+)
 
 
 def peel(pairs, min_links):
@@ -51,6 +61,36 @@ def test_co_rating_of_a_sparse_catalogue_with_many_ties(spark, tmp_path, monkeyp
     assert_same_rows(links.co_rated_movies(spark, str(tmp_path)), run_sql(tmp_path, links.CO_RATED_SQL))
 
 
+def test_co_rating_ignores_unusable_and_repeated_rows(spark, tmp_path):
+    # Made-up ratings. Movie 4 shares no user, and movie 5 has no usable row.
+    rows = [(1, 1, 3.0, 0), (1, 2, 3.0, 0), (2, 1, 3.0, 0), (2, 2, 3.0, 0), (2, 2, 1.0, 9), (2, 3, 3.0, 0)]
+    odd = [(3, 4, 3.0, 0), (None, 1, 3.0, 0), (None, 4, 3.0, 0), (1, None, 3.0, 0), (1, 5, None, 0), (1, 5, 3.0, None)]
+    write_rows(tmp_path, "ratings", [(*row, None) for row in (rows + odd) * 2])
+    assert tuples(links.co_rated_movies(spark, str(tmp_path))) == [
+        (1, 1, 2, 2, 1.0),
+        (1, 2, 3, 1, 0.5),
+        (2, 1, 1, 2, 1.0),
+        (2, 2, 3, 1, 0.5),
+        (3, 1, 1, 1, 0.5),
+        (3, 2, 2, 1, 0.5),
+    ]
+
+
+def all_products(baskets, width, n_tasks):
+    def as_rows(stripes):
+        return (pa.record_batch(cells._asdict()) for cells in stripes)
+
+    return movie_products.map_products(baskets, width, as_rows, "numbers bigint, others bigint, sums double", n_tasks)
+
+
+def test_baskets_and_sums_take_few_bytes_in_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(movie_products, "materialize", lambda rows: rows)
+    pairs = spark.range(10 * 400, numPartitions=2).selectExpr("id div 400 AS user_id", "id % 400 AS movie_id")
+    baskets = movie_products.MovieBlocks.of(pairs).baskets(pairs)
+    assert shuffle_metrics(all_products(baskets, 400, n_tasks=2), "shuffleBytesWritten")[0] < 400 * 400
+    assert shuffle_metrics(baskets, "dataSize")[0] < 4 * pairs.count()
+
+
 @pytest.mark.parametrize("band_cells", [1, 900])
 def test_neighbours_are_chosen_in_the_task_that_finds_them(spark, awkward_data, monkeypatch, band_cells):
     monkeypatch.setattr(neighbourhood, "MAX_BAND_CELLS", band_cells)
