@@ -5,6 +5,7 @@ files that its output folder includes, by day and name, and takes only the other
 """
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from tasteflow.jobs.loading import ACCEPTED, load_catalogue, route_rating_lines
 from tasteflow.operators.catalogue import catalogue_changes
-from tasteflow.operators.groups import tasks_for
+from tasteflow.operators.groups import Groups, tasks_for
 from tasteflow.operators.lookups import look_up
 from tasteflow.operators.popularity import POPULAR_LIST_LENGTH
-from tasteflow.operators.ratings import current_ratings
-from tasteflow.operators.reports import top_per_group
+from tasteflow.operators.ratings import PAIR, current_ratings
+from tasteflow.operators.reports import small_table, top_per_group
 from tasteflow.sources.storage import child, materialize, replacing_writer, write_table
 from tasteflow.sources.tables import SCHEMAS
-from tasteflow.sources.upserts import UpsertTable, appended, newest_by
+from tasteflow.sources.upserts import UpsertTable, appended, newest_by, unmerged_rows
 
 START = "start"
 CURRENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, outcome string"
@@ -42,18 +43,35 @@ def _untaken(lines: DataFrame, taken: DataFrame) -> tuple[DataFrame, DataFrame]:
     return new, look_up(lines.select("*", key), "left_semi", file_key=new.select(key))
 
 
-def _dealt_by_day(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines of the ``files`` in tasks of a bounded size, as a task that writes several folders sorts its rows."""
-    n_tasks = tasks_for(lines.sparkSession, files.agg(F.sum("n_lines")).first()[0])
-    return lines.repartitionByRange(n_tasks, "delivered_on", F.xxhash64(*lines.columns))
+def _dealt_by_day(lines: DataFrame, n_lines: dict[date, int]) -> DataFrame:
+    """The lines in tasks of a bounded size, as a task that writes several folders sorts its rows.
+
+    The days are laid end to end by their ``n_lines`` and cut into equal stretches, so a task writes to few folders.
+    """
+    spark, total = lines.sparkSession, sum(n_lines.values())
+    n_tasks, spans = tasks_for(spark, total), zip(n_lines, n_lines.values(), accumulate(n_lines.values(), initial=0))
+    days = small_table(spark, spans, "delivered_on date, n_of_day bigint, n_before bigint")
+    place = days["n_before"] + F.pmod(F.xxhash64(*lines.columns), days["n_of_day"])
+    placed = lines.join(F.broadcast(days), "delivered_on", "left")
+    with_task = placed.select(*lines.columns, (place * n_tasks / total).cast("int").alias("dealt_to"))
+    return with_task.repartitionById(n_tasks, "dealt_to").drop("dealt_to")
+
+
+def _stored_pairs(rows: DataFrame) -> Groups:
+    """The groups of the table's rows, for which only the deliveries since the last compaction have to be read.
+
+    The other parts hold each pair once, so they make none hot, and each of their files came from one bounded task.
+    """
+    delivered, n_merged_files = unmerged_rows(rows)
+    pairs = Groups.of(delivered, PAIR)
+    return pairs._replace(n_tasks=pairs.n_tasks + n_merged_files)
 
 
 def _merge_outcomes(rows: DataFrame) -> DataFrame:
     """Keep each pair's latest rating, and tell how it compares with the starting row, which alone is 'unchanged'."""
     outcome, version = F.col("outcome"), F.struct("ts", "rating")
-    merged = current_ratings(
-        rows, start=F.max(F.when(outcome == "unchanged", version)), is_new=F.bool_and(outcome == "inserted")
-    )
+    start, is_new = F.max(F.when(outcome == "unchanged", version)), F.bool_and(outcome == "inserted")
+    merged = current_ratings(rows, _stored_pairs(rows), start=start, is_new=is_new)
     result = F.when(F.col("is_new"), "inserted").when(F.col("start") == version, "unchanged").otherwise("updated")
     return merged.withColumn("outcome", result)
 
@@ -77,20 +95,21 @@ def merge_ratings(history: DataFrame, lines: DataFrame, output: str) -> DataFram
     """
     spark, parsed_path = history.sparkSession, child(output, "deliveries")
     table = merged_ratings_table(spark, output)
-    table.upsert(current_ratings(history).withColumn("outcome", F.lit("unchanged")), START)
+    if not table.holds(START):
+        table.upsert(current_ratings(history).withColumn("outcome", F.lit("unchanged")), START)
 
     taken = UpsertTable(spark, child(output, "taken_files"), TAKEN_FILES_SCHEMA, appended)
     files, new_lines = _untaken(lines, taken.read())
     label = F.concat_ws("-", "delivered_on", F.hex(F.bit_xor(F.xxhash64("file_name"))))
-    if pending := sorted(files.groupBy("delivered_on").agg(label).collect()):
+    if pending := sorted(files.groupBy("delivered_on").agg(label, F.sum("n_lines")).collect()):
         # The files are recorded last. A run that stops before that is repeated, without the deliveries that it merged.
-        dealt = _dealt_by_day(new_lines, files)
+        dealt = _dealt_by_day(new_lines, {day: n_lines for day, _, n_lines in pending})
         routed = route_rating_lines(dealt, "delivered_on").withColumn("intake", F.lit(taken.version))
         writer = replacing_writer(routed, parsed_path).option("partitionOverwriteMode", "dynamic")
         writer.parquet(parsed_path, partitionBy=["status", "delivered_on", "intake"])
         parsed = spark.read.schema(routed.schema).parquet(parsed_path)
         accepted = parsed.where((F.col("status") == ACCEPTED) & (F.col("intake") == taken.version))
-        for day, name in pending:
+        for day, name, _ in pending:
             table.upsert(accepted.where(F.col("delivered_on") == day).withColumn("outcome", F.lit("inserted")), name)
         taken.upsert(files, f"intake-{taken.version}")
     return table.read()

@@ -35,11 +35,14 @@ def with_split(ratings: DataFrame) -> DataFrame:
     return ratings.withColumn("split_name", split_name())
 
 
-def current_ratings(ratings: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per user and movie, with any further ``aggregates``: the latest rating wins, then the higher one."""
+def current_ratings(ratings: DataFrame, groups: Groups | None = None, **aggregates: Column) -> DataFrame:
+    """One row per user and movie, with any further ``aggregates``: the latest rating wins, then the higher one.
+
+    The ``groups`` of the pairs are measured in an extra pass, unless the caller knows them.
+    """
     latest = F.max(F.struct("ts", "rating")).alias("latest")
     further = [column.alias(name) for name, column in aggregates.items()]
-    pairs = Groups.of(ratings, PAIR).aggregate(ratings, latest, *further)
+    pairs = (groups or Groups.of(ratings, PAIR)).aggregate(ratings, latest, *further)
     return pairs.select(*PAIR, "latest.rating", "latest.ts", *aggregates)
 
 

@@ -56,6 +56,16 @@ class _Part(NamedTuple):
         return cls(int(version), int(span), label)
 
 
+def unmerged_rows(rows: DataFrame) -> tuple[DataFrame, int]:
+    """In an unpartitioned table's merge rule: the rows whose part may repeat a key, and the number of other files.
+
+    Those other files belong to the very first batch or to compacted parts, and the rows returned skip them unread.
+    """
+    parts = [_Part.at(file.rpartition("/")[0]) for file in rows.inputFiles()]
+    merged = [part.version for part in parts if part.version == 1 or part.span > 1]
+    return rows.where(~F.col("version").isin(sorted(set(merged)))), len(merged)
+
+
 class UpsertTable:
     """A table with one writer, which takes each labelled batch exactly once, also across restarts.
 

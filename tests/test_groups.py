@@ -1,13 +1,15 @@
 """Aggregating by user and movie in tasks of a bounded size."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from tasteflow.jobs.deliveries import merge_ratings
+from tasteflow.jobs.deliveries import _dealt_by_day, merge_ratings
 from tasteflow.operators import groups
 from tasteflow.operators.ratings import PAIR, current_ratings
-from tasteflow.plans import quality
-from tests.support import assert_same_rows, executed_plan, frame, run_sql
+from tasteflow.plans import files, quality
+from tests.support import assert_same_rows, executed_plan, frame, run_sql, tuples, write_rows
 
 
 @pytest.fixture
@@ -48,3 +50,47 @@ def test_no_task_sorts_a_whole_delivered_file(spark, skewed, small_tasks, output
     assert merge_ratings(skewed.limit(1), lines, output).count() == 2_001
     written = frame(spark.read.parquet(f"{output}/deliveries").select("_metadata.file_path"))
     assert written.file_path.value_counts().max() < 400
+
+
+def lines_of_day(spark, day, n_lines, user="id"):
+    text = f"concat({user}, '::7::4.0::', id) AS line_text"
+    return spark.range(n_lines).selectExpr("'a.dat' file_name", f"make_date(2024, 1, {day}) delivered_on", text)
+
+
+def test_lines_are_dealt_evenly_by_their_counts_without_a_sampling_pass(spark, small_tasks):
+    lines = lines_of_day(spark, 1, 1_700).union(lines_of_day(spark, 2, 300))
+    dealt = _dealt_by_day(lines, {date(2024, 1, 1): 1_700, date(2024, 1, 2): 300})
+    assert "rangepartitioning" not in executed_plan(dealt)
+    assert_same_rows(dealt, lines)
+    tasks = frame(dealt.select("delivered_on", F.spark_partition_id().alias("task")))
+    assert tasks.task.value_counts().max() < 250 and len(tasks.drop_duplicates()) == 11
+
+
+def test_merging_measures_neither_merged_parts_nor_a_taken_history(spark, skewed, small_tasks, output, monkeypatch):
+    def recorded(rows, keys):
+        found = measure(rows, keys)
+        measured.append((rows.count(), len(found.hot)))
+        return found
+
+    measured, measure = [], groups.Groups.of
+    monkeypatch.setattr(groups.Groups, "of", recorded)
+    monkeypatch.setattr("tasteflow.sources.upserts.PARTS_PER_COMPACTION", 3)
+    merge_ratings(skewed, lines_of_day(spark, 1, 500, user="5"), output)
+    assert measured == [(6_000, 1), (500, 1)]
+
+    merged = merge_ratings(skewed, lines_of_day(spark, 2, 30).union(lines_of_day(spark, 3, 40)), output)
+    assert measured[2:] == [(530, 1), (40, 0)]
+    merged = frame(merged.withColumn("task", F.spark_partition_id()))
+    assert merged.outcome.value_counts().to_dict() == {"unchanged": 4_001, "inserted": 40}
+    assert merged.task.value_counts().max() <= 200
+
+
+@pytest.mark.parametrize("n_copies", [0, 2], ids=["empty history", "repeated history"])
+def test_merging_takes_null_and_repeated_rows(spark, tmp_path, n_copies):
+    # Made-up rows. The line without a file name is well formed, and those with a null or an empty text are not.
+    history = [(1, 1, 3.0, 5), (1, 2, 3.0, 5), (None, 1, 3.0, 5), (1, None, 3.0, 5), (1, 3, None, 5), (1, 4, 3.0, None)]
+    lines = [("a", "1::1::4::5"), ("a", "1::1::4::5"), (None, "2::1::1::0"), ("a", None), ("b", "")]
+    write_rows(tmp_path, "ratings", [(*row, None) for row in history * n_copies])
+    write_rows(tmp_path, "rating_lines", [(0, name, date(2024, 1, 1), text) for name, text in lines])
+    known = [(1, 1, 4.0, 5, "updated"), (1, 2, 3.0, 5, "unchanged")] if n_copies else [(1, 1, 4.0, 5, "inserted")]
+    assert tuples(files.merge_rating_deliveries(spark, str(tmp_path))) == [*known, (2, 1, 1.0, 0, "inserted")]
