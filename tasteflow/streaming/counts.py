stream_most_rated: keep the seen ratings in hourly pools

Symptom: On 0.05 GB of ratings the stream took 1,598 CPU seconds a GB.
Evidence: The stateful stage used 76 of 82 JVM CPU seconds, mostly for a RocksDB lookup and a write for each of 7.5 million ratings. dropDuplicates pays the same per rating.
Fix: The ratings of an hour share one state row per task. They are dealt by hash, so a hot user, movie or timestamp stays spread. The number of pools is kept with the checkpoint, and checkpoints begun without pools go on without them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 966 -> 587 s, shuffle 1.28 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 738 -> 34 MB; at 6 GB of input CPU 7466 -> 2775 s, shuffle 7.57 -> 11.18 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 738 -> 34 MB; with hot keys, at 1 GB of input CPU 1169 -> 608 s, shuffle 1.25 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 738 -> 34 MB.

@@ -6,10 +6,11 @@ upserted into a table of totals, from which a new edition of the small report is
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteflow.functions.errors import error
+from tasteflow.functions.numbers import floor_div
 from tasteflow.functions.splits import ALL_SPLITS, split_name
 from tasteflow.model import FactorModel
 from tasteflow.operators.lines import DEFAULT_NEEDLES, count_lines
@@ -23,11 +24,13 @@ from tasteflow.streaming.runner import (
     first_arrivals,
     for_each_batch,
     is_first_arrival,
+    pool_count,
     upsert_from_state,
     with_batch_time,
 )
 
 Step = Callable[[DataFrame], DataFrame]
+SECONDS_PER_HOUR = 3_600
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -90,9 +93,19 @@ def track_split_profile(ratings: DataFrame, output: str, interval: str | None =
     return _keep_report(seen, output, interval, merge, summarise)
 
 
+def _hourly_pool(keys: Sequence[str], n_pools: int) -> Column:
+    """One of ``n_pools`` for each hour, whose ratings mostly arrive together. A hash spreads any hot key over them.
+
+    Ratings with an unset clock arrive at all times, so that hour would never stop growing. They go by user instead.
+    """
+    of_hour = F.xxhash64(floor_div("ts", SECONDS_PER_HOUR), F.pmod(F.xxhash64(*keys), F.lit(n_pools)))
+    return F.when(F.col("ts") > 0, of_hour).otherwise(F.xxhash64("user_id", "ts"))
+
+
 def track_most_rated(ratings: DataFrame, movies: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """List the most rated movies. Rows equal in user, movie, rating and timestamp are one rating delivered again."""
-    new = first_arrivals(ratings, *PAIR, "rating", "ts")
+    keys, n_pools = [*PAIR, "rating", "ts"], pool_count(ratings.sparkSession, output)
+    new = first_arrivals(ratings, *keys, pool=_hourly_pool(keys, n_pools) if n_pools else None)
     return _keep_report(
         new, output, interval, summed_by("movie_id"), rating_counts, lambda counts: most_rated(counts, movies)
     )

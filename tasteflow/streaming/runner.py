@@ -1,5 +1,6 @@
 """Running a stream with a checkpoint, and the steps that several streams share."""
 
+import math
 from collections.abc import Callable
 from threading import Lock
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tasteflow.sources.storage import child, scratch_scope
+from tasteflow.session import task_count
+from tasteflow.sources.storage import child, read_json, scratch_scope, write_json
 from tasteflow.sources.upserts import UpsertTable
 
 # State that never expires belongs on disk and not in the executors' heap. A session's own settings take precedence.
@@ -18,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+CHECKPOINT = "_checkpoint"
 _starting = Lock()
 
 
@@ -29,7 +32,7 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, inter
         try:
             for name in added:
                 spark.conf.set(name, STATE_SETTINGS[name])
-            query = writer.option("checkpointLocation", child(output, "_checkpoint")).trigger(**trigger).start()
+            query = writer.option("checkpointLocation", child(output, CHECKPOINT)).trigger(**trigger).start()
         finally:
             for name in added:
                 spark.conf.unset(name)
@@ -75,11 +78,47 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch_time", F.unix_millis(F.current_timestamp()))
 
 
-def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+def _with_canonical_floats(rows: DataFrame) -> DataFrame:
+    """Give zero and NaN one form each. ``groupBy`` does so by itself, but a set would tell -0.0 from 0.0."""
+    floats = [(name, kind) for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: F.nanvl(F.col(name) + 0, F.lit(math.nan).cast(kind)) for name, kind in floats})
+
+
+def _came_only_now(arrival: Column, index: Column) -> Column:
+    """Whether one of the sorted ``arrivals`` is of this batch, and no other batch's copy of it stands beside it."""
+    key = arrival.dropFields("batch_time")
+    before, after = (F.get("arrivals", index + step).dropFields("batch_time") for step in (-1, 1))
+    return (arrival["batch_time"] == F.col("batch_time")) & ~key.eqNullSafe(before) & ~key.eqNullSafe(after)
+
+
+def pool_count(spark: SparkSession, output: str) -> int | None:
+    """Over how many pools a stream spreads keys that arrive together: one per task, fixed for its checkpoint's life.
+
+    None for a checkpoint that was begun without pools, which has to go on without them.
+    """
+    path = child(output, CHECKPOINT, "pools.json")
+    if recorded := read_json(spark, path):
+        return recorded["n_pools"]
+    if read_json(spark, child(output, CHECKPOINT, "metadata")):
+        return None
+    n_pools = task_count(spark)
+    write_json(spark, path, {"n_pools": n_pools})
+    return n_pools
+
+
+def first_arrivals(stream: DataFrame, *keys: str, pool: Column | None = None) -> DataFrame:
     """Each distinct combination of ``keys`` once, in the batch that first brings it.
 
     ``dropDuplicates`` would send every copy of a key to one task, whereas an aggregation merges the copies before the
     shuffle. The stream must run in the output mode 'update'.
+
+    Most of the cost is a lookup and a write per row of the state. Combinations with the same ``pool``, a function of
+    the keys, share a row. It lists each of them once per batch that has brought it, so pools must be small.
     """
-    seen = with_batch_time(stream).groupBy(*keys).agg(is_first_arrival().alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    timed, is_new = with_batch_time(stream), is_first_arrival().alias("is_new")
+    if pool is None:
+        return timed.groupBy(*keys).agg(is_new).where("is_new").drop("is_new")
+    arrivals = F.sort_array(F.collect_set(F.struct(*keys, "batch_time"))).alias("arrivals")
+    pools = _with_canonical_floats(timed).groupBy(pool.alias("pool")).agg(is_new, arrivals)
+    new = F.when(F.col("is_new"), F.col("arrivals")).otherwise(F.filter("arrivals", _came_only_now))
+    return with_batch_time(pools).select(F.inline(new))

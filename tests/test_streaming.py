@@ -15,9 +15,10 @@ from tasteflow.operators.ratings import usable_ratings
 from tasteflow.operators.training import train_model
 from tasteflow.plans import streams
 from tasteflow.plans.inputs import read_movies, read_ratings, read_stored_model
+from tasteflow.session import task_count
 from tasteflow.sources.tables import stream_table
 from tasteflow.sources.text import stream_lines
-from tasteflow.streaming import counts, learning, loading, requests
+from tasteflow.streaming import counts, learning, loading, requests, runner
 from tasteflow.streaming.runner import STATE_SETTINGS, first_arrivals, for_each_batch
 from tests.awkward import EPOCH, WEEK, awkward_tables
 from tests.support import (
@@ -130,6 +131,58 @@ def test_counts_are_exact_when_the_clock_steps_back(awkward_data, feed, output,
     assert len(list(Path(output, "report").glob("edition=*/_SUCCESS"))) == N_BATCHES
 
 
+def stream_state(spark, output):
+    return spark.read.format("statestore").load(f"{output}/_checkpoint")
+
+
+def test_the_ratings_of_a_hot_hour_share_a_row_of_the_state_per_task(spark, feed, output):
+    write_rows(feed.folder, "ratings", [(1, 7, 4.0, ts, None) for ts in range(3_600, 7_200)] * 2)
+    assert tuples(counts.track_most_rated(feed.ratings, feed.movies, output).select("n_ratings")) == [(3_600,)]
+    sizes = frame(stream_state(spark, output).select(F.length("value.buf").alias("n"))).n
+    assert len(sizes) == task_count(spark) and sizes.max() < 2 * sizes.mean()
+
+
+def test_ratings_with_an_unset_clock_are_pooled_by_user(spark, feed, output):
+    write_rows(feed.folder, "ratings", [(user, 7, stars, 0, None) for user in range(100) for stars in (3.0, 4.0, 4.0)])
+    assert tuples(counts.track_most_rated(feed.ratings, feed.movies, output).select("n_ratings")) == [(200,)]
+    assert stream_state(spark, output).count() == 100
+
+
+@pytest.mark.parametrize(
+    ("setting", "value", "n_state_rows"),
+    [("runner.task_count", 3, 3), ("counts.pool_count", None, 100)],
+    ids=["other number of tasks", "no pools"],
+)
+def test_a_checkpoint_keeps_the_pools_that_it_began_with(spark, feed, output, setting, value, n_state_rows):
+    rows = [(user, 7, 4.0, 5, None) for user in range(100)]
+    write_rows(feed.folder, "ratings", rows[:60])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(f"tasteflow.streaming.{setting}", lambda *_: value)
+        counts.track_most_rated(feed.ratings, feed.movies, output)
+    write_rows(feed.folder, "ratings", rows)
+    assert tuples(counts.track_most_rated(feed.ratings, feed.movies, output).select("n_ratings")) == [(100,)]
+    assert stream_state(spark, output).count() == n_state_rows
+
+
+def test_a_pool_that_spans_batches_counts_each_rating_once(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(runner, "task_count", lambda _: 1)
+    # Made-up rows, passed on unfiltered: nulls, both zeros, both signs of NaN, and clocks at the ends of their range.
+    odd = [(None, 1, 3.0, 5), (1, None, 3.0, 5), (1, 1, None, 5), (1, 1, 3.0, None), (None, None, None, None)]
+    odd += [(1, 2, rating, 5) for rating in (0.0, -0.0, np.nan, -np.nan)]
+    odd += [(1, 3, 3.0, ts) for ts in (-(2**63), -1, 0, 3_599, 3_600, 2**63 - 1)]
+    batches = {
+        3_000: [*odd, (1, 4, 0.0, 7), (1, 5, 2.0, 8)],
+        1_000: [*odd, (1, 4, -0.0, 7), (1, 4, 1.0, 7), (1, 4, 1.0, 7), (1, 6, 2.0, 9), (1, None, None, None)],
+        2_000: [(1, 4, 0.0, 7), (1, 4, 0.0, 8), (1, 5, 2.0, 8), (1, 6, 2.0, 9), (1, 7, 0.0, 9), (1, 7, -0.0, 9)],
+    }
+    for time, rows in batches.items():
+        monkeypatch.setattr(runner, "with_batch_time", lambda stream, t=time: stream.withColumn("batch_time", F.lit(t)))
+        write_rows(feed.folder, "ratings", [(*row, None) for row in rows])
+        listed = counts.track_most_rated(feed.stream("ratings"), feed.movies, output)
+        distinct = spark.read.parquet(f"{feed.folder}/ratings.parquet").distinct()
+        assert tuples(listed.select("movie_id", "n_ratings")) == tuples(distinct.groupBy("movie_id").count())
+
+
 def test_outcomes_read_only_the_weeks_that_a_batch_touches(spark, tmp_path, output, monkeypatch):
     def recorded(log, arrived, step):
         rows = logged_near(log, arrived, step)
