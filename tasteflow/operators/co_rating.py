co_rated_movies: ship each pair of movies in one direction

Symptom: On 0.05 GB of ratings the query still wrote and read 421 MB of shuffle.
Evidence: 234 MB were partial counts of shared raters and 46 MB paired baskets. Both held every pair in both directions, though the counts are symmetric.
Fix: Tasks ship the upper half of the counts, which is mirrored once it is added up. Mirroring gives more rows to rank, so it is used only where those are fewer than the rated pairs. A long, thinly rated catalogue keeps the earlier plan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 770 -> 800 s, shuffle 9.38 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 2110 -> 2493 s, shuffle 27.88 -> 14.71 GB, spill 7.43 -> 3.18 GB, read 7.96 -> 7.92 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 478 -> 556 s, shuffle 6.57 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tasteflow.operators.lookups import look_up
-from tasteflow.operators.movie_products import Batches, Cells, MovieBlocks, map_products
+from tasteflow.operators.movie_products import Batches, Cells, MovieBlocks, is_worth_halving, map_products
 from tasteflow.operators.ratings import PAIR
 from tasteflow.operators.reports import top_per_group
 from tasteflow.session import share
@@ -49,7 +49,7 @@ def _contending_partners(found: list[Cells], audiences: _AudienceSizes, k: int)
     other_sizes = audiences.of(others)
     jaccard = np.where(numbers == others, 0, common / (audiences.of(numbers) + other_sizes - common))
     order = _plausible(numbers, jaccard, k)
-    order = order[np.lexsort((-jaccard[order], numbers[order]))]
+    order = order[np.lexsort((others[order], -jaccard[order], numbers[order]))]
     owners, ranked, places = numbers[order], jaccard[order], np.arange(len(order))
     kth_places = np.minimum(np.searchsorted(owners, owners) + k, np.searchsorted(owners, owners, "right")) - 1
     begins_tie = np.any([np.diff(column, prepend=-1) != 0 for column in (owners, ranked, other_sizes[order])], axis=0)
@@ -80,7 +80,8 @@ def closest_by_audience(ratings: DataFrame, k: int = 10) -> DataFrame:
         if found:
             yield _contending_partners(found, audiences.value, k)
 
-    partners = materialize(map_products(blocks.baskets(links), blocks.width, rank, PARTNER_SCHEMA))
+    halved = is_worth_halving(int(n_movies.sum()), int(n_movies @ -rarities), k)
+    partners = materialize(map_products(blocks.baskets(links), blocks.width, rank, PARTNER_SCHEMA, halved=halved))
     ids = blocks.movies.select("n", "movie_id")
     named = look_up(partners, other_n=ids.toDF("other_n", "other_id")).join(ids, "n")
     best = top_per_group(named, "movie_id", "jaccard", "other_id", k)

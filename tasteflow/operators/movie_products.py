@@ -68,6 +68,12 @@ class Cells(NamedTuple):
     others: np.ndarray
     sums: np.ndarray
 
+    def mirrored(self) -> "Cells":
+        """The same pairs of different movies in the other direction, row by row."""
+        order = np.argsort(self.others, kind="stable")
+        order = order[(self.numbers != self.others)[order]]
+        return Cells(self.others[order], self.numbers[order], self.sums[order])
+
 
 class Tally:
     """The ``sums`` of any number of cells. Reading them out takes time in proportion to the additions."""
@@ -138,7 +144,7 @@ def tile_tasks(n_tasks: int) -> tuple[Column, Callable[[Column], Column]]:
     return n_shares, lambda share: F.pmod(F.hash("block", "other_block") + share, F.lit(n_tasks)).cast("int")
 
 
-def _share_of_tiles(width: int, weighted: bool, batches: Batches) -> Batches:
+def _share_of_tiles(width: int, weighted: bool, halved: bool, batches: Batches) -> Batches:
     """Add up baskets that arrive tile by tile, and emit the non-zero cells of each stripe.
 
     Cells go by row and column. These repeat, so the shuffle compresses them, which it cannot do with running numbers.
@@ -150,6 +156,9 @@ def _share_of_tiles(width: int, weighted: bool, batches: Batches) -> Batches:
             for entries, others, cells in entry_pairs(baskets, width):
                 tile.add(cells, own[entries] * other[others] if weighted else 1)
         cells, sums = tile.drain()
+        if halved and block == other_block:
+            is_upper = cells // width <= cells % width
+            cells, sums = cells[is_upper], sums[is_upper]
         if len(cells):
             slots, other_slots = (values.astype(np.int16) for values in np.divmod(cells.astype(np.int32), width))
             stripes, rows = np.divmod(slots, STRIPE_HEIGHT)
@@ -164,8 +173,8 @@ def _share_of_tiles(width: int, weighted: bool, batches: Batches) -> Batches:
             yield pa.record_batch(columns)
 
 
-def _whole_stripes(width: int, batches: Batches) -> Iterator[Cells]:
-    """Add up the shares of each stripe, one at a time."""
+def _whole_stripes(width: int, halved: bool, batches: Batches) -> Iterator[Cells]:
+    """Add up the shares of each stripe, one at a time. A ``halved`` one is followed by its mirror image."""
     stripe = Tally(STRIPE_HEIGHT * width, np.float64)
     for (first, first_other), run in runs(batches, "first_n", "first_other_n"):
         for shares in run:
@@ -173,26 +182,40 @@ def _whole_stripes(width: int, batches: Batches) -> Iterator[Cells]:
             stripe.add(rows.astype(np.int32) * width + columns, sums)
         cells, sums = stripe.drain()
         rows, columns = np.divmod(cells[sums > 0], width)
-        if len(rows):
-            yield Cells(first + rows, first_other + columns, sums[sums > 0])
+        found = Cells(first + rows, first_other + columns, sums[sums > 0])
+        directions = (found, found.mirrored()) if halved else (found,)
+        yield from (direction for direction in directions if len(direction.sums))
+
+
+def is_worth_halving(n_movies: int, n_links: int, k: int) -> bool:
+    """Whether ``k`` rows for each movie of each mirrored stripe are fewer than the links, unlike with a long tail."""
+    return k * n_movies * math.ceil(n_movies / STRIPE_HEIGHT) < n_links
 
 
 def map_products(
-    baskets: DataFrame, width: int, use: Callable[[Iterator[Cells]], Batches], schema: str, n_tasks: int | None = None
+    baskets: DataFrame,
+    width: int,
+    use: Callable[[Iterator[Cells]], Batches],
+    schema: str,
+    n_tasks: int | None = None,
+    halved: bool = False,
 ) -> DataFrame:
     """What ``use`` makes of the positive sums, over shared users, of the products of two movies' ``weights``.
 
     For baskets without weights, these are the numbers of shared users. Each of the ``n_tasks`` ships sums of its own.
+    If ``halved``, they ship each pair in one direction only. ``use`` still gets both, but a movie's partners are then
+    scattered over all stripes.
     """
     n_tasks, weighted = n_tasks or task_count(baskets.sparkSession), "weights" in baskets.columns
     n_shares, task_of = tile_tasks(n_tasks)
     cells = f"rows array<smallint>, columns array<smallint>, sums array<{'double' if weighted else 'int'}>"
     return (
         paired_baskets(baskets, baskets)
+        .where(F.col("block") <= F.col("other_block") if halved else F.lit(True))
         .repartitionById(n_tasks, task_of(F.pmod(F.xxhash64("user_id"), n_shares)))
         .sortWithinPartitions("block", "other_block")
-        .mapInArrow(partial(_share_of_tiles, width, weighted), f"first_n int, first_other_n int, {cells}")
+        .mapInArrow(partial(_share_of_tiles, width, weighted, halved), f"first_n int, first_other_n int, {cells}")
         .repartitionById(n_tasks, F.expr(f"int(first_n div {STRIPE_HEIGHT})"))
         .sortWithinPartitions("first_n", "first_other_n")
-        .mapInArrow(lambda batches: use(_whole_stripes(width, batches)), schema)
+        .mapInArrow(lambda batches: use(_whole_stripes(width, halved, batches)), schema)
     )

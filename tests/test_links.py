@@ -76,11 +76,11 @@ def test_co_rating_ignores_unusable_and_repeated_rows(spark, tmp_path):
     ]
 
 
-def all_products(baskets, width, n_tasks):
+def all_products(baskets, width, **options):
     def as_rows(stripes):
         return (pa.record_batch(cells._asdict()) for cells in stripes)
 
-    return movie_products.map_products(baskets, width, as_rows, "numbers bigint, others bigint, sums double", n_tasks)
+    return movie_products.map_products(baskets, width, as_rows, "numbers bigint, others bigint, sums double", **options)
 
 
 def test_baskets_and_sums_take_few_bytes_in_the_shuffle(spark, monkeypatch):
@@ -91,6 +91,32 @@ def test_baskets_and_sums_take_few_bytes_in_the_shuffle(spark, monkeypatch):
     assert shuffle_metrics(baskets, "dataSize")[0] < 4 * pairs.count()
 
 
+def test_halved_products_are_the_same_for_half_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(movie_products, "MAX_BLOCK_WIDTH", 100)
+    pairs = spark.range(10 * 200).selectExpr("id div 200 AS user_id", "id % 200 AS movie_id")
+    baskets = movie_products.MovieBlocks.of(pairs).baskets(pairs.where("movie_id % 11 <> user_id"))
+    whole, half = (all_products(baskets, 100, n_tasks=4, halved=halved) for halved in (False, True))
+    assert shuffle_metrics(half, "dataSize")[0] < 0.55 * shuffle_metrics(whole, "dataSize")[0]
+    assert_same_rows(half, whole)
+
+
+@pytest.mark.parametrize("ranked_at_once", [50, 2**18])
+def test_co_rating_halves_a_much_rated_catalogue_with_many_ties(spark, tmp_path, monkeypatch, ranked_at_once):
+    def recorded(*arguments, **options):
+        calls.append(options)
+        return movie_products.map_products(*arguments, **options)
+
+    calls, draw = [], random.Random(3)
+    monkeypatch.setattr(co_rating, "map_products", recorded)
+    monkeypatch.setattr(co_rating, "RANKED_AT_ONCE", ranked_at_once)
+    monkeypatch.setattr(movie_products, "MAX_BLOCK_WIDTH", 40)
+    monkeypatch.setattr(movie_products, "STRIPE_HEIGHT", 12)
+    baskets = [draw.sample(range(60), draw.choice([1, 2, 9])) for _ in range(600)] + [range(50, 100)] * 160
+    write_rows(tmp_path, "ratings", [(user, movie, 3.0, 0, None) for user, own in enumerate(baskets) for movie in own])
+    assert_same_rows(links.co_rated_movies(spark, str(tmp_path)), run_sql(tmp_path, links.CO_RATED_SQL))
+    assert calls == [{"halved": True}]
+
+
 @pytest.mark.parametrize("band_cells", [1, 900])
 def test_neighbours_are_chosen_in_the_task_that_finds_them(spark, awkward_data, monkeypatch, band_cells):
     monkeypatch.setattr(neighbourhood, "MAX_BAND_CELLS", band_cells)
